@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column, known
 
 EARTH_RADIUS_M = 6_371_000.0
+AXES = ("latitude", "longitude")
 
 
 class Area(NamedTuple):
@@ -28,12 +29,12 @@ def in_area(area: Area) -> Column:
 
 
 def is_located() -> Column:
-    return known("latitude", "longitude")
+    return known(*AXES)
 
 
-def position() -> Column:
-    """The position given by a row's own coordinates."""
-    return F.struct("latitude", "longitude")
+def position(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
+    """A position, by default from the row's own coordinates."""
+    return F.struct(as_column(latitude).alias("latitude"), as_column(longitude).alias("longitude"))
 
 
 def distance_m(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -41,16 +42,17 @@ def distance_m(start: ColumnOrName, end: ColumnOrName) -> Column:
     start, end = as_column(start), as_column(end)
     north = F.sin(F.radians(end["latitude"] - start["latitude"]) / 2)
     east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"])) * F.pow(east, 2)
+    narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
+    haversine = F.pow(north, 2) + narrowing * F.pow(east, 2)
     # Rounding can push opposite points just past the domain of asin.
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.pi() / 2)
 
 
-def cell_index(degrees: ColumnOrName, cells_per_degree: float) -> Column:
+def cell_index(degrees: ColumnOrName, cells_per_degree: int | Column) -> Column:
     return F.floor(as_column(degrees) * cells_per_degree).try_cast("int")
 
 
-def map_cell(place: ColumnOrName, cells_per_degree: float, prefix: str = "cell") -> list[Column]:
+def map_cell(place: ColumnOrName, cells_per_degree: int | Column, prefix: str = "cell") -> list[Column]:
     """The row and column, ``<prefix>_y`` and ``<prefix>_x``, of the grid cell holding a position."""
     place = as_column(place)
     return [
@@ -84,4 +86,4 @@ def earth_centred(place: ColumnOrName) -> list[Column]:
 def position_below(point: Sequence[Column]) -> Column:
     """The position in the direction of an earth-centred point."""
     x, y, z = point
-    return F.struct(F.degrees(F.atan2(z, F.hypot(x, y))).alias("latitude"), F.degrees(F.atan2(y, x)).alias("longitude"))
+    return position(F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x)))

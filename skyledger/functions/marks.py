@@ -21,15 +21,22 @@ MARK = "[FG][A-Z]{3}"
 
 _BASE_26_DIGITS = (string.digits + string.ascii_uppercase)[:26]
 _SHIFT = FIRST_MARK_ADDRESS - int("FAAA".translate(str.maketrans(string.ascii_uppercase, _BASE_26_DIGITS)), 26)
-_TYPED_HEX = r"^\+?(?:0[xX])?(?!_|.*__)([0-9a-fA-F_]*[0-9a-fA-F])\z"
 
+# Captures exactly six significant digits, because conv() stops silently at a bad digit and fails on overflow.
+_TYPED_ADDRESS = r"(?i)^\+?(?:0x)?(?!_|.*__)[0_]*((?:[0-9a-f]_?){5}[0-9a-f])\z"
 
-def mark_to_address(mark: ColumnOrName) -> Column:
-    """The address of a mark typed in any case, with or without its ``C-``; null if it is not a valid mark."""
+
+def canonical_mark(mark: ColumnOrName) -> Column:
+    """The four letters of a mark typed in any case, with or without its ``C-``; null if it is not a valid mark."""
     typed = F.upper(mark)
     bare = strip(F.when(typed.startswith("C"), F.regexp_replace(typed, "^C|-", "")).otherwise(typed))
-    number = F.conv(F.translate(bare, string.ascii_uppercase, _BASE_26_DIGITS), 26, 10).cast("int")
-    return F.when(bare.rlike(rf"^{MARK}\z"), F.format_string("%06x", number + _SHIFT))
+    return F.regexp_substr(bare, F.lit(rf"^{MARK}\z"))
+
+
+def mark_to_address(mark: ColumnOrName) -> Column:
+    """The address of a mark, spelled as :func:`canonical_mark` allows; null if it is not a valid mark."""
+    number = F.conv(F.translate(canonical_mark(mark), string.ascii_uppercase, _BASE_26_DIGITS), 26, 10).cast("int")
+    return F.lower(F.hex(number + _SHIFT))
 
 
 def address_to_mark(address: ColumnOrName) -> Column:
@@ -38,8 +45,8 @@ def address_to_mark(address: ColumnOrName) -> Column:
     Hand-typed forms are accepted: any case, outer white space, ``+``, ``0x``, leading zeros and single
     underscores between digits.
     """
-    digits = F.regexp_replace(F.regexp_extract(strip(address), _TYPED_HEX, 1), "^[0_]+|_", "")
-    value = F.when(F.length(digits) == 6, F.conv(digits, 16, 10).cast("int"))
+    digits = F.replace(F.regexp_extract(strip(address), _TYPED_ADDRESS, 1), F.lit("_"))
+    value = F.conv(digits, 16, 10).cast("int")
     letters = F.translate(F.conv((value - _SHIFT).cast("string"), 10, 26), _BASE_26_DIGITS, string.ascii_uppercase)
     return F.when(value.between(FIRST_MARK_ADDRESS, LAST_MARK_ADDRESS), letters)
 

@@ -1,24 +1,28 @@
 """Reading typed values from text. Whatever cannot be read becomes null and never fails the job."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, StringType, TimestampType
 
-# Spark's casts are too forgiving on their own: they read "NaN" and "5d" as numbers and "2025" as a time.
-NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+# Doubles hold every whole number below this exactly.
+_EXACT_WHOLE_NUMBERS = 2.0**53
+
+# On its own, Spark's cast would also read "2025" as a time, and place one without an offset in the session's zone.
 TIME_WITH_OFFSET = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)$"
 
 
 def read_double(text: Column) -> Column:
-    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    """A finite number. Text that ends in a letter is refused, as Spark's cast would read ``NaN`` and ``5d``."""
+    value = F.when(F.substring(text, -1, 1) <= "9", text).try_cast("double")
+    is_finite = value - value == 0
+    return F.when(is_finite, value)
 
 
 def read_integer(text: Column, kind: DataType) -> Column:
     """A whole number, which may be written like ``12.0``."""
-    return F.when(read_double(text) % 1 == 0, text.try_cast("decimal(19,0)").try_cast(kind))
+    value = read_double(text)
+    exact = F.when(F.abs(value) < _EXACT_WHOLE_NUMBERS, value.try_cast(kind))
+    return F.when(value == F.rint(value), exact.otherwise(text.try_cast("decimal(19,0)").try_cast(kind)))
 
 
 def read_flag(text: Column) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
+_MILLION = 1_000_000
+
 
 def one_decimal(numerator: ColumnOrName, denominator: ColumnOrName, precision: int) -> Column:
     """The ratio rounded half away from zero; null unless the denominator is positive."""
@@ -21,9 +23,15 @@ def percent(part: ColumnOrName, whole: ColumnOrName, precision: int = 5) -> Colu
 
 
 def rounded_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null values, each taken at six decimals."""
-    exact = as_column(value).try_cast("decimal(18,6)")
-    return one_decimal(F.sum(exact), F.count(exact), precision=10)
+    """Aggregate: the mean of the non-null values, each taken at six decimals.
+
+    Whole units and millionths are summed apart as integers, which is faster than decimals and cannot overflow.
+    """
+    scaled = as_column(value) * _MILLION
+    millionths = (scaled + F.signum(scaled) / 2).try_cast("long")
+    units = F.sum(F.call_function("div", millionths, F.lit(_MILLION))).cast("decimal(19,0)")
+    total = units * _MILLION + F.sum(millionths % _MILLION)
+    return one_decimal(total, F.count(millionths).cast("decimal(19,0)") * _MILLION, precision=10)
 
 
 def repeatable_mean(value: ColumnOrName) -> Column:

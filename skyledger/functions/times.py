@@ -52,6 +52,11 @@ def snapshot_date() -> Column:
     return utc_date("snapshot_ts").alias("snapshot_date")
 
 
+def first_and_last_seen() -> list[Column]:
+    """Aggregates: the earliest and the latest ``snapshot_ts``."""
+    return [F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen")]
+
+
 def week_start(instant: ColumnOrName) -> Column:
     """The Monday of the instant's UTC week."""
     return F.trunc(utc_date(instant), "week")

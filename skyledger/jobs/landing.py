@@ -12,7 +12,8 @@ from skyledger.schemas import ARRIVAL, STATE
 from skyledger.scratch import materialize, temporary_tables
 from skyledger.sources.archive import Archive
 from skyledger.sources.exports import write_states_csv
-from skyledger.sources.snapshots import is_usable, read_snapshots, vector_count
+from skyledger.sources.files import read_documents
+from skyledger.sources.snapshots import SNAPSHOT_FILES, is_usable, parse_snapshots, read_snapshots, vector_count
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import quarantine_in
 
@@ -30,7 +31,7 @@ def set_aside(rows: DataFrame, quarantine: Table) -> DataFrame:
 @temporary_tables()
 def archive_landing(spark: SparkSession, landing: str, output: str) -> Archive:
     """Add the usable snapshots that ``output/snapshots`` lacks, unchanged, and quarantine the unusable ones."""
-    documents = read_snapshots(spark, landing).select(
+    documents = parse_snapshots(read_documents(spark, landing, SNAPSHOT_FILES)).select(
         "file_name",
         "body",
         utc_date(from_epoch("time")).alias("snapshot_date"),

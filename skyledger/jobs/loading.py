@@ -34,9 +34,9 @@ class LoadCounts(NamedTuple):
 @temporary_tables()
 def load_exports(exports: str, warehouse: Warehouse, latest_only: bool = False) -> LoadCounts:
     """Make a fact of every acceptable line, repeats included, of the exports not loaded before, or the newest one."""
-    require_files(warehouse.spark, exports, EXPORT_FILES)
     warehouse.create()
     if latest_only:
+        require_files(warehouse.spark, exports, EXPORT_FILES)
         lines = only_latest(read_lines(warehouse.spark, exports, EXPORT_FILES))
     else:
         lines = read_lines(warehouse.spark, exports, EXPORT_FILES, skip=warehouse.loaded_files.read())
@@ -71,7 +71,8 @@ def merge_states(states: DataFrame, warehouse: Warehouse) -> LoadCounts:
 def add_aircraft(accepted: DataFrame, warehouse: Warehouse) -> int:
     """Append the addresses that the dimension lacks, under the next free keys, and return how many there were."""
     aircraft = warehouse.aircraft()
-    return warehouse.aircraft_table.append(star.with_new_keys(star.unseen_aircraft(accepted, aircraft), aircraft))
+    newcomers, count = star.with_new_keys(star.unseen_aircraft(accepted, aircraft), aircraft)
+    return warehouse.aircraft_table.append(newcomers) if count else 0
 
 
 @temporary_tables()
@@ -104,12 +105,11 @@ def _append_every_state(screened: DataFrame, warehouse: Warehouse) -> LoadCounts
 
 
 def _append_facts(rows: DataFrame, warehouse: Warehouse) -> int:
-    numbered = number_rows(rows, "place", start=0)
-    count = numbered.count()
+    numbered, count = number_rows(rows, "place")
     if not count:
         return 0
-    first_key = warehouse.reserve_observation_keys(count)
-    return warehouse.fact_table.append(numbered.withColumn("observation_key", F.col("place") + first_key))
+    key = warehouse.reserve_observation_keys(count) + F.col("place") - 1
+    return warehouse.fact_table.append(numbered.withColumn("observation_key", key))
 
 
 def _report(new_aircraft: int, observations: int) -> LoadCounts:

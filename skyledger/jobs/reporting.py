@@ -22,10 +22,8 @@ def write_reports(warehouse: Warehouse, output: str) -> DataFrame:
     The tables' files are listed once, so all reports describe one state even while a load runs.
     """
     reports = standard_reports(*warehouse.star())
-    return stack(
-        save(report, output, name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), *sums("observations"))
-        for name, report in reports.items()
-    )
+    figures = [F.count("*").alias("row_count"), *sums("observations")]
+    return stack(save(rows, output, name).agg(F.lit(name).alias("report"), *figures) for name, rows in reports.items())
 
 
 @temporary_tables()

@@ -40,4 +40,5 @@ def held_out_errors(predictions: DataFrame) -> DataFrame:
     """The median error on the held-out lines, in whole metres, of the prediction and of ``geo_altitude`` as it is."""
     estimates = predictions.unpivot(["baro_altitude"], ["predicted_altitude", "geo_altitude"], "estimate", "metres")
     errors = estimates.withColumn("error", F.rint(F.abs(F.col("metres") - F.col("baro_altitude"))))
-    return exact_percentiles(errors, ["estimate"], "error", {"median_error_m": 50}).withColumnRenamed("size", "held_out")
+    medians = exact_percentiles(errors, ["estimate"], "error", {"median_error_m": 50})
+    return medians.withColumnRenamed("size", "held_out")

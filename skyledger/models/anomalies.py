@@ -46,7 +46,8 @@ def anomalous_flights(
     """
     flights = materialize(describe_flights(facts, aircraft, registry))
     peers = PeerGroups(list(COMPARISONS.values()), minimum_peers)
-    values = peers.memberships(flights.where(known("length_class"))).unpivot(PEER_GROUP, list(LEAST_SPREAD), "measure", "value")
+    members = peers.memberships(flights.where(known("length_class")))
+    values = members.unpivot(PEER_GROUP, list(LEAST_SPREAD), "measure", "value")
     quartiles = exact_percentiles(values, [*PEER_GROUP, "measure"], "value", {"lower": 25, "median": 50, "upper": 75})
     figures = {"median": F.col("median"), "spread": (F.col("upper") - F.col("lower")) / _QUARTILE_SPAN}
     norms = quartiles.where(F.col("size") >= minimum_peers).groupBy(*PEER_GROUP).agg(

@@ -36,9 +36,9 @@ def infer_category(facts: DataFrame, aircraft: DataFrame, registry: DataFrame, m
     profile = feature_vector([F.coalesce(feature, F.lit(_UNKNOWN)) for feature in features])
     flown = facts.where(is_airborne()).groupBy("aircraft_key").agg(count_observations(), profile.alias("features"))
     is_example = known("category") & ~F.substring("icao24", -1, 1).isin(*HELD_OUT_ENDINGS)
+    named = at_least(flown, minimum).join(with_registration(aircraft, registry), "aircraft_key")
     profiles, figures = materialize_with(
-        at_least(flown, minimum).join(with_registration(aircraft, registry), "aircraft_key").select("icao24", "category", "features"),
-        examples=F.count_if(is_example),
+        named.select("icao24", "category", "features"), examples=F.count_if(is_example)
     )
 
     unlabelled = profiles.where(~is_example)

@@ -1,80 +1,86 @@
 """Clustering whole flight paths by shape into air corridors."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import position_below
-from skyledger.operators.graph import connected_components
+from skyledger.functions.geo import cell_id, cell_of, map_cell, position_below
 from skyledger.operators.joins import lookup
 from skyledger.operators.numbering import number_rows
-from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import at_least
-from skyledger.plans.shapes import STATIONS, flight_paths, station, straight_distance
+from skyledger.plans.shapes import STATIONS, flight_paths, station
 from skyledger.plans.star import by_address
 from skyledger.plans.tracks import leg_points
 from skyledger.scratch import materialize
 
-TOLERANCE_M = 40_000.0
-
-# Short flights must agree more closely: within this share of their length.
-TOLERANCE_SHARE = 0.25
+# Flights of this length or more are compared on the coarsest grid; each halving of the length halves the cells.
+LONG_FLIGHT_M = 160_000.0
+COARSEST_CELLS_PER_DEGREE = 4
 
-_COORDINATES = range(3 * STATIONS)
+# The stations at which flights are told apart, in turn: the start, the end, the middle and the quarters.
+_GATES = (0, STATIONS - 1, STATIONS // 2, STATIONS // 4, 3 * STATIONS // 4)
 
 
-def air_corridors(facts: DataFrame, aircraft: DataFrame, tolerance_m: float = TOLERANCE_M, minimum: int = 3) -> DataFrame:
+def air_corridors(facts: DataFrame, aircraft: DataFrame, minimum: int = 3) -> DataFrame:
     """The corridors flown at least ``minimum`` times, busiest first. The two directions of a route are separate.
 
     ``centre_line`` is the mean path as WKT, and ``spread_m`` the root mean square distance of the flights from it.
     """
-    paths = materialize(by_address(flight_paths(leg_points(facts, "latitude", "longitude")), aircraft))
-    corridors = assign_corridors(paths, tolerance_m).groupBy("corridor").agg(
+    paths = by_address(flight_paths(leg_points(facts, "latitude", "longitude")), aircraft)
+    corridors = assign_corridors(paths).groupBy("corridor")
+    described = corridors.agg(
         F.count("*").alias("legs"),
         F.count_distinct("icao24").alias("aircraft"),
         F.min("leg_start").alias("first_flown"),
         F.max("leg_start").alias("last_flown"),
         F.rint(F.avg("length_m")).alias("length_m"),
-        F.rint(F.sqrt(sum(F.var_pop(F.col("path")[n]) for n in _COORDINATES) / STATIONS)).alias("spread_m"),
-        _mean_path().alias("path"),
     )
-    drawn = at_least(corridors, minimum, "legs").withColumns({"centre_line": _as_wkt("path"), "quietness": -F.col("legs")})
-    return number_rows(drawn.drop("path", "corridor"), "corridor_no", ["quietness", "centre_line"]).drop("quietness")
+    shapes = corridors.agg(
+        F.array(*[F.avg(F.col("path")[n]) for n in range(3 * STATIONS)]).alias("centre"),
+        F.avg(_sum_of_squares("path")).alias("mean_square"),
+    )
+    spread = F.rint(F.sqrt(F.abs(F.col("mean_square") - _sum_of_squares("centre")) / STATIONS))
+    drawn = at_least(described, minimum, "legs").join(shapes, "corridor")
+    ranked = drawn.withColumns({"spread_m": spread, "centre_line": _as_wkt("centre"), "quietness": -F.col("legs")})
+    numbered = number_rows(ranked.drop(*shapes.columns), "corridor_no", ["quietness", "centre_line"])
+    return numbered.rows.drop("quietness")
 
 
-def assign_corridors(paths: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
-    """Add a ``corridor`` to every stored path, by climbing to the nearest peak of traffic.
+def assign_corridors(paths: DataFrame) -> DataFrame:
+    """Add a ``corridor`` to every path, by splitting the traffic at one station after another.
 
-    Nearly identical paths are first pooled into bundles, so a route flown a million times is a few rows. Bundles
-    are alike if they stay within the tolerance at every station; only those that start and end near each other
-    are compared. Each bundle joins the one like it that has most traffic around it, and the trees that result are
-    the corridors. Unlike plain chaining, that keeps two busy corridors apart when stray flights lie between them.
+    At each station, a flight is drawn to the busiest map cell around its own, counting only the flights that have
+    kept it company so far. Flights that are drawn to the same cells all the way form a corridor, so none is more
+    than a cell off course at those stations. No two paths are ever compared: the work is linear in the flights.
     """
-    tolerance = F.least(F.lit(tolerance_m), TOLERANCE_SHARE * F.col("length_m"))
-    grain = F.pow(2, F.floor(F.log2(tolerance / 2)))
-    corners = [F.floor(metres / grain) for number in (0, STATIONS // 2, -1) for metres in station("path", number)]
-    bundled = paths.withColumn("bundle", F.xxhash64(grain, *corners))
-    bundles = materialize(
-        bundled.groupBy("bundle").agg(F.count("*").alias("legs"), F.min(tolerance).alias("tolerance"), _mean_path().alias("path"))
+    halvings = F.greatest(F.ceil(F.log2(LONG_FLIGHT_M / F.col("length_m"))), F.lit(0))
+    resolution = COARSEST_CELLS_PER_DEGREE * F.pow(2, halvings)
+    gates = {f"gate_{n}": cell_id(*map_cell(position_below(station("path", n)), resolution)) for n in _GATES}
+    flights = materialize(paths.withColumns({**gates, "corridor": halvings}))
+    for gate in gates:
+        drawn = lookup(flights, materialize(_busiest_nearby(flights, gate)), ["corridor", gate])
+        flights = drawn.withColumn("corridor", F.xxhash64("corridor", "busiest")).drop("busiest")
+    return flights.select(*paths.columns, "corridor")
+
+
+def _busiest_nearby(flights: DataFrame, gate: str) -> DataFrame:
+    """For every cell that a corridor's flights pass at this gate, the ``busiest`` of it and its eight neighbours."""
+    y, x = cell_of("cell")
+    around = F.array(*[cell_id(y + rows, x + columns) for rows, columns in itertools.product((-1, 0, 1), repeat=2)])
+    return (
+        flights.groupBy("corridor", F.col(gate).alias("cell"))
+        .count()
+        .withColumn(gate, F.explode(around))
+        .groupBy("corridor", gate)
+        .agg(F.max(F.struct("count", "cell")).alias("best"), F.bool_or(F.col("cell") == F.col(gate)).alias("flown"))
+        .where("flown")
+        .select("corridor", gate, F.col("best.cell").alias("busiest"))
     )
 
-    grid = SearchGrid(tolerance_m, radii_per_cube=4)
-    own, other = (bundles.select(F.struct("*").alias(side)) for side in ("own", "other"))
-    for end, number in {"start": 0, "end": -1}.items():
-        own, other = grid.home(own, station("own.path", number), end), grid.reach(other, station("other.path", number), end)
-    pairs = own.join(other, ["start", "end"])
-    for number in range(STATIONS):
-        apart = straight_distance(station("own.path", number), station("other.path", number))
-        pairs = pairs.where(apart <= F.least("own.tolerance", "other.tolerance"))
-    alike = materialize(pairs.select(F.col("own.bundle").alias("source"), F.col("other.bundle").alias("target"), "other.legs"))
-
-    traffic = alike.groupBy(F.col("source").alias("target")).agg(F.sum("legs").alias("around"))
-    uphill = lookup(alike, traffic, ["target"]).groupBy("source").agg(F.max_by("target", F.struct("around", "target")).alias("target"))
-    trees = connected_components(uphill).toDF("bundle", "corridor")
-    return lookup(bundled, trees, ["bundle"], "left").select(*paths.columns, F.coalesce("corridor", "bundle").alias("corridor"))
-
 
-def _mean_path() -> Column:
-    return F.array(*[F.avg(F.col("path")[n]) for n in _COORDINATES])
+def _sum_of_squares(path: str) -> Column:
+    return F.aggregate(path, F.lit(0.0), lambda total, metres: total + metres * metres)
 
 
 def _as_wkt(path: str) -> Column:

@@ -17,7 +17,8 @@ _PRIOR_HOURS = 2.0
 
 def hourly_traffic(facts: DataFrame) -> DataFrame:
     """For every UTC hour with polls, their number and the mean of the distinct aircraft airborne in them."""
-    polls = facts.groupBy("snapshot_ts").agg(F.count_distinct(F.when(is_airborne(), F.col("aircraft_key"))).alias("traffic"))
+    flying = F.when(is_airborne(), F.col("aircraft_key"))
+    polls = facts.groupBy("snapshot_ts").agg(F.count_distinct(flying).alias("traffic"))
     hours = polls.groupBy(period_start("snapshot_ts", HOUR).alias("hour_start"))
     return hours.agg(F.count("*").alias("snapshots"), F.avg("traffic").alias("actual"))
 
@@ -32,7 +33,8 @@ def forecast_traffic(facts: DataFrame) -> DataFrame:
     hours = materialize(hourly_traffic(facts)).withColumn("snapshot_ts", F.col("hour_start"))
     age = final_week_start(hours) - day_number()
     weight = F.when(age > 0, F.pow(0.5, age / HALF_LIFE_DAYS) + 1e-6)
-    hours = hours.withColumns({"weight": weight, "hour": local_hour("hour_start"), "weekday": local_weekday("hour_start")})
+    clock = {"hour": local_hour("hour_start"), "weekday": local_weekday("hour_start")}
+    hours = hours.withColumns({"weight": weight, **clock})
     level, baseline = hours.where(age > 0).agg(_weighted("actual") / F.sum("weight"), F.avg("actual")).first()
 
     hours = hours.withColumn("forecast", F.lit(level).cast("double"))
@@ -42,7 +44,11 @@ def forecast_traffic(facts: DataFrame) -> DataFrame:
         factors = materialize(hours.groupBy(*season).agg(factor.alias("factor")))
         hours = hours.join(factors, season).withColumn("forecast", F.col("forecast") * F.col("factor")).drop("factor")
     return hours.where(age <= 0).select(
-        "hour_start", "snapshots", "actual", F.round("forecast", 6).alias("forecast"), F.lit(baseline).cast("double").alias("baseline")
+        "hour_start",
+        "snapshots",
+        "actual",
+        F.round("forecast", 6).alias("forecast"),
+        F.lit(baseline).cast("double").alias("baseline"),
     )
 
 

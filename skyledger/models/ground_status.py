@@ -25,22 +25,24 @@ def infer_ground_status(facts: DataFrame) -> DataFrame:
     banded = facts.withColumns({"speed_band": _band("ground_speed"), "altitude_band": _band("altitude")})
     examples = banded.where(~in_final_week & known("on_ground"))
     counts = examples.groupBy("speed_band", "altitude_band").agg(count_observations(), count_grounded())
-    shares = (
-        _SIMILAR_READINGS.memberships(counts)
-        .groupBy(*PEER_GROUP)
-        .agg(F.sum("observations").alias("size"), ((F.sum("grounded") + 0.5) / (F.sum("observations") + 1)).alias("share"))
-    )
+    smoothed_share = (F.sum("grounded") + 0.5) / (F.sum("observations") + 1)
+    groups = _SIMILAR_READINGS.memberships(counts).groupBy(*PEER_GROUP)
+    shares = groups.agg(F.sum("observations").alias("size"), smoothed_share.alias("share"))
     slow_and_low = (or_zero("ground_speed") < TAXI_SPEED) & (or_zero("altitude") < FIELD_ALTITUDE)
     probability = F.coalesce("share", F.when(slow_and_low, 0.9).otherwise(0.1))
     return _SIMILAR_READINGS.attach(banded.where(in_final_week | F.isnull("on_ground")), shares).select(
-        "observation_key", "on_ground", probability.alias("ground_probability"), (probability >= 0.5).alias("predicted_ground")
+        "observation_key",
+        "on_ground",
+        probability.alias("ground_probability"),
+        (probability >= 0.5).alias("predicted_ground"),
     )
 
 
 def hit_rates(predictions: DataFrame) -> DataFrame:
     """For each known flag in the final week, the share of facts predicted correctly."""
     correct = (F.col("predicted_ground") == F.col("on_ground")).cast("int")
-    return predictions.where(known("on_ground")).groupBy("on_ground").agg(count_observations(), F.avg(correct).alias("hit_rate"))
+    classes = predictions.where(known("on_ground")).groupBy("on_ground")
+    return classes.agg(count_observations(), F.avg(correct).alias("hit_rate"))
 
 
 def _band(reading: str) -> Column:

@@ -80,7 +80,9 @@ def _histories(daily: DataFrame, weeks: list[int]) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """The fitted probability as an expression. Rounding the weights hides the order in which tasks finished."""
     features = [F.log1p(name) for name in examples.columns if name not in ("icao24", "week", "was_idle")]
-    labelled = examples.select(feature_vector(features).alias("features"), F.col("was_idle").cast("double").alias("label"))
+    label = F.col("was_idle").cast("double")
+    labelled = examples.select(feature_vector(features).alias("features"), label.alias("label"))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
-    weighted = [round(float(weight), 4) * feature for weight, feature in zip(model.coefficients.toArray(), features, strict=True)]
+    weights = model.coefficients.toArray().round(4).tolist()
+    weighted = [weight * feature for weight, feature in zip(weights, features, strict=True)]
     return 1 / (1 + F.exp(-sum(weighted, F.lit(round(model.intercept, 4)))))

@@ -16,7 +16,9 @@ PROFILE = ["observations", "airborne_share", "mean_speed", "mean_altitude"]
 _NO_SPREAD = 1e-9
 
 
-def usage_segments(facts: DataFrame, aircraft: DataFrame, segments: int = 5, minimum: int = 5, starts: int = 3) -> DataFrame:
+def usage_segments(
+    facts: DataFrame, aircraft: DataFrame, segments: int = 5, minimum: int = 5, starts: int = 3
+) -> DataFrame:
     """Each aircraft's usage profile and its k-means ``segment``, the tightest of several seeded starts.
 
     Clustering uses the standardized profile, with the logarithm of the number of observations.
@@ -34,14 +36,15 @@ def usage_segments(facts: DataFrame, aircraft: DataFrame, segments: int = 5, min
         **{f"{name}_mean": F.avg(feature) for name, feature in features.items()},
         **{f"{name}_spread": F.stddev_pop(feature) for name, feature in features.items()},
     )
-    if not figures["aircraft"]:
+    if not figures["aircraft"] or all(figures[f"{name}_spread"] <= _NO_SPREAD for name in PROFILE):
         return profiles.withColumn("segment", F.lit(0))
 
-    scaled = [_standardized(feature, figures[f"{name}_mean"], figures[f"{name}_spread"]) for name, feature in features.items()]
+    scaled = [_standardized(features[name], figures[f"{name}_mean"], figures[f"{name}_spread"]) for name in PROFILE]
     points = profiles.withColumn("features", feature_vector(scaled))
     examples = in_fixed_order(points, figures["aircraft"], "icao24").persist()
     try:
-        fits = [KMeans(k=segments, seed=SEED + n, maxIter=50, tol=0.01, predictionCol="segment").fit(examples) for n in range(starts)]
+        k_means = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+        fits = [k_means.fit(examples, {k_means.seed: SEED + start}) for start in range(starts)]
     finally:
         examples.unpersist()
     best = min(fits, key=lambda model: round(model.summary.trainingCost / figures["aircraft"], 6))
@@ -50,7 +53,8 @@ def usage_segments(facts: DataFrame, aircraft: DataFrame, segments: int = 5, min
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean profile."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("aircraft"), *[F.avg(name).alias(name) for name in PROFILE])
+    means = [F.avg(name).alias(name) for name in PROFILE]
+    return segmented.groupBy("segment").agg(F.count("*").alias("aircraft"), *means)
 
 
 def _standardized(feature: Column, mean: float, spread: float) -> Column:

@@ -1,120 +1,163 @@
-"""Separating the observations of an address that several transponders send into one track per aircraft."""
+"""Separating the observations of an address that several transponders send into one track per aircraft.
 
+Spark first cuts every track into *stretches*: runs of points of one day and callsign that one aircraft could have
+flown. Only those are linked in Python, first within each day and then across the days of an address, so no task
+sees more than one day's stretches or a few chains per day.
+"""
+
+import itertools
 import math
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.callsigns import callsign_prefix
-from skyledger.functions.columns import known
+from skyledger.functions.columns import holds
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
-from skyledger.functions.geo import EARTH_RADIUS_M, earth_centred, position
+from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, earth_centred, is_located
 from skyledger.functions.times import DAY, period_number
 from skyledger.operators.joins import lookup
+from skyledger.operators.timeline import before_here, up_to_here
 from skyledger.plans.star import by_address
-from skyledger.plans.tracks import MAX_GAP, jumps, latest, track_points
-from skyledger.schemas import LONG, schema
+from skyledger.plans.tracks import MAX_GAP, latest, track_points
 from skyledger.scratch import materialize
 
 # Send this module's code along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_ROWS = 10_000
+
 
 class Stretch(NamedTuple):
-    """One fix, or a chain of fixes, known to belong to one aircraft."""
+    """Fixes known to belong to one aircraft, with the epoch seconds and earth-centred places of the first and last."""
 
+    aircraft_key: int
+    day: int
+    name: int
     start: int
-    start_place: tuple[float, float, float]
+    start_place: Sequence[float]
     end: int
-    end_place: tuple[float, float, float]
+    end_place: Sequence[float]
     carrier: str | None
 
 
 def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The track points of every address that no single aircraft could have flown, each with a ``track_no`` from 1.
 
-    Within a track, successive positions are never too far apart for the time between them. Fixes are chained within
-    each day, and the days' chains are then linked per address, so no task sees more than one day of points. A stray
-    fix that fits no chain has no track; a point without a position takes that of its callsign's nearest fix.
+    Within a track, successive positions are never too far apart for the time between them. A lone fix that follows
+    or leads to no other has no track, and a point without a position takes the track of its stretch.
     """
-    points = materialize(track_points(facts).drop("altitude", "ground_speed", "on_ground"))
-    suspects = materialize(jumps(points).select("aircraft_key").distinct())
-    fixes = lookup(points, suspects, ["aircraft_key"], "left_semi").select(
-        *[name for name in points.columns if name != "snapshot_ts"],
-        F.unix_seconds("snapshot_ts").alias("second"),
-        period_number("snapshot_ts", DAY).alias("day"),
-        callsign_prefix().alias("carrier"),
-        *[metres.alias(axis) for axis, metres in zip("xyz", earth_centred(position()), strict=True)],
+    points = materialize(_with_stretch(track_points(facts)))
+    fixes = points.where(is_located()).withColumn("carrier", callsign_prefix())
+    ends = {"start": F.col("second"), "end": F.col("second"), "start_place": _place(), "end_place": _place()}
+    stretches = materialize(_joined(fixes.withColumns(ends), "stretch"))
+
+    chain_of = materialize(_label_in_groups(stretches, ["aircraft_key", "day"], _chain_one_day, "chain"))
+    chains = _joined(stretches.join(chain_of, ["aircraft_key", "name"]), "chain")
+    track_of = materialize(_label_in_groups(chains, ["aircraft_key"], _number_tracks, "track_no"))
+
+    shared = track_of.where(F.col("track_no") > 1).select("aircraft_key").distinct()
+    tracks = chain_of.join(track_of.withColumnRenamed("name", "chain"), ["aircraft_key", "chain"])
+    tracks = tracks.join(shared, "aircraft_key").select("aircraft_key", F.col("name").alias("stretch"), "track_no")
+    disputed = lookup(points, shared, ["aircraft_key"], "left_semi")
+    assigned = lookup(disputed, materialize(tracks), ["aircraft_key", "stretch"], "left")
+    shown = ["aircraft_key", "track_no", "snapshot_ts", "observation_key", "callsign", *AXES]
+    return by_address(assigned.select(*shown), aircraft)
+
+
+def _place() -> Column:
+    return F.array(*earth_centred(F.struct(*AXES)))
+
+
+def _with_stretch(points: DataFrame) -> DataFrame:
+    """Name every point's ``stretch`` after the second at which it begins."""
+    in_day = Window.partitionBy("aircraft_key", "day").orderBy("second")
+    fix = F.when(is_located(), F.struct("second", *AXES))
+    elapsed = F.col("second") - F.col("last_fix.second")
+    lost = (elapsed > MAX_GAP) | (distance_m("last_fix", fix) > MAX_PLAUSIBLE_SPEED * elapsed)
+    continues = holds(F.lag(F.struct("callsign")).over(in_day) == F.struct("callsign")) & ~holds(lost)
+    return (
+        points.withColumns({"second": F.unix_seconds("snapshot_ts"), "day": period_number("snapshot_ts", DAY)})
+        .withColumn("last_fix", F.last(fix, ignorenulls=True).over(before_here(in_day)))
+        .withColumn("stretch", F.when(~continues, F.col("second")))
+        .withColumn("stretch", F.max("stretch").over(up_to_here(in_day)))
+        .select("aircraft_key", "day", "second", "stretch", "snapshot_ts", "observation_key", "callsign", *AXES)
     )
-    chained = materialize(fixes.groupBy("aircraft_key", "day").applyInPandas(_chain_one_day, schema(fixes.schema, chain=LONG)))
-
-    chain = ["aircraft_key", "day", "chain"]
-    chains = chained.where(known("chain", "x")).groupBy(*chain).agg(
-        F.min("second").alias("start"),
-        F.min_by(F.array(*"xyz"), "second").alias("start_place"),
-        F.max("second").alias("end"),
-        F.max_by(F.array(*"xyz"), "second").alias("end_place"),
-        latest("carrier", "second").alias("carrier"),
+
+
+def _joined(parts: DataFrame, name: str) -> DataFrame:
+    """One :class:`Stretch` for the parts that share the column ``name``."""
+    return parts.groupBy("aircraft_key", "day", F.col(name).alias("name")).agg(
+        F.min("start").alias("start"),
+        F.min_by("start_place", "start").alias("start_place"),
+        F.max("end").alias("end"),
+        F.max_by("end_place", "end").alias("end_place"),
+        latest("carrier", "end").alias("carrier"),
     )
-    tracks = materialize(chains.groupBy("aircraft_key").applyInPandas(_link_days, schema(**dict.fromkeys([*chain, "track_no"], LONG))))
-    shared = tracks.where(F.col("track_no") > 1).select("aircraft_key").distinct()
-    assigned = lookup(lookup(chained, shared, ["aircraft_key"], "left_semi"), tracks, chain, "left")
-    snapshot_ts = F.timestamp_seconds("second").alias("snapshot_ts")
-    columns = ["aircraft_key", "track_no", snapshot_ts, "observation_key", "callsign", "latitude", "longitude"]
-    return by_address(assigned.select(*columns), aircraft)
 
 
-def _chain_one_day(points: pd.DataFrame) -> pd.DataFrame:
-    points = points.sort_values("second", ignore_index=True)
-    located = points.dropna(subset=["x"])
-    places = zip(*(located[axis].tolist() for axis in "xyz"))
-    fixes = [Stretch(t, p, t, p, c) for t, p, c in zip(located["second"].tolist(), places, located["carrier"])]
+def _label_in_groups(
+    stretches: DataFrame, group: list[str], label: Callable[[list[Stretch]], Iterable[tuple[Stretch, int]]], name: str
+) -> DataFrame:
+    """Call ``label`` on each group's stretches in time order. Groups are mostly tiny, so they share Arrow batches."""
+    columns = ["aircraft_key", "name", name]
+
+    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (Stretch(**row) for batch in batches for row in batch.to_pylist())
+        groups = (list(members) for _, members in itertools.groupby(rows, attrgetter(*group)))
+        labels = ((one.aircraft_key, one.name, number) for members in groups for one, number in label(members))
+        while chunk := list(itertools.islice(labels, _BATCH_ROWS)):
+            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*chunk)], names=columns)
+
+    ordered = stretches.repartition(*group).sortWithinPartitions(*group, "start")
+    return ordered.mapInArrow(label_partition, ", ".join(f"{column} long" for column in columns))
 
-    segments: dict[int, list[int]] = {}
-    for index, segment in enumerate(_link(fixes, MAX_GAP)):
-        segments.setdefault(segment, []).append(index)
-    confirmed = [members for members in segments.values() if len(members) > 1]
-    spans = [Stretch(*fixes[members[0]][:2], *fixes[members[-1]][2:]) for members in confirmed]
 
-    chain = pd.Series(pd.NA, index=points.index, dtype="Int64")
-    for members, number in zip(confirmed, _link(spans)):
-        chain[located.index[members]] = number
-    if len(located) < len(points):
-        by_callsign = chain.groupby(points["callsign"].fillna(""))
-        chain = chain.mask(points["x"].isna(), by_callsign.ffill().fillna(by_callsign.bfill()))
-    return points.assign(chain=chain)
+def _chain_one_day(stretches: list[Stretch]) -> Iterator[tuple[Stretch, int]]:
+    """Link what stays in view, set lone fixes aside, then link across absences. A chain takes its first name."""
+    sightings = {run[0].name: run for run in _link(stretches, MAX_GAP) if run[0].start < run[-1].end}
+    spans = [
+        run[-1]._replace(name=name, start=run[0].start, start_place=run[0].start_place)
+        for name, run in sightings.items()
+    ]
+    for chain in _link(spans):
+        for span in chain:
+            yield from ((stretch, chain[0].name) for stretch in sightings[span.name])
 
 
-def _link_days(chains: pd.DataFrame) -> pd.DataFrame:
-    chains = chains.sort_values("start")
-    numbers = _link(Stretch(*row) for row in chains[list(Stretch._fields)].itertuples(index=False))
-    return chains[["aircraft_key", "day", "chain"]].assign(track_no=[number + 1 for number in numbers])
+def _number_tracks(chains: list[Stretch]) -> Iterator[tuple[Stretch, int]]:
+    for number, track in enumerate(_link(chains), start=1):
+        yield from ((chain, number) for chain in track)
 
 
-def _link(stretches: Iterable[Stretch], max_gap: float = math.inf) -> list[int]:
-    """Number stretches, given by start time, so that each continues the best earlier one that could have reached it.
+def _link(stretches: Iterable[Stretch], max_gap: float = math.inf) -> list[list[Stretch]]:
+    """Append each stretch, in order of start, to the best track that could have reached it, or open a new one.
 
-    Best means still in view, then of the same carrier, then nearest. A stretch that none can reach opens a new track.
+    Best means still in view, then of the same carrier, then nearest.
     """
-    tails: dict[int, Stretch] = {}
-    numbers, opened = [], 0
+    tracks: list[list[Stretch]] = []
+    current: list[list[Stretch]] = []
     for stretch in stretches:
-        options = []
-        for number, tail in list(tails.items()):
-            seconds = stretch.start - tail.end
-            if seconds > max_gap:
-                del tails[number]
-            elif seconds > 0:
-                chord = math.dist(tail.end_place, stretch.start_place)
-                if 2 * EARTH_RADIUS_M * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_M))) <= MAX_PLAUSIBLE_SPEED * seconds:
-                    options.append((seconds > MAX_GAP, tail.carrier != stretch.carrier, chord, number))
-        number = min(options)[-1] if options else opened
-        opened = max(opened, number + 1)
-        tails[number] = stretch
-        numbers.append(number)
-    return numbers
+        current = [track for track in current if stretch.start - track[-1].end <= max_gap]
+        options = [(cost, place) for place, track in enumerate(current) if (cost := _cost(track[-1], stretch))]
+        if options:
+            current[min(options)[1]].append(stretch)
+        else:
+            tracks.append([stretch])
+            current.append(tracks[-1])
+    return tracks
+
+
+def _cost(earlier: Stretch, later: Stretch) -> tuple[bool, bool, float] | None:
+    seconds = later.start - earlier.end
+    chord = math.dist(earlier.end_place, later.start_place)
+    reach = MAX_PLAUSIBLE_SPEED * seconds
+    if chord >= reach or 2 * EARTH_RADIUS_M * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_M))) > reach:
+        return None
+    return seconds > MAX_GAP, earlier.carrier != later.carrier, chord

@@ -55,7 +55,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
         merges.append(merged)
         for end in ("source", "target"):
             links = links.join(merged.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
-        ordered = links.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        ordered = links.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target")
         links, remaining = _with_count(ordered.where(distinct_ends).distinct())
 
     components = merges.pop() if merges else links.toDF("node", "component")
@@ -92,7 +92,8 @@ def page_rank(
     nodes without links out spread theirs evenly.
     """
     shares = links.join(links.groupBy("source").agg(F.sum("weight").alias("leaving")), "source")
-    links, count = _with_count(shares.select("source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")))
+    passed_on = damping * F.col("weight") / F.col("leaving")
+    links, count = _with_count(shares.select("source", "target", passed_on.alias("share")))
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     state = nodes.withColumns({"score": F.lit(0.0), "inflow": F.lit(1.0)})
     link_blocks = links.groupBy(_block(count, block_links, "source").alias("block"))

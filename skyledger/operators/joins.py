@@ -14,15 +14,19 @@ HOT_KEYS = 100
 SALTS = 512
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in memory, measured over the data: a word per field plus the text."""
+def fits_in(rows: DataFrame, limit: int) -> bool:
+    """Whether flat rows take at most ``limit`` bytes in memory: a word per field plus the text.
+
+    This is measured over the data. The optimizer's estimate goes by compressed files and can be far too low.
+    """
     texts = [or_zero(F.octet_length(field.name)) for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.agg(or_zero(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 1)))))).first()[0]
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows. For joins with a stream, which cannot be salted."""
-    return F.broadcast(table) if measured_bytes(table) <= BROADCAST_BYTES else table
+    """Mark a table for broadcast if its size allows. For joins with a stream, which cannot be salted."""
+    return F.broadcast(table) if fits_in(table, BROADCAST_BYTES) else table
 
 
 def lookup(
@@ -30,10 +34,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is ``inner`` or one of the left joins.
 
-    The table is broadcast only if it measures at most ``broadcast_bytes``. Beyond that both sides are shuffled,
+    The table is broadcast only if it takes at most ``broadcast_bytes``. Beyond that both sides are shuffled,
     with the most frequent keys of ``rows`` salted over many tasks.
     """
-    if measured_bytes(table) <= broadcast_bytes:
+    if fits_in(table, broadcast_bytes):
         return rows.join(F.broadcast(table), list(key), how)
     return _salted_join(rows, table, list(key), how)
 

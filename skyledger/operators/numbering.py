@@ -1,41 +1,53 @@
 """Row numbers and running maxima over a whole table, without sorting it in one task.
 
 The table is stored in blocks, one per task. Each block is handled on its own and then corrected by what the
-blocks before it carry in, which takes one figure per block.
+blocks before it carry in. That takes one figure per block, however many rows there are.
 """
 
-from collections.abc import Sequence
+import itertools
+import operator
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import or_zero
+from skyledger.operators.frames import small_frame
+from skyledger.operators.timeline import before_here
+from skyledger.schemas import INT, LONG, schema
 from skyledger.scratch import materialize
 
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> DataFrame:
-    """Add consecutive numbers from ``start``, following ``order``. Without an order nothing is shuffled."""
+class Numbered(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str] = ()) -> Numbered:
+    """Add consecutive numbers from 1, following ``order``. Without an order nothing is shuffled."""
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1) + 1
     blocks = materialize(rows.withColumns({"_block": F.spark_partition_id(), "_place": place}))
-    numbered = _with_carry(blocks, F.count("*"), F.sum("_figure"))
-    return numbered.select((or_zero("_carry") + F.col("_place") + start).alias(name), *rows.columns)
+    carried, size = _with_carry(blocks, F.count("*"), operator.add)
+    return Numbered(carried.select((or_zero("_carry") + F.col("_place")).alias(name), *rows.columns), size or 0)
 
 
-def with_greatest_before(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` of all earlier rows, null for the first. ``order`` must be unique."""
+def with_greatest_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
+    """Add the greatest ``value``, a non-null whole number, of the rows earlier in the unique ``order``."""
     blocks = materialize(rows.repartitionByRange(order).withColumn("_block", F.spark_partition_id()))
-    earlier = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _with_carry(blocks, F.max(value), F.max("_figure"))
-    return carried.select(*rows.columns, F.greatest("_carry", F.max(value).over(earlier)).alias(name))
+    in_block = F.max(value).over(before_here(Window.partitionBy("_block").orderBy(order)))
+    carried, _ = _with_carry(blocks, F.max(value), max)
+    return carried.select(*rows.columns, F.greatest("_carry", in_block).alias(name))
 
 
-def _with_carry(blocks: DataFrame, per_block: Column, over_blocks: Column) -> DataFrame:
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    figures = blocks.groupBy("_block").agg(per_block.alias("_figure"))
-    # One row per task of the stage that wrote the blocks, whatever the number of rows.
-    return blocks.join(F.broadcast(figures.select("_block", over_blocks.over(earlier).alias("_carry"))), "_block")
+def _with_carry(blocks: DataFrame, figure: Column, combine: Callable[[int, int], int]) -> tuple[DataFrame, int | None]:
+    """The rows with the combined figure of the blocks before theirs, and the combined figure of all blocks."""
+    figures = dict(sorted(blocks.groupBy("_block").agg(figure).collect()))
+    *carries, total = None, *itertools.accumulate(figures.values(), combine)
+    per_block = small_frame(blocks.sparkSession, zip(figures, carries), schema(_block=INT, _carry=LONG))
+    return blocks.join(F.broadcast(per_block), "_block"), total

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, or_zero
+from skyledger.functions.columns import or_zero
 
 
 def largest_first(measure: str, tie_break: str) -> list[Column]:
@@ -41,20 +41,13 @@ def with_rank(rows: DataFrame, group: Sequence[str], measure: str, name: str) ->
     return rows.join(ranks, [*group, measure]).select(*rows.columns, name)
 
 
-def exact_percentiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    percentiles: Mapping[str, int],
-    weight: ColumnOrName | None = None,
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
     """Per group, its ``size`` and, under each name, the value at place ``ceil(size * percentile / 100)``.
 
     The values are counted first and only the histogram is sorted, so a group may be of any size as long as its
-    values are coarse, such as whole seconds or metres. ``weight`` says how many times a row counts.
+    values are coarse, such as whole seconds or metres.
     """
-    times = F.count("*") if weight is None else F.sum(weight)
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(times.alias("_times"))
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_times"))
     ascending = Window.partitionBy(*group).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = histogram.withColumns({"_reached": F.sum("_times").over(ascending), "size": F.sum("_times").over(whole)})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import or_zero
+from skyledger.functions.geo import AXES
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.scratch import materialize
@@ -19,8 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TASK_POINTS = 250_000
 
-_AXES = ("latitude", "longitude")
-
 # A part of a path is named after the second at which it was split off; the first part has this name.
 _FIRST_PART = -(2**62)
 
@@ -50,7 +49,7 @@ def simplify_paths(points: DataFrame, path: list[str], tolerance: float, task_po
         batch = batch.sort_values([*part, "second"], ignore_index=True)
         opens = (batch[part] != batch[part].shift(fill_value=0)).any(axis=1).to_numpy(copy=True)
         opens[0] = True
-        kept = _kept(batch["second"].to_numpy(), batch[list(_AXES)].to_numpy(), opens | np.roll(opens, -1), tolerance)
+        kept = _kept(batch["second"].to_numpy(), batch[list(AXES)].to_numpy(), opens | np.roll(opens, -1), tolerance)
         # The point at which a path was split ends one part and names the next; it is reported once.
         return batch[kept & (batch["second"] != batch["part"])]
 
@@ -63,14 +62,14 @@ def simplify_paths(points: DataFrame, path: list[str], tolerance: float, task_po
 def _split_once(points: DataFrame, part: list[str], tolerance: float) -> DataFrame:
     """Cut each part in two at its worst point, or reduce it to its ends if that point is within tolerance."""
     ends = points.groupBy(*part).agg(
-        *[F.min_by(name, "second").alias(f"first_{name}") for name in ("second", *_AXES)],
-        *[F.max_by(name, "second").alias(f"last_{name}") for name in ("second", *_AXES)],
+        *[F.min_by(name, "second").alias(f"first_{name}") for name in ("second", *AXES)],
+        *[F.max_by(name, "second").alias(f"last_{name}") for name in ("second", *AXES)],
     )
     second, first, last = F.col("second"), F.col("first_second"), F.col("last_second")
     progress = (second - first) / (last - first)
     misses = [
         F.col(axis) - (F.col(f"first_{axis}") + progress * (F.col(f"last_{axis}") - F.col(f"first_{axis}")))
-        for axis in _AXES
+        for axis in AXES
     ]
     is_end = (second == first) | (second == last)
     measured = lookup(points, materialize(ends), part).withColumn("miss", F.hypot(*misses))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import holds, or_zero
+from skyledger.functions.columns import holds, known, or_zero
 from skyledger.functions.times import DAY, add_seconds, period_number, seconds_between
 
 TIME = "snapshot_ts"
@@ -45,7 +45,8 @@ class Lookback:
         return Window.partitionBy(self.key, "_slice").orderBy(TIME)
 
     def widen(self, points: DataFrame) -> DataFrame:
-        slices = F.sequence(period_number(TIME, self._length), period_number(add_seconds(TIME, self.reach), self._length))
+        last_seen_from = add_seconds(TIME, self.reach)
+        slices = F.sequence(period_number(TIME, self._length), period_number(last_seen_from, self._length))
         return points.withColumn("_slice", F.explode(slices))
 
     def narrow(self, points: DataFrame) -> DataFrame:
@@ -102,9 +103,9 @@ class Runs:
     max_gap: int | None = None
 
     @property
-    def along_piece(self) -> WindowSpec:
-        """The points of one piece in time order; it needs no further shuffle after :meth:`cut`."""
-        return Window.partitionBy(self.key, "_slice", "piece_start").orderBy(TIME)
+    def along_slice(self) -> WindowSpec:
+        """The points of one day in time order; it needs no further shuffle or sort after :meth:`cut`."""
+        return Window.partitionBy(self.key, "_slice").orderBy(TIME)
 
     @property
     def along_run(self) -> WindowSpec:
@@ -113,7 +114,7 @@ class Runs:
 
     def cut(self, points: DataFrame) -> DataFrame:
         """Add ``piece_start`` to every point."""
-        in_slice = Window.partitionBy(self.key, "_slice").orderBy(TIME)
+        in_slice = self.along_slice
         same_state = F.lag(self.state).over(in_slice).eqNullSafe(F.col(self.state))
         continues = same_state & self._near(F.lag(TIME).over(in_slice), F.col(TIME))
         return (
@@ -122,20 +123,21 @@ class Runs:
             .withColumn("piece_start", F.max("piece_start").over(up_to_here(in_slice)))
         )
 
-    def pieces(self, cut_points: DataFrame, *measures: Column) -> DataFrame:
+    def pieces(self, cut_points: DataFrame, *measures: Column, shared: Sequence[str] = ()) -> DataFrame:
         """One row per piece, with ``piece_end``, ``points``, the measures and the ``run_start`` of its run.
 
-        ``before`` and ``after`` hold the neighbouring pieces, and are null beyond ``max_gap``.
+        ``before`` and ``after`` hold the times, state and ``shared`` measures of the neighbouring pieces, and are
+        null beyond ``max_gap``.
         """
         pieces = cut_points.groupBy(self.key, "_slice", "piece_start").agg(
             F.max(self.state).alias(self.state), F.max(TIME).alias("piece_end"), F.count("*").alias("points"), *measures
         )
-        piece = F.struct(*[name for name in pieces.columns if name not in (self.key, "_slice")])
+        piece = F.struct("piece_start", "piece_end", self.state, *shared)
         before, after = F.col("before"), F.col("after")
         in_slice = Window.partitionBy(self.key, "_slice").orderBy("piece_start")
         # The pieces at the edges of a key's slices share the null lane; the others stay in their slice's own lane.
         in_lane = Window.partitionBy(self.key, "_lane").orderBy("piece_start")
-        inner = F.lag("points").over(in_slice).isNotNull() & F.lead("points").over(in_slice).isNotNull()
+        inner = known(F.lag("piece_start").over(in_slice), F.lead("piece_start").over(in_slice))
         continues = before.isNotNull() & before[self.state].eqNullSafe(F.col(self.state))
         return (
             pieces.withColumns(

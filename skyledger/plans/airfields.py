@@ -30,8 +30,9 @@ def ground_sites(facts: DataFrame, cells_per_degree: int = 64, minimum: int = 3)
     dense = materialize(at_least(visits.groupBy("node").agg(*sums("observations")), minimum).select("node"))
     y, x = cell_of("node")
     beside = F.explode(F.array(*[cell_id(y + rows, x + columns) for rows, columns in _FORWARD_NEIGHBOURS]))
-    touching = dense.select(F.col("node").alias("source"), beside.alias("target")).join(dense.toDF("target"), "target", "left_semi")
-    members = dense.join(connected_components(touching), "node", "left").select("node", F.coalesce("component", "node").alias("site"))
+    candidates = dense.select(F.col("node").alias("source"), beside.alias("target"))
+    components = connected_components(candidates.join(dense.toDF("target"), "target", "left_semi"))
+    members = dense.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("site"))
     sites = (
         lookup(visits, members, ["node"])
         .groupBy("site")
@@ -79,4 +80,6 @@ def hops_from_hub(facts: DataFrame) -> DataFrame:
     departures = links.groupBy(F.col("source").alias("node")).agg(*sums("hops"))
     hub = departures.orderBy(*largest_first("hops", "node")).limit(1)
     reached = shortest_paths(links.withColumn("hops", F.lit(1).cast("long")), hub, ["hops", "seconds"])
-    return reached.select(*cell_of("node"), F.col("hops").cast("int").alias("fewest_hops"), F.col("seconds").alias("least_seconds"))
+    return reached.select(
+        *cell_of("node"), F.col("hops").cast("int").alias("fewest_hops"), F.col("seconds").alias("least_seconds")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.callsigns import airline_name, callsign_prefix, is_flight_number, names_a_carrier
 from skyledger.functions.columns import known, or_zero, sums
 from skyledger.functions.rounding import percent
-from skyledger.functions.times import WEEK_DAYS, week_start
+from skyledger.functions.times import WEEK_DAYS, first_and_last_seen, week_start
 from skyledger.operators.graph import connected_components
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import exact_percentiles
@@ -71,7 +71,8 @@ def operator_spells(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def turnaround_times(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of each carrier's time on the ground between two flights."""
-    named = turnarounds(facts).where(known("callsign")).select("aircraft_key", callsign_prefix().alias("prefix"), "seconds")
+    prefix = callsign_prefix().alias("prefix")
+    named = turnarounds(facts).where(known("callsign")).select("aircraft_key", prefix, "seconds")
     stays = materialize(lookup(named, aircraft.select("aircraft_key"), ["aircraft_key"], "left_semi"))
     fleets = stays.groupBy("prefix").agg(F.count_distinct("aircraft_key").alias("aircraft"))
     spread = exact_percentiles(stays, ["prefix"], "seconds", {"median_seconds": 50, "p90_seconds": 90})
@@ -101,7 +102,7 @@ def shared_callsigns(facts: DataFrame, aircraft: DataFrame, senders_per_task: in
         lower.join(higher, [*clash, "hand"])
         .where(F.col("icao24_a") < F.col("icao24_b"))
         .groupBy("callsign", "icao24_a", "icao24_b")
-        .agg(F.count("*").alias("snapshots"), F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))
+        .agg(F.count("*").alias("snapshots"), *first_and_last_seen())
     )
 
 
@@ -114,7 +115,7 @@ def fleet_groups(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     flown = facts.where(is_flight_number()).select("aircraft_key", "callsign").distinct()
     uses = materialize(lookup(flown, aircraft.select("aircraft_key", "icao24"), ["aircraft_key"]))
     anchored = lookup(uses, uses.groupBy("callsign").agg(F.min("aircraft_key").alias("anchor")), ["callsign"])
-    pools = connected_components(anchored.select(F.col("aircraft_key").alias("source"), F.col("anchor").alias("target")))
+    pools = connected_components(anchored.select("aircraft_key", "anchor").toDF("source", "target"))
     members = (
         anchored.groupBy(F.col("aircraft_key").alias("node"), "icao24")
         .agg(F.count_if(F.col("aircraft_key") == F.col("anchor")).alias("flight_numbers"))

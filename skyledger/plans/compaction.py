@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import known, sums
+from skyledger.functions.columns import any_of, known, sums
 from skyledger.functions.times import snapshot_date
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
@@ -28,9 +28,11 @@ def split_repeats(facts: DataFrame) -> Compaction:
     marked = lookup(facts, materialize(repeated.where(F.col("copies") > 1).drop("copies")), GRAIN, "left")
     is_first = F.coalesce("kept_key", "observation_key") == F.col("observation_key")
     involved = materialize(marked.where(known("kept_key")))
-    originals = involved.where(is_first).select("kept_key", *[F.col(name).alias(f"kept_{name}") for name in READINGS.names])
-    same = F.struct(*READINGS.names).eqNullSafe(F.struct(*[F.col(f"kept_{name}").alias(name) for name in READINGS.names]))
-    removed = lookup(involved.where(~is_first), originals, ["kept_key"]).select(*facts.columns, "kept_key", (~same).alias("conflict"))
+    kept_readings = [F.col(name).alias(f"kept_{name}") for name in READINGS.names]
+    originals = involved.where(is_first).select("kept_key", *kept_readings)
+    conflict = any_of(~F.col(name).eqNullSafe(F.col(f"kept_{name}")) for name in READINGS.names)
+    compared = lookup(involved.where(~is_first), originals, ["kept_key"])
+    removed = materialize(compared.select(*facts.columns, "kept_key", conflict.alias("conflict")))
     return Compaction(marked.where(is_first).select(facts.columns), removed)
 
 
@@ -42,5 +44,5 @@ def compaction_report(before: DataFrame, after: DataFrame, removed: DataFrame) -
         "exact_repeats": removed.where(~F.col("conflict")),
         "conflicts": removed.where("conflict"),
     }
-    tallies = stack(rows.select(snapshot_date(), F.lit(1).alias(name)) for name, rows in counted.items())
+    tallies = stack(rows.groupBy(snapshot_date()).agg(F.count("*").alias(name)) for name, rows in counted.items())
     return tallies.groupBy("snapshot_date").agg(*sums(*counted))

@@ -52,7 +52,7 @@ def altitude_histogram(facts: DataFrame) -> DataFrame:
 
 def dashboard_points(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Everything the dashboard shows, as rows of ``series``, ``ordinal``, ``label`` and ``value``."""
-    polls = number_rows(traffic_by_snapshot(facts).drop("avg_speed"), "ordinal", ["snapshot_ts"])
+    polls = number_rows(traffic_by_snapshot(facts).drop("avg_speed"), "ordinal", ["snapshot_ts"]).rows
     totals = overall_utilization(polls).withColumn("aircraft", overall(aircraft, F.count("*")))
     headline = [_point("kpi", F.lit(n), F.lit(name), name) for n, name in enumerate(HEADLINE_FIGURES, start=1)]
     labelled = polls.withColumn("label", time_label("snapshot_ts", SERIES_LABEL))
@@ -74,7 +74,8 @@ def series_pages(points: DataFrame, points_per_page: int = POINTS_PER_PAGE) -> D
     page = F.floor((F.col("ordinal") - 1) / points_per_page)
     ordered = F.sort_array(F.collect_list(F.struct("ordinal", "label", "value")))
     pages = points.groupBy("series", page).agg(F.min("ordinal").alias("first_ordinal"), ordered.alias("points"))
-    return pages.select("series", "first_ordinal", F.col("points.label").alias("labels"), F.col("points.value").alias("values"))
+    arrays = [F.col("points.label").alias("labels"), F.col("points.value").alias("values")]
+    return pages.select("series", "first_ordinal", *arrays)
 
 
 def points_of_pages(pages: DataFrame) -> DataFrame:

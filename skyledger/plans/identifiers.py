@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.callsigns import spells_a_mark
 from skyledger.functions.columns import holds, known, sums
 from skyledger.functions.flying import utilization_pct
-from skyledger.functions.marks import address_to_mark, mark_to_address
+from skyledger.functions.marks import address_to_mark, canonical_mark, mark_to_address
 from skyledger.operators.frames import stack
 from skyledger.operators.joins import lookup
 from skyledger.plans.star import activity
@@ -20,9 +20,8 @@ def encode_marks(rows: DataFrame, name: str = "icao24") -> DataFrame:
 
 def decode_addresses(aircraft: DataFrame, staged: DataFrame) -> DataFrame:
     """Every address seen so far, the mark it stands for, and whether it has reached the warehouse."""
-    seen = stack(
-        rows.select("icao24", F.lit(stored).alias("in_warehouse")) for rows, stored in ((aircraft, True), (staged, False))
-    )
+    sources = {True: aircraft, False: staged}
+    seen = stack(rows.select("icao24", F.lit(stored).alias("in_warehouse")) for stored, rows in sources.items())
     addresses = seen.where(known("icao24")).groupBy("icao24").agg(F.max("in_warehouse").alias("in_warehouse"))
     return addresses.select("icao24", address_to_mark("icao24").alias("mark"), "in_warehouse")
 
@@ -30,7 +29,7 @@ def decode_addresses(aircraft: DataFrame, staged: DataFrame) -> DataFrame:
 def audit_identifier_pairs(pairs: DataFrame) -> DataFrame:
     """Convert both sides of each claimed pair; it is ``ok`` if they name the same aircraft."""
     converted = encode_marks(pairs, "encoded").withColumn("decoded", address_to_mark("icao24"))
-    return converted.withColumn("ok", holds(F.col("encoded") == mark_to_address("decoded")))
+    return converted.withColumn("ok", holds(canonical_mark("mark") == F.col("decoded")))
 
 
 def callsign_mark_audit(facts: DataFrame, aircraft: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_of, known, sums
+from skyledger.functions.columns import all_of, any_of, known, sums
 from skyledger.functions.marks import is_well_formed
 from skyledger.functions.text import too_long
 from skyledger.operators.frames import small_frame, stack
@@ -71,7 +71,7 @@ def _record(rows: DataFrame) -> Column:
 
 def _breaking(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     broken = F.explode(F.array(*[F.when(condition, rule) for rule, condition in rules.items()]))
-    marked = rows.withColumn("rule", broken).where(known("rule"))
+    marked = rows.where(any_of(rules.values())).withColumn("rule", broken).where(known("rule"))
     return marked.select("rule", _record(rows), F.lit(1).cast("long").alias("violations"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField
 
 from skyledger.functions.columns import known
 from skyledger.functions.flying import count_airborne, count_grounded, count_observations
-from skyledger.functions.times import period_number, seconds_between, snapshot_date
+from skyledger.functions.times import first_and_last_seen, period_number, seconds_between, snapshot_date
 from skyledger.operators.dedup import delivered_once
 from skyledger.operators.frames import small_frame
 from skyledger.operators.joins import lookup
@@ -40,7 +40,8 @@ def batch_country_counts(staged: DataFrame, k: int = 5) -> DataFrame:
     rows = delivered_once(staged.where(known("origin_country")), "origin_country")
     counts = rows.groupBy("source_file", "origin_country").agg(count_observations())
     ranking = Window.partitionBy("source_file").orderBy(*largest_first("observations", "origin_country"))
-    ranked = counts.select("source_file", F.row_number().over(ranking).alias("ordinal"), "origin_country", "observations")
+    ordinal = F.row_number().over(ranking).alias("ordinal")
+    ranked = counts.select("source_file", ordinal, "origin_country", "observations")
     return ranked.where(F.col("ordinal") <= k)
 
 
@@ -56,7 +57,8 @@ def landing_audit(documents: DataFrame) -> DataFrame:
     }
     if_good = [F.when(status == "ok", figure).cast("long").alias(name) for name, figure in figures.items()]
     files = materialize(parse_snapshots(documents).select("file_name", status.alias("status"), *if_good))
-    polls = files.where(known("time")).groupBy("time").agg(F.min("file_name").alias("original"), F.count("*").alias("files"))
+    same_poll = files.where(known("time")).groupBy("time")
+    polls = same_poll.agg(F.min("file_name").alias("original"), F.count("*").alias("files"))
     matched = lookup(files, polls.where(F.col("files") > 1).drop("files"), ["time"], "left")
     return matched.withColumn("replay_of", F.nullif("original", "file_name")).drop("time", "original")
 
@@ -92,7 +94,7 @@ def country_conflicts(staged: DataFrame, aircraft: DataFrame) -> DataFrame:
     reported = (
         delivered_once(staged.where(known("icao24", "origin_country")), "icao24", "origin_country", "snapshot_ts")
         .groupBy("icao24", F.col("origin_country").alias("reported_country"))
-        .agg(F.count("*").alias("reports"), F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))
+        .agg(F.count("*").alias("reports"), *first_and_last_seen())
         .withColumn("all_reports", F.sum("reports").over(Window.partitionBy("icao24")))
     )
     return (
@@ -110,7 +112,8 @@ def late_arrivals(staged: DataFrame) -> DataFrame:
         .agg(F.max("snapshot_ts").alias("snapshot_ts"), F.count_distinct("line_no").alias("row_count"))
     )
     return (
-        with_greatest_before(files, "source_file", "snapshot_ts", "newest_before")
+        with_greatest_before(files, "source_file", F.unix_micros("snapshot_ts"), "newest_before")
+        .withColumn("newest_before", F.timestamp_micros("newest_before"))
         .withColumn("late_seconds", seconds_between("snapshot_ts", "newest_before"))
         .where(F.col("late_seconds") > 0)
         .select("source_file", "snapshot_ts", "newest_before", "late_seconds", "row_count")

@@ -30,7 +30,8 @@ def stripped_fields(lines: DataFrame) -> DataFrame:
 def acceptable_entries(lines: DataFrame) -> DataFrame:
     """The lines whose mark has an address and whose values fit the registry table."""
     encoded = evaluated_once(encode_marks(stripped_fields(lines)))
-    return encoded.where(known("icao24") & ~too_long(REGISTRY_TEXT_LIMITS)).select("extract_date", "line_no", *REGISTRY.names)
+    acceptable = encoded.where(known("icao24") & ~too_long(REGISTRY_TEXT_LIMITS))
+    return acceptable.select("extract_date", "line_no", *REGISTRY.names)
 
 
 def registry_entries(lines: DataFrame) -> DataFrame:
@@ -106,4 +107,5 @@ def registry_history(entries: DataFrame, extracts: DataFrame) -> DataFrame:
         .groupBy("icao24", "valid_from", *TYPE_ATTRIBUTES)
         .agg(F.max_by("superseded_on", "extract_date").alias("valid_to"))
     )
-    return periods.select("icao24", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), *TYPE_ATTRIBUTES)
+    is_current = F.isnull("valid_to").alias("is_current")
+    return periods.select("icao24", "valid_from", "valid_to", is_current, *TYPE_ATTRIBUTES)

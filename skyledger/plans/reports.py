@@ -64,7 +64,9 @@ def domestic_callsigns(rows: DataFrame, callsign: str = "callsign", country: str
     return rows.where((F.col("origin_country") == country) & known(callsign))
 
 
-def carrier_aircraft(facts: DataFrame, aircraft: DataFrame, *detail: ColumnOrName, country: str = HOME_COUNTRY) -> DataFrame:
+def carrier_aircraft(
+    facts: DataFrame, aircraft: DataFrame, *detail: ColumnOrName, country: str = HOME_COUNTRY
+) -> DataFrame:
     """The activity of the country's aircraft under each callsign ``prefix``, by ``detail``."""
     per_prefix = activity(facts, callsign_prefix().alias("prefix"), *detail)
     return domestic_callsigns(per_prefix.join(aircraft, "aircraft_key"), "prefix", country)

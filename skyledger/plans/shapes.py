@@ -37,7 +37,8 @@ def flight_paths(points: DataFrame) -> DataFrame:
     A fix that could not have been reached from either neighbour is a fault of the sensor and is passed over.
     """
     tick = F.floor(_TICKS_PER_DOUBLING * F.log2(1 + seconds_between("leg_start", "snapshot_ts") / HOUR))
-    outline = first_per_key(points.where(is_located()).withColumn("tick", tick), [*reversed(LEG), "tick"], ["snapshot_ts"])
+    located = points.where(is_located()).withColumn("tick", tick)
+    outline = first_per_key(located, ["leg_start", "aircraft_key", "tick"], ["snapshot_ts"])
 
     along = Window.partitionBy(*LEG).orderBy("snapshot_ts")
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

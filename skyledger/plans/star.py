@@ -11,7 +11,7 @@ from skyledger.functions.times import snapshot_date
 from skyledger.operators.dedup import delivered_once, first_per_key
 from skyledger.operators.frames import overall, stack
 from skyledger.operators.joins import lookup
-from skyledger.operators.numbering import number_rows
+from skyledger.operators.numbering import Numbered, number_rows
 from skyledger.schemas import AIRCRAFT, ARRIVAL, READINGS, STATE, STATE_TEXT_LIMITS
 
 GRAIN = ["snapshot_ts", "aircraft_key"]
@@ -29,7 +29,8 @@ def refusal() -> Column:
 
 def screen(states: DataFrame, reason: Column) -> DataFrame:
     """Mark refused states with a ``reason`` and their values as a JSON ``record``. Earlier marks stand."""
-    marks = {"reason": reason, "record": F.when(reason.isNotNull(), F.to_json(F.struct(*STATE.names), {"timeZone": "UTC"}))}
+    as_json = F.to_json(F.struct(*STATE.names), {"timeZone": "UTC"})
+    marks = {"reason": reason, "record": F.when(reason.isNotNull(), as_json)}
     if "reason" in states.columns:
         marks = {name: F.when(F.isnull("reason"), mark).otherwise(F.col(name)) for name, mark in marks.items()}
     return states.withColumns(marks)
@@ -45,11 +46,11 @@ def unseen_aircraft(states: DataFrame, aircraft: DataFrame) -> DataFrame:
     return first_sightings(lookup(states, aircraft.select("icao24"), ["icao24"], "left_anti"))
 
 
-def with_new_keys(newcomers: DataFrame, aircraft: DataFrame) -> DataFrame:
+def with_new_keys(newcomers: DataFrame, aircraft: DataFrame) -> Numbered:
     """Dimension rows for new addresses, keyed consecutively in address order above the greatest existing key."""
     greatest = overall(aircraft, or_zero(F.max("aircraft_key")))
-    ranked = number_rows(newcomers, "rank", ["icao24"])
-    return ranked.withColumn("aircraft_key", greatest + F.col("rank")).select(AIRCRAFT.names)
+    ranked, count = number_rows(newcomers, "rank", ["icao24"])
+    return Numbered(ranked.withColumn("aircraft_key", greatest + F.col("rank")).select(AIRCRAFT.names), count)
 
 
 def attach_keys(states: DataFrame, aircraft: DataFrame, how: str = "inner") -> DataFrame:
@@ -131,4 +132,6 @@ def load_metrics(staged: DataFrame, aircraft: DataFrame, facts: DataFrame) -> Da
     )
     per_file = tallies.groupBy("source_file").agg(*sums("row_count", "rejected", "inserted", "new_aircraft"))
     replayed = F.col("row_count") - F.col("rejected") - F.col("inserted")
-    return per_file.select("source_file", "row_count", "rejected", replayed.alias("replayed"), "inserted", "new_aircraft")
+    return per_file.select(
+        "source_file", "row_count", "rejected", replayed.alias("replayed"), "inserted", "new_aircraft"
+    )

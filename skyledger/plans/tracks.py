@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import holds, known, or_zero
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED, is_airborne, is_grounded
-from skyledger.functions.geo import distance_m, is_located, position
+from skyledger.functions.geo import AXES, distance_m, is_located, position
 from skyledger.functions.times import seconds_between
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.joins import lookup
@@ -45,38 +45,60 @@ def latest(value: str, time: str) -> Column:
     return F.max_by(value, F.when(known(value), F.col(time)))
 
 
-def _placed_points(facts: DataFrame) -> DataFrame:
-    return track_points(facts).withColumn("place", F.when(is_located(), position()))
+def _whole_positions(points: DataFrame) -> DataFrame:
+    """Half a position is none, so that coordinates picked one by one always come from the same point."""
+    return points.withColumns({axis: F.when(is_located(), F.col(axis)) for axis in AXES})
+
+
+def _airborne_runs(runs: DataFrame) -> DataFrame:
+    renamed = runs.where(is_airborne()).withColumnsRenamed({"run_start": "leg_start", "run_end": "leg_end"})
+    return renamed.drop("on_ground", "before", "after")
 
 
 def legs(facts: DataFrame) -> DataFrame:
-    """One row per leg: its times, points, first callsign, top altitude, length and first and last known place."""
-    points = STATUS_RUNS.cut(_placed_points(facts))
-    points = points.withColumn("before", F.last("place", ignorenulls=True).over(before_here(STATUS_RUNS.along_piece)))
+    """One row per leg, with its times, its ``points`` and its ``first_place`` and ``last_place`` that are known."""
+    ends = {"first": earliest, "last": latest}
+    picks = [(f"{end}_{axis}", pick, axis) for end, pick in ends.items() for axis in AXES]
+    runs = STATUS_RUNS.find(
+        _whole_positions(track_points(facts)),
+        per_piece=[pick(axis, "snapshot_ts").alias(name) for name, pick, axis in picks],
+        per_run=[pick(name, "piece_start").alias(name) for name, pick, _ in picks],
+    )
+    places = [position(f"{end}_latitude", f"{end}_longitude").alias(f"{end}_place") for end in ends]
+    return _airborne_runs(runs).select(*LEG, "leg_end", "points", *places)
+
+
+def measured_legs(facts: DataFrame) -> DataFrame:
+    """One row per leg, with its times, ``points``, first ``callsign``, ``max_altitude`` and ``distance_m``."""
+    fix = F.when(is_located(), F.struct(*AXES, "piece_start"))
+    points = (
+        STATUS_RUNS.cut(track_points(facts))
+        .withColumn("fix", fix)
+        .withColumn("last_fix", F.last("fix", ignorenulls=True).over(before_here(STATUS_RUNS.along_slice)))
+    )
+    in_same_piece = F.col("last_fix.piece_start") == F.col("piece_start")
     pieces = STATUS_RUNS.pieces(
         points,
         earliest("callsign", "snapshot_ts").alias("callsign"),
         F.max("altitude").alias("max_altitude"),
-        F.sum(distance_m("before", "place")).alias("distance_m"),
-        earliest("place", "snapshot_ts").alias("first_place"),
-        latest("place", "snapshot_ts").alias("last_place"),
+        F.sum(F.when(is_airborne() & in_same_piece, distance_m("last_fix", "fix"))).alias("distance_m"),
+        earliest("fix", "snapshot_ts").alias("first_fix"),
+        latest("fix", "snapshot_ts").alias("last_fix"),
     )
-    pieces = pieces.withColumn("left_off", F.last("last_place", ignorenulls=True).over(before_here(STATUS_RUNS.along_run)))
+    left_off = F.last("last_fix", ignorenulls=True).over(before_here(STATUS_RUNS.along_run))
     runs = STATUS_RUNS.merge(
-        pieces.where(is_airborne()),
+        pieces.withColumn("left_off", left_off),
         earliest("callsign", "piece_start").alias("callsign"),
         F.max("max_altitude").alias("max_altitude"),
-        F.sum(or_zero("distance_m") + or_zero(distance_m("left_off", "first_place"))).alias("distance_m"),
-        earliest("first_place", "piece_start").alias("first_place"),
-        latest("last_place", "piece_start").alias("last_place"),
+        F.sum(or_zero("distance_m") + or_zero(distance_m("left_off", "first_fix"))).alias("distance_m"),
     )
-    return runs.withColumnsRenamed({"run_start": "leg_start", "run_end": "leg_end"}).drop("on_ground", "before", "after")
+    return _airborne_runs(runs)
 
 
 def flight_legs(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every aircraft's legs, numbered in time order."""
     described = ["leg_start", "leg_end", "points", "callsign", "max_altitude", "distance_m"]
-    stored = materialize(legs(facts).select("aircraft_key", *described))
+    stored = materialize(measured_legs(facts))
     numbered = number_in_time(stored, "aircraft_key", "leg_start", "leg_no")
     return by_address(numbered.select("aircraft_key", "leg_no", *described), aircraft)
 
@@ -87,15 +109,16 @@ def leg_points(facts: DataFrame, *readings: str) -> DataFrame:
     continued = STATUS_RUNS.pieces(points).where(is_airborne() & (F.col("run_start") < F.col("piece_start")))
     starts = materialize(continued.select("aircraft_key", "piece_start", "run_start"))
     labelled = lookup(points.where(is_airborne()), starts, ["aircraft_key", "piece_start"], "left")
-    return labelled.select("aircraft_key", F.coalesce("run_start", "piece_start").alias("leg_start"), "snapshot_ts", *readings)
+    leg_start = F.coalesce("run_start", "piece_start").alias("leg_start")
+    return labelled.select("aircraft_key", leg_start, "snapshot_ts", *readings)
 
 
 def ground_stops(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every stay on the ground with its length and place, and whether its landing and take-off were seen."""
     runs = STATUS_RUNS.find(
-        _placed_points(facts),
-        per_piece=[earliest("place", "snapshot_ts").alias("place")],
-        per_run=[earliest("place", "piece_start").alias("place")],
+        _whole_positions(track_points(facts)),
+        per_piece=[earliest(axis, "snapshot_ts").alias(axis) for axis in AXES],
+        per_run=[earliest(axis, "piece_start").alias(axis) for axis in AXES],
     )
     stops = runs.where(is_grounded()).select(
         "aircraft_key",
@@ -103,8 +126,7 @@ def ground_stops(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
         F.col("run_end").alias("stop_end"),
         seconds_between("run_start", "run_end").alias("seconds"),
         "points",
-        "place.latitude",
-        "place.longitude",
+        *AXES,
         holds(is_airborne("before.on_ground")).alias("landing_seen"),
         holds(is_airborne("after.on_ground")).alias("takeoff_seen"),
     )
@@ -113,8 +135,10 @@ def ground_stops(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def turnarounds(facts: DataFrame) -> DataFrame:
     """The stops seen from landing to take-off, with the arriving ``callsign`` and the ``seconds`` until airborne."""
-    runs = STATUS_RUNS.find(track_points(facts), per_piece=[F.max_by("callsign", "snapshot_ts").alias("last_callsign")])
-    complete = runs.where(is_grounded() & is_airborne("before.on_ground") & is_airborne("after.on_ground"))
+    last_callsign = F.max_by("callsign", "snapshot_ts").alias("last_callsign")
+    pieces = STATUS_RUNS.pieces(STATUS_RUNS.cut(track_points(facts)), last_callsign, shared=["last_callsign"])
+    between_flights = is_airborne("before.on_ground") & is_airborne("after.on_ground")
+    complete = STATUS_RUNS.merge(pieces).where(is_grounded() & between_flights)
     return complete.select(
         "aircraft_key",
         F.col("before.last_callsign").alias("callsign"),
@@ -148,7 +172,8 @@ def standing_for(points: DataFrame, key: str, seconds: int) -> DataFrame:
         .withColumn("stop_start", F.when(~continues, F.col("snapshot_ts")))
         .withColumn("stop_start", F.max("stop_start").over(up_to_here(lookback.window)))
     )
-    due = (seconds_between("stop_start", "snapshot_ts") >= seconds) & (seconds_between("stop_start", "previous_ts") < seconds)
+    deadline = add_seconds("stop_start", seconds)
+    due = (F.col("previous_ts") < deadline) & (deadline <= F.col("snapshot_ts"))
     return lookback.narrow(marked).where(is_grounded() & due).drop("previous_ts")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import known, sums
 from skyledger.functions.flying import count_airborne, count_observations, is_airborne, is_grounded
-from skyledger.functions.geo import distance_m, earth_centred, is_located, map_cell, position
+from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located, map_cell, position
 from skyledger.functions.times import DAY, seconds_between, snapshot_date
 from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import with_rank
@@ -30,12 +30,14 @@ def density(facts: DataFrame, resolutions: tuple[int, ...] = (1, 4, 16)) -> Data
     finest = max(resolutions)
     if any(finest % resolution for resolution in resolutions):
         raise ValueError(f"Every resolution must divide the finest: {resolutions}")
+    flying_altitude = F.when(is_airborne(), F.col("altitude"))
     visits = (
         facts.where(is_located())
         .groupBy(*map_cell(position(), finest), "aircraft_key")
-        .agg(count_observations(), count_airborne(), F.max(F.when(is_airborne(), F.col("altitude"))).alias("max_altitude"))
+        .agg(count_observations(), count_airborne(), F.max(flying_altitude).alias("max_altitude"))
     )
-    coarser = [F.floor(F.col(axis) / (finest / F.col("cells_per_degree"))).cast("int").alias(axis) for axis in ("cell_y", "cell_x")]
+    fine_cells_across = finest / F.col("cells_per_degree")
+    coarser = [F.floor(F.col(axis) / fine_cells_across).cast("int").alias(axis) for axis in ("cell_y", "cell_x")]
     return (
         visits.withColumn("cells_per_degree", F.explode(F.lit(list(resolutions))))
         .groupBy("cells_per_degree", *coarser)
@@ -70,11 +72,10 @@ def frequent_routes(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def airfield_movements(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Take-offs and landings per day and map cell, placed where the aircraft was on the ground."""
-    on_the_ground = {
-        axis: F.when(is_grounded(), F.col(axis)).otherwise(F.col(f"previous.{axis}")) for axis in ("latitude", "longitude")
-    }
+    on_the_ground = {axis: F.when(is_grounded(), F.col(axis)).otherwise(F.col(f"previous.{axis}")) for axis in AXES}
     events = movements(track_points(facts), "aircraft_key").withColumns(on_the_ground).where(is_located())
-    placed = events.select("aircraft_key", "movement", snapshot_date(), *map_cell(position(), AIRFIELD_CELLS_PER_DEGREE))
+    cell = map_cell(position(), AIRFIELD_CELLS_PER_DEGREE)
+    placed = events.select("aircraft_key", "movement", snapshot_date(), *cell)
     return (
         star_join(placed, aircraft)
         .groupBy("snapshot_date", "cell_y", "cell_x")
@@ -95,9 +96,10 @@ def close_encounters(
     """The pairs of airborne aircraft that were too close in one snapshot. Only near neighbours are compared."""
     flying = track_points(facts).where(is_airborne() & is_located() & known("altitude"))
     points = by_address(flying.select("aircraft_key", "snapshot_ts", "latitude", "longitude", "altitude"), aircraft)
-    a, b = (points.select("snapshot_ts", F.struct("icao24", "latitude", "longitude", "altitude").alias(side)) for side in "ab")
+    a, b = (points.select("snapshot_ts", F.struct("icao24", *AXES, "altitude").alias(side)) for side in "ab")
     grid = SearchGrid(horizontal_m)
-    neighbours = grid.home(a, earth_centred("a"), "cube").join(grid.reach(b, earth_centred("b"), "cube"), ["snapshot_ts", "cube"])
+    a, b = grid.home(a, earth_centred("a"), "cube"), grid.reach(b, earth_centred("b"), "cube")
+    neighbours = a.join(b, ["snapshot_ts", "cube"])
     pairs = neighbours.where(F.col("a.icao24") < F.col("b.icao24")).select(
         "snapshot_ts",
         F.col("a.icao24").alias("icao24_a"),

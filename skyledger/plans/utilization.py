@@ -99,7 +99,8 @@ def rolling_week(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 def peer_rank(facts: DataFrame, aircraft: DataFrame, registry: DataFrame, minimum: int = 5) -> DataFrame:
     """Each registered aircraft's utilization, ranked among those of the same manufacturer and model."""
     kind = ["manufacturer", "model"]
-    typed = at_least(activity(facts), minimum).join(registry_match(aircraft, registry), "aircraft_key").where(known(*kind))
+    registered = registry_match(aircraft, registry).where(known(*kind))
+    typed = at_least(activity(facts), minimum).join(registered, "aircraft_key")
     members = materialize(typed.select("icao24", *kind, "observations", "airborne", utilization_pct()))
     peers = members.groupBy(*kind).agg(
         F.count("*").alias("peers"), percent(F.sum("airborne"), F.sum("observations")).alias("peer_utilization_pct")
@@ -111,8 +112,7 @@ def peer_rank(facts: DataFrame, aircraft: DataFrame, registry: DataFrame, minimu
 def idle_aircraft(facts: DataFrame, aircraft: DataFrame, registry: DataFrame, hours: int = 336) -> DataFrame:
     """The registered aircraft not seen flying in the last ``hours`` of the collected history."""
     seen = facts.groupBy("aircraft_key").agg(
-        F.min("snapshot_ts").alias("first_seen"),
-        F.max("snapshot_ts").alias("last_seen"),
+        *times.first_and_last_seen(),
         F.max(F.when(is_airborne(), F.col("snapshot_ts"))).alias("last_airborne"),
     )
     idle = seen.withColumn("now", overall(facts, F.max("snapshot_ts"))).where(
@@ -190,7 +190,8 @@ def daily_counts(points: DataFrame, key: str) -> DataFrame:
 def altitude_bands_by_category(facts: DataFrame, aircraft: DataFrame, registry: DataFrame) -> DataFrame:
     """The airborne altitude distribution of each registry category, null included, with its empty bands."""
     banded = activity(airborne_altitudes(facts), band_order("altitude").alias("found")).where(known("found"))
-    counts = banded.join(with_registration(aircraft, registry), "aircraft_key").groupBy("category", "found").agg(*_fleet_totals())
+    categorized = banded.join(with_registration(aircraft, registry), "aircraft_key")
+    counts = categorized.groupBy("category", "found").agg(*_fleet_totals())
     in_band = F.col("found") == F.col("band_order")
     figures = [or_zero(F.sum(F.when(in_band, F.col(name)))).alias(name) for name in ("observations", "aircraft")]
     return counts.select("*", every_band()).groupBy("category", "band_order", "band").agg(*figures)

@@ -21,7 +21,8 @@ def archive_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the snapshots and report the documents and vectors in each day's folder."""
-    return archive_snapshots(spark, folder).groupBy("snapshot_date").agg(F.count("*").alias("documents"), *sums("vectors"))
+    days = archive_snapshots(spark, folder).groupBy("snapshot_date")
+    return days.agg(F.count("*").alias("documents"), *sums("vectors"))
 
 
 def clean_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.registry import change_log, merge_registry, record_history, replace_registry
+from skyledger.operators.frames import spread
 from skyledger.plans import identifiers, registry
 from skyledger.schemas import REGISTRY
 from skyledger.scratch import new_folder
@@ -67,7 +68,8 @@ def strip_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_encodable(spark: SparkSession, folder: str) -> DataFrame:
     """The extract lines that can enter the registry, before repeated addresses are resolved."""
-    return registry.acceptable_entries(DataFolder(spark, folder).registry_lines()).select("extract_date", *REGISTRY.names)
+    entries = registry.acceptable_entries(DataFolder(spark, folder).registry_lines())
+    return entries.select("extract_date", *REGISTRY.names)
 
 
 def encode_marks(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +85,7 @@ def decode_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_identifier_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Check every claimed pair of address and mark in both directions."""
-    return identifiers.audit_identifier_pairs(DataFolder(spark, folder).identifier_pairs())
+    return identifiers.audit_identifier_pairs(spread(DataFolder(spark, folder).identifier_pairs(), "pair_id"))
 
 
 def callsign_mark_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,12 +108,14 @@ def airborne_altitudes(spark: SparkSession, folder: str) -> DataFrame:
 
 def altitude_band(spark: SparkSession, folder: str) -> DataFrame:
     """The altitude band of every observation."""
-    return Warehouse(spark, folder).facts().select("observation_key", "altitude", flying.altitude_band("altitude").alias("band"))
+    band = flying.altitude_band("altitude").alias("band")
+    return Warehouse(spark, folder).facts().select("observation_key", "altitude", band)
 
 
 def callsign_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """The carrier prefix of every observation."""
-    return Warehouse(spark, folder).facts().select("observation_key", "callsign", callsigns.callsign_prefix().alias("prefix"))
+    prefix = callsigns.callsign_prefix().alias("prefix")
+    return Warehouse(spark, folder).facts().select("observation_key", "callsign", prefix)
 
 
 def flight_status_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +129,8 @@ def one_decimal(spark: SparkSession, folder: str) -> DataFrame:
     """Every aircraft's utilization, mean altitude and mean speed, rounded as in the reports."""
     means = [rounded_mean("altitude").alias("avg_altitude"), rounded_mean("ground_speed").alias("avg_speed")]
     per_aircraft = Warehouse(spark, folder).facts().groupBy("aircraft_key")
-    return per_aircraft.agg(flying.count_observations(), flying.count_airborne(), *means).select("*", flying.utilization_pct())
+    figures = per_aircraft.agg(flying.count_observations(), flying.count_airborne(), *means)
+    return figures.select("*", flying.utilization_pct())
 
 
 def time_labels(spark: SparkSession, folder: str) -> DataFrame:

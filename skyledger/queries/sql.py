@@ -9,6 +9,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The complete SQL text for ``name``."""
     text = _FILES[name].read_text(encoding="utf-8")

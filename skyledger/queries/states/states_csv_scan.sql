@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT file_name, regexp_split_to_array(body, '\r?\n') AS lines FROM state_exports WHERE file_name GLOB 'etats_*.csv'
+    SELECT file_name, regexp_split_to_array(body, '\r?\n') AS lines
+    FROM state_exports WHERE file_name GLOB 'etats_*.csv'
 ), lines AS (
     SELECT file_name AS source_file, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM files
 ), fields AS (

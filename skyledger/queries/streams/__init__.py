@@ -11,6 +11,7 @@ from skyledger.streaming.aggregates import CategoryTraffic, HourlyUtilization, L
 from skyledger.streaming.dedup import DistinctStates
 from skyledger.streaming.events import GroundAlerts, Movements
 from skyledger.streaming.ingest import ingest_landing
+from skyledger.streaming.job import StreamJob
 from skyledger.streaming.replay import deliver, replay_states
 from skyledger.streaming.sessions import PresenceSessions
 
@@ -26,35 +27,38 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly utilization per country, corrected as late states arrive."""
-    return replay_states(HourlyUtilization(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(HourlyUtilization(spark, new_folder(spark, "stream")), folder)
 
 
 def stream_category_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding one-hour traffic per registry category."""
-    data = DataFolder(spark, folder)
-    return replay_states(CategoryTraffic(spark, new_folder(spark, "stream"), data.registry()), data.staged_states())
+    return _replayed(CategoryTraffic(spark, new_folder(spark, "stream"), Warehouse(spark, folder).registry()), folder)
 
 
 def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every aircraft's last known state and position."""
-    return replay_states(LivePositions(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(LivePositions(spark, new_folder(spark, "stream")), folder)
 
 
 def stream_dedup_states(spark: SparkSession, folder: str) -> DataFrame:
     """The feed with one state per aircraft and snapshot."""
-    return replay_states(DistinctStates(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(DistinctStates(spark, new_folder(spark, "stream")), folder)
 
 
 def stream_presence_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each aircraft stays in view."""
-    return replay_states(PresenceSessions(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(PresenceSessions(spark, new_folder(spark, "stream")), folder)
 
 
 def stream_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Take-offs and landings."""
-    return replay_states(Movements(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(Movements(spark, new_folder(spark, "stream")), folder)
 
 
 def stream_ground_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for every stop that lasts half an hour."""
-    return replay_states(GroundAlerts(spark, new_folder(spark, "stream")), DataFolder(spark, folder).staged_states())
+    return _replayed(GroundAlerts(spark, new_folder(spark, "stream")), folder)
+
+
+def _replayed(job: StreamJob, folder: str) -> DataFrame:
+    return replay_states(job, DataFolder(job.spark, folder).staged_states())

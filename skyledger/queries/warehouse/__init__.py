@@ -122,7 +122,7 @@ def new_aircraft(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that a load would give to the new aircraft."""
-    return star.with_new_keys(new_aircraft(spark, folder), DataFolder(spark, folder).aircraft())
+    return star.with_new_keys(new_aircraft(spark, folder), DataFolder(spark, folder).aircraft()).rows
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,8 @@ class Database:
         key = layout[0]
         if isinstance(key.dataType, LongType):
             low, high = (self._number(f'SELECT {end}("{key.name}") FROM {name}') for end in ("MIN", "MAX"))
-            reader = reader.options(partitionColumn=key.name, lowerBound=low, upperBound=max(high, low + self.connections))
+            high = max(high, low + self.connections)
+            reader = reader.options(partitionColumn=key.name, lowerBound=low, upperBound=high)
         return reader.load().select(layout.names)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -106,18 +107,24 @@ class Database:
             connection.close()
 
 
+def configured_database(spark: SparkSession) -> Database:
+    """The database named by the session's ``spark.skyledger.jdbc.*`` settings, such as ``url`` and ``user``."""
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    if "url" not in settings:
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+    return Database(spark, settings.pop("url"), settings)
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database named by the session's ``spark.skyledger.jdbc.*`` settings, such as ``url`` and ``user``.
-
-    A local session without a URL gets a throwaway database inside its own process instead, which is gone afterwards.
-    """
-    settings = {name.removeprefix(SETTINGS_PREFIX): value for name, value in spark.conf.getAll.items() if name.startswith(SETTINGS_PREFIX)}
-    if url := settings.pop("url", None):
-        yield Database(spark, url, settings)
+    """The configured database or, for a local session without one, a throwaway database inside its own process."""
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
+        yield configured_database(spark)
         return
-    if not is_single_process(spark):
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     try:

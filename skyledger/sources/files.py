@@ -77,7 +77,9 @@ def only_latest(rows: DataFrame, name: str = "file_name") -> DataFrame:
     return rows.where(F.col(name) == overall(rows, F.max(name)))
 
 
-def read_lines(spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None
+) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and the bytes ``raw_line`` of every line, which may end in LF or CRLF.
 
     Files whose ``file_name`` is in ``skip`` are left out. A large ordinary file is read by many tasks.
@@ -87,7 +89,8 @@ def read_lines(spark: SparkSession, location: str, names: FileNames = ANY_FILE,
         return rows if skip is None else lookup(rows, skip.select("file_name"), ["file_name"], "left_anti")
 
     if is_packed(location):
-        lines = wanted(read_documents(spark, location, names)).select("file_name", F.posexplode(F.split("body", "\r?\n")))
+        documents = wanted(read_documents(spark, location, names))
+        lines = documents.select("file_name", F.posexplode(F.split("body", "\r?\n")))
         line_no = (F.col("pos") + 1).cast("long")
         return lines.select("file_name", line_no.alias("line_no"), F.col("col").cast("binary").alias("raw_line"))
 

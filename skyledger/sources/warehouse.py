@@ -88,7 +88,7 @@ class Warehouse:
         self.create()
         # The database gets a folder of its own, so that dropping it leaves the tables' files alone.
         home = filesystem.absolute(self.spark, f"{self.folder}/catalog")
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": home})
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, home])
         for name, table in self.tables.items():
             qualified, columns = f"{database}.{name}", table.stored_layout.toDDL()
             partitions = f"PARTITIONED BY ({table.day_column})" if table.day_of else ""

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import known
+from skyledger.functions.geo import AXES
 from skyledger.functions.times import HOUR, add_seconds, period_number
 from skyledger.operators.joins import lookup
 from skyledger.plans import tracks
-from skyledger.schemas import ARRIVAL, STAGED_STATE
+from skyledger.schemas import ORIGIN, STAGED_STATE, schema
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamJob
 
-_POINT = StructType(
-    [STAGED_STATE[name] for name in ("icao24", "snapshot_ts", "callsign", "latitude", "longitude", "on_ground", *ARRIVAL)]
-)
+_POINT = StructType([STAGED_STATE[name] for name in ("icao24", "snapshot_ts", "callsign", *AXES, "on_ground")])
 
 
 class TrackEvents(StreamJob):
@@ -33,7 +32,7 @@ class TrackEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        self.points = Table(spark, f"{folder}/points", _POINT, "snapshot_ts").prepare()
+        self.points = Table(spark, f"{folder}/points", schema(_POINT, ORIGIN), "snapshot_ts").prepare()
         layout = self.detect(self.points.read([])).schema
         self.events = Table(spark, f"{folder}/result", layout, self.event_time).prepare()
 
@@ -42,13 +41,14 @@ class TrackEvents(StreamJob):
         """The events in tracks that have one point per ``icao24`` and time."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(known("icao24", "snapshot_ts")).select(_POINT.names)
+        return stream.where(known("icao24", "snapshot_ts")).select(self.points.layout.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Points stored twice after a failure are harmless, because tracks are read through first_arrivals.
         self.points.append(batch)
 
-        affected = F.sequence(period_number("snapshot_ts", HOUR), period_number(add_seconds("snapshot_ts", self.reach), HOUR))
+        last_affected = add_seconds("snapshot_ts", self.reach)
+        affected = F.sequence(period_number("snapshot_ts", HOUR), period_number(last_affected, HOUR))
         revised = materialize(batch.select("icao24", F.explode(affected).alias("hour")).distinct())
         leading_up = F.sequence(F.col("hour") - math.ceil(self.reach / HOUR), F.col("hour"))
         needed = revised.withColumn("hour", F.explode(leading_up)).distinct()

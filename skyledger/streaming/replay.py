@@ -1,11 +1,12 @@
 """Playing a stored backlog through a streaming job in arrival order."""
 
+import itertools
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_of
+from skyledger.operators.frames import spread
 from skyledger.schemas import ARRIVAL, STAGED_STATE
 from skyledger.scratch import new_folder
 from skyledger.streaming.job import StreamJob
@@ -24,15 +25,20 @@ def deliver(rows: DataFrame, order: Sequence[str], feed: str, deliveries: int =
     """Write all rows to the folder ``feed`` in consecutive ranges of ``order``, pausing after each."""
     sample = sorted(rows.select(*order).orderBy(F.xxhash64(*order)).take(_SPLIT_SAMPLE))
     splits = sorted({sample[len(sample) * n // deliveries] for n in range(1, deliveries)}) if sample else []
-    bounds = [F.struct(*[F.lit(split[name]).cast(rows.schema[name].dataType).alias(name) for name in order]) for split in splits]
-    place = F.struct(*order)
-    for number in range(len(bounds) + 1):
-        lower, upper = bounds[max(number - 1, 0) : number], bounds[number : number + 1]
-        within = all_of([*(place >= bound for bound in lower), *(place < bound for bound in upper)])
-        rows.where(within).write.parquet(feed, mode="append")
+    reached = [F.lit(True), *[_at_or_after(order, split) for split in splits], F.lit(False)]
+    for number, (this, following) in enumerate(itertools.pairwise(reached)):
+        spread(rows.where(this & ~following), order[0]).write.parquet(feed, mode="append")
         yield number
 
 
+def _at_or_after(order: Sequence[str], split: Sequence) -> Column:
+    """Spelled out column by column, so that the scan can skip row groups."""
+    first = F.col(order[0])
+    if len(order) == 1:
+        return first >= split[0]
+    return (first > split[0]) | ((first == split[0]) & _at_or_after(order[1:], split[1:]))
+
+
 def replay_states(job: StreamJob, staged: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Run a new job over staged states and return its result. It stops and resumes after every delivery."""
     feed = new_folder(job.spark, "feed")

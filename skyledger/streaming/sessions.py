@@ -72,7 +72,8 @@ class PresenceSessions(StreamJob):
         Sessions lie more than ``max_gap`` apart, so even the busiest aircraft has only a few dozen a day.
         """
         in_time = Window.partitionBy("icao24").orderBy("session_start", "last_batch")
-        continues = holds(seconds_between(F.max("session_end").over(before_here(in_time)), "session_start") <= self.max_gap)
+        covered_until = F.max("session_end").over(before_here(in_time))
+        continues = holds(seconds_between(covered_until, "session_start") <= self.max_gap)
         return (
             sessions.withColumn("joint_start", F.when(~continues, F.col("session_start")))
             .withColumn("joint_start", F.max("joint_start").over(up_to_here(in_time)))

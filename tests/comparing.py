@@ -1,35 +1,27 @@
 """Comparing Spark results with DuckDB's over the same tables."""
 
 import math
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "raw_snapshots",
-    "state_exports",
-    "staged_states",
-    "dim_aircraft",
-    "fact_observation",
-    "dim_registry",
-    "registry_lines",
-    "identifier_pairs",
-)
+from tests.building import LAYOUTS
 
 
 def open_tables(folder: str):
-    """A DuckDB connection with a view for each table that the folder has."""
+    """A DuckDB connection with a view for each table of a data folder."""
     database = duckdb.connect()
     database.sql("SET timezone = 'UTC'")
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}{'/*.parquet' if path.is_dir() else ''}'")
+    for name in LAYOUTS:
+        database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return database
 
 
+def ask(folder: str, sql: str) -> list[tuple]:
+    return open_tables(folder).sql(sql).fetchall()
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that rounding errors do not disturb: by their exact columns first."""
     inexact_last = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table.schema[n].type))
