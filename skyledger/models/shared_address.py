@@ -14,18 +14,18 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.callsigns import callsign_prefix
 from skyledger.functions.columns import holds
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
-from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, earth_centred, is_located
-from skyledger.functions.times import DAY, period_number
+from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, earth_centred, is_located, position
+from skyledger.functions.times import seconds_between
 from skyledger.operators.joins import lookup
-from skyledger.operators.timeline import before_here, up_to_here
+from skyledger.operators.timeline import SLICE, last_known, latest, up_to_here
 from skyledger.plans.star import by_address
-from skyledger.plans.tracks import MAX_GAP, latest, track_points
+from skyledger.plans.tracks import MAX_GAP, TRACKS
 from skyledger.scratch import materialize
 
 # Send this module's code along with the tasks, so that executors need not have the package installed.
@@ -53,13 +53,11 @@ def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     Within a track, successive positions are never too far apart for the time between them. A lone fix that follows
     or leads to no other has no track, and a point without a position takes the track of its stretch.
     """
-    points = materialize(_with_stretch(track_points(facts)))
-    fixes = points.where(is_located()).withColumn("carrier", callsign_prefix())
-    ends = {"start": F.col("second"), "end": F.col("second"), "start_place": _place(), "end_place": _place()}
-    stretches = materialize(_joined(fixes.withColumns(ends), "stretch"))
+    points = materialize(_with_stretch(TRACKS.lay_out(facts)))
+    stretches = materialize(_stretches(points))
 
     chain_of = materialize(_label_in_groups(stretches, ["aircraft_key", "day"], _chain_one_day, "chain"))
-    chains = _joined(stretches.join(chain_of, ["aircraft_key", "name"]), "chain")
+    chains = _chains(stretches.join(chain_of, ["aircraft_key", "name"]))
     track_of = materialize(_label_in_groups(chains, ["aircraft_key"], _number_tracks, "track_no"))
 
     shared = track_of.where(F.col("track_no") > 1).select("aircraft_key").distinct()
@@ -67,38 +65,56 @@ def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     tracks = tracks.join(shared, "aircraft_key").select("aircraft_key", F.col("name").alias("stretch"), "track_no")
     disputed = lookup(points, shared, ["aircraft_key"], "left_semi")
     assigned = lookup(disputed, materialize(tracks), ["aircraft_key", "stretch"], "left")
-    shown = ["aircraft_key", "track_no", "snapshot_ts", "observation_key", "callsign", *AXES]
+    snapshot_ts = F.timestamp_seconds("second").alias("snapshot_ts")
+    shown = ["aircraft_key", "track_no", snapshot_ts, "observation_key", "callsign", *AXES]
     return by_address(assigned.select(*shown), aircraft)
 
 
-def _place() -> Column:
-    return F.array(*earth_centred(F.struct(*AXES)))
-
-
 def _with_stretch(points: DataFrame) -> DataFrame:
     """Name every point's ``stretch`` after the second at which it begins."""
-    in_day = Window.partitionBy("aircraft_key", "day").orderBy("second")
-    fix = F.when(is_located(), F.struct("second", *AXES))
-    elapsed = F.col("second") - F.col("last_fix.second")
-    lost = (elapsed > MAX_GAP) | (distance_m("last_fix", fix) > MAX_PLAUSIBLE_SPEED * elapsed)
-    continues = holds(F.lag(F.struct("callsign")).over(in_day) == F.struct("callsign")) & ~holds(lost)
+    fix = {f"fix_{name}": F.when(is_located(), F.col(name)) for name in ("snapshot_ts", *AXES)}
+    elapsed = seconds_between("fix_snapshot_ts", "snapshot_ts")
+    moved = distance_m(position("fix_latitude", "fix_longitude"), position())
+    lost = holds((elapsed > MAX_GAP) | (moved > MAX_PLAUSIBLE_SPEED * elapsed))
+    follows_another = F.lag("snapshot_ts").over(TRACKS.window).isNotNull()
+    same_callsign = follows_another & F.lag("callsign").over(TRACKS.window).eqNullSafe(F.col("callsign"))
+    return (
+        points.withColumns({**fix, "second": F.unix_seconds("snapshot_ts")})
+        .withColumns({**{name: last_known(name, TRACKS.window) for name in fix}, "same_callsign": same_callsign})
+        .withColumn("stretch", F.when(lost | ~F.col("same_callsign"), F.col("second")))
+        .withColumn("stretch", F.max("stretch").over(up_to_here(TRACKS.window)))
+        .withColumnRenamed(SLICE, "day")
+        .select("aircraft_key", "day", "second", "stretch", "observation_key", "callsign", *AXES)
+    )
+
+
+def _stretches(points: DataFrame) -> DataFrame:
+    """The fixes of each stretch as a :class:`Stretch`."""
+
+    def place(pick: Callable[[str, str], Column]) -> Column:
+        return F.array(*earth_centred(position(*[pick(axis, "second") for axis in AXES])))
+
+    names = [F.col("stretch").alias("name"), callsign_prefix().alias("carrier")]
     return (
-        points.withColumns({"second": F.unix_seconds("snapshot_ts"), "day": period_number("snapshot_ts", DAY)})
-        .withColumn("last_fix", F.last(fix, ignorenulls=True).over(before_here(in_day)))
-        .withColumn("stretch", F.when(~continues, F.col("second")))
-        .withColumn("stretch", F.max("stretch").over(up_to_here(in_day)))
-        .select("aircraft_key", "day", "second", "stretch", "snapshot_ts", "observation_key", "callsign", *AXES)
+        points.where(is_located())
+        .groupBy("aircraft_key", "day", *names)
+        .agg(
+            F.min("second").alias("start"),
+            place(F.min_by).alias("start_place"),
+            F.max("second").alias("end"),
+            place(F.max_by).alias("end_place"),
+        )
     )
 
 
-def _joined(parts: DataFrame, name: str) -> DataFrame:
-    """One :class:`Stretch` for the parts that share the column ``name``."""
-    return parts.groupBy("aircraft_key", "day", F.col(name).alias("name")).agg(
+def _chains(stretches: DataFrame) -> DataFrame:
+    """The stretches of each ``chain`` as one :class:`Stretch`."""
+    return stretches.groupBy("aircraft_key", "day", F.col("chain").alias("name")).agg(
         F.min("start").alias("start"),
         F.min_by("start_place", "start").alias("start_place"),
         F.max("end").alias("end"),
         F.max_by("end_place", "end").alias("end_place"),
-        latest("carrier", "end").alias("carrier"),
+        latest("carrier", "end"),
     )
 
 

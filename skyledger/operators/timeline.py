@@ -1,8 +1,8 @@
 """Operators on time series that never put one key's whole history into one task.
 
-A series has at most one point per key and second. It is cut into slices of time, so a window partition holds at
-most as many points as the slice has seconds. What crosses the edge of a slice is put right exactly, either by
-repeating the last few points in the next slice or by a second pass over the slices' first and last rows only.
+A series has at most one point per key and second. It is shuffled once, into slices of time, so a window partition
+holds at most as many points as the slice has seconds. What crosses the edge of a slice is put right exactly, either
+by repeating the last few points in the next slice or by a second look at the slices' first and last rows only.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import holds, known, or_zero
+from skyledger.functions.columns import ColumnOrName, holds, known, or_zero
 from skyledger.functions.times import DAY, add_seconds, period_number, seconds_between
+from skyledger.operators.dedup import first_per_key
+from skyledger.operators.joins import lookup
+from skyledger.scratch import materialize
 
 TIME = "snapshot_ts"
+SLICE = "_slice"
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -25,159 +29,198 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def last_known(name: str, window: WindowSpec) -> Column:
+    """The nearest non-null value among the earlier rows."""
+    return F.last(name, ignorenulls=True).over(before_here(window))
+
+
+def earliest(name: str, time: str = TIME) -> Column:
+    """Aggregate: the first non-null value in time."""
+    return F.min_by(name, F.when(known(name), F.col(time))).alias(name)
+
+
+def latest(name: str, time: str = TIME) -> Column:
+    """Aggregate: the last non-null value in time."""
+    return F.max_by(name, F.when(known(name), F.col(time))).alias(name)
+
+
+def _lane(is_inner: Column) -> Column:
+    """The rows at the edges of a key's slices, at most two of each, meet in the null lane. The others stay apart."""
+    return F.when(is_inner, F.col(SLICE))
+
+
 @dataclass(frozen=True)
-class Lookback:
-    """Overlapping slices in which every point can see the ``reach`` seconds before it.
+class Timeline:
+    """How to slice the series of each ``key``. Call :meth:`lay_out` first; its points may be filtered freely.
 
-    Call :meth:`widen`, compute anything over :attr:`window`, then call :meth:`narrow`.
+    Of rows with the same key and time, the first by ``first_by`` is kept; without it there must be no such rows.
+    With a ``reach``, slices overlap so that every point sees that many seconds before it.
     """
 
     key: str
-    reach: int
+    first_by: Sequence[str] = ()
+    reach: int = 0
+
+    @property
+    def window(self) -> WindowSpec:
+        """The points of one slice in time order. It needs no further shuffle or sort."""
+        return Window.partitionBy(self.key, SLICE).orderBy(TIME)
 
     @property
     def _length(self) -> int:
-        """Long enough that at most a sixteenth of a slice is repeated."""
+        """A day, or longer where more than a sixteenth of it would be repeated."""
         return max(DAY, 16 * self.reach)
 
-    @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(self.key, "_slice").orderBy(TIME)
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """The points of every slice."""
+        slices = period_number(TIME, self._length)
+        if self.reach:
+            slices = F.explode(F.sequence(slices, period_number(add_seconds(TIME, self.reach), self._length)))
+        if not self.first_by:
+            return rows.withColumn(SLICE, slices)
+        is_repeat = holds(F.lag(TIME).over(self.window.orderBy(TIME, *self.first_by)) == F.col(TIME))
+        sliced = self._thin_crowded_days(rows).withColumn(SLICE, slices)
+        return sliced.withColumn("_repeat", is_repeat).where(~F.col("_repeat")).drop("_repeat")
+
+    def without_overlap(self, points: DataFrame) -> DataFrame:
+        """Each point once, after all windows have been computed."""
+        return points.where(F.col(SLICE) == period_number(TIME, self._length)).drop(SLICE)
+
+    def with_previous(self, points: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Each point once, with the time and ``carried`` columns of the ``previous`` one and the ``seconds`` since.
+
+        All of these are null if there is no earlier point within ``reach``.
+        """
+        paired = self.without_overlap(points.withColumn("previous", _previous(carried, self.window)))
+        in_reach = seconds_between(f"previous.{TIME}", TIME) <= self.reach
+        fields = [F.when(in_reach, F.col("previous")[name]).alias(name) for name in (TIME, *carried)]
+        return _with_seconds(paired.withColumn("previous", F.struct(*fields)))
 
-    def widen(self, points: DataFrame) -> DataFrame:
-        last_seen_from = add_seconds(TIME, self.reach)
-        slices = F.sequence(period_number(TIME, self._length), period_number(last_seen_from, self._length))
-        return points.withColumn("_slice", F.explode(slices))
+    def steps_where(self, points: DataFrame, carried: Sequence[str], condition: Column) -> DataFrame:
+        """The points that meet a condition on their ``previous`` point and the ``seconds`` since, however many.
 
-    def narrow(self, points: DataFrame) -> DataFrame:
-        return points.where(F.col("_slice") == period_number(TIME, self._length)).drop("_slice")
+        Only those points and the slices' edges are shuffled a second time. Slices must not overlap.
+        """
+        is_inner = known(F.lag(TIME).over(self.window), F.lead(TIME).over(self.window))
+        paired = points.withColumns({"previous": _previous(carried, self.window), "_lane": _lane(is_inner)})
+        candidates = _with_seconds(paired).where(F.isnull("_lane") | condition)
+        across = _previous(carried, Window.partitionBy(self.key, "_lane").orderBy(TIME))
+        bridged = candidates.withColumn("previous", F.when(F.isnull("seconds"), across).otherwise(F.col("previous")))
+        return _with_seconds(bridged).where(condition).drop(SLICE, "_lane")
 
+    def _thin_crowded_days(self, rows: DataFrame) -> DataFrame:
+        """A key's day with more rows than seconds is full of repeats, which are dropped before they meet in a task.
 
-def steps(points: DataFrame, key: str, carried: Sequence[str], max_gap: int | None = None) -> DataFrame:
-    """The points that follow another of the same key, at most ``max_gap`` seconds later if that is given.
+        Counting reads two columns and shuffles next to nothing. It spares all other rows a second shuffle.
+        """
+        day, dated = [self.key, "_day"], rows.withColumn("_day", period_number(TIME, DAY))
+        crowded = dated.groupBy(*day).count().where(F.col("count") > DAY).drop("count")
+        if crowded.isEmpty():
+            return rows
+        crowded = materialize(crowded)
+        thinned = first_per_key(lookup(dated, crowded, day, "left_semi"), [TIME, self.key], self.first_by)
+        return lookup(dated, crowded, day, "left_anti").unionByName(thinned).select(rows.columns)
 
-    ``previous`` holds the earlier point's time and ``carried`` columns, and ``seconds`` the time between the two.
-    """
-    previous = F.lag(F.struct(TIME, *carried))
-    if max_gap is None:
-        paired = _pair_across_any_gap(points, key, previous)
-    else:
-        lookback = Lookback(key, max_gap)
-        paired = lookback.narrow(lookback.widen(points).withColumn("previous", previous.over(lookback.window)))
-    timed = paired.withColumn("seconds", seconds_between(f"previous.{TIME}", TIME))
-    return timed.where(F.col("seconds").isNotNull() if max_gap is None else F.col("seconds") <= max_gap)
 
+def _previous(carried: Sequence[str], window: WindowSpec) -> Column:
+    return F.struct(*[F.lag(name).over(window).alias(name) for name in (TIME, *carried)])
 
-def _pair_across_any_gap(points: DataFrame, key: str, previous: Column) -> DataFrame:
-    in_slice = Window.partitionBy(key, period_number(TIME, DAY)).orderBy(TIME)
-    marked = points.withColumns({"previous": previous.over(in_slice), "_closes": F.lead(TIME).over(in_slice).isNull()})
-    inner = marked.where(F.col("previous").isNotNull())
-    ends = marked.withColumn("_opens", F.col("previous").isNull()).where(F.col("_opens") | F.col("_closes"))
-    bridging = ends.withColumn("previous", previous.over(Window.partitionBy(key).orderBy(TIME))).where("_opens")
-    return inner.unionByName(bridging.drop("_opens")).drop("_closes")
+
+def _with_seconds(points: DataFrame) -> DataFrame:
+    return points.withColumn("seconds", seconds_between(f"previous.{TIME}", TIME))
 
 
 def number_in_time(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Number each key's rows from 1 in time order. ``rows`` is read twice, so pass a stored table."""
-    sliced = rows.withColumn("_slice", period_number(time, DAY))
-    earlier = F.sum("count").over(before_here(Window.partitionBy(key).orderBy("_slice")))
-    offsets = sliced.groupBy(key, "_slice").count().select(key, "_slice", or_zero(earlier).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(time))
-    return sliced.join(offsets, [key, "_slice"]).select(*rows.columns, (F.col("_offset") + place).alias(name))
+    sliced = rows.withColumn(SLICE, period_number(time, DAY))
+    earlier = F.sum("count").over(before_here(Window.partitionBy(key).orderBy(SLICE)))
+    offsets = sliced.groupBy(key, SLICE).count().select(key, SLICE, or_zero(earlier).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(time))
+    return sliced.join(offsets, [key, SLICE]).select(*rows.columns, (F.col("_offset") + place).alias(name))
 
 
 @dataclass(frozen=True)
 class Runs:
     """Maximal runs of successive points with the same ``state`` and gaps of at most ``max_gap`` seconds.
 
-    Runs are found in three steps, between which a caller can add columns of its own:
+    The points come from a :class:`Timeline` without overlap. :meth:`find` takes three steps, which a caller can
+    also take one by one to add columns in between:
 
-    1. :meth:`cut` assigns every point to a *piece*, the part of a run that lies in one day.
-    2. :meth:`pieces` aggregates each piece and links the pieces that continue each other. Only the first and last
-       piece of a day can do so, so a key brings at most two rows per day together.
+    1. :meth:`cut` assigns every point to a *piece*, the part of a run that lies in one slice.
+    2. :meth:`pieces` aggregates each piece, and links the first and last pieces of slices that continue each other.
     3. :meth:`merge` aggregates the pieces of each run.
+
+    A *measure* is an aggregate that is named after the column it reads, such as a sum, a maximum or
+    :func:`earliest`, so that it can be applied first to points and then to pieces.
     """
 
     key: str
     state: str
     max_gap: int | None = None
 
-    @property
-    def along_slice(self) -> WindowSpec:
-        """The points of one day in time order; it needs no further shuffle or sort after :meth:`cut`."""
-        return Window.partitionBy(self.key, "_slice").orderBy(TIME)
-
     @property
     def along_run(self) -> WindowSpec:
-        """The pieces of one run in time order; it needs no further shuffle after :meth:`pieces`."""
-        return Window.partitionBy(self.key, "_lane", "run_start").orderBy("piece_start")
+        """The pieces of one run in time order. It needs no further shuffle after :meth:`pieces`."""
+        return Window.partitionBy(self.key, "_lane", "run_start").orderBy(TIME)
+
+    def find(self, points: DataFrame, *measures: Column, shared: Sequence[str] = ()) -> DataFrame:
+        """One row per run, with its state, ``run_start``, ``run_end``, ``points`` and measures.
+
+        ``before_<name>`` and ``after_<name>`` give the ``time`` and the state of the points just outside the run,
+        and the ``shared`` measures of their pieces. They are null beyond ``max_gap``.
+        """
+        return self.merge(self.pieces(self.cut(points), *measures, shared=shared), *measures)
 
     def cut(self, points: DataFrame) -> DataFrame:
         """Add ``piece_start`` to every point."""
-        in_slice = self.along_slice
+        in_slice = Timeline(self.key).window
         same_state = F.lag(self.state).over(in_slice).eqNullSafe(F.col(self.state))
         continues = same_state & self._near(F.lag(TIME).over(in_slice), F.col(TIME))
-        return (
-            points.withColumn("_slice", period_number(TIME, DAY))
-            .withColumn("piece_start", F.when(~continues, F.col(TIME)))
-            .withColumn("piece_start", F.max("piece_start").over(up_to_here(in_slice)))
-        )
+        opened = points.withColumn("piece_start", F.when(~continues, F.col(TIME)))
+        return opened.withColumn("piece_start", F.max("piece_start").over(up_to_here(in_slice)))
 
     def pieces(self, cut_points: DataFrame, *measures: Column, shared: Sequence[str] = ()) -> DataFrame:
-        """One row per piece, with ``piece_end``, ``points``, the measures and the ``run_start`` of its run.
-
-        ``before`` and ``after`` hold the times, state and ``shared`` measures of the neighbouring pieces, and are
-        null beyond ``max_gap``.
-        """
-        pieces = cut_points.groupBy(self.key, "_slice", "piece_start").agg(
-            F.max(self.state).alias(self.state), F.max(TIME).alias("piece_end"), F.count("*").alias("points"), *measures
+        """One row per piece, timed at its start, with its measures, its neighbours and the ``run_start`` of its run."""
+        pieces = cut_points.groupBy(self.key, SLICE, "piece_start", self.state).agg(
+            F.max(TIME).alias("piece_end"), F.count("*").alias("points"), *measures
         )
-        piece = F.struct("piece_start", "piece_end", self.state, *shared)
-        before, after = F.col("before"), F.col("after")
-        in_slice = Window.partitionBy(self.key, "_slice").orderBy("piece_start")
-        # The pieces at the edges of a key's slices share the null lane; the others stay in their slice's own lane.
+        # For each side: how to look there, and which column of the neighbour gives each name.
+        sides = {
+            side: (look, {f"{side}_time": time, **{f"{side}_{name}": name for name in (self.state, *shared)}})
+            for side, look, time in (("before", F.lag, "piece_end"), ("after", F.lead, "piece_start"))
+        }
+        in_slice = Window.partitionBy(self.key, SLICE).orderBy("piece_start")
         in_lane = Window.partitionBy(self.key, "_lane").orderBy("piece_start")
-        inner = known(F.lag("piece_start").over(in_slice), F.lead("piece_start").over(in_slice))
-        continues = before.isNotNull() & before[self.state].eqNullSafe(F.col(self.state))
+        within, across, nearby = {}, {}, {}
+        for side, (look, sources) in sides.items():
+            at_edge = F.isnull(f"{side}_time")
+            gap = ("before_time", "piece_start") if side == "before" else ("piece_end", "after_time")
+            for name, source in sources.items():
+                within[name] = look(source).over(in_slice)
+                across[name] = F.when(at_edge, look(source).over(in_lane)).otherwise(F.col(name))
+                nearby[name] = F.when(self._near(*gap), F.col(name))
+
+        continues = known("before_time") & F.col(f"before_{self.state}").eqNullSafe(F.col(self.state))
         return (
-            pieces.withColumns(
-                {
-                    "before": F.lag(piece).over(in_slice),
-                    "after": F.lead(piece).over(in_slice),
-                    "_lane": F.when(inner, F.col("_slice")),
-                }
-            )
-            .withColumns(
-                {
-                    "before": F.coalesce(before, F.lag(piece).over(in_lane)),
-                    "after": F.coalesce(after, F.lead(piece).over(in_lane)),
-                }
-            )
-            .withColumns(
-                {
-                    "before": F.when(self._near(before["piece_end"], F.col("piece_start")), before),
-                    "after": F.when(self._near(F.col("piece_end"), after["piece_start"]), after),
-                }
-            )
+            pieces.withColumns(within)
+            .withColumn("_lane", _lane(known("before_time", "after_time")))
+            .withColumns(across)
+            .withColumns(nearby)
             .withColumn("run_start", F.max(F.when(~continues, F.col("piece_start"))).over(up_to_here(in_lane)))
+            .withColumn(TIME, F.col("piece_start"))
         )
 
     def merge(self, pieces: DataFrame, *measures: Column) -> DataFrame:
-        """One row per run: ``run_start``, ``run_end``, ``points``, ``before``, ``after`` and the measures."""
-        runs = pieces.groupBy(self.key, "_lane", "run_start").agg(
-            F.max(self.state).alias(self.state),
+        """One row per run, as described for :meth:`find`."""
+        runs = pieces.groupBy(self.key, "_lane", "run_start", self.state).agg(
             F.max("piece_end").alias("run_end"),
             F.sum("points").alias("points"),
-            F.min_by("before", "piece_start").alias("before"),
-            F.max_by("after", "piece_start").alias("after"),
+            *[F.min_by(name, TIME).alias(name) for name in pieces.columns if name.startswith("before_")],
+            *[F.max_by(name, TIME).alias(name) for name in pieces.columns if name.startswith("after_")],
             *measures,
         )
         return runs.drop("_lane")
 
-    def find(self, points: DataFrame, per_piece: Sequence[Column] = (), per_run: Sequence[Column] = ()) -> DataFrame:
-        """All three steps at once: ``per_piece`` aggregates points, and ``per_run`` aggregates those results."""
-        return self.merge(self.pieces(self.cut(points), *per_piece), *per_run)
-
-    def _near(self, earlier: Column, later: Column) -> Column:
+    def _near(self, earlier: ColumnOrName, later: ColumnOrName) -> Column:
         gap = seconds_between(earlier, later)
         return gap.isNotNull() if self.max_gap is None else holds(gap <= self.max_gap)

@@ -11,8 +11,8 @@ from skyledger.operators.frames import stack
 from skyledger.operators.graph import connected_components, page_rank, shortest_paths
 from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import at_least, largest_first
-from skyledger.operators.timeline import steps
-from skyledger.plans.tracks import track_points
+from skyledger.operators.timeline import Timeline
+from skyledger.plans.tracks import LOAD_ORDER
 from skyledger.plans.traffic import AIRFIELD_CELLS_PER_DEGREE
 from skyledger.scratch import materialize
 
@@ -52,10 +52,11 @@ def airfield_links(facts: DataFrame, max_seconds: int = 6 * HOUR) -> DataFrame:
 
     A hop is an aircraft seen on the ground in one cell and next, within ``max_seconds``, in another.
     """
-    standing = track_points(facts).where(is_grounded() & is_located())
+    tracks = Timeline("aircraft_key", LOAD_ORDER, reach=max_seconds)
+    standing = tracks.lay_out(facts).where(is_grounded() & is_located())
     placed = standing.withColumn("cell", cell_id(*map_cell(position(), AIRFIELD_CELLS_PER_DEGREE)))
     return (
-        steps(placed, "aircraft_key", ["cell"], max_seconds)
+        tracks.with_previous(placed, ["cell"])
         .where(F.col("cell") != F.col("previous.cell"))
         .groupBy(F.col("previous.cell").alias("source"), F.col("cell").alias("target"))
         .agg(F.count("*").alias("hops"), F.min("seconds").alias("seconds"))

@@ -13,7 +13,7 @@ from skyledger.operators.ranking import exact_percentiles
 from skyledger.operators.timeline import Runs, number_in_time
 from skyledger.plans.reports import carrier_aircraft
 from skyledger.plans.star import by_address
-from skyledger.plans.tracks import track_points, turnarounds
+from skyledger.plans.tracks import TRACKS, turnarounds
 from skyledger.scratch import materialize
 
 SENDERS_PER_TASK = 256
@@ -56,11 +56,12 @@ def weekly_change(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def operator_spells(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The successive periods in which each aircraft flew under one carrier's prefix, however long the gaps."""
-    points = track_points(facts).where(names_a_carrier()).withColumn("prefix", callsign_prefix())
-    spells = Runs("aircraft_key", "prefix").find(points).select(
+    points = TRACKS.lay_out(facts).where(names_a_carrier()).withColumn("prefix", callsign_prefix())
+    runs = Runs("aircraft_key", "prefix").find(points)
+    spells = runs.select(
         "aircraft_key",
         "prefix",
-        F.col("before.prefix").alias("previous_prefix"),
+        F.col("before_prefix").alias("previous_prefix"),
         F.col("run_start").alias("first_seen"),
         F.col("run_end").alias("last_seen"),
         "points",

@@ -12,7 +12,7 @@ from skyledger.operators.frames import small_frame
 from skyledger.operators.joins import lookup
 from skyledger.operators.numbering import with_greatest_before
 from skyledger.operators.ranking import largest_first
-from skyledger.operators.timeline import steps
+from skyledger.operators.timeline import Timeline
 from skyledger.schemas import DOUBLE, INSTANT, LONG, STATE, TEXT, VECTOR, schema
 from skyledger.scratch import materialize
 from skyledger.sources.snapshots import SNAPSHOT_FILES, parse_snapshots, vector_count
@@ -143,10 +143,11 @@ def collection_gaps(facts: DataFrame, longer_than: int = 600) -> DataFrame:
     periods = facts.groupBy(period_number("snapshot_ts", longer_than)).agg(
         F.min("snapshot_ts").alias("snapshot_ts"), F.max("snapshot_ts").alias("last_poll"), F.lit(0).alias("feed")
     )
-    neighbours = steps(periods, "feed", ["last_poll"]).select(
+    feed = Timeline("feed")
+    is_gap = seconds_between("previous.last_poll", "snapshot_ts") > longer_than
+    gaps = feed.steps_where(feed.lay_out(periods), ["last_poll"], is_gap).select(
         F.col("previous.last_poll").alias("gap_start"), F.col("snapshot_ts").alias("gap_end")
     )
-    gaps = neighbours.where(seconds_between("gap_start", "gap_end") > longer_than)
     edges = materialize(gaps.withColumn("snapshot_ts", F.explode(F.array("gap_start", "gap_end"))))
     presence = (
         lookup(facts.select("snapshot_ts", "aircraft_key"), edges, ["snapshot_ts"])

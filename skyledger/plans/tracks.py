@@ -1,33 +1,39 @@
 """Tracks, and the flights, stops and movements in them.
 
-An aircraft's *track* is its observations in time order, one per instant. A *leg* is a maximal run of airborne
-points and a *stop* one of grounded points; an unknown flag, or more than ``MAX_GAP`` seconds out of view, ends both.
+An aircraft's *track* is its observations in time order, with the first loaded of any that share an instant. A *leg*
+is a maximal run of airborne points and a *stop* one of grounded points. An unknown flag, or more than ``MAX_GAP``
+seconds out of view, ends both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import holds, known, or_zero
+from skyledger.functions.columns import holds, known, or_zero, sums
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED, is_airborne, is_grounded
 from skyledger.functions.geo import AXES, distance_m, is_located, position
-from skyledger.functions.times import seconds_between
+from skyledger.functions.times import add_seconds, seconds_between
 from skyledger.operators.dedup import first_per_key
 from skyledger.operators.joins import lookup
 from skyledger.operators.simplify import simplify_paths
-from skyledger.operators.timeline import Lookback, Runs, before_here, number_in_time, steps, up_to_here
+from skyledger.operators.timeline import Runs, Timeline, earliest, last_known, latest, number_in_time, up_to_here
 from skyledger.plans.star import GRAIN, by_address
 from skyledger.schemas import ARRIVAL
 from skyledger.scratch import materialize
 
 MAX_GAP = 900
 LEG = ["aircraft_key", "leg_start"]
+LOAD_ORDER = ["observation_key"]
 
+TRACKS = Timeline("aircraft_key", LOAD_ORDER)
+OVERLAPPING_TRACKS = Timeline("aircraft_key", LOAD_ORDER, reach=MAX_GAP)
 STATUS_RUNS = Runs("aircraft_key", "on_ground", MAX_GAP)
 
 
 def track_points(facts: DataFrame) -> DataFrame:
-    """One fact per aircraft and instant: the first that was loaded."""
-    return first_per_key(facts, GRAIN, ["observation_key"])
+    """The points of all tracks, for work that does not follow them through time."""
+    return first_per_key(facts, GRAIN, LOAD_ORDER)
 
 
 def first_arrivals(states: DataFrame) -> DataFrame:
@@ -35,77 +41,63 @@ def first_arrivals(states: DataFrame) -> DataFrame:
     return first_per_key(states.where(known("icao24", "snapshot_ts")), ["snapshot_ts", "icao24"], ARRIVAL)
 
 
-def earliest(value: str, time: str) -> Column:
-    """Aggregate: the first non-null value in time."""
-    return F.min_by(value, F.when(known(value), F.col(time)))
+def _with_ends(points: DataFrame) -> DataFrame:
+    """Each point as a run of its own, whose first and last place it is. Half a position counts as none."""
+    ends = {f"{end}_{axis}": F.when(is_located(), F.col(axis)) for end in ("first", "last") for axis in AXES}
+    return points.withColumns(ends)
 
 
-def latest(value: str, time: str) -> Column:
-    """Aggregate: the last non-null value in time."""
-    return F.max_by(value, F.when(known(value), F.col(time)))
+def _ends() -> list[Column]:
+    """The measures that give a run's first and last known place."""
+    return [measure for axis in AXES for measure in (earliest(f"first_{axis}"), latest(f"last_{axis}"))]
 
 
-def _whole_positions(points: DataFrame) -> DataFrame:
-    """Half a position is none, so that coordinates picked one by one always come from the same point."""
-    return points.withColumns({axis: F.when(is_located(), F.col(axis)) for axis in AXES})
+def _place(prefix: str) -> Column:
+    return position(f"{prefix}_latitude", f"{prefix}_longitude")
 
 
-def _airborne_runs(runs: DataFrame) -> DataFrame:
-    renamed = runs.where(is_airborne()).withColumnsRenamed({"run_start": "leg_start", "run_end": "leg_end"})
-    return renamed.drop("on_ground", "before", "after")
+def _as_legs(runs: DataFrame, *columns: Column | str) -> DataFrame:
+    times = [F.col("run_start").alias("leg_start"), F.col("run_end").alias("leg_end")]
+    return runs.where(is_airborne()).select("aircraft_key", *times, "points", *columns)
 
 
 def legs(facts: DataFrame) -> DataFrame:
     """One row per leg, with its times, its ``points`` and its ``first_place`` and ``last_place`` that are known."""
-    ends = {"first": earliest, "last": latest}
-    picks = [(f"{end}_{axis}", pick, axis) for end, pick in ends.items() for axis in AXES]
-    runs = STATUS_RUNS.find(
-        _whole_positions(track_points(facts)),
-        per_piece=[pick(axis, "snapshot_ts").alias(name) for name, pick, axis in picks],
-        per_run=[pick(name, "piece_start").alias(name) for name, pick, _ in picks],
-    )
-    places = [position(f"{end}_latitude", f"{end}_longitude").alias(f"{end}_place") for end in ends]
-    return _airborne_runs(runs).select(*LEG, "leg_end", "points", *places)
+    runs = STATUS_RUNS.find(_with_ends(TRACKS.lay_out(facts)), *_ends())
+    return _as_legs(runs, _place("first").alias("first_place"), _place("last").alias("last_place"))
 
 
 def measured_legs(facts: DataFrame) -> DataFrame:
     """One row per leg, with its times, ``points``, first ``callsign``, ``max_altitude`` and ``distance_m``."""
-    fix = F.when(is_located(), F.struct(*AXES, "piece_start"))
-    points = (
-        STATUS_RUNS.cut(track_points(facts))
-        .withColumn("fix", fix)
-        .withColumn("last_fix", F.last("fix", ignorenulls=True).over(before_here(STATUS_RUNS.along_slice)))
-    )
-    in_same_piece = F.col("last_fix.piece_start") == F.col("piece_start")
-    pieces = STATUS_RUNS.pieces(
-        points,
-        earliest("callsign", "snapshot_ts").alias("callsign"),
-        F.max("altitude").alias("max_altitude"),
-        F.sum(F.when(is_airborne() & in_same_piece, distance_m("last_fix", "fix"))).alias("distance_m"),
-        earliest("fix", "snapshot_ts").alias("first_fix"),
-        latest("fix", "snapshot_ts").alias("last_fix"),
-    )
-    left_off = F.last("last_fix", ignorenulls=True).over(before_here(STATUS_RUNS.along_run))
-    runs = STATUS_RUNS.merge(
-        pieces.withColumn("left_off", left_off),
-        earliest("callsign", "piece_start").alias("callsign"),
-        F.max("max_altitude").alias("max_altitude"),
-        F.sum(or_zero("distance_m") + or_zero(distance_m("left_off", "first_fix"))).alias("distance_m"),
+    fix = {f"fix_{name}": F.when(is_located(), F.col(name)) for name in ("snapshot_ts", *AXES)}
+    last_fix = {name: last_known(name, TRACKS.window) for name in fix}
+    points = STATUS_RUNS.cut(TRACKS.lay_out(facts).withColumns(fix).withColumns(last_fix))
+    in_same_flight = is_airborne() & (F.col("fix_snapshot_ts") >= F.col("piece_start"))
+    step = F.when(in_same_flight, distance_m(_place("fix"), position()))
+    points = _with_ends(points).withColumns({"distance_m": step, "max_altitude": F.col("altitude")})
+
+    measures = [earliest("callsign"), F.max("max_altitude").alias("max_altitude"), *sums("distance_m")]
+    left_off = {f"fix_{axis}": last_known(f"last_{axis}", STATUS_RUNS.along_run) for axis in AXES}
+    pieces = (
+        STATUS_RUNS.pieces(points, *measures, *_ends())
+        .where(is_airborne())
+        .withColumns(left_off)
+        .withColumn("distance_m", F.col("distance_m") + or_zero(distance_m(_place("fix"), _place("first"))))
     )
-    return _airborne_runs(runs)
+    return _as_legs(STATUS_RUNS.merge(pieces, *measures), "callsign", "max_altitude", "distance_m")
 
 
 def flight_legs(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every aircraft's legs, numbered in time order."""
-    described = ["leg_start", "leg_end", "points", "callsign", "max_altitude", "distance_m"]
     stored = materialize(measured_legs(facts))
     numbered = number_in_time(stored, "aircraft_key", "leg_start", "leg_no")
-    return by_address(numbered.select("aircraft_key", "leg_no", *described), aircraft)
+    return by_address(numbered.select("leg_no", *stored.columns), aircraft)
 
 
 def leg_points(facts: DataFrame, *readings: str) -> DataFrame:
     """The airborne track points with their ``leg_start`` and the given readings. Cheap to read repeatedly."""
-    points = materialize(STATUS_RUNS.cut(track_points(facts).select(*GRAIN, "on_ground", *readings)))
+    track = TRACKS.lay_out(facts.select(*GRAIN, *LOAD_ORDER, "on_ground", *readings)).drop(*LOAD_ORDER)
+    points = materialize(STATUS_RUNS.cut(track))
     continued = STATUS_RUNS.pieces(points).where(is_airborne() & (F.col("run_start") < F.col("piece_start")))
     starts = materialize(continued.select("aircraft_key", "piece_start", "run_start"))
     labelled = lookup(points.where(is_airborne()), starts, ["aircraft_key", "piece_start"], "left")
@@ -115,41 +107,36 @@ def leg_points(facts: DataFrame, *readings: str) -> DataFrame:
 
 def ground_stops(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every stay on the ground with its length and place, and whether its landing and take-off were seen."""
-    runs = STATUS_RUNS.find(
-        _whole_positions(track_points(facts)),
-        per_piece=[earliest(axis, "snapshot_ts").alias(axis) for axis in AXES],
-        per_run=[earliest(axis, "piece_start").alias(axis) for axis in AXES],
-    )
+    runs = STATUS_RUNS.find(_with_ends(TRACKS.lay_out(facts)), *_ends())
     stops = runs.where(is_grounded()).select(
         "aircraft_key",
         F.col("run_start").alias("stop_start"),
         F.col("run_end").alias("stop_end"),
         seconds_between("run_start", "run_end").alias("seconds"),
         "points",
-        *AXES,
-        holds(is_airborne("before.on_ground")).alias("landing_seen"),
-        holds(is_airborne("after.on_ground")).alias("takeoff_seen"),
+        *[F.col(f"first_{axis}").alias(axis) for axis in AXES],
+        holds(is_airborne("before_on_ground")).alias("landing_seen"),
+        holds(is_airborne("after_on_ground")).alias("takeoff_seen"),
     )
     return by_address(stops, aircraft)
 
 
 def turnarounds(facts: DataFrame) -> DataFrame:
     """The stops seen from landing to take-off, with the arriving ``callsign`` and the ``seconds`` until airborne."""
-    last_callsign = F.max_by("callsign", "snapshot_ts").alias("last_callsign")
-    pieces = STATUS_RUNS.pieces(STATUS_RUNS.cut(track_points(facts)), last_callsign, shared=["last_callsign"])
-    between_flights = is_airborne("before.on_ground") & is_airborne("after.on_ground")
-    complete = STATUS_RUNS.merge(pieces).where(is_grounded() & between_flights)
-    return complete.select(
+    last_callsign = F.max_by("callsign", "snapshot_ts").alias("callsign")
+    runs = STATUS_RUNS.find(TRACKS.lay_out(facts), last_callsign, shared=["callsign"])
+    return runs.where(is_grounded() & is_airborne("before_on_ground") & is_airborne("after_on_ground")).select(
         "aircraft_key",
-        F.col("before.last_callsign").alias("callsign"),
-        seconds_between("run_start", "after.piece_start").alias("seconds"),
+        F.col("before_callsign").alias("callsign"),
+        seconds_between("run_start", "after_time").alias("seconds"),
     )
 
 
-def movements(points: DataFrame, key: str) -> DataFrame:
+def movements(rows: DataFrame, key: str, first_by: Sequence[str] = ()) -> DataFrame:
     """The track points that complete a take-off or a landing, with the ``movement`` and the ``previous`` point."""
-    pairs = steps(points, key, ["on_ground", "latitude", "longitude"], MAX_GAP)
-    changes = pairs.where(F.col("on_ground") != F.col("previous.on_ground"))
+    tracks = Timeline(key, first_by, reach=MAX_GAP)
+    points = tracks.with_previous(tracks.lay_out(rows), ["on_ground", *AXES])
+    changes = points.where(F.col("on_ground") != F.col("previous.on_ground"))
     return changes.withColumn("movement", F.when(is_grounded(), "landing").otherwise("takeoff"))
 
 
@@ -163,72 +150,73 @@ def standing_reach(seconds: int) -> int:
 
 def standing_for(points: DataFrame, key: str, seconds: int) -> DataFrame:
     """Of every stop, the first point at least ``seconds`` after its ``stop_start``."""
-    lookback = Lookback(key, standing_reach(seconds))
-    was_grounded = F.lag("on_ground").over(lookback.window)
+    tracks = Timeline(key, reach=standing_reach(seconds))
+    was_grounded = F.lag("on_ground").over(tracks.window)
     continues = holds(was_grounded & (seconds_between("previous_ts", "snapshot_ts") <= MAX_GAP))
     marked = (
-        lookback.widen(points)
-        .withColumn("previous_ts", F.lag("snapshot_ts").over(lookback.window))
+        tracks.lay_out(points)
+        .withColumn("previous_ts", F.lag("snapshot_ts").over(tracks.window))
         .withColumn("stop_start", F.when(~continues, F.col("snapshot_ts")))
-        .withColumn("stop_start", F.max("stop_start").over(up_to_here(lookback.window)))
+        .withColumn("stop_start", F.max("stop_start").over(up_to_here(tracks.window)))
     )
     deadline = add_seconds("stop_start", seconds)
     due = (F.col("previous_ts") < deadline) & (deadline <= F.col("snapshot_ts"))
-    return lookback.narrow(marked).where(is_grounded() & due).drop("previous_ts")
+    return tracks.without_overlap(marked).where(is_grounded() & due).drop("previous_ts")
 
 
-def jumps(points: DataFrame, max_speed: float = MAX_PLAUSIBLE_SPEED) -> DataFrame:
+def jumps(facts: DataFrame, max_speed: float = MAX_PLAUSIBLE_SPEED) -> DataFrame:
     """The successive known positions of each track that are too far apart for the time between them."""
-    pairs = steps(points.where(is_located()), "aircraft_key", ["latitude", "longitude"])
-    measured = pairs.withColumn("distance_m", distance_m("previous", position()))
-    return measured.select(
+    distance = distance_m("previous", position())
+    speed = F.try_divide(distance, "seconds")
+    return TRACKS.steps_where(TRACKS.lay_out(facts).where(is_located()), AXES, speed > max_speed).select(
         "aircraft_key",
         F.col("previous.snapshot_ts").alias("from_ts"),
         F.col("snapshot_ts").alias("to_ts"),
-        "distance_m",
-        F.try_divide("distance_m", "seconds").alias("implied_speed"),
-    ).where(F.col("implied_speed") > max_speed)
+        distance.alias("distance_m"),
+        speed.alias("implied_speed"),
+    )
 
 
 def position_jumps(facts: DataFrame, aircraft: DataFrame, max_speed: float = MAX_PLAUSIBLE_SPEED) -> DataFrame:
     """:func:`jumps` by address. They reveal bad fixes and addresses that several transponders share."""
-    return by_address(jumps(track_points(facts), max_speed), aircraft)
+    return by_address(jumps(facts, max_speed), aircraft)
 
 
 def resample(facts: DataFrame, aircraft: DataFrame, tick_seconds: int = 300) -> DataFrame:
-    """Tracks on a regular clock, linear between points at most ``MAX_GAP`` apart and never extrapolated."""
-    values = ["latitude", "longitude", "altitude"]
-    points = track_points(facts).where(is_located())
-    start, end = F.unix_seconds("previous.snapshot_ts"), F.unix_seconds("snapshot_ts")
-    observed = points.where(end % tick_seconds == 0).select(
-        "aircraft_key", F.col("snapshot_ts").alias("tick_ts"), *values, F.lit(False).alias("interpolated")
-    )
+    """Tracks on a regular clock, linear between points at most ``MAX_GAP`` apart and never extrapolated.
 
-    first_tick = (F.floor(start / tick_seconds) + 1) * tick_seconds
-    spans = steps(points, "aircraft_key", values, MAX_GAP).where(first_tick < end)
-    progress = (F.col("tick") - start) / F.col("seconds")
-    blended = [F.col(f"previous.{name}") + (F.col(name) - F.col(f"previous.{name}")) * progress for name in values]
-    between = spans.withColumn("tick", F.explode(F.sequence(first_tick, end - 1, F.lit(tick_seconds)))).select(
-        "aircraft_key", F.timestamp_seconds("tick"), *blended, F.lit(True)
+    Each point supplies the ticks after its predecessor, up to and including its own time.
+    """
+    readings = [*AXES, "altitude"]
+    points = OVERLAPPING_TRACKS.with_previous(OVERLAPPING_TRACKS.lay_out(facts).where(is_located()), readings)
+    start, end = F.unix_seconds("previous.snapshot_ts"), F.unix_seconds("snapshot_ts")
+    first_tick = F.ceil(F.coalesce(start + 1, end) / tick_seconds) * tick_seconds
+    ticks = F.sequence(first_tick, end, F.lit(tick_seconds))
+    interpolated, progress = F.col("tick") < end, (F.col("tick") - start) / F.col("seconds")
+
+    def at_tick(name: str) -> Column:
+        before, after = F.col(f"previous.{name}"), F.col(name)
+        return F.when(interpolated, before + (after - before) * progress).otherwise(after).alias(name)
+
+    resampled = (
+        points.where(first_tick <= end)
+        .withColumn("tick", F.explode(ticks))
+        .withColumn("tick_ts", F.timestamp_seconds("tick"))
+        .select("aircraft_key", "tick_ts", *map(at_tick, readings), interpolated.alias("interpolated"))
     )
-    return by_address(observed.union(between), aircraft)
+    return by_address(resampled, aircraft)
 
 
 def simplify(facts: DataFrame, aircraft: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Of every leg, the points needed to redraw it to within ``tolerance`` degrees at any instant."""
-    points = leg_points(facts, "latitude", "longitude").where(is_located())
+    points = leg_points(facts, *AXES).where(is_located())
     in_seconds = points.select(
-        "aircraft_key",
-        F.unix_seconds("leg_start").alias("leg"),
-        F.unix_seconds("snapshot_ts").alias("second"),
-        "latitude",
-        "longitude",
+        "aircraft_key", F.unix_seconds("leg_start").alias("leg"), F.unix_seconds("snapshot_ts").alias("second"), *AXES
     )
     kept = simplify_paths(in_seconds, ["aircraft_key", "leg"], tolerance).select(
         "aircraft_key",
         F.timestamp_seconds("second").alias("snapshot_ts"),
         F.timestamp_seconds("leg").alias("leg_start"),
-        "latitude",
-        "longitude",
+        *AXES,
     )
     return by_address(kept, aircraft)

@@ -11,7 +11,7 @@ from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import with_rank
 from skyledger.operators.timeline import up_to_here
 from skyledger.plans.star import by_address, star_join
-from skyledger.plans.tracks import legs, movements, track_points
+from skyledger.plans.tracks import LOAD_ORDER, legs, movements, track_points
 from skyledger.scratch import materialize
 
 ROUTE_CELLS_PER_DEGREE = 2
@@ -73,7 +73,7 @@ def frequent_routes(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 def airfield_movements(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Take-offs and landings per day and map cell, placed where the aircraft was on the ground."""
     on_the_ground = {axis: F.when(is_grounded(), F.col(axis)).otherwise(F.col(f"previous.{axis}")) for axis in AXES}
-    events = movements(track_points(facts), "aircraft_key").withColumns(on_the_ground).where(is_located())
+    events = movements(facts, "aircraft_key", LOAD_ORDER).withColumns(on_the_ground).where(is_located())
     cell = map_cell(position(), AIRFIELD_CELLS_PER_DEGREE)
     placed = events.select("aircraft_key", "movement", snapshot_date(), *cell)
     return (

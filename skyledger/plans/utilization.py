@@ -19,11 +19,10 @@ from skyledger.functions.rounding import percent
 from skyledger.functions.times import DAY, HOUR, WEEK_DAYS, seconds_between, snapshot_date
 from skyledger.operators.frames import overall
 from skyledger.operators.ranking import at_least, with_rank
-from skyledger.operators.timeline import steps
 from skyledger.plans.dashboard import airborne_altitudes
 from skyledger.plans.registry import extract_periods, registry_entries, registry_match
 from skyledger.plans.star import activity, with_registration
-from skyledger.plans.tracks import MAX_GAP, track_points
+from skyledger.plans.tracks import OVERLAPPING_TRACKS
 from skyledger.scratch import materialize
 
 
@@ -159,7 +158,7 @@ def daily_hours(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
     The time between two track points takes the status of the earlier one and is split at midnight.
     """
-    intervals = steps(track_points(facts), "aircraft_key", ["on_ground"], MAX_GAP).select(
+    intervals = OVERLAPPING_TRACKS.with_previous(OVERLAPPING_TRACKS.lay_out(facts), ["on_ground"]).select(
         "aircraft_key",
         "previous.on_ground",
         F.unix_seconds("previous.snapshot_ts").alias("start"),

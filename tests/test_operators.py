@@ -14,10 +14,11 @@ from skyledger.operators.numbering import number_rows, with_greatest_before
 from skyledger.operators.peers import PEER_GROUP, PeerGroups
 from skyledger.operators.ranking import exact_percentiles, top_k, with_rank
 from skyledger.operators.simplify import simplify_paths
-from skyledger.operators.timeline import Runs, number_in_time, steps
+from skyledger.operators.timeline import Runs, Timeline, number_in_time
 from skyledger.schemas import DOUBLE, FLAG, INSTANT, LONG, TEXT, schema
 from tests import brute_force
 from tests.building import DAY, at, frame, values
+from tests.explaining import steps_of
 
 LINK = schema(source=LONG, target=LONG)
 
@@ -59,7 +60,12 @@ def test_steps_cross_slices(spark, series, max_gap):
         for earlier, later in itertools.pairwise(points)
         if later[0] - earlier[0] <= (max_gap or math.inf)
     ]
-    found = steps(series_frame(spark, series), "key", ["flag"], max_gap)
+    timeline, has_previous = Timeline("key", reach=max_gap or 0), F.col("seconds").isNotNull()
+    points = timeline.lay_out(series_frame(spark, series))
+    if max_gap:
+        found = timeline.with_previous(points, ["flag"]).where(has_previous)
+    else:
+        found = timeline.steps_where(points, ["flag"], has_previous)
     since = F.col("previous.snapshot_ts").alias("since")
     assert values(found.select("key", since, "snapshot_ts", "previous.flag")) == expected
 
@@ -77,11 +83,19 @@ def test_runs_cross_slices(spark, series, max_gap):
             ended = at(before[-1][0]) if before and run[0][0] - before[-1][0] <= limit else None
             resumes = at(after[0][0]) if after and after[0][0] - run[-1][0] <= limit else None
             expected.append((key, at(run[0][0]), at(run[-1][0]), run[0][1], len(run), ended, resumes))
-    found = Runs("key", "flag", max_gap).find(series_frame(spark, series))
-    columns = ["key", "run_start", "run_end", "flag", "points", "before.piece_end", "after.piece_start"]
+    found = Runs("key", "flag", max_gap).find(Timeline("key").lay_out(series_frame(spark, series)))
+    columns = ["key", "run_start", "run_end", "flag", "points", "before_time", "after_time"]
     assert values(found, *columns) == expected
 
 
+@pytest.mark.parametrize(("copies", "thinned_early"), [(30, False), (2 * DAY, True)])
+def test_a_day_crowded_with_copies_is_thinned_before_the_shuffle(spark, copies, thinned_early):
+    columns = {"key": F.least("id", F.lit(2)), "snapshot_ts": F.timestamp_seconds(F.col("id") % 3)}
+    points = Timeline("key", first_by=["id"]).lay_out(spark.range(copies).withColumns(columns))
+    assert values(points, "key", "id") == [(0, 0), (1, 1), (2, 2), (2, 3), (2, 4)]
+    assert ("WindowGroupLimit" in steps_of(points)) == thinned_early
+
+
 def test_numbering_in_time_continues_across_days(spark, series):
     numbered = number_in_time(series_frame(spark, series), "key", "snapshot_ts", "n")
     expected = [(key, at(seconds), n) for key, points in series.items() for n, (seconds, _) in enumerate(points, 1)]

@@ -1,8 +1,6 @@
 """The physical plans have the shape that lets them scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
@@ -10,21 +8,11 @@ from skyledger.plans import tracks
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.warehouse import Warehouse
 from tests.building import values, write_tables
+from tests.explaining import plan_of, steps_of
 
 QUERIES = all_queries()
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as plan:
-        rows.explain("formatted")
-    return plan.getvalue()
-
-
-def steps_of(rows) -> list[str]:
-    """The operators in the order in which they run."""
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -66,10 +54,10 @@ def test_copies_of_a_fact_are_dropped_before_the_shuffle(spark, small_tables):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_legs_take_one_scan_and_never_shuffle_by_aircraft_alone(spark, small_tables):
+def test_legs_shuffle_the_facts_once_and_never_by_aircraft_alone(spark, small_tables):
     legs = tracks.measured_legs(Warehouse(spark, small_tables).facts())
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plan_of(legs))]
-    assert shuffles == [["snapshot_ts", "aircraft_key"], ["aircraft_key", "_slice"], ["aircraft_key", "_lane"]]
+    assert shuffles == [["aircraft_key", "_slice"], ["aircraft_key", "_lane"]]
     assert steps_of(legs).count("Scan") == 1
 
 
