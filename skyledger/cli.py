@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import landing, loading, maintenance, publishing, registry, reporting
@@ -152,10 +153,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    with temporary_tables():
-        result = args.command(SparkSession.getActiveSession() or start_session(), args)
-        if result is not None:
-            result.show(SHOWN_ROWS, truncate=False)
+    try:
+        with temporary_tables():
+            result = args.command(SparkSession.getActiveSession() or start_session(), args)
+            if result is not None:
+                result.show(SHOWN_ROWS, truncate=False)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _staged(spark: SparkSession, path: str) -> DataFrame:

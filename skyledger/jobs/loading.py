@@ -19,8 +19,8 @@ from skyledger.plans.reports import utilization_by_country
 from skyledger.schemas import ARRIVAL, STAGED_STATE, STATE_TEXT_LIMITS
 from skyledger.scratch import materialize, temporary_tables
 from skyledger.sources.exports import EXPORT_FILES, parse_export_lines, read_states_csv
-from skyledger.sources.files import only_latest, read_lines, require_files
-from skyledger.sources.tables import save
+from skyledger.sources.files import newest_file, read_lines
+from skyledger.sources.tables import at_times_of, save
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,12 +34,8 @@ class LoadCounts(NamedTuple):
 @temporary_tables()
 def load_exports(exports: str, warehouse: Warehouse, latest_only: bool = False) -> LoadCounts:
     """Make a fact of every acceptable line, repeats included, of the exports not loaded before, or the newest one."""
-    warehouse.create()
-    if latest_only:
-        require_files(warehouse.spark, exports, EXPORT_FILES)
-        lines = only_latest(read_lines(warehouse.spark, exports, EXPORT_FILES))
-    else:
-        lines = read_lines(warehouse.spark, exports, EXPORT_FILES, skip=warehouse.loaded_files.read())
+    names = newest_file(warehouse.spark, exports, EXPORT_FILES) if latest_only else EXPORT_FILES
+    lines = read_lines(warehouse.spark, exports, names, skip=warehouse.create().loaded_files.read())
     screened = materialize(star.screen(parse_export_lines(lines), star.refusal()))
     counts = _append_every_state(screened, warehouse)
     warehouse.loaded_files.append(screened.select(F.col("source_file").alias("file_name")).distinct())
@@ -63,7 +59,7 @@ def merge_states(states: DataFrame, warehouse: Warehouse) -> LoadCounts:
     accepted = set_aside(star.screen(states, star.refusal()), warehouse.create().quarantine)
     new_aircraft = add_aircraft(accepted, warehouse)
     candidates = first_per_key(star.fact_rows(star.attach_keys(accepted, warehouse.aircraft())), star.GRAIN, ARRIVAL)
-    missing = star.not_yet_observed(candidates, warehouse.facts_at_times_of(accepted))
+    missing = star.not_yet_observed(candidates, at_times_of(accepted, warehouse.facts))
     return _report(new_aircraft, _append_facts(missing, warehouse))
 
 
@@ -99,7 +95,7 @@ def _append_every_state(screened: DataFrame, warehouse: Warehouse) -> LoadCounts
     """A fact remembers the line it came from, which tells a repeated observation from a repeated load."""
     accepted = set_aside(screened, warehouse.quarantine)
     new_aircraft = add_aircraft(accepted, warehouse)
-    stored = warehouse.fact_table.read(warehouse.fact_table.days_of(accepted))
+    stored = at_times_of(accepted, warehouse.fact_table.read)
     missing = star.fact_rows(star.attach_keys(accepted, warehouse.aircraft())).join(stored, ARRIVAL, "left_anti")
     return _report(new_aircraft, _append_facts(missing, warehouse))
 

@@ -30,9 +30,13 @@ class RegistryCounts(NamedTuple):
     skipped: int
 
 
+@temporary_tables()
 def load_registry_file(extract: str, warehouse: Warehouse) -> RegistryCounts:
-    """Replace the registry dimension by the contents of an extract file."""
-    return replace_registry(read_extract(warehouse.spark, extract), warehouse)
+    """Replace the registry dimension by an extract file. One without any entry is a failed download and refused."""
+    lines = read_extract(warehouse.spark, extract)
+    if registry.acceptable_entries(lines).isEmpty():
+        raise ValueError(f"{extract} holds no registry entry; the registry is left as it was")
+    return replace_registry(lines, warehouse)
 
 
 @temporary_tables()

@@ -48,7 +48,8 @@ def infer_category(facts: DataFrame, aircraft: DataFrame, registry: DataFrame, m
         examples = in_fixed_order(profiles.where(is_example), figures["examples"], "icao24")
         labels, classifier = Pipeline(stages=[indexer, forest]).fit(examples).stages
         naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-        predicted = naming.transform(classifier.transform(unlabelled))
+        # The copy has no training summary, which for two classes holds the session and cannot be sent to tasks.
+        predicted = naming.transform(classifier.copy().transform(unlabelled))
     else:
         predicted = unlabelled.withColumn("predicted_category", F.lit(None).cast("string"))
     return predicted.select("icao24", F.col("category").alias("registry_category"), "predicted_category")

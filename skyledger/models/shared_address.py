@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.callsigns import callsign_prefix
+from skyledger.functions.callsigns import callsign_prefix, names_a_carrier
 from skyledger.functions.columns import holds
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
 from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, earth_centred, is_located, position
@@ -48,23 +48,25 @@ class Stretch(NamedTuple):
 
 
 def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """The track points of every address that no single aircraft could have flown, each with a ``track_no`` from 1.
+    """The track points of every shared address, each with a ``track_no`` from 1.
 
-    Within a track, successive positions are never too far apart for the time between them. A lone fix that follows
-    or leads to no other has no track, and a point without a position takes the track of its stretch.
+    An address is shared if, on some day, no single aircraft could have been at all its sightings. Within a track,
+    successive positions are never too far apart for the time between them. A lone fix that follows or leads to no
+    other has no track, and a point without a position takes the track of its stretch.
     """
     points = materialize(_with_stretch(TRACKS.lay_out(facts)))
     stretches = materialize(_stretches(points))
+    chained = materialize(_label_in_groups(stretches, ["aircraft_key", "day"], _chain_one_day, "chain", "senders"))
+    shared = materialize(chained.where(F.col("senders") > 1).select("aircraft_key").distinct())
 
-    chain_of = materialize(_label_in_groups(stretches, ["aircraft_key", "day"], _chain_one_day, "chain"))
+    chain_of = lookup(chained, shared, ["aircraft_key"], "left_semi")
     chains = _chains(stretches.join(chain_of, ["aircraft_key", "name"]))
-    track_of = materialize(_label_in_groups(chains, ["aircraft_key"], _number_tracks, "track_no"))
-
-    shared = track_of.where(F.col("track_no") > 1).select("aircraft_key").distinct()
+    track_of = _label_in_groups(chains, ["aircraft_key"], _number_tracks, "track_no")
     tracks = chain_of.join(track_of.withColumnRenamed("name", "chain"), ["aircraft_key", "chain"])
-    tracks = tracks.join(shared, "aircraft_key").select("aircraft_key", F.col("name").alias("stretch"), "track_no")
+    tracks = materialize(tracks.select("aircraft_key", F.col("name").alias("stretch"), "track_no"))
+
     disputed = lookup(points, shared, ["aircraft_key"], "left_semi")
-    assigned = lookup(disputed, materialize(tracks), ["aircraft_key", "stretch"], "left")
+    assigned = lookup(disputed, tracks, ["aircraft_key", "stretch"], "left")
     snapshot_ts = F.timestamp_seconds("second").alias("snapshot_ts")
     shown = ["aircraft_key", "track_no", snapshot_ts, "observation_key", "callsign", *AXES]
     return by_address(assigned.select(*shown), aircraft)
@@ -94,7 +96,7 @@ def _stretches(points: DataFrame) -> DataFrame:
     def place(pick: Callable[[str, str], Column]) -> Column:
         return F.array(*earth_centred(position(*[pick(axis, "second") for axis in AXES])))
 
-    names = [F.col("stretch").alias("name"), callsign_prefix().alias("carrier")]
+    names = [F.col("stretch").alias("name"), F.when(names_a_carrier(), callsign_prefix()).alias("carrier")]
     return (
         points.where(is_located())
         .groupBy("aircraft_key", "day", *names)
@@ -119,15 +121,18 @@ def _chains(stretches: DataFrame) -> DataFrame:
 
 
 def _label_in_groups(
-    stretches: DataFrame, group: list[str], label: Callable[[list[Stretch]], Iterable[tuple[Stretch, int]]], name: str
+    stretches: DataFrame, group: list[str], label: Callable[[list[Stretch]], Iterable[tuple]], *names: str
 ) -> DataFrame:
-    """Call ``label`` on each group's stretches in time order. Groups are mostly tiny, so they share Arrow batches."""
-    columns = ["aircraft_key", "name", name]
+    """Call ``label`` on each group's stretches in time order; it yields a stretch and a number for each name.
+
+    Groups are mostly tiny, so they share Arrow batches instead of getting one each.
+    """
+    columns = ["aircraft_key", "name", *names]
 
     def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (Stretch(**row) for batch in batches for row in batch.to_pylist())
         groups = (list(members) for _, members in itertools.groupby(rows, attrgetter(*group)))
-        labels = ((one.aircraft_key, one.name, number) for members in groups for one, number in label(members))
+        labels = ((one.aircraft_key, one.name, *numbers) for members in groups for one, *numbers in label(members))
         while chunk := list(itertools.islice(labels, _BATCH_ROWS)):
             yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*chunk)], names=columns)
 
@@ -135,34 +140,38 @@ def _label_in_groups(
     return ordered.mapInArrow(label_partition, ", ".join(f"{column} long" for column in columns))
 
 
-def _chain_one_day(stretches: list[Stretch]) -> Iterator[tuple[Stretch, int]]:
-    """Link what stays in view, set lone fixes aside, then link across absences. A chain takes its first name."""
+def _chain_one_day(stretches: list[Stretch]) -> Iterator[tuple[Stretch, int, int]]:
+    """Each stretch but the lone fixes, the name of its chain, and how many senders the day's positions call for."""
     sightings = {run[0].name: run for run in _link(stretches, MAX_GAP) if run[0].start < run[-1].end}
-    spans = [
-        run[-1]._replace(name=name, start=run[0].start, start_place=run[0].start_place)
-        for name, run in sightings.items()
-    ]
-    for chain in _link(spans):
+    spans = [_span(run) for run in sightings.values()]
+    senders = len(_link(spans))
+    for chain in _link(spans, keep_carrier=True):
         for span in chain:
-            yield from ((stretch, chain[0].name) for stretch in sightings[span.name])
+            yield from ((stretch, chain[0].name, senders) for stretch in sightings[span.name])
+
+
+def _span(run: list[Stretch]) -> Stretch:
+    carrier = next((stretch.carrier for stretch in reversed(run) if stretch.carrier), None)
+    return run[0]._replace(end=run[-1].end, end_place=run[-1].end_place, carrier=carrier)
 
 
 def _number_tracks(chains: list[Stretch]) -> Iterator[tuple[Stretch, int]]:
-    for number, track in enumerate(_link(chains), start=1):
+    for number, track in enumerate(_link(chains, keep_carrier=True), start=1):
         yield from ((chain, number) for chain in track)
 
 
-def _link(stretches: Iterable[Stretch], max_gap: float = math.inf) -> list[list[Stretch]]:
+def _link(stretches: Iterable[Stretch], max_gap: float = math.inf, keep_carrier: bool = False) -> list[list[Stretch]]:
     """Append each stretch, in order of start, to the best track that could have reached it, or open a new one.
 
-    Best means still in view, then of the same carrier, then nearest.
+    Best means still in view, then of the same carrier, then nearest. With ``keep_carrier``, an aircraft that went
+    out of view does not come back for another carrier.
     """
     tracks: list[list[Stretch]] = []
     current: list[list[Stretch]] = []
     for stretch in stretches:
         current = [track for track in current if stretch.start - track[-1].end <= max_gap]
-        options = [(cost, place) for place, track in enumerate(current) if (cost := _cost(track[-1], stretch))]
-        if options:
+        costs = (_cost(track[-1], stretch, keep_carrier) for track in current)
+        if options := [(cost, place) for place, cost in enumerate(costs) if cost]:
             current[min(options)[1]].append(stretch)
         else:
             tracks.append([stretch])
@@ -170,10 +179,13 @@ def _link(stretches: Iterable[Stretch], max_gap: float = math.inf) -> list[list[
     return tracks
 
 
-def _cost(earlier: Stretch, later: Stretch) -> tuple[bool, bool, float] | None:
+def _cost(earlier: Stretch, later: Stretch, keep_carrier: bool) -> tuple[bool, bool, float] | None:
     seconds = later.start - earlier.end
     chord = math.dist(earlier.end_place, later.start_place)
     reach = MAX_PLAUSIBLE_SPEED * seconds
     if chord >= reach or 2 * EARTH_RADIUS_M * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_M))) > reach:
         return None
-    return seconds > MAX_GAP, earlier.carrier != later.carrier, chord
+    was_absent, other_carrier = seconds > MAX_GAP, earlier.carrier != later.carrier
+    if keep_carrier and was_absent and other_carrier and earlier.carrier and later.carrier:
+        return None
+    return was_absent, other_carrier, chord

@@ -11,6 +11,7 @@ from skyledger.plans import quality, star
 from skyledger.scratch import materialize, new_folder
 from skyledger.sources.data_folder import DataFolder
 from skyledger.sources.database import session_database
+from skyledger.sources.tables import at_times_of
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -47,7 +48,8 @@ def new_aircraft_keys(spark: SparkSession, folder: str) -> DataFrame:
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every staged row as rejected, replayed or inserted, file by file."""
     data = DataFolder(spark, folder)
-    return star.load_metrics(data.staged_states(), data.aircraft(), data.facts_at_times_of(_accepted(data)))
+    staged = data.staged_states()
+    return star.load_metrics(staged, data.aircraft(), at_times_of(staged, data.facts))
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:

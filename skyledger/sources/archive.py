@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.sources.snapshots import STATES_TYPE
+from skyledger.sources.tables import isolated_writer
 
 _LAYOUT = f"file_name string, document struct<time: long, states: {STATES_TYPE}>, snapshot_date date"
 
@@ -33,4 +34,4 @@ class Archive:
         opening = F.regexp_replace(F.to_json(F.struct("file_name")), r"\}\z", ',"document":')
         line = F.concat(opening, F.regexp_replace("body", "[\r\n]", " "), F.lit("}"))
         lines = missing.select("snapshot_date", line.alias("line")).hint("rebalance", "snapshot_date")
-        lines.write.mode("append").partitionBy("snapshot_date").text(self.path)
+        isolated_writer(lines).mode("append").partitionBy("snapshot_date").text(self.path)

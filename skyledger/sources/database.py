@@ -1,15 +1,16 @@
 """A relational database reached over JDBC. The caller supplies the address, the login and the JDBC library."""
 
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
-from skyledger.scratch import is_single_process
+from skyledger import filesystem
+from skyledger.scratch import is_single_process, shared_folder
 
 BATCH_ROWS = 1000
 SETTINGS_PREFIX = "spark.skyledger.jdbc."
@@ -122,14 +123,18 @@ def configured_database(spark: SparkSession) -> Database:
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The configured database or, for a local session without one, a throwaway database inside its own process."""
-    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
+    folder = filesystem.OwnFolder(spark, shared_folder(spark), "database")
+    location = urlsplit(filesystem.absolute(spark, folder.path))
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark) or location.scheme != "file":
         yield configured_database(spark)
         return
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    url = f"jdbc:derby:{location.path}"
+    # Otherwise Derby leaves a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     try:
         yield Database(spark, f"{url};create=true")
     finally:
-        # Derby reports a successful drop as an exception.
+        # Derby reports a successful shutdown as an exception.
         with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+        folder.remove()

@@ -5,6 +5,7 @@ A folder can be given in two forms. A path ending in ``.parquet`` is a *packed*
 folder of ordinary files.
 """
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions.columns import or_zero
-from skyledger.operators.frames import overall, small_frame, spread
+from skyledger.operators.frames import small_frame, spread
 from skyledger.operators.joins import lookup
 from skyledger.operators.timeline import before_here
 from skyledger.schemas import DOCUMENT
@@ -33,8 +34,19 @@ class FileNames:
     def glob(self) -> str:
         return f"{self.prefix}*{self.suffix}"
 
-    def match(self, name: str = "file_name") -> Column:
-        return F.col(name).startswith(self.prefix) & F.col(name).endswith(self.suffix)
+    def match(self) -> Column:
+        return F.col("file_name").startswith(self.prefix) & F.col("file_name").endswith(self.suffix)
+
+
+class OneFile(FileNames):
+    """Exactly the file whose whole name is ``prefix``."""
+
+    @property
+    def glob(self) -> str:
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.prefix)
+
+    def match(self) -> Column:
+        return F.col("file_name") == self.prefix
 
 
 ANY_FILE = FileNames()
@@ -51,16 +63,22 @@ def read_documents(spark: SparkSession, location: str, names: FileNames = ANY_FI
     files = _read_files(spark, location, names)
     documents = _as_documents(files)
     # Spark lists files of length zero but scans no row for them. They were delivered, so they must be seen.
-    listed = small_frame(spark, [(unquote(path.rsplit("/", 1)[-1]), "") for path in files.inputFiles()], DOCUMENT)
+    listed = small_frame(spark, [(name, "") for name in _listed_names(files)], DOCUMENT)
     return documents.unionByName(listed.join(documents.select("file_name"), "file_name", "left_anti"))
 
 
-def require_files(spark: SparkSession, location: str, names: FileNames) -> None:
-    """Raise ``FileNotFoundError`` unless the folder holds at least one matching file."""
+def newest_file(spark: SparkSession, location: str, names: FileNames) -> OneFile:
+    """The matching file with the greatest name, found without reading any; ``FileNotFoundError`` if there is none.
+
+    Names follow the clock at arrival, not the time inside.
+    """
     if filesystem.exists(spark, location):
-        read = _read_packed if is_packed(location) else _read_files
-        if not read(spark, location, names).isEmpty():
-            return
+        if is_packed(location):
+            newest = _read_packed(spark, location, names).agg(F.max("file_name")).first()[0]
+        else:
+            newest = max(_listed_names(_read_files(spark, location, names)), default=None)
+        if newest:
+            return OneFile(newest)
     raise FileNotFoundError(f"No file named {names.glob} in {location}")
 
 
@@ -72,11 +90,6 @@ def stream_documents(spark: SparkSession, location: str, names: FileNames, max_f
     return _as_documents(reader.load(location, "binaryFile", _BINARY_FILE, pathGlobFilter=names.glob))
 
 
-def only_latest(rows: DataFrame, name: str = "file_name") -> DataFrame:
-    """The rows of the file with the greatest name. Names follow the clock at arrival, not the time inside."""
-    return rows.where(F.col(name) == overall(rows, F.max(name)))
-
-
 def read_lines(
     spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None
 ) -> DataFrame:
@@ -118,6 +131,11 @@ def _read_files(spark: SparkSession, location: str, names: FileNames) -> DataFra
     return spark.read.load(location, "binaryFile", _BINARY_FILE, pathGlobFilter=names.glob)
 
 
+def _listed_names(files: DataFrame) -> list[str]:
+    """The names in the listing that Spark has already made of the folder."""
+    return [unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()]
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     return files.select(name.alias("file_name"), F.col("content").cast("string").alias("body"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import holds
-from skyledger.sources.files import FileNames, only_latest, read_documents, require_files
+from skyledger.sources.files import FileNames, newest_file, read_documents
 
 SNAPSHOT_FILES = FileNames("etats_", ".json")
 
@@ -16,9 +16,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_snapshots(spark: SparkSession, landing: str, latest_only: bool = False) -> DataFrame:
     """The parsed snapshots of a landing folder, or just its newest file. Fails if there is no snapshot file."""
-    require_files(spark, landing, SNAPSHOT_FILES)
-    documents = read_documents(spark, landing, SNAPSHOT_FILES)
-    return parse_snapshots(only_latest(documents) if latest_only else documents)
+    newest = newest_file(spark, landing, SNAPSHOT_FILES)
+    return parse_snapshots(read_documents(spark, landing, newest if latest_only else SNAPSHOT_FILES))
 
 
 def parse_snapshots(documents: DataFrame) -> DataFrame:

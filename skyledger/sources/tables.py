@@ -1,24 +1,37 @@
 """Parquet tables that jobs append to and update. Each table is expected to have one writer at a time."""
 
+import datetime
 import json
-from collections.abc import Collection, Sequence
+import secrets
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import filesystem
-from skyledger.functions.columns import all_of
+from skyledger.functions.columns import all_of, known
 from skyledger.functions.times import utc_date
 from skyledger.operators.frames import small_frame
+from skyledger.operators.joins import lookup
 from skyledger.schemas import DATE, schema
+from skyledger.scratch import materialize_with
 
 # A day in ISO format, or NO_DAY for the rows without a time.
 Day = str
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def isolated_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits only its own files.
+
+    Hadoop's committer stages every job under the same attempt number, and would otherwise also publish the tasks
+    that a killed job had finished: the very rows that this write is there to add again.
+    """
+    return rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with a declared schema.
@@ -56,7 +69,7 @@ class Table:
         stored = self.stored_days() if self.day_of else None
         if not stored:
             rows = self.spark.read.schema(self.layout).parquet(self.path)
-            return rows if days is None else rows.where(self._day_name(self._day).isin(list(days)))
+            return rows if days is None else rows.where(self._is_among(days))
         folders = [self.path] if days is None else [self._folder(day) for day in sorted(stored.intersection(days))]
         if not folders:
             return self._no_rows()
@@ -71,8 +84,7 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The days under which ``rows`` would be stored. There is at most one per day of the calendar."""
-        days = rows.select(self._day.alias("day")).distinct()
-        return [day for (day,) in days.select(self._day_name(F.col("day"))).collect()]
+        return [day.isoformat() if day else NO_DAY for (day,) in rows.select(self._day).distinct().collect()]
 
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, "append")
@@ -133,9 +145,9 @@ class Table:
     def _day(self) -> Column:
         return F.col(self.day_of) if self.day_column == self.day_of else utc_date(self.day_of)
 
-    @staticmethod
-    def _day_name(date: Column) -> Column:
-        return F.coalesce(date.cast("string"), F.lit(NO_DAY))
+    def _is_among(self, days: Collection[Day]) -> Column:
+        dates = [datetime.date.fromisoformat(day) for day in days if day != NO_DAY]
+        return F.when(self._day.isNull(), NO_DAY in days).otherwise(self._day.isin(dates))
 
     def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.day_column}={day}"
@@ -162,11 +174,22 @@ class Table:
             rows = rows.withColumn(self.day_column, self._day).hint("rebalance", self.day_column)
             partitions = self.day_column
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("rows")).write
+        writer = isolated_writer(rows.observe(observation, F.count("*").alias("rows")))
         writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode, partitions)
         return observation.get["rows"]
 
 
+def at_times_of(states: DataFrame, read_days: Callable[[Collection[Day]], DataFrame]) -> DataFrame:
+    """The stored rows that share a ``snapshot_ts`` with ``states``, which are the only ones that those can repeat.
+
+    Only the days concerned are scanned, and only the matching polls go on to whatever shuffle follows.
+    """
+    polls = states.select("snapshot_ts").where(known("snapshot_ts")).distinct()
+    days = F.concat_ws(" ", F.collect_set(utc_date("snapshot_ts")).cast("array<string>"))
+    times, figures = materialize_with(polls, days=days)
+    return lookup(read_days(figures["days"].split()), times, ["snapshot_ts"], "left_semi")
+
+
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a result as the table ``name`` in ``folder``, replacing the last run's, and return it as stored."""
     table = Table(rows.sparkSession, f"{folder}/{name}", rows.schema)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions.columns import or_zero
-from skyledger.operators.joins import lookup
 from skyledger.schemas import AIRCRAFT, FACT, ORIGIN, REGISTRY, TEXT, schema
-from skyledger.scratch import materialize
 from skyledger.sources.tables import Day, Table
 
 REFUSED = schema(ORIGIN, reason=TEXT, record=TEXT)
@@ -17,7 +15,7 @@ REFUSED = schema(ORIGIN, reason=TEXT, record=TEXT)
 
 def quarantine_in(spark: SparkSession, folder: str) -> Table:
     """Where a job keeps what it refuses: the origin, the reason and the record. Line 0 means the whole file."""
-    return Table(spark, f"{folder}/quarantine", REFUSED)
+    return Table(spark, f"{folder.rstrip('/')}/quarantine", REFUSED)
 
 
 class Warehouse:
@@ -29,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, base: "Warehouse | None" = None):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder = folder.rstrip("/")
         self.base = base
         self.aircraft_table = Table(spark, f"{folder}/dim_aircraft.parquet", AIRCRAFT)
         self.fact_table = Table(spark, f"{folder}/fact_observation.parquet", schema(FACT, ORIGIN), "snapshot_ts")
@@ -66,11 +64,6 @@ class Warehouse:
     def registry(self) -> DataFrame:
         return self.registry_table.read()
 
-    def facts_at_times_of(self, states: DataFrame) -> DataFrame:
-        """The facts that share a ``snapshot_ts`` with ``states``. Only the days concerned are read."""
-        times = materialize(states.select("snapshot_ts").distinct())
-        return lookup(self.facts(self.fact_table.days_of(times)), times, ["snapshot_ts"], "left_semi")
-
     def reserve_observation_keys(self, count: int) -> int:
         """Set aside ``count`` keys above all used so far and return the first.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.columns import known
 from skyledger.functions.flying import count_airborne, count_grounded, count_observations, utilization_pct
@@ -26,6 +27,19 @@ class RunningAggregate(StreamJob):
         layout = self.transform(small_frame(spark, [], STAGED_STATE)).schema
         self.table = Table(spark, f"{folder}/result", layout, self.day_of).prepare()
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """A new checkpoint gets no more state partitions than there are cores, as each commits files every batch.
+
+        Spark takes their number from the session's shuffle partitions at the moment the query starts.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, self.key)
 

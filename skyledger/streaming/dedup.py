@@ -6,7 +6,7 @@ from skyledger.jobs.landing import set_aside
 from skyledger.plans.star import screen, unidentified
 from skyledger.plans.tracks import first_arrivals
 from skyledger.schemas import STAGED_STATE
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, at_times_of
 from skyledger.sources.warehouse import quarantine_in
 from skyledger.streaming.job import StreamJob
 
@@ -25,7 +25,8 @@ class DistinctStates(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         usable = set_aside(screen(batch, unidentified()), self.quarantine)
-        self.table.append_missing(first_arrivals(usable), ["snapshot_ts", "icao24"], self.table.days_of(usable))
+        seen = at_times_of(usable, self.table.read)
+        self.table.append(first_arrivals(usable).join(seen, ["snapshot_ts", "icao24"], "left_anti"))
 
     def result(self) -> DataFrame:
         return self.table.read()

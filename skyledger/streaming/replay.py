@@ -27,7 +27,7 @@ def deliver(rows: DataFrame, order: Sequence[str], feed: str, deliveries: int =
     splits = sorted({sample[len(sample) * n // deliveries] for n in range(1, deliveries)}) if sample else []
     reached = [F.lit(True), *[_at_or_after(order, split) for split in splits], F.lit(False)]
     for number, (this, following) in enumerate(itertools.pairwise(reached)):
-        spread(rows.where(this & ~following), order[0]).write.parquet(feed, mode="append")
+        spread(rows.where(this & ~following), *order).write.parquet(feed, mode="append")
         yield number
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import holds, known, sums
 from skyledger.functions.flying import is_airborne
 from skyledger.functions.times import add_seconds, seconds_between, utc_date
-from skyledger.operators.timeline import Runs, before_here, up_to_here
+from skyledger.operators.timeline import Runs, Timeline, before_here, up_to_here
 from skyledger.schemas import FLAG, INSTANT, LONG, TEXT, schema
 from skyledger.scratch import materialize, materialize_with
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Table, at_times_of
 from skyledger.streaming.job import StreamJob
 
 _SIGHTING = schema(snapshot_ts=INSTANT, icao24=TEXT)
@@ -34,14 +34,13 @@ class PresenceSessions(StreamJob):
         return stream.where(known(*_SIGHTING.names)).select(*_SIGHTING.names, holds(is_airborne()).alias("flew"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.sightings.days_of(batch)
-        if not days:
-            return
-        earlier = self.sightings.read(days).withColumn("seen", F.lit(True))
+        earlier = at_times_of(batch, self.sightings.read).withColumn("seen", F.lit(True))
         times, figures = materialize_with(
             batch.groupBy(*_SIGHTING.names).agg(F.bool_or("flew").alias("flew")).join(earlier, _SIGHTING.names, "left"),
             first_day=F.min(utc_date(add_seconds("snapshot_ts", -self.max_gap))).cast("string"),
         )
+        if figures["first_day"] is None:
+            return
         in_reach = self.sessions.read([day for day in self.sessions.stored_days() if day >= figures["first_day"]])
         if in_reach.where(F.col("last_batch") == batch_id).isEmpty():
             self._extend(in_reach, times, batch_id)
@@ -51,16 +50,13 @@ class PresenceSessions(StreamJob):
         return self.sessions.read().drop("last_batch")
 
     def _extend(self, stored: DataFrame, times: DataFrame, batch_id: int) -> None:
-        flew = F.bool_or("flew").alias("flew")
-        runs = Runs("icao24", "in_view", self.max_gap).find(
-            times.withColumn("in_view", F.lit(True)),
-            per_piece=[F.count_if(F.isnull("seen")).alias("snapshots"), flew],
-            per_run=[*sums("snapshots"), flew],
-        )
+        measures = [*sums("snapshots"), F.bool_or("flew").alias("flew")]
+        points = times.withColumns({"in_view": F.lit(True), "snapshots": F.isnull("seen").cast("long")})
+        runs = Runs("icao24", "in_view", self.max_gap).find(Timeline("icao24").lay_out(points), *measures)
         arrived = runs.select("icao24", "run_start", "run_end", "snapshots", "flew", F.lit(batch_id).cast("long"))
         parts = materialize(self._touching(stored.union(arrived), batch_id))
         joined = parts.groupBy("icao24", F.col("joint_start").alias("session_start")).agg(
-            F.max("session_end").alias("session_end"), *sums("snapshots"), flew, F.max("last_batch").alias("last_batch")
+            F.max("session_end").alias("session_end"), *measures, F.max("last_batch").alias("last_batch")
         )
         days = self.sessions.days_of(parts)
         untouched = self.sessions.read(days).join(parts, ["icao24", "session_start"], "left_anti")

@@ -107,6 +107,7 @@ def raw_snapshots() -> dict[str, str | None]:
         "etats_06.json": '{"time": 5}',
         "etats_07.json": '{"time": 5, "states": null}',
         "etats_08.json": '{"time": 5, "states": "unavailable"}',
+        "etats_08a.json": '{"time": 5, "states": ""}',
         "etats_09.json": '{"time": 5, "states": [["c00001"], null]}',
         "etats_10.json": '{"time": 5, "states": [["c00001"], 7]}',
         "etats_11.json": '{"states": [["c00001"]], "time": "5"}',
@@ -138,6 +139,7 @@ def state_exports() -> dict[str, str | None]:
             export_line("#00001", 60, callsign="x" * 21),
         ).rstrip(),
         "etats_03.csv": export(),
+        "etats_03a.csv": export(" "),
         "etats_04.csv": None,
         "etats_05.csv.tmp": export(line),
     }

@@ -89,6 +89,21 @@ def test_interleaved_transponders_are_separated_across_days(spark, tmp_path):
     assert homes == {("1", None, 0), ("1", 1, 45), ("1", 2, 55), ("1", 3, 65)}
 
 
+def test_carriers_tell_returning_senders_apart_but_do_not_make_an_address_shared(spark, tmp_path):
+    def visits(key: int, *plan: tuple[int, str, float]) -> list[dict]:
+        return [
+            fact(key, start + step, callsign=callsign, latitude=latitude, longitude=-70.0)
+            for start, callsign, latitude in plan
+            for step in (0, 100)
+        ]
+
+    shared = visits(1, (0, "ACA1", 45), (200, "WJA1", 55), (DAY, "ACA2", 55), (2 * DAY, "JZA1", 55))
+    leased = visits(2, (0, "ACA1", 45), (5000, "WJA1", 45), (10000, "ACA1", 45))
+    points = models.split_shared_address(spark, folder_of(tmp_path, [shared, leased]))
+    tracks = set(values(points, "icao24", "callsign", "track_no"))
+    assert tracks == {("1", "ACA1", 1), ("1", "ACA2", 1), ("1", "WJA1", 2), ("1", "JZA1", 3)}
+
+
 def test_separated_tracks_have_no_jumps_left(spark, medium_tables):
     points = models.split_shared_address(spark, medium_tables)
     tracks = points.where("track_no IS NOT NULL").withColumn("aircraft_key", F.xxhash64("icao24", "track_no"))

@@ -40,6 +40,12 @@ def test_a_registry_file_replaces_everything_before_it(spark, tmp_path):
         assert registry.load_registry_file(str(extract), warehouse) == (1, 3)
         assert values(warehouse.registry()) == [("c00001", "c-faaa", "Aéro", None, None)]
 
+    # A made-up failed download.
+    extract.write_text("<html>Try again later</html>")
+    with pytest.raises(ValueError, match="no registry entry"):
+        registry.load_registry_file(str(extract), warehouse)
+    assert warehouse.registry().count() == 1
+
 
 def test_merging_an_extract_gives_that_extract_and_is_logged_once(spark, tmp_path, data):
     warehouse = Warehouse(spark, str(tmp_path))
@@ -108,7 +114,7 @@ def test_packing_exports_again_duplicates_nothing(spark, tmp_path, data):
     first, second = (values(maintenance.exports_to_table(spark, data.exports, str(tmp_path))) for _ in range(2))
     assert first == second
     refused = quarantine_in(spark, str(tmp_path)).read()
-    assert values(refused, "line_no", "reason") == [(4, "field_count"), (5, "field_count")]
+    assert values(refused, "line_no", "reason") == [(1, "field_count"), (4, "field_count"), (5, "field_count")]
 
 
 def test_every_integrity_rule_counts_and_writes_its_offenders(spark, tmp_path):

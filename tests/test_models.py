@@ -1,5 +1,6 @@
 """Each model beats its baseline on held-out data, never looks at that data, and repeats itself."""
 
+import random
 import statistics
 
 import numpy as np
@@ -12,7 +13,7 @@ from skyledger.models.training import day_number, final_week_start
 from skyledger.queries import models
 from skyledger.queries.sql import statement
 from skyledger.sources.data_folder import DataFolder
-from tests.building import fact, keyed, records, state, values, write_tables
+from tests.building import DAY, fact, keyed, records, state, values, write_tables
 from tests.comparing import ask
 
 
@@ -136,6 +137,63 @@ def test_idle_week(data, flipped):
     assert values(again.drop("was_idle")) == values(predictions.drop("was_idle"))
 
 
+@pytest.fixture(scope="module")
+def toy_fleet(tmp_path_factory) -> str:
+    """Five made-up weeks with obvious rules, and with gaps, absurd readings and repeats among the rows.
+
+    Even keys are aeroplanes that fly every noon and stand every night. Odd keys are gliders that fly one day only.
+    """
+    rng = random.Random(2)
+    facts = []
+    for key in range(32):
+        speed, height = (25.0, 800.0) if key % 2 else (200.0, 9000.0)
+        for day in [key // 2] if key % 2 else range(35):
+            noon = day * DAY + 12 * 3600
+            facts += [fact(key, noon + n, ground_speed=rng.gauss(speed, 2), altitude=height + key) for n in range(8)]
+            facts.append(fact(key, day * DAY, True, ground_speed=rng.random()))
+    for oddity in ({"on_ground": None}, {"ground_speed": None}, {"altitude": 36000.0}, {"ground_speed": 1700.0}):
+        for row in rng.sample(facts, 20):
+            row |= oddity
+
+    climb = [{"geo_altitude": 9.0 * n, "baro_altitude": 9.0 * n - 70} for n in range(99)]
+    staged = [state("a", n, "f", n, on_ground=False, **readings) for n, readings in enumerate(climb)]
+    staged[1]["baro_altitude"], staged[2]["baro_altitude"], staged[5]["snapshot_ts"] = 36000.0, None, None
+    return write_tables(
+        tmp_path_factory.mktemp("toy"),
+        fact_observation=keyed(facts + rng.sample(facts, 50)),
+        dim_aircraft=[(key, f"{key:06x}") for key in range(32)],
+        dim_registry=[(f"{key:06x}", None, None, None, "Glider" if key % 2 else "Aeroplane") for key in range(30)],
+        staged_states=staged + staged[:10],
+    )
+
+
+def test_models_learn_the_rules_of_a_toy_fleet(spark, toy_fleet):
+    flags = values(models.infer_ground_status(spark, toy_fleet), "on_ground", "predicted_ground")
+    assert statistics.mean(flag == guess for flag, guess in flags if flag is not None) > 0.99
+
+    kinds = values(models.infer_aircraft_category(spark, toy_fleet), "icao24", "predicted_category")
+    assert len(kinds) == 10
+    assert {(int(address, 16) % 2, kind) for address, kind in kinds} == {(0, "Aeroplane"), (1, "Glider")}
+
+    profiles = values(models.usage_segments(spark, toy_fleet), "icao24", "segment")
+    assert len({(int(address, 16) % 2, segment) for address, segment in profiles}) == 5
+
+    hours = values(models.forecast_traffic(spark, toy_fleet), "actual", "forecast")
+    assert [guess for _, guess in hours] == pytest.approx([actual for actual, _ in hours], abs=1)
+
+    weeks = values(models.predict_idle_week(spark, toy_fleet), "was_idle", "idle_probability")
+    assert [probability > 0.5 for _, probability in weeks] == [False] * 16 + [True] * 16
+
+    heights = values(models.fill_missing_altitude(spark, toy_fleet), "line_no", "predicted_altitude")
+    assert heights == [(n, 9.0 * n - 70) for n in sorted([2, *range(0, 99, 5)])]
+
+
+def test_a_single_known_category_is_always_the_answer(spark, toy_fleet):
+    data = DataFolder(spark, toy_fleet)
+    predictions = category.infer_category(*data.star(), data.registry().where("icao24 = '000005'"))
+    assert set(values(predictions, "predicted_category")) == {("Glider",)}
+
+
 def test_models_answer_with_next_to_no_training_data(spark, tmp_path):
     readings = {"ground_speed": 100.0, "altitude": 900.0}
     folder = write_tables(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger import scratch
 from skyledger.schemas import DOCUMENT, INSTANT, LONG, STATE, TEXT, schema
+from skyledger.sources.database import configured_database, session_database
 from skyledger.sources.exports import EXPORT_FILES, parse_export_lines, read_states_csv, write_states_csv
 from skyledger.sources.extracts import parse_extract_lines, read_extract
 from skyledger.sources.files import read_documents, read_lines
@@ -39,7 +40,7 @@ def test_ordinary_exports_parse_like_packed_ones(spark, tmp_path):
     places = [write_files(tmp_path / "loose", files), f"{packed_folder}/state_exports.parquet"]
     loose, packed = (values(parse_export_lines(read_lines(spark, place, EXPORT_FILES))) for place in places)
     assert loose == packed
-    assert len(loose) == 9
+    assert len(loose) == 10
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
@@ -53,9 +54,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
 
 
 def test_the_newest_file_is_chosen_by_name_even_if_it_is_empty(spark, tmp_path):
-    files = {"etats_1.json": snapshot(DAY, vector("c00001")), "etats_2.json": "", "trial_3.json": snapshot(0)}
+    files = {"etats_1.json": snapshot(DAY, vector("c00001")), "etats_[2].json": "", "trial_3.json": snapshot(0)}
     newest = read_snapshots(spark, write_files(tmp_path, files), latest_only=True)
-    assert values(newest, "file_name", "status") == [("etats_2.json", "unreadable")]
+    assert values(newest, "file_name", "status") == [("etats_[2].json", "unreadable")]
 
 
 @pytest.mark.parametrize("place", ["missing", "loose", "raw_snapshots.parquet"])
@@ -104,6 +105,15 @@ def test_append_missing_adds_each_key_once(spark, daily):
     assert [daily.append_missing(rows, ["amount"]) for _ in range(2)] == [2, 0]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_job(spark, daily):
+    day = "snapshot_date=2025-11-02"
+    abandoned = Path(daily.path, "_temporary", "0", "task_202511020000_0001_m_000000", day)
+    abandoned.mkdir(parents=True)
+    shutil.copy(data_files(f"{daily.path}/{day}").pop(), abandoned / "part-abandoned.parquet")
+    daily.append(frame(spark, READING, [("b", at(0), 5)]))
+    assert values(daily.read(), "amount") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_upsert_matches_null_keys_and_leaves_other_days_alone(spark, daily):
     other_day = data_files(f"{daily.path}/snapshot_date=2025-11-02")
     daily.upsert(frame(spark, READING, [(None, at(5), 20), ("b", at(7), 21)]), ["name"])
@@ -149,6 +159,18 @@ def test_registered_tables_answer_sql(spark, tmp_path):
     assert spark.table("fleet.dim_registry").count() == 0
 
 
+def test_the_database_connection_comes_from_the_session_and_stays_out_of_logs(spark):
+    session = spark.newSession()
+    with pytest.raises(RuntimeError, match="spark.skyledger.jdbc.url"):
+        configured_database(session)
+    # This address and login are made up for the test.
+    session.conf.set("spark.skyledger.jdbc.url", "jdbc:postgresql://db.invalid/fleet")
+    session.conf.set("spark.skyledger.jdbc.password", "made-up")
+    with session_database(session) as database:
+        assert (database.url, database.properties) == ("jdbc:postgresql://db.invalid/fleet", {"password": "made-up"})
+        assert "made-up" not in repr(database)
+
+
 def test_temporary_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_tables():
