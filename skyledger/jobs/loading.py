@@ -95,9 +95,10 @@ def _append_every_state(screened: DataFrame, warehouse: Warehouse) -> LoadCounts
     """A fact remembers the line it came from, which tells a repeated observation from a repeated load."""
     accepted = set_aside(screened, warehouse.quarantine)
     new_aircraft = add_aircraft(accepted, warehouse)
-    stored = at_times_of(accepted, warehouse.fact_table.read)
-    missing = star.fact_rows(star.attach_keys(accepted, warehouse.aircraft())).join(stored, ARRIVAL, "left_anti")
-    return _report(new_aircraft, _append_facts(missing, warehouse))
+    rows = star.fact_rows(star.attach_keys(accepted, warehouse.aircraft()))
+    if warehouse.fact_table.stored_days():
+        rows = rows.join(at_times_of(accepted, warehouse.fact_table.read), ARRIVAL, "left_anti")
+    return _report(new_aircraft, _append_facts(rows, warehouse))
 
 
 def _append_facts(rows: DataFrame, warehouse: Warehouse) -> int:

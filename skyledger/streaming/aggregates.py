@@ -50,6 +50,7 @@ class RunningAggregate(StreamJob):
 class HourlyUtilization(RunningAggregate):
     """Utilization per UTC hour and the country that the states themselves name."""
 
+    columns = ("snapshot_ts", "origin_country", "on_ground")
     key = ("window_start", "origin_country")
     day_of = "window_start"
 
@@ -65,6 +66,7 @@ class HourlyUtilization(RunningAggregate):
 class CategoryTraffic(RunningAggregate):
     """Traffic per registry category over one-hour windows that start every quarter of an hour."""
 
+    columns = ("snapshot_ts", "icao24", "on_ground", "baro_altitude")
     key = ("window_start", "category")
     day_of = "window_start"
 
@@ -83,6 +85,7 @@ class CategoryTraffic(RunningAggregate):
 class LivePositions(RunningAggregate):
     """Every aircraft's newest state and newest known position. A late row never overwrites a newer one."""
 
+    columns = ("snapshot_ts", "icao24", "callsign", "on_ground", "latitude", "longitude", "baro_altitude", *ARRIVAL)
     key = ("icao24",)
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -12,13 +12,11 @@ from skyledger.functions.geo import AXES
 from skyledger.functions.times import HOUR, add_seconds, period_number
 from skyledger.operators.joins import lookup
 from skyledger.plans import tracks
-from skyledger.schemas import ORIGIN, STAGED_STATE, schema
+from skyledger.schemas import ARRIVAL, STAGED_STATE
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamJob
 
-_POINT = StructType([STAGED_STATE[name] for name in ("icao24", "snapshot_ts", "callsign", *AXES, "on_ground")])
-
 
 class TrackEvents(StreamJob):
     """Keeps ``folder/result`` equal to :meth:`detect` over the tracks so far.
@@ -27,12 +25,14 @@ class TrackEvents(StreamJob):
     then affects just a few hours of the aircraft in it, and the events of those hours are detected afresh.
     """
 
+    columns = ("snapshot_ts", "icao24", "callsign", "on_ground", *AXES, *ARRIVAL)
     reach: int
     event_time: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        self.points = Table(spark, f"{folder}/points", schema(_POINT, ORIGIN), "snapshot_ts").prepare()
+        point = StructType([STAGED_STATE[name] for name in self.columns])
+        self.points = Table(spark, f"{folder}/points", point, "snapshot_ts").prepare()
         layout = self.detect(self.points.read([])).schema
         self.events = Table(spark, f"{folder}/result", layout, self.event_time).prepare()
 
@@ -41,7 +41,7 @@ class TrackEvents(StreamJob):
         """The events in tracks that have one point per ``icao24`` and time."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(known("icao24", "snapshot_ts")).select(self.points.layout.names)
+        return stream.where(known("icao24", "snapshot_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Points stored twice after a failure are harmless, because tracks are read through first_arrivals.

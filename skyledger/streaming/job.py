@@ -6,6 +6,7 @@ only the days it touches. Spark may hand over a batch again after a failure; app
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The columns of the stream that the job reads.
+    columns: Sequence[str] = ("*",)
+
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
         self.checkpoint = checkpoint
@@ -36,7 +40,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, with a batch ``every`` interval, or else until all that has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        transformed = self.transform(stream.select(*self.columns))
+        writer = transformed.writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -21,13 +21,18 @@ def stream_states(spark: SparkSession, feed: str) -> DataFrame:
     return spark.readStream.schema(STAGED_STATE).option("maxFileAge", "36500d").parquet(feed)
 
 
-def deliver(rows: DataFrame, order: Sequence[str], feed: str, deliveries: int = DELIVERIES) -> Iterator[int]:
-    """Write all rows to the folder ``feed`` in consecutive ranges of ``order``, pausing after each."""
+def deliver(
+    rows: DataFrame, order: Sequence[str], feed: str, deliveries: int = DELIVERIES, columns: Sequence[str] = ("*",)
+) -> Iterator[int]:
+    """Write all rows to the folder ``feed`` in consecutive ranges of ``order``, pausing after each.
+
+    A small sample only chooses where one delivery ends and the next begins.
+    """
     sample = sorted(rows.select(*order).orderBy(F.xxhash64(*order)).take(_SPLIT_SAMPLE))
     splits = sorted({sample[len(sample) * n // deliveries] for n in range(1, deliveries)}) if sample else []
     reached = [F.lit(True), *[_at_or_after(order, split) for split in splits], F.lit(False)]
     for number, (this, following) in enumerate(itertools.pairwise(reached)):
-        spread(rows.where(this & ~following), *order).write.parquet(feed, mode="append")
+        spread(rows.where(this & ~following), *order).select(*columns).write.parquet(feed, mode="append")
         yield number
 
 
@@ -42,6 +47,6 @@ def _at_or_after(order: Sequence[str], split: Sequence) -> Column:
 def replay_states(job: StreamJob, staged: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Run a new job over staged states and return its result. It stops and resumes after every delivery."""
     feed = new_folder(job.spark, "feed")
-    for _ in deliver(staged, ARRIVAL, feed, deliveries):
+    for _ in deliver(staged, ARRIVAL, feed, deliveries, job.columns):
         job.catch_up(stream_states(job.spark, feed))
     return job.result()

@@ -24,6 +24,8 @@ class PresenceSessions(StreamJob):
     last batch that it took in, and a batch that comes again is not added again.
     """
 
+    columns = ("snapshot_ts", "icao24", "on_ground")
+
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 1800):
         super().__init__(spark, f"{folder}/checkpoint")
         self.max_gap = max_gap
