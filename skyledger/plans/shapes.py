@@ -18,7 +18,7 @@ from skyledger.plans.tracks import LEG
 STATIONS = 9
 
 # A path is drawn from one point per tick of a clock that ticks this often each time the flight's age doubles.
-# That is every point of an ordinary flight, and still under a thousand for a track that stays airborne for a year.
+# Ticks are under two minutes apart for the first two hours, yet a track airborne for a year has under a thousand.
 _TICKS_PER_DOUBLING = 64
 
 
