@@ -62,7 +62,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
 
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)

@@ -1,27 +1,54 @@
 """Joining many rows, some keys of which may be very frequent, to a table with one row per key."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from skyledger.functions.columns import or_zero
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, materialize_with
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 100
 SALTS = 512
+ROWS_PER_SALT = 500
+SAMPLED_SHARE = 0.01
+
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def _size(rows: DataFrame) -> Column:
+    """Aggregate: the bytes that rows of scalars and structs take in memory, a word per field plus the text."""
+
+    def beyond_its_word(value: Column, kind: DataType) -> list[Column]:
+        if isinstance(kind, StructType):
+            inner = [part for field in kind for part in beyond_its_word(value[field.name], field.dataType)]
+            return [F.lit(8 * (len(kind) + 1)), *inner]
+        return [or_zero(F.octet_length(value))] if isinstance(kind, StringType) else []
+
+    return or_zero(F.sum(reduce(operator.add, beyond_its_word(F.struct(*rows.columns), rows.schema))))
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Store a derived table and take its size on the way, so that looking it up does not compute it twice."""
+    stored, figures = materialize_with(table, size=_size(table))
+    _sizes[stored] = figures["size"]
+    return stored
 
 
 def fits_in(rows: DataFrame, limit: int) -> bool:
-    """Whether flat rows take at most ``limit`` bytes in memory: a word per field plus the text.
+    """Whether the rows take at most ``limit`` bytes in memory.
 
-    This is measured over the data. The optimizer's estimate goes by compressed files and can be far too low.
+    This is measured over the data, once per DataFrame. The optimizer's estimate goes by compressed files and can be
+    far too low.
     """
-    texts = [or_zero(F.octet_length(field.name)) for field in rows.schema if isinstance(field.dataType, StringType)]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
-    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= limit
+    if rows not in _sizes:
+        _sizes[rows] = rows.agg(_size(rows)).first()[0]
+    return _sizes[rows] <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -30,23 +57,30 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is ``inner`` or one of the left joins.
 
     The table is broadcast only if it takes at most ``broadcast_bytes``. Beyond that both sides are shuffled,
-    with the most frequent keys of ``rows`` salted over many tasks.
+    with the most frequent keys of ``rows`` salted over many tasks, by a hash of ``salt_by`` or of all columns.
     """
     if fits_in(table, broadcast_bytes):
         return rows.join(F.broadcast(table), list(key), how)
-    return _salted_join(rows, table, list(key), how)
+    return _salted_join(rows, table, list(key), how, salt_by or rows.columns)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, salt_by: Sequence[str]) -> DataFrame:
     # The sample only decides which keys are salted; every row is joined. It is stored so that both sides agree.
-    frequent = rows.select(*key).sample(0.01, seed=0).groupBy(*key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(materialize(frequent.select(*key, F.lit(SALTS).alias("_salts"))))
+    needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT)).alias("_salts")
+    frequent = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).agg(needed).where(F.col("_salts") > 1)
+    hottest = frequent.orderBy(F.desc("_salts")).limit(HOT_KEYS)
+    hot = F.broadcast(materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(SALTS)).cast("int"))))
     salts = F.coalesce("_salts", F.lit(1))
-    scattered = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    scattered = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")

@@ -1,10 +1,12 @@
 """Intermediate tables in the cluster's shared folder, so that losing an executor loses no work."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +15,9 @@ from skyledger.filesystem import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+P = ParamSpec("P")
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -42,14 +47,16 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute ``rows`` once into a Parquet table and return that table, as read by their own or another session.
 
     This cuts the lineage, fixes values that would differ between evaluations, and tells the optimizer the true
-    size. The table lasts until the enclosing :func:`temporary_tables` block ends, or for good outside one.
+    size. The table lasts until it is released or the enclosing :func:`temporary_tables` block ends.
     """
     spark = session or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "stage")
     if (made := _scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,14 +66,51 @@ def materialize_with(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables() -> Iterator[list[OwnFolder]]:
     """Remove the tables materialized inside the block, or the decorated function, when it ends."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def releases_spent_tables(analysis: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorator: of the tables that the function materializes, keep only those that its result reads."""
+
+    @functools.wraps(analysis)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with temporary_tables() as made:
+            result = analysis(*args, **kwargs)
+            read = set(_folders_read(result)) if made else set()
+            needed = [folder for folder in made if folder.name in read]
+            made[:] = [folder for folder in made if folder.name not in read]
+        if (enclosing := _scope.get()) is not None:
+            enclosing.extend(needed)
+        return result
+
+    return run
+
+
+def _folders_read(rows: DataFrame) -> Iterator[str]:
+    """The names of the folders that a plan scans, in its subqueries too."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in [plan, *items(plan.subqueriesAll())]:
+        for leaf in items(part.collectLeaves()):
+            if leaf.nodeName() == "LogicalRelation" and "HadoopFsRelation" in leaf.relation().getClass().getName():
+                yield from (path.getName() for path in items(leaf.relation().location().rootPaths()))
