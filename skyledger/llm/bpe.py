@@ -25,7 +25,7 @@ from skyledger.llm.words import run_starts
 # Large chunks repeat more pre-tokens and fill the buckets better.
 CHUNK_BYTES = 8 << 20
 
-_NO_RANK = -1
+_NO_RANK = 2**31 - 1
 
 
 def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -152,6 +152,11 @@ class Codec:
         left = np.flatnonzero(cells != self._gap)
         return lists(cells[left].astype(np.int32), np.diff(np.searchsorted(left, gaps)))
 
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_RANK)
+
     def _merge(self, cells: np.ndarray, gaps: np.ndarray) -> None:
         """Merge in place until no pair is a token. The right cell of each merged pair becomes a gap."""
         places = np.arange(len(cells))
@@ -159,31 +164,37 @@ class Codec:
         queue = RankQueue(self._gap)
 
         def enqueue(at: np.ndarray) -> None:
-            pairs = cells[at] << 32 | cells[after[at]]
-            found = self._pairs.searchsorted(pairs)
-            is_token = self._pairs[found] == pairs
-            waiting_for[at] = _NO_RANK
-            at, ranks = at[is_token], self._pair_ranks[found[is_token]]
-            waiting_for[at] = ranks
-            queue.push(ranks, at)
+            waiting_for[at] = ranks = self._rank_of(cells[at], cells[after[at]])
+            is_token = ranks != _NO_RANK
+            queue.push(ranks[is_token], at[is_token])
+
+        def without_overlaps(at: np.ndarray) -> np.ndarray:
+            """In a run such as "aaaaa" every second pair merges."""
+            if not (overlaps := after[at[:-1]] == at[1:]).any():
+                return at
+            steps = places[: len(at)]
+            run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, steps))
+            return at[(steps - run_start) % 2 == 0]
+
+        def before_any_lower(at: np.ndarray, rank: int) -> np.ndarray:
+            """A merge that makes a pair of lower rank holds up the rest of its piece. Trained vocabularies have none."""
+            follows_one = np.append(False, after[at[:-1]] == before[at[1:]])
+            left, right = np.where(follows_one, rank, cells[before[at]]), cells[after[after[at]]]
+            urgent = at[np.minimum(self._rank_of(left, rank), self._rank_of(rank, right)) < rank]
+            if not len(urgent):
+                return at
+            piece_start = gaps[gaps.searchsorted(at) - 1]
+            return at[urgent.searchsorted(at) == urgent.searchsorted(piece_start)]
 
         enqueue(places[:-1])
         while queue:
-            rank, at = queue.pop()
-            at = np.sort(at[waiting_for[at] == rank])
-            if not len(at):
+            rank, bucket = queue.pop()
+            bucket = np.sort(bucket[waiting_for[bucket] == rank])
+            if not len(bucket):
                 continue
-            at = at[run_starts(at)]
-            if rank in self._part_of_lower:
-                # This merge may enable a more urgent one, so each piece advances by a single step.
-                leftmost = run_starts(gaps.searchsorted(at))
-                queue.push(waiting_for[at[~leftmost]], at[~leftmost])
-                at = at[leftmost]
-            elif (overlaps := after[at[:-1]] == at[1:]).any():
-                # In a run such as "aaaaa" every second pair merges.
-                steps = np.arange(len(at))
-                run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, steps))
-                at = at[(steps - run_start) % 2 == 0]
+            at = apart = without_overlaps(bucket[run_starts(bucket)])
+            if rank in self._part_of_lower and len(at := before_any_lower(apart, rank)) < len(apart):
+                queue.push(waiting_for[bucket], bucket)
             absorbed = after[at]
             cells[at], cells[absorbed], waiting_for[absorbed] = rank, self._gap, _NO_RANK
             after[at] = following = after[absorbed]
