@@ -5,14 +5,14 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import cell_id, cell_of, map_cell, position_below
-from skyledger.operators.joins import lookup
+from skyledger.functions.geo import AXES, cell_id, cell_of, map_cell, position_below
+from skyledger.operators.frames import stack
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.numbering import number_rows
 from skyledger.operators.ranking import at_least
 from skyledger.plans.shapes import STATIONS, flight_paths, station
-from skyledger.plans.star import by_address
-from skyledger.plans.tracks import leg_points
-from skyledger.scratch import materialize
+from skyledger.plans.tracks import LEG, leg_points
+from skyledger.scratch import materialize, releases_spent_tables
 
 # Flights of this length or more are compared on the coarsest grid; each halving of the length halves the cells.
 LONG_FLIGHT_M = 160_000.0
@@ -22,29 +22,35 @@ COARSEST_CELLS_PER_DEGREE = 4
 _GATES = (0, STATIONS - 1, STATIONS // 2, STATIONS // 4, 3 * STATIONS // 4)
 
 
+@releases_spent_tables
 def air_corridors(facts: DataFrame, aircraft: DataFrame, minimum: int = 3) -> DataFrame:
     """The corridors flown at least ``minimum`` times, busiest first. The two directions of a route are separate.
 
     ``centre_line`` is the mean path as WKT, and ``spread_m`` the root mean square distance of the flights from it.
+    All other legs, including those that never moved, are counted in one more row without a ``corridor_no``.
     """
-    paths = by_address(flight_paths(leg_points(facts, "latitude", "longitude")), aircraft)
-    corridors = assign_corridors(paths).groupBy("corridor")
-    described = corridors.agg(
+    points = lookup(leg_points(facts, *AXES), aircraft.select("aircraft_key"), ["aircraft_key"], "left_semi")
+    flights = materialize(assign_corridors(flight_paths(points)))
+    traffic = [
         F.count("*").alias("legs"),
-        F.count_distinct("icao24").alias("aircraft"),
+        F.count_distinct("aircraft_key").alias("aircraft"),
         F.min("leg_start").alias("first_flown"),
         F.max("leg_start").alias("last_flown"),
-        F.rint(F.avg("length_m")).alias("length_m"),
-    )
+    ]
+    corridors = flights.groupBy("corridor")
+    described = corridors.agg(*traffic, F.rint(F.avg(F.rint("length_m"))).alias("length_m"))
+    described = measured(at_least(described, minimum, "legs"))
     shapes = corridors.agg(
         F.array(*[F.avg(F.col("path")[n]) for n in range(3 * STATIONS)]).alias("centre"),
         F.avg(_sum_of_squares("path")).alias("mean_square"),
     )
     spread = F.rint(F.sqrt(F.abs(F.col("mean_square") - _sum_of_squares("centre")) / STATIONS))
-    drawn = at_least(described, minimum, "legs").join(shapes, "corridor")
+    drawn = described.join(shapes, "corridor")
     ranked = drawn.withColumns({"spread_m": spread, "centre_line": _as_wkt("centre"), "quietness": -F.col("legs")})
     numbered = number_rows(ranked.drop(*shapes.columns), "corridor_no", ["quietness", "centre_line"])
-    return numbered.rows.drop("quietness")
+    inside = lookup(flights, described, ["corridor"], "left_semi")
+    outside = points.select(LEG).distinct().join(inside, LEG, "left_anti").agg(*traffic)
+    return stack([numbered.rows.drop("quietness"), materialize(at_least(outside, 1, "legs"))])
 
 
 def assign_corridors(paths: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def assign_corridors(paths: DataFrame) -> DataFrame:
     gates = {f"gate_{n}": cell_id(*map_cell(position_below(station("path", n)), resolution)) for n in _GATES}
     flights = materialize(paths.withColumns({**gates, "corridor": halvings}))
     for gate in gates:
-        drawn = lookup(flights, materialize(_busiest_nearby(flights, gate)), ["corridor", gate])
+        drawn = lookup(flights, measured(_busiest_nearby(flights, gate)), ["corridor", gate])
         flights = drawn.withColumn("corridor", F.xxhash64("corridor", "busiest")).drop("busiest")
     return flights.select(*paths.columns, "corridor")
 

@@ -1,191 +1,174 @@
 """Separating the observations of an address that several transponders send into one track per aircraft.
 
-Spark first cuts every track into *stretches*: runs of points of one day and callsign that one aircraft could have
-flown. Only those are linked in Python, first within each day and then across the days of an address, so no task
-sees more than one day's stretches or a few chains per day.
+A *stretch* is a run of an address's points, within one day and callsign, that one aircraft could have flown. The end
+of a stretch is joined to the starts near it in time and space, pairs that are each other's best choice are linked, and
+the linked chains are *sightings*: one aircraft while it stays in view. Sightings are then linked in the same way across
+ever longer absences. Chains are merged at every step, so a bucket of time always holds only a few per sender.
 """
 
-import itertools
-import math
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from operator import attrgetter
-from typing import NamedTuple
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.callsigns import callsign_prefix, names_a_carrier
-from skyledger.functions.columns import holds
+from skyledger.functions.callsigns import callsign_prefix, names_a_carrier, spells_a_mark
+from skyledger.functions.columns import holds, or_zero, sums
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
-from skyledger.functions.geo import AXES, EARTH_RADIUS_M, distance_m, earth_centred, is_located, position
-from skyledger.functions.times import seconds_between
-from skyledger.operators.joins import lookup
-from skyledger.operators.timeline import SLICE, last_known, latest, up_to_here
-from skyledger.plans.star import by_address
-from skyledger.plans.tracks import MAX_GAP, TRACKS
-from skyledger.scratch import materialize
-
-# Send this module's code along with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_BATCH_ROWS = 10_000
+from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located
+from skyledger.functions.times import DAY, period_number
+from skyledger.operators.dedup import first_per_key
+from skyledger.operators.graph import connected_components
+from skyledger.operators.joins import lookup, measured
+from skyledger.operators.proximity import SearchGrid
+from skyledger.operators.timeline import earliest, last_known, latest, number_in_time, up_to_here
+from skyledger.plans.star import GRAIN, by_address
+from skyledger.plans.tracks import LOAD_ORDER, MAX_GAP
+from skyledger.scratch import materialize, materialize_with, releases_spent_tables
 
+# Two fixes of one instant that are no farther apart than this can be one aircraft heard twice.
+SAME_PLACE_M = 2000.0
 
-class Stretch(NamedTuple):
-    """Fixes known to belong to one aircraft, with the epoch seconds and earth-centred places of the first and last."""
+# The fixes that it takes to believe in a sender, if it moves and if it does not. A stuck sensor does not move.
+MOVING_FIXES, STANDING_FIXES = 3, 6
 
-    aircraft_key: int
-    day: int
-    name: int
-    start: int
-    start_place: Sequence[float]
-    end: int
-    end_place: Sequence[float]
-    carrier: str | None
+# In choosing a continuation, so many metres of distance weigh as much as a second of absence.
+_METRES_PER_SECOND = 25.0
+_HORIZON_GROWTH = 64
 
 
+@releases_spent_tables
 def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """The track points of every shared address, each with a ``track_no`` from 1.
+    """The points of every shared address, each with a ``track_no`` from 1. Only copies of one fix are dropped.
 
-    An address is shared if, on some day, no single aircraft could have been at all its sightings. Within a track,
-    successive positions are never too far apart for the time between them. A lone fix that follows or leads to no
-    other has no track, and a point without a position takes the track of its stretch.
+    An address is shared if no single aircraft could have made two of its sightings, and those either have enough fixes
+    or differ in callsign. Within a track, successive positions are never too far apart for the time between them, and
+    an aircraft that left the view comes back for the same carrier. A lone fix has no track, nor has one at exactly
+    0, 0, which faulty sensors send. A point without a position takes the track of its stretch.
     """
-    points = materialize(_with_stretch(TRACKS.lay_out(facts)))
+    points = materialize(_with_stretch(facts))
     stretches = materialize(_stretches(points))
-    chained = materialize(_label_in_groups(stretches, ["aircraft_key", "day"], _chain_one_day, "chain", "senders"))
-    shared = materialize(chained.where(F.col("senders") > 1).select("aircraft_key").distinct())
-
-    chain_of = lookup(chained, shared, ["aircraft_key"], "left_semi")
-    chains = _chains(stretches.join(chain_of, ["aircraft_key", "name"]))
-    track_of = _label_in_groups(chains, ["aircraft_key"], _number_tracks, "track_no")
-    tracks = chain_of.join(track_of.withColumnRenamed("name", "chain"), ["aircraft_key", "chain"])
-    tracks = materialize(tracks.select("aircraft_key", F.col("name").alias("stretch"), "track_no"))
-
-    disputed = lookup(points, shared, ["aircraft_key"], "left_semi")
-    assigned = lookup(disputed, tracks, ["aircraft_key", "stretch"], "left")
-    snapshot_ts = F.timestamp_seconds("second").alias("snapshot_ts")
-    shown = ["aircraft_key", "track_no", snapshot_ts, "observation_key", "callsign", *AXES]
-    return by_address(assigned.select(*shown), aircraft)
-
-
-def _with_stretch(points: DataFrame) -> DataFrame:
-    """Name every point's ``stretch`` after the second at which it begins."""
-    fix = {f"fix_{name}": F.when(is_located(), F.col(name)) for name in ("snapshot_ts", *AXES)}
-    elapsed = seconds_between("fix_snapshot_ts", "snapshot_ts")
-    moved = distance_m(position("fix_latitude", "fix_longitude"), position())
-    lost = holds((elapsed > MAX_GAP) | (moved > MAX_PLAUSIBLE_SPEED * elapsed))
-    follows_another = F.lag("snapshot_ts").over(TRACKS.window).isNotNull()
-    same_callsign = follows_another & F.lag("callsign").over(TRACKS.window).eqNullSafe(F.col("callsign"))
-    return (
-        points.withColumns({**fix, "second": F.unix_seconds("snapshot_ts")})
-        .withColumns({**{name: last_known(name, TRACKS.window) for name in fix}, "same_callsign": same_callsign})
-        .withColumn("stretch", F.when(lost | ~F.col("same_callsign"), F.col("second")))
-        .withColumn("stretch", F.max("stretch").over(up_to_here(TRACKS.window)))
-        .withColumnRenamed(SLICE, "day")
-        .select("aircraft_key", "day", "second", "stretch", "observation_key", "callsign", *AXES)
-    )
+    labelled = materialize(_labelled(stretches, _links_in_view(stretches)))
+    sightings = materialize(_merged(labelled).where(F.col("start.second") < F.col("end.second")))
+    shared = measured(_shared_addresses(labelled, sightings))
 
+    def disputed(rows: DataFrame) -> DataFrame:
+        return lookup(rows, shared, ["aircraft_key"], "left_semi")
+
+    track_of = _track_numbers(disputed(sightings))
+    by_stretch = lookup(disputed(labelled), measured(track_of), ["chain"]).select("node", "track_no")
+    assigned = lookup(disputed(points), measured(by_stretch), ["node"], "left")
+    track_no = F.when(~_at_origin(), F.col("track_no")).alias("track_no")
+    return by_address(assigned.select("aircraft_key", track_no, "snapshot_ts", *LOAD_ORDER, "callsign", *AXES), aircraft)
+
+
+def _at_origin() -> Column:
+    return holds((F.col("latitude") == 0) & (F.col("longitude") == 0))
+
+
+def _elapsed(earlier: str, later: str) -> Column:
+    return F.col(f"{later}.second") - F.col(f"{earlier}.second")
 
-def _stretches(points: DataFrame) -> DataFrame:
-    """The fixes of each stretch as a :class:`Stretch`."""
 
-    def place(pick: Callable[[str, str], Column]) -> Column:
-        return F.array(*earth_centred(position(*[pick(axis, "second") for axis in AXES])))
+def _reachable(earlier: str, later: str) -> Column:
+    seconds = _elapsed(earlier, later)
+    return distance_m(earlier, later) <= F.when(seconds == 0, SAME_PLACE_M).otherwise(MAX_PLAUSIBLE_SPEED * seconds)
 
-    names = [F.col("stretch").alias("name"), F.when(names_a_carrier(), callsign_prefix()).alias("carrier")]
+
+def _with_stretch(facts: DataFrame) -> DataFrame:
+    """Give every point its ``fix`` and, as ``node``, the observation key with which its stretch begins."""
+    distinct = first_per_key(facts.select(*GRAIN, *LOAD_ORDER, "callsign", *AXES), [*GRAIN, *AXES], LOAD_ORDER)
+    fix = F.when(is_located() & ~_at_origin(), F.struct(F.unix_seconds("snapshot_ts").alias("second"), *AXES))
+    in_day = Window.partitionBy("aircraft_key", "day").orderBy("snapshot_ts", *AXES)
+    same_callsign = F.lag("day").over(in_day).isNotNull() & F.lag("callsign").over(in_day).eqNullSafe(F.col("callsign"))
+    lost = holds((_elapsed("last_fix", "fix") > MAX_GAP) | ~_reachable("last_fix", "fix"))
     return (
-        points.where(is_located())
-        .groupBy("aircraft_key", "day", *names)
-        .agg(
-            F.min("second").alias("start"),
-            place(F.min_by).alias("start_place"),
-            F.max("second").alias("end"),
-            place(F.max_by).alias("end_place"),
-        )
+        distinct.withColumns({"fix": fix, "day": period_number("snapshot_ts", DAY)})
+        .withColumns({"last_fix": last_known("fix", in_day), "same_callsign": same_callsign})
+        .withColumn("node", F.when(lost | ~F.col("same_callsign"), F.col("observation_key")))
+        .withColumn("node", F.last("node", ignorenulls=True).over(up_to_here(in_day)))
+        .select(*distinct.columns, "fix", "node")
     )
 
 
-def _chains(stretches: DataFrame) -> DataFrame:
-    """The stretches of each ``chain`` as one :class:`Stretch`."""
-    return stretches.groupBy("aircraft_key", "day", F.col("chain").alias("name")).agg(
-        F.min("start").alias("start"),
-        F.min_by("start_place", "start").alias("start_place"),
-        F.max("end").alias("end"),
-        F.max_by("end_place", "end").alias("end_place"),
-        latest("carrier", "end"),
-    )
+def _stretches(points: DataFrame) -> DataFrame:
+    """Each stretch as a chain: its ``start`` and ``end`` fixes, its callsigns there, its ``operator`` and ``fixes``."""
+    operator = F.when(names_a_carrier(), callsign_prefix()).when(spells_a_mark(), F.col("callsign"))
+    names = [F.col("callsign").alias("first_callsign"), F.col("callsign").alias("last_callsign")]
+    located = points.where(F.col("fix").isNotNull()).groupBy("aircraft_key", "node", *names, operator.alias("operator"))
+    return located.agg(F.min("fix").alias("start"), F.max("fix").alias("end"), F.count("*").alias("fixes"))
 
 
-def _label_in_groups(
-    stretches: DataFrame, group: list[str], label: Callable[[list[Stretch]], Iterable[tuple]], *names: str
-) -> DataFrame:
-    """Call ``label`` on each group's stretches in time order; it yields a stretch and a number for each name.
+def _links_in_view(stretches: DataFrame) -> DataFrame:
+    grid, (ends, starts) = SearchGrid(MAX_PLAUSIBLE_SPEED * MAX_GAP), _ends_and_starts(stretches, MAX_GAP)
+    ends, starts = grid.reach(ends, earth_centred("end"), "cube"), grid.home(starts, earth_centred("start"), "cube")
+    renamed = holds(F.col("last_callsign") != F.col("first_callsign"))
+    return _best_links(ends.join(starts, ["aircraft_key", "period", "cube"]), MAX_GAP, renamed)
 
-    Groups are mostly tiny, so they share Arrow batches instead of getting one each.
-    """
-    columns = ["aircraft_key", "name", *names]
 
-    def label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (Stretch(**row) for batch in batches for row in batch.to_pylist())
-        groups = (list(members) for _, members in itertools.groupby(rows, attrgetter(*group)))
-        labels = ((one.aircraft_key, one.name, *numbers) for members in groups for one, *numbers in label(members))
-        while chunk := list(itertools.islice(labels, _BATCH_ROWS)):
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*chunk)], names=columns)
+def _links_across(chains: DataFrame, horizon: int) -> DataFrame:
+    ends, starts = _ends_and_starts(chains.fillna("", "operator"), horizon)
+    return _best_links(ends.join(starts, ["aircraft_key", "period", "operator"]), horizon)
 
-    ordered = stretches.repartition(*group).sortWithinPartitions(*group, "start")
-    return ordered.mapInArrow(label_partition, ", ".join(f"{column} long" for column in columns))
 
+def _ends_and_starts(chains: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
+    """An end shares a ``period`` with every start that follows it within ``horizon`` seconds."""
+    ended, started = (F.floor(F.col(f"{side}.second") / horizon) for side in ("end", "start"))
+    periods, both = F.explode(F.array(ended, ended + 1)), ["aircraft_key", "operator"]
+    ends = chains.select(*both, F.col("node").alias("source"), "end", "last_callsign", periods.alias("period"))
+    return ends, chains.select(*both, F.col("node").alias("target"), "start", "first_callsign", started.alias("period"))
 
-def _chain_one_day(stretches: list[Stretch]) -> Iterator[tuple[Stretch, int, int]]:
-    """Each stretch but the lone fixes, the name of its chain, and how many senders the day's positions call for."""
-    sightings = {run[0].name: run for run in _link(stretches, MAX_GAP) if run[0].start < run[-1].end}
-    spans = [_span(run) for run in sightings.values()]
-    senders = len(_link(spans))
-    for chain in _link(spans, keep_carrier=True):
-        for span in chain:
-            yield from ((stretch, chain[0].name, senders) for stretch in sightings[span.name])
 
+def _best_links(pairs: DataFrame, horizon: int, *objections: Column) -> DataFrame:
+    """The flyable continuations that both ends prefer to any other: those without objections first, then the closest."""
+    seconds = _elapsed("end", "start")
+    follows = seconds.between(0, horizon) & (F.col("end") < F.col("start")) & _reachable("end", "start")
+    apart = (seconds + distance_m("end", "start") / _METRES_PER_SECOND).alias("apart")
+    options = pairs.where(follows).select(F.struct(*objections, apart, "source", "target").alias("link"))
+    onward, backward = (options.groupBy(f"link.{end}").agg(F.min("link").alias("link")) for end in ("source", "target"))
+    return materialize(onward.join(backward, "link", "left_semi").select("link.source", "link.target"))
 
-def _span(run: list[Stretch]) -> Stretch:
-    carrier = next((stretch.carrier for stretch in reversed(run) if stretch.carrier), None)
-    return run[0]._replace(end=run[-1].end, end_place=run[-1].end_place, carrier=carrier)
 
+def _labelled(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the longer ``chain`` that the links make each one a part of."""
+    labelled = chains.join(connected_components(links), "node", "left")
+    return labelled.withColumn("chain", F.coalesce("component", "node")).drop("component")
 
-def _number_tracks(chains: list[Stretch]) -> Iterator[tuple[Stretch, int]]:
-    for number, track in enumerate(_link(chains, keep_carrier=True), start=1):
-        yield from ((chain, number) for chain in track)
 
+def _merged(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("aircraft_key", F.col("chain").alias("node")).agg(
+        earliest("first_callsign", "start.second"),
+        *[latest(name, "end.second") for name in ("last_callsign", "operator")],
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        *sums("fixes"),
+    )
 
-def _link(stretches: Iterable[Stretch], max_gap: float = math.inf, keep_carrier: bool = False) -> list[list[Stretch]]:
-    """Append each stretch, in order of start, to the best track that could have reached it, or open a new one.
 
-    Best means still in view, then of the same carrier, then nearest. With ``keep_carrier``, an aircraft that went
-    out of view does not come back for another carrier.
-    """
-    tracks: list[list[Stretch]] = []
-    current: list[list[Stretch]] = []
-    for stretch in stretches:
-        current = [track for track in current if stretch.start - track[-1].end <= max_gap]
-        costs = (_cost(track[-1], stretch, keep_carrier) for track in current)
-        if options := [(cost, place) for place, cost in enumerate(costs) if cost]:
-            current[min(options)[1]].append(stretch)
+def _shared_addresses(labelled: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The addresses in which a stretch cannot be reached from the one before, and both are to be believed."""
+    needed = F.when(distance_m("start", "end") > 0, MOVING_FIXES).otherwise(STANDING_FIXES)
+    evidence = sightings.select(F.col("node").alias("chain"), (F.col("fixes") >= needed).alias("solid"))
+    # A stretch that ends late in the day is also seen from the next one.
+    days = F.sequence(*[F.floor((F.col("end.second") + shift) / DAY) for shift in (0, MAX_GAP)])
+    before = F.lag(F.struct("end", "solid", "last_callsign")).over(Window.partitionBy("aircraft_key", "day").orderBy("start"))
+    paired = labelled.join(evidence, "chain").withColumn("day", F.explode(days)).withColumn("before", before)
+    believed = (F.col("solid") & F.col("before.solid")) | (F.col("first_callsign") != F.col("before.last_callsign"))
+    return paired.where(believed & ~_reachable("before.end", "start")).select("aircraft_key").distinct()
+
+
+def _track_numbers(sightings: DataFrame) -> DataFrame:
+    """The ``track_no`` of each sighting's ``chain``, from linking until no two tracks of an address can be one."""
+    span = or_zero(F.max("start.second") - F.min("end.second"))
+    tracks, figures = materialize_with(sightings, span=span)
+    member_of, horizon = tracks.select(F.col("node").alias("sighting"), "node"), MAX_GAP * _HORIZON_GROWTH
+    while True:
+        links = _links_across(tracks, horizon)
+        if not links.isEmpty():
+            labelled = materialize(_labelled(tracks, links))
+            member_of = member_of.join(labelled, "node").select("sighting", F.col("chain").alias("node"))
+            tracks = materialize(_merged(labelled))
+        elif horizon < figures["span"]:
+            horizon *= _HORIZON_GROWTH
         else:
-            tracks.append([stretch])
-            current.append(tracks[-1])
-    return tracks
-
-
-def _cost(earlier: Stretch, later: Stretch, keep_carrier: bool) -> tuple[bool, bool, float] | None:
-    seconds = later.start - earlier.end
-    chord = math.dist(earlier.end_place, later.start_place)
-    reach = MAX_PLAUSIBLE_SPEED * seconds
-    if chord >= reach or 2 * EARTH_RADIUS_M * math.asin(min(1.0, chord / (2 * EARTH_RADIUS_M))) > reach:
-        return None
-    was_absent, other_carrier = seconds > MAX_GAP, earlier.carrier != later.carrier
-    if keep_carrier and was_absent and other_carrier and earlier.carrier and later.carrier:
-        return None
-    return was_absent, other_carrier, chord
+            break
+    timed = tracks.withColumn("first_seen", F.timestamp_seconds("start.second"))
+    numbered = number_in_time(timed, "aircraft_key", "first_seen", "track_no", "start")
+    return member_of.join(numbered, "node").select(F.col("sighting").alias("chain"), "track_no")

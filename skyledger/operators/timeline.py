@@ -130,12 +130,12 @@ def _with_seconds(points: DataFrame) -> DataFrame:
     return points.withColumn("seconds", seconds_between(f"previous.{TIME}", TIME))
 
 
-def number_in_time(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
+def number_in_time(rows: DataFrame, key: str, time: str, name: str, *tie_break: str) -> DataFrame:
     """Number each key's rows from 1 in time order. ``rows`` is read twice, so pass a stored table."""
     sliced = rows.withColumn(SLICE, period_number(time, DAY))
     earlier = F.sum("count").over(before_here(Window.partitionBy(key).orderBy(SLICE)))
     offsets = sliced.groupBy(key, SLICE).count().select(key, SLICE, or_zero(earlier).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(time))
+    place = F.row_number().over(Window.partitionBy(key, SLICE).orderBy(time, *tie_break))
     return sliced.join(offsets, [key, SLICE]).select(*rows.columns, (F.col("_offset") + place).alias(name))
 
 

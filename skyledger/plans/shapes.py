@@ -7,19 +7,19 @@ the second, and so on. The stations are evenly spaced along the way flown, so a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName, as_column, or_zero
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
 from skyledger.functions.geo import distance_m, earth_centred, is_located
-from skyledger.functions.times import HOUR, seconds_between
-from skyledger.operators.dedup import first_per_key
-from skyledger.operators.timeline import up_to_here
+from skyledger.functions.times import DAY, period_number, seconds_between
+from skyledger.operators.joins import lookup, measured
+from skyledger.operators.timeline import before_here, up_to_here
 from skyledger.plans.tracks import LEG
+from skyledger.scratch import materialize, releases_spent_tables
 
 STATIONS = 9
 
-# A path is drawn from one point per tick of a clock that ticks this often each time the flight's age doubles.
-# Ticks are under two minutes apart for the first two hours, yet a track airborne for a year has under a thousand.
-_TICKS_PER_DOUBLING = 64
+# No window holds more than one day of a leg.
+_LEG_DAY = [*LEG, "day"]
 
 
 def station(path: ColumnOrName, number: int) -> list[Column]:
@@ -31,41 +31,60 @@ def straight_distance(one: list[Column], other: list[Column]) -> Column:
     return F.sqrt(sum(F.pow(a - b, 2) for a, b in zip(one, other, strict=True)))
 
 
+@releases_spent_tables
 def flight_paths(points: DataFrame) -> DataFrame:
-    """The ``path`` and ``length_m`` of every leg that moved, from leg points with coordinates.
+    """The ``path`` and ``length_m`` of every leg that moved, from all its points with coordinates.
 
     A fix that could not have been reached from either neighbour is a fault of the sensor and is passed over.
     """
-    tick = F.floor(_TICKS_PER_DOUBLING * F.log2(1 + seconds_between("leg_start", "snapshot_ts") / HOUR))
-    located = points.where(is_located()).withColumn("tick", tick)
-    outline = first_per_key(located, ["leg_start", "aircraft_key", "tick"], ["snapshot_ts"])
-
-    along = Window.partitionBy(*LEG).orderBy("snapshot_ts")
-    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fix = F.struct("snapshot_ts", "latitude", "longitude")
-    speed = F.try_divide(distance_m("previous", fix), seconds_between("previous.snapshot_ts", "snapshot_ts"))
-    trusted = (
-        outline.withColumn("previous", F.lag(fix).over(along))
-        .withColumn("speed", speed)
-        .withColumn("speed", F.least("speed", F.lead("speed").over(along)))
-        .where(F.col("speed") <= MAX_PLAUSIBLE_SPEED)
-    )
-    measured = (
-        trusted.withColumn("previous", F.coalesce(F.lag(fix).over(along), fix))
-        .withColumn("step_m", F.rint(distance_m("previous", fix)))
-        .withColumns({"flown_m": F.sum("step_m").over(up_to_here(along)), "length_m": F.sum("step_m").over(whole)})
-        .where(F.col("step_m") > 0)
-    )
+    fix = F.struct("snapshot_ts", "latitude", "longitude").alias("fix")
+    located = points.where(is_located()).select(*LEG, period_number("snapshot_ts", DAY).alias("day"), fix)
+    plausible = F.least(_speed("previous", "fix"), _speed("fix", "next")) <= MAX_PLAUSIBLE_SPEED
+    trusted = materialize(_with_neighbours(located).where(plausible).select(located.columns))
+    # Whole millimetres add up to the same length in any order.
+    step = F.rint(1000 * distance_m("previous", "fix")).cast("long")
+    steps = materialize(_with_neighbours(trusted).withColumn("step", step).where(F.col("step") > 0).drop("next"))
 
     # Each step supplies the stations that it passes; the first step also supplies the start.
-    before_m = F.col("flown_m") - F.col("step_m")
-    first = F.when(before_m == 0, 0).otherwise(F.floor(before_m * (STATIONS - 1) / F.col("length_m")) + 1)
-    last = F.floor(F.try_divide(F.col("flown_m") * (STATIONS - 1), "length_m"))
-    progress = (F.col("station") * F.col("length_m") / (STATIONS - 1) - before_m) / F.col("step_m")
-    place = [F.rint(a + (b - a) * progress) for a, b in zip(earth_centred("previous"), earth_centred(fix), strict=True)]
+    before, length = F.col("flown") - F.col("step"), F.col("length")
+    first = F.when(before == 0, 0).otherwise(F.floor(before * (STATIONS - 1) / length) + 1)
+    last = F.floor(F.col("flown") * (STATIONS - 1) / length)
+    progress = (F.col("station") * length / (STATIONS - 1) - before) / F.col("step")
+    place = [F.rint(a + (b - a) * progress) for a, b in zip(earth_centred("previous"), earth_centred("fix"))]
     stations = F.sort_array(F.collect_list(F.struct("station", F.array(*place).alias("place"))))
     return (
-        measured.withColumn("station", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy(*LEG, "length_m")
+        _with_distance_flown(steps)
+        .withColumn("station", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .groupBy(*LEG, (length / 1000).alias("length_m"))
         .agg(F.flatten(stations["place"]).alias("path"))
     )
+
+
+def _speed(earlier: str, later: str) -> Column:
+    return F.try_divide(distance_m(earlier, later), seconds_between(f"{earlier}.snapshot_ts", f"{later}.snapshot_ts"))
+
+
+def _with_neighbours(fixes: DataFrame) -> DataFrame:
+    """Add the leg's ``previous`` and ``next`` fix. Across midnight they come from the ends of the leg's other days."""
+    in_day, over_days = Window.partitionBy(*_LEG_DAY).orderBy("fix.snapshot_ts"), Window.partitionBy(*LEG).orderBy("day")
+    days = fixes.groupBy(*_LEG_DAY).agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
+    beyond = {"previous": F.lag("last").over(over_days), "next": F.lead("first").over(over_days)}
+    overnight = days.withColumns(beyond).where(F.coalesce(*beyond).isNotNull()).select(*_LEG_DAY, *beyond)
+    within = {"previous": F.lag("fix").over(in_day), "next": F.lead("fix").over(in_day)}
+    joined = lookup(fixes, measured(overnight), _LEG_DAY, "left")
+    return joined.withColumns({name: F.coalesce(neighbour, name) for name, neighbour in within.items()})
+
+
+def _with_distance_flown(steps: DataFrame) -> DataFrame:
+    """Add the distance ``flown`` so far and the leg's ``length``: sums within the day plus those of its other days."""
+    in_day, over_days = Window.partitionBy(*_LEG_DAY).orderBy("fix.snapshot_ts"), Window.partitionBy(*LEG).orderBy("day")
+    days = steps.groupBy(*_LEG_DAY).agg(F.sum("step").alias("own"))
+    earlier = F.sum("own").over(before_here(over_days)).alias("on_earlier_days")
+    other = (F.sum("own").over(Window.partitionBy(*LEG)) - F.col("own")).alias("on_other_days")
+    overnight = days.select(*_LEG_DAY, earlier, other).where(F.col("on_other_days") > 0)
+    return lookup(steps, measured(overnight), _LEG_DAY, "left").withColumns(
+        {
+            "flown": or_zero("on_earlier_days") + F.sum("step").over(up_to_here(in_day)),
+            "length": or_zero("on_other_days") + F.sum("step").over(Window.partitionBy(*_LEG_DAY)),
+        }
+    )

@@ -8,9 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.tracks import jumps
+from skyledger.functions.geo import AXES, position_below
+from skyledger.plans.shapes import flight_paths, station
+from skyledger.plans.tracks import jumps, leg_points, measured_legs
 from skyledger.queries import models
-from skyledger.queries.sql import statement
+from skyledger.sources.warehouse import Warehouse
 from tests.building import DAY, fact, keyed, records, values, write_tables
 from tests.comparing import ask
 
@@ -36,6 +38,21 @@ def folder_of(tmp_path, flights: list[list[dict]], registry=()) -> str:
     return write_tables(tmp_path, fact_observation=facts, dim_aircraft=aircraft, dim_registry=registry)
 
 
+def test_a_path_follows_every_point_of_long_and_of_short_flights(spark, tmp_path):
+    def weaving(key: int, points: int) -> list[dict]:
+        return [fact(key, 120 * n - 9000, latitude=46 + n % 2 / 10, longitude=-76 + n / 20) for n in range(points)]
+
+    hop = [fact(3, seconds, latitude=46.0, longitude=longitude) for seconds, longitude in ((-10, -76.0), (20, -75.94))]
+    with_a_blind_day = [row | {"latitude": None} if 700 < n < 1600 else row for n, row in enumerate(weaving(2, 2500))]
+    flights = [weaving(1, 301), with_a_blind_day, hop]
+    facts = Warehouse(spark, folder_of(tmp_path, flights)).facts()
+
+    paths = flight_paths(leg_points(facts, *AXES)).withColumn("end", position_below(station("path", -1)))
+    found, flown = records(paths.orderBy("aircraft_key")), values(measured_legs(facts), "aircraft_key", "distance_m")
+    assert [row["length_m"] for row in found] == pytest.approx([metres for _, metres in flown], abs=1)
+    assert [row["end"] for row in found] == [pytest.approx({x: leg[-1][x] for x in AXES}, abs=1e-4) for leg in flights]
+
+
 def test_corridors_differ_by_shape_and_direction(spark, tmp_path):
     keys = itertools.count()
     planted = {
@@ -48,8 +65,10 @@ def test_corridors_differ_by_shape_and_direction(spark, tmp_path):
     flights = [flight(next(keys), **shape) for count, shape in planted.items() for _ in range(count)]
     flights[0][4] |= {"latitude": 0.0, "longitude": 0.0}
     flights[1][6] |= {"latitude": None}
+    flights.append([fact(next(keys), 0)])
 
-    corridors = records(models.air_corridors(spark, folder_of(tmp_path, flights)).orderBy("corridor_no"))
+    others, *corridors = records(models.air_corridors(spark, folder_of(tmp_path, flights)).orderBy("corridor_no"))
+    assert (others["corridor_no"], others["legs"], others["centre_line"]) == (None, 2, None)
     traffic = [(row["corridor_no"], row["legs"], row["aircraft"]) for row in corridors]
     assert traffic == [(1, 9, 9), (2, 7, 7), (3, 5, 5), (4, 4, 4)]
     assert all(row["spread_m"] < 5000 for row in corridors)
@@ -104,10 +123,25 @@ def test_carriers_tell_returning_senders_apart_but_do_not_make_an_address_shared
     assert tracks == {("1", "ACA1", 1), ("1", "ACA2", 1), ("1", "WJA1", 2), ("1", "JZA1", 3)}
 
 
+def test_simultaneous_senders_are_told_apart_and_stray_fixes_are_no_sender(spark, tmp_path):
+    northern = flight(1, start=(56.1, -76.1), end=(56.1, -70.1))
+    at_origin, elsewhere = flight(2), flight(3)
+    for step in (5, 6):
+        at_origin[step] |= {"latitude": 0.0, "longitude": 0.0}
+        elsewhere[step] |= {"latitude": 12.0, "longitude": 34.0}
+    points = models.split_shared_address(spark, folder_of(tmp_path, [flight(1), northern, northern, at_origin, elsewhere]))
+    homes = [(address, track, round(latitude)) for address, track, latitude in values(points, "icao24", "track_no", "latitude")]
+    assert homes == [("1", 1, 46)] * 13 + [("1", 2, 56)] * 13
+
+
 def test_separated_tracks_have_no_jumps_left(spark, medium_tables):
     points = models.split_shared_address(spark, medium_tables)
     tracks = points.where("track_no IS NOT NULL").withColumn("aircraft_key", F.xxhash64("icao24", "track_no"))
     assert jumps(tracks).count() == 0
-    [(expected,)] = ask(medium_tables, f"SELECT count(*) FROM ({statement('track_points')}) WHERE icao24 = 'c00001'")
+    [(expected,)] = ask(
+        medium_tables,
+        """SELECT count(DISTINCT (snapshot_ts, latitude, longitude))
+        FROM fact_observation JOIN dim_aircraft USING (aircraft_key) WHERE icao24 = 'c00001'""",
+    )
     assert points.where("icao24 = 'c00001'").count() == expected
     assert tracks.count() > 0.98 * points.count()
