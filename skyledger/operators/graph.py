@@ -1,14 +1,12 @@
 """Connected components, PageRank and shortest paths over links between ``source`` and ``target`` numbers.
 
-Each algorithm deals the links into blocks of about ``block_links``. In one pass every block is solved as far as
-it can be on its own, and Spark combines the results by node. Passes repeat until nothing is left to exchange, so
-chains of any length are followed; the state between passes is a stored table.
+Each algorithm repeats passes until nothing is left to exchange, so chains of any length are followed. Lineage is cut by
+storing the state in the shared folder, and each stored state is removed once the next one stands.
 """
 
-import heapq
+import itertools
 import math
 import sys
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import any_of, or_zero
-from skyledger.scratch import materialize, materialize_with
+from skyledger.operators.frames import stack
+from skyledger.operators.joins import lookup, measured
+from skyledger.scratch import materialize, materialize_with, release, releases_spent_tables
 
 # Send this module's code along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_LINKS = 500_000
+PASSES_PER_STATE = 8
 
 
 def _block(links: int, block_links: int, *key: Column | str) -> Column:
@@ -35,6 +36,7 @@ def _with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, figures["rows"]
 
 
+@releases_spent_tables
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """``node`` and ``component`` for every node linked to another. A component is named after one of its nodes.
 
@@ -82,85 +84,120 @@ def _merge_within_block(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root], "priority": priorities[root]})
 
 
+class _Network:
+    """Links partitioned once for many passes. Every node also has a link to itself, marked ``own``, to carry its state.
+
+    The links out of a hub are dealt into lanes of about ``lane_links``, and its state is copied to each.
+    """
+
+    def __init__(self, links: DataFrame, lane_links: int, nodes: DataFrame | None = None):
+        degrees = links.groupBy("source").agg(F.ceil(F.count("*") / lane_links).alias("lanes"))
+        hubs = measured(degrees.where(F.col("lanes") > 1))
+        ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+        nodes = (ends.union(nodes) if nodes else ends).distinct()
+        own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own"))
+        laned = lookup(stack([links.withColumn("own", F.lit(False)), own]), hubs, ["source"], "left").fillna(1, "lanes")
+        self._key = ["source"] if hubs.isEmpty() else ["source", "lane"]
+        stored = materialize(laned.withColumn("lane", F.pmod(F.xxhash64("target"), "lanes")))
+        self.links = stored.repartition(*self._key).persist()
+
+    def __enter__(self) -> "_Network":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.links.unpersist()
+
+    def nodes(self) -> DataFrame:
+        return self.links.where("own").select(F.col("source").alias("node"), "lanes")
+
+    def exchange(self, state: DataFrame, *received: Column, senders: Column | None = None) -> DataFrame:
+        """One pass: the next state, by aggregating over each node's own state and that of the nodes linking to it."""
+        sent = state.withColumnRenamed("node", "source")
+        if "lane" in self._key:
+            sent = sent.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        arriving = self.links.join(sent.drop("lanes").hint("shuffle_hash"), self._key)
+        if senders is not None:
+            arriving = arriving.where(F.col("own") | senders)
+        return arriving.groupBy(F.col("target").alias("node")).agg(_own("lanes"), *received)
+
+
+def _own(name: str) -> Column:
+    """Aggregate of :meth:`_Network.exchange`: the node's own value, unchanged."""
+    return F.max(F.when(F.col("own"), F.col(name))).alias(name)
+
+
+@releases_spent_tables
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block_links: int = BLOCK_LINKS
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, lane_links: int = BLOCK_LINKS
 ) -> DataFrame:
-    """``node`` and ``score`` for distinct links with a ``weight``. Scores sum to 1.
+    """``node`` and ``score`` for distinct links with a ``weight``. Scores sum to 1. Pass a stored table.
 
-    Every node starts with one unit of inflow, adds its inflow to its score and passes a damped share on, until
-    less than ``tolerance`` of the total is still moving. Scaling the scores at the end is the same as letting
-    nodes without links out spread theirs evenly.
+    A node's score is one unit plus the damped shares that flow in. What the scores lack of that is passed on until it is
+    less than ``tolerance`` of their total. Scaling them at the end is the same as letting nodes without links out spread
+    theirs evenly. After every few passes, the scores leap to the combination of those passes that leaves least lacking
+    (reduced rank extrapolation), for as long as that beats what plain passes guarantee.
     """
-    shares = links.join(links.groupBy("source").agg(F.sum("weight").alias("leaving")), "source")
-    passed_on = damping * F.col("weight") / F.col("leaving")
-    links, count = _with_count(shares.select("source", "target", passed_on.alias("share")))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = nodes.withColumns({"score": F.lit(0.0), "inflow": F.lit(1.0)})
-    link_blocks = links.groupBy(_block(count, block_links, "source").alias("block"))
-
-    def spread_within_block(block: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(own["node"])
-        source, target = index.get_indexer(block["source"]), index.get_indexer(block["target"])
-        share, inside = block["share"].to_numpy(), target >= 0
-        inflow, received = own["inflow"].to_numpy(), np.zeros(len(own))
-        while inflow.sum() > tolerance * received.sum():
-            received += inflow
-            inflow = np.bincount(target[inside], share[inside] * inflow[source[inside]], minlength=len(own))
-        sent = pd.DataFrame({"node": block["target"], "score": 0.0, "inflow": share * received[source]})[~inside]
-        kept = pd.DataFrame({"node": own["node"], "score": own["score"] + received, "inflow": inflow.astype(float)})
-        return pd.concat([kept, sent])
-
-    while True:
-        moved = link_blocks.cogroup(state.groupBy(_block(count, block_links, "node").alias("block"))).applyInPandas(
-            spread_within_block, "node long, score double, inflow double"
-        )
-        combined = moved.groupBy("node").agg(F.sum("score").alias("score"), F.sum("inflow").alias("inflow"))
-        state, totals = materialize_with(combined, score=or_zero(F.sum("score")), inflow=or_zero(F.sum("inflow")))
-        if totals["inflow"] <= tolerance * totals["score"]:
-            return state.select("node", F.try_divide("score", F.lit(totals["score"])).alias("score"))
+    leaving = measured(links.groupBy("source").agg(F.sum("weight").alias("leaving")))
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    steps = [f"lack_{n}" for n in range(PASSES_PER_STATE)]
+    products = {f"{a}_{b}": F.sum(F.col(a) * F.col(b)) for a, b in itertools.combinations_with_replacement(steps, 2)}
+
+    def inflow(name: str) -> Column:
+        return or_zero(F.sum(F.col("share") * F.col(name)))
+
+    def advanced(amounts: Sequence[float]) -> Column:
+        return sum((float(amount) * F.col(step) for amount, step in zip(amounts, steps)), F.col("score")).alias("score")
+
+    with _Network(lookup(links, leaving, ["source"]).select("source", "target", share), lane_links) as network:
+        stored = state = network.nodes().withColumn("score", F.lit(1.0))
+        plain, leaping, lacking = advanced([1] * len(steps)), True, math.inf
+        while True:
+            state = network.exchange(state, _own("score"), (1 + inflow("score") - _own("score")).alias(steps[0]))
+            for n in range(1, len(steps)):
+                state = network.exchange(state, *map(_own, ["score", *steps[:n]]), inflow(steps[n - 1]).alias(steps[n]))
+            totals = {"total": or_zero(F.sum(plain)), "lacking": or_zero(F.sum(F.abs(steps[-1])))}
+            spent, (stored, figures) = stored, materialize_with(state, **totals, **products)
+            release(spent)
+            if figures["lacking"] <= tolerance * figures["total"]:
+                return stored.select("node", F.try_divide(plain, F.lit(figures["total"])).alias("score"))
+            leaping, lacking = leaping and figures["lacking"] <= lacking * damping ** len(steps), figures["lacking"]
+            gram = np.array([[figures[f"{min(a, b)}_{max(a, b)}"] for b in steps] for a in steps])
+            state = stored.select("node", "lanes", advanced(_best_amounts(gram)) if leaping else plain)
+
+
+def _best_amounts(gram: np.ndarray) -> np.ndarray:
+    """How much of each pass's lack to add to the scores, given the lacks' inner products with each other.
+
+    Adding one of them replaces it by the next, so the amounts are a least-squares fit of the first by the differences.
+    One more plain pass on top of that fit is already paid for, and shifts the amounts by one.
+    """
+    differences = -np.diff(np.eye(len(gram)), axis=0)
+    normal = differences @ gram @ differences.T
+    scale = 1 / np.sqrt(np.diag(normal).clip(np.finfo(float).tiny))
+    fit = scale * np.linalg.lstsq(scale[:, None] * normal * scale, scale * (differences @ gram[:, 0]), rcond=1e-13)[0]
+    return np.append(1.0, fit)
 
 
+@releases_spent_tables
 def shortest_paths(
-    links: DataFrame, origins: DataFrame, costs: Sequence[str], block_links: int = BLOCK_LINKS
+    links: DataFrame, origins: DataFrame, costs: Sequence[str], lane_links: int = BLOCK_LINKS
 ) -> DataFrame:
     """For every ``node`` reachable from a ``node`` of ``origins``, the least total of each cost on its own.
 
-    Costs are whole numbers and never negative. A node belongs to the block that holds its links out; it is
-    settled once that block has searched onwards from its best known totals.
+    Costs are whole numbers and never negative. Only the nodes whose totals have just improved pass them on. Pass the
+    links as a stored table.
     """
-    links, count = _with_count(links.select("source", "target", *costs))
-    stays_inside = _block(count, block_links, "source") == _block(count, block_links, "target")
-    link_blocks = links.withColumn("inside", stays_inside).groupBy(_block(count, block_links, "source").alias("block"))
-    state = origins.select("node", *[F.lit(0).cast("long").alias(cost) for cost in costs])
-    layout = ", ".join(["node long", *[f"{cost} long" for cost in costs], "settled boolean"])
-
-    def search_within_block(block: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        found = pd.DataFrame({cost: pd.Series(_least_totals(block, own, cost), dtype="int64") for cost in costs})
-        settled = found.index.isin(own["node"]) | found.index.isin(block["target"][block["inside"]])
-        return found.assign(settled=settled).rename_axis("node").reset_index()
-
-    improved = any_of(~F.min(cost).eqNullSafe(F.min(F.when(F.col("settled"), F.col(cost)))) for cost in costs)
-    while True:
-        found = link_blocks.cogroup(state.groupBy(_block(count, block_links, "node").alias("block"))).applyInPandas(
-            search_within_block, layout
-        )
-        best = found.groupBy("node").agg(*[F.min(cost).alias(cost) for cost in costs], improved.alias("improved"))
-        state, figures = materialize_with(best, improved=F.count_if("improved"))
-        if not figures["improved"]:
-            return state.drop("improved")
-
-
-def _least_totals(links: pd.DataFrame, starts: pd.DataFrame, cost: str) -> dict[int, int]:
-    """Dijkstra's search from several nodes at once, each starting at its known total."""
-    onward = defaultdict(list)
-    for source, target, price in zip(*(links[name].tolist() for name in ("source", "target", cost))):
-        onward[source].append((target, price))
-    queue = sorted(zip(starts[cost].tolist(), starts["node"].tolist()))
-    totals: dict[int, int] = {}
-    while queue:
-        total, node = heapq.heappop(queue)
-        if node not in totals:
-            totals[node] = total
-            for target, price in onward[node]:
-                heapq.heappush(queue, (total + price, target))
-    return totals
+    origins = materialize(origins.select("node").distinct())
+    offers = [F.min(F.col(f"total_{cost}") + or_zero(cost)).alias(f"total_{cost}") for cost in costs]
+    improved = any_of(~offer.eqNullSafe(_own(f"total_{cost}")) for offer, cost in zip(offers, costs)).alias("improved")
+    with _Network(links.select("source", "target", *costs), lane_links, origins) as network:
+        start = {"improved": F.lit(True), **{f"total_{cost}": F.lit(0).cast("long") for cost in costs}}
+        state, moving = network.nodes().join(origins.withColumns(start), "node", "left"), True
+        while moving:
+            spent = state
+            for _ in range(PASSES_PER_STATE):
+                state = network.exchange(state, *offers, improved, senders=F.col("improved"))
+            state, figures = materialize_with(state, improved=F.count_if("improved"))
+            release(spent)
+            moving = figures["improved"] > 0
+    return state.select("node", *[F.col(f"total_{cost}").alias(cost) for cost in costs]).dropna()

@@ -9,17 +9,18 @@ from skyledger.functions.geo import cell_id, cell_of, is_located, map_cell, posi
 from skyledger.functions.times import HOUR
 from skyledger.operators.frames import stack
 from skyledger.operators.graph import connected_components, page_rank, shortest_paths
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.ranking import at_least, largest_first
 from skyledger.operators.timeline import Timeline
 from skyledger.plans.tracks import LOAD_ORDER
 from skyledger.plans.traffic import AIRFIELD_CELLS_PER_DEGREE
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, releases_spent_tables
 
 # Half of a cell's eight neighbours, as (rows, columns) away; the other half link back to it.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+@releases_spent_tables
 def ground_sites(facts: DataFrame, cells_per_degree: int = 64, minimum: int = 3) -> DataFrame:
     """Groups of touching map cells that each have at least ``minimum`` grounded observations."""
     visits = materialize(
@@ -34,7 +35,7 @@ def ground_sites(facts: DataFrame, cells_per_degree: int = 64, minimum: int = 3)
     components = connected_components(candidates.join(dense.toDF("target"), "target", "left_semi"))
     members = dense.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("site"))
     sites = (
-        lookup(visits, members, ["node"])
+        lookup(visits, measured(members), ["node"])
         .groupBy("site")
         .agg(
             *cell_of(F.min("node"), "site"),
@@ -75,6 +76,7 @@ def hub_rank(facts: DataFrame) -> DataFrame:
     return traffic.join(scores, "node").select(*cell_of("node"), "departures", "arrivals", "score")
 
 
+@releases_spent_tables
 def hops_from_hub(facts: DataFrame) -> DataFrame:
     """The fewest hops and, separately, the least time from the airfield with most departures to each other one."""
     links = materialize(airfield_links(facts))

@@ -3,8 +3,10 @@
 import itertools
 import math
 import random
+from unittest import mock
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.operators import graph
@@ -179,20 +181,23 @@ def random_links(seed: int, nodes: int, count: int) -> dict[tuple, int]:
     return {tuple(2**60 + n for n in rng.sample(range(nodes), 2)): rng.randrange(1, 50) for _ in range(count)}
 
 
-@pytest.mark.parametrize(("block_links", "damping"), [(30, 0.3), (graph.BLOCK_LINKS, 0.85)])
-def test_page_rank_solves_its_equations(spark, block_links, damping):
-    weights = random_links(1, nodes=30, count=60)
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("lane_links", "damping"), [(2, 0.3), (graph.BLOCK_LINKS, 0.85)])
+def test_page_rank_solves_its_equations(spark, lane_links, damping):
+    weights = random_links(1, nodes=30, count=60) | {(1, 2): 1, (2, 1): 5, (3, 1): 1}
     links = frame(spark, schema(LINK, weight=LONG), [(*link, weight) for link, weight in weights.items()])
-    scores = dict(values(graph.page_rank(links, damping, block_links=block_links)))
+    with mock.patch.object(GroupedData, "cogroup", side_effect=AssertionError("solved in Python")):
+        scores = dict(values(graph.page_rank(links, damping, lane_links=lane_links)))
     assert scores == pytest.approx(brute_force.page_rank(weights, damping), abs=1e-10)
 
 
-@pytest.mark.parametrize("block_links", [30, graph.BLOCK_LINKS])
-def test_each_cost_takes_its_own_shortest_path(spark, block_links):
+@pytest.mark.parametrize("lane_links", [2, graph.BLOCK_LINKS])
+def test_each_cost_takes_its_own_shortest_path(spark, lane_links):
     prices = random_links(2, nodes=40, count=85)
     origin = next(iter(prices))[0]
+    prices |= dict.fromkeys(itertools.pairwise([origin, *range(graph.PASSES_PER_STATE + 3)]), 7)
     links = frame(spark, schema(LINK, hops=LONG, price=LONG), [(*link, 1, price) for link, price in prices.items()])
-    found = graph.shortest_paths(links, frame(spark, schema(node=LONG), [(origin,)]), ["hops", "price"], block_links)
+    found = graph.shortest_paths(links, frame(spark, schema(node=LONG), [(origin,)]), ["hops", "price"], lane_links)
     assert dict(values(found, "node", "price")) == brute_force.least_totals(prices, origin)
     assert dict(values(found, "node", "hops")) == brute_force.least_totals(dict.fromkeys(prices, 1), origin)
 
