@@ -74,6 +74,21 @@ def lookup(
     return _salted_join(rows, table, list(key), how, salt_by or rows.columns)
 
 
+def deal_into_hands(
+    left: DataFrame, right: DataFrame, key: Sequence[str], identity: str, rows_per_hand: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``hand`` to both sides of a many-to-many join, to be joined on together with ``key``.
+
+    The left rows of a crowded key are dealt by their ``identity`` into hands of about ``rows_per_hand``, and its right
+    rows are copied to each hand. So every pair still meets once, but in different tasks. ``left`` is read twice.
+    """
+    counted = left.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_hand).alias("_hands"))
+    crowded, hands = measured(counted.where(F.col("_hands") > 1)), F.coalesce("_hands", F.lit(1))
+    dealt = lookup(left, crowded, key, "left").withColumn("hand", F.pmod(F.xxhash64(identity), hands))
+    copied = lookup(right, crowded, key, "left").withColumn("hand", F.explode(F.sequence(F.lit(0), hands - 1)))
+    return dealt.drop("_hands"), copied.drop("_hands")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, salt_by: Sequence[str]) -> DataFrame:
     # The sample only decides which keys are salted; every row is joined. It is stored so that both sides agree.
     needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT)).alias("_salts")

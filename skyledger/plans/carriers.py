@@ -8,13 +8,13 @@ from skyledger.functions.columns import known, or_zero, sums
 from skyledger.functions.rounding import percent
 from skyledger.functions.times import WEEK_DAYS, first_and_last_seen, week_start
 from skyledger.operators.graph import connected_components
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import deal_into_hands, lookup, measured
 from skyledger.operators.ranking import exact_percentiles
 from skyledger.operators.timeline import Runs, number_in_time
 from skyledger.plans.reports import carrier_aircraft
 from skyledger.plans.star import by_address
 from skyledger.plans.tracks import TRACKS, turnarounds
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, releases_spent_tables
 
 SENDERS_PER_TASK = 256
 
@@ -82,6 +82,7 @@ def turnaround_times(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     )
 
 
+@releases_spent_tables
 def shared_callsigns(facts: DataFrame, aircraft: DataFrame, senders_per_task: int = SENDERS_PER_TASK) -> DataFrame:
     """The pairs of aircraft that sent the same callsign in the same snapshot, how often and when.
 
@@ -91,14 +92,10 @@ def shared_callsigns(facts: DataFrame, aircraft: DataFrame, senders_per_task: in
     clash = ["snapshot_ts", "callsign"]
     sent = facts.where(known("callsign")).select(*clash, "aircraft_key")
     contested = sent.groupBy(*clash).agg((F.min("aircraft_key") < F.max("aircraft_key")).alias("contested"))
-    clashes = materialize(contested.where("contested").select(*clash))
+    clashes = measured(contested.where("contested").select(*clash))
     senders = materialize(by_address(lookup(sent, clashes, clash, "left_semi").distinct(), aircraft))
-    hands = senders.groupBy(*clash).agg(F.ceil(F.count("*") / senders_per_task).alias("hands"))
-    dealt = lookup(senders, hands, clash)
-    lower = dealt.select(*clash, F.col("icao24").alias("icao24_a"), F.pmod(F.xxhash64("icao24"), "hands").alias("hand"))
-    higher = dealt.select(
-        *clash, F.col("icao24").alias("icao24_b"), F.explode(F.sequence(F.lit(0), F.col("hands") - 1)).alias("hand")
-    )
+    sides = [senders.select(*clash, F.col("icao24").alias(name)) for name in ("icao24_a", "icao24_b")]
+    lower, higher = deal_into_hands(*sides, clash, "icao24_a", senders_per_task)
     return (
         lower.join(higher, [*clash, "hand"])
         .where(F.col("icao24_a") < F.col("icao24_b"))
@@ -107,6 +104,7 @@ def shared_callsigns(facts: DataFrame, aircraft: DataFrame, senders_per_task: in
     )
 
 
+@releases_spent_tables
 def fleet_groups(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Pools of aircraft connected, through chains of any length, by having flown the same flight number.
 
@@ -115,7 +113,8 @@ def fleet_groups(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """
     flown = facts.where(is_flight_number()).select("aircraft_key", "callsign").distinct()
     uses = materialize(lookup(flown, aircraft.select("aircraft_key", "icao24"), ["aircraft_key"]))
-    anchored = lookup(uses, uses.groupBy("callsign").agg(F.min("aircraft_key").alias("anchor")), ["callsign"])
+    anchors = measured(uses.groupBy("callsign").agg(F.min("aircraft_key").alias("anchor")))
+    anchored = lookup(uses, anchors, ["callsign"])
     pools = connected_components(anchored.select("aircraft_key", "anchor").toDF("source", "target"))
     members = (
         anchored.groupBy(F.col("aircraft_key").alias("node"), "icao24")
@@ -127,4 +126,4 @@ def fleet_groups(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     groups = members.groupBy("pool").agg(
         F.min("icao24").alias("group_icao24"), F.count("*").alias("group_size"), *sums("flight_numbers")
     )
-    return lookup(members.select("icao24", "pool"), groups, ["pool"]).drop("pool")
+    return lookup(members.select("icao24", "pool"), measured(groups), ["pool"]).drop("pool")

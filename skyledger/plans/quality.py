@@ -9,7 +9,7 @@ from skyledger.functions.flying import count_airborne, count_grounded, count_obs
 from skyledger.functions.times import first_and_last_seen, period_number, seconds_between, snapshot_date
 from skyledger.operators.dedup import delivered_once
 from skyledger.operators.frames import small_frame
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.numbering import with_greatest_before
 from skyledger.operators.ranking import largest_first
 from skyledger.operators.timeline import Timeline
@@ -59,7 +59,7 @@ def landing_audit(documents: DataFrame) -> DataFrame:
     files = materialize(parse_snapshots(documents).select("file_name", status.alias("status"), *if_good))
     same_poll = files.where(known("time")).groupBy("time")
     polls = same_poll.agg(F.min("file_name").alias("original"), F.count("*").alias("files"))
-    matched = lookup(files, polls.where(F.col("files") > 1).drop("files"), ["time"], "left")
+    matched = lookup(files, measured(polls.where(F.col("files") > 1).drop("files")), ["time"], "left")
     return matched.withColumn("replay_of", F.nullif("original", "file_name")).drop("time", "original")
 
 

@@ -7,6 +7,7 @@ from skyledger.functions.columns import known, sums
 from skyledger.functions.flying import count_airborne, count_observations, is_airborne, is_grounded
 from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located, map_cell, position
 from skyledger.functions.times import DAY, seconds_between, snapshot_date
+from skyledger.operators.joins import deal_into_hands
 from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import with_rank
 from skyledger.operators.timeline import up_to_here
@@ -21,6 +22,9 @@ AIRFIELD_CELLS_PER_DEGREE = 4
 HORIZONTAL_SEPARATION_M = 9260.0
 VERTICAL_SEPARATION_M = 300.0
 
+AIRSPACE = ["snapshot_ts", "cube", "layer"]
+AIRCRAFT_PER_HAND = 128
+
 
 def density(facts: DataFrame, resolutions: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
     """A heat map at several numbers of cells per degree, each of which must divide the finest.
@@ -96,20 +100,31 @@ def close_encounters(
     """The pairs of airborne aircraft that were too close in one snapshot. Only near neighbours are compared."""
     flying = track_points(facts).where(is_airborne() & is_located() & known("altitude"))
     points = by_address(flying.select("aircraft_key", "snapshot_ts", "latitude", "longitude", "altitude"), aircraft)
-    a, b = (points.select("snapshot_ts", F.struct("icao24", *AXES, "altitude").alias(side)) for side in "ab")
-    grid = SearchGrid(horizontal_m)
-    a, b = grid.home(a, earth_centred("a"), "cube"), grid.reach(b, earth_centred("b"), "cube")
-    neighbours = a.join(b, ["snapshot_ts", "cube"])
-    pairs = neighbours.where(F.col("a.icao24") < F.col("b.icao24")).select(
+    pairs = nearby_pairs(materialize(points), horizontal_m, vertical_m).select(
         "snapshot_ts",
-        F.col("a.icao24").alias("icao24_a"),
-        F.col("b.icao24").alias("icao24_b"),
-        distance_m("a", "b").alias("distance_m"),
-        F.abs(F.col("a.altitude") - F.col("b.altitude")).alias("vertical_m"),
+        F.least("low.icao24", "high.icao24").alias("icao24_a"),
+        F.greatest("low.icao24", "high.icao24").alias("icao24_b"),
+        distance_m("low", "high").alias("distance_m"),
+        F.abs(F.col("high.altitude") - F.col("low.altitude")).alias("vertical_m"),
     )
     return pairs.where((F.col("vertical_m") < vertical_m) & (F.col("distance_m") <= horizontal_m))
 
 
+def nearby_pairs(points: DataFrame, horizontal_m: float, vertical_m: float) -> DataFrame:
+    """Every ``low`` and ``high`` aircraft that may be that close, once, with the ``AIRSPACE`` and ``hand`` they met in.
+
+    They meet in the lower one's cube and altitude layer. The aircraft of a crowded one are shared among tasks.
+    """
+    low, high = (points.select("snapshot_ts", F.struct("altitude", "icao24", *AXES).alias(x)) for x in ("low", "high"))
+    own, upper = (F.rint(F.col(f"{side}.altitude") / (vertical_m + 1)) for side in ("low", "high"))
+    grid = SearchGrid(horizontal_m)
+    low = grid.home(low, earth_centred("low"), "cube").withColumn("layer", own)
+    high = grid.reach(high, earth_centred("high"), "cube")
+    high = high.withColumn("layer", F.explode(F.array_distinct(F.array(upper, upper - 1))))
+    low, high = deal_into_hands(low, high, AIRSPACE, "low.icao24", AIRCRAFT_PER_HAND)
+    return low.join(high, [*AIRSPACE, "hand"]).where(F.col("low") < F.col("high"))
+
+
 def peak_flights(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The most legs that each country had in the air at once on each UTC day, and when that was first reached.
 

@@ -6,11 +6,13 @@ import random
 import pytest
 
 from skyledger.plans.carriers import shared_callsigns
+from skyledger.plans.traffic import AIRSPACE, nearby_pairs
 from skyledger.queries import flights
 from skyledger.queries.sql import statement
+from skyledger.schemas import FACT, TEXT, schema
 from skyledger.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.building import fact, keyed, values, write_tables
+from tests.building import fact, frame, keyed, values, write_tables
 from tests.comparing import ask, assert_matches_sql
 
 
@@ -73,6 +75,17 @@ def test_no_encounter_is_missed_anywhere_on_the_globe(spark, crowded):
     assert_matches_sql(flights.close_encounters(spark, crowded), crowded, statement("close_encounters"))
 
 
+@pytest.mark.parametrize(("levels", "most_in_all", "most_per_key"), [(40, 100_000, 5000), (1, 1_124_250, 150_000)])
+def test_a_crowded_sky_is_compared_by_layer_and_in_parts(spark, levels, most_in_all, most_per_key):
+    swarm = [
+        fact(n, 0, icao24=str(n), latitude=46 + n / 1e5, longitude=-73.0, altitude=300.0 * (n % levels))
+        for n in range(1500)
+    ]
+    pairs = nearby_pairs(frame(spark, schema(FACT, icao24=TEXT), swarm), 9260.0, 300.0)
+    compared = [count for (count,) in values(pairs.groupBy(*AIRSPACE, "hand").count(), "count")]
+    assert sum(compared) <= most_in_all and max(compared) <= most_per_key
+
+
 def test_a_large_callsign_clash_is_paired_in_parts(spark, crowded):
     pairs = shared_callsigns(*Warehouse(spark, crowded).star(), senders_per_task=16)
     assert_matches_sql(pairs, crowded, statement("shared_callsigns"))
