@@ -15,7 +15,7 @@ from skyledger.sources.exports import write_states_csv
 from skyledger.sources.files import read_documents
 from skyledger.sources.snapshots import SNAPSHOT_FILES, is_usable, parse_snapshots, read_snapshots, vector_count
 from skyledger.sources.tables import Table
-from skyledger.sources.warehouse import quarantine_in
+from skyledger.sources.warehouse import Ledger, quarantine_in
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +31,18 @@ def set_aside(rows: DataFrame, quarantine: Table) -> DataFrame:
 @temporary_tables()
 def archive_landing(spark: SparkSession, landing: str, output: str) -> Archive:
     """Add the usable snapshots that ``output/snapshots`` lacks, unchanged, and quarantine the unusable ones."""
-    documents = parse_snapshots(read_documents(spark, landing, SNAPSHOT_FILES)).select(
+    handled = Ledger(spark, f"{output}/handled_files")
+    documents = parse_snapshots(read_documents(spark, landing, SNAPSHOT_FILES, skip=handled.read())).select(
         "file_name",
         "body",
         utc_date(from_epoch("time")).alias("snapshot_date"),
         F.when(~is_usable(), F.col("status")).alias("reason"),
     )
     whole_file = {"source_file": F.col("file_name"), "line_no": F.lit(0).cast("long"), "record": F.col("body")}
-    usable = set_aside(materialize(documents).withColumns(whole_file), quarantine_in(spark, output))
+    documents = materialize(documents).withColumns(whole_file)
     archive = Archive(spark, f"{output}/snapshots")
-    archive.append_missing(usable)
+    archive.append_missing(set_aside(documents, quarantine_in(spark, output)))
+    handled.add(documents)
     return archive
 
 

@@ -38,7 +38,7 @@ def load_exports(exports: str, warehouse: Warehouse, latest_only: bool = False)
     lines = read_lines(warehouse.spark, exports, names, skip=warehouse.create().loaded_files.read())
     screened = materialize(star.screen(parse_export_lines(lines), star.refusal()))
     counts = _append_every_state(screened, warehouse)
-    warehouse.loaded_files.append(screened.select(F.col("source_file").alias("file_name")).distinct())
+    warehouse.loaded_files.add(lines)
     return counts
 
 

@@ -11,7 +11,7 @@ from skyledger.scratch import materialize, temporary_tables
 from skyledger.sources.exports import EXPORT_FILES, parse_export_lines
 from skyledger.sources.files import read_lines
 from skyledger.sources.tables import Table, save
-from skyledger.sources.warehouse import Warehouse, quarantine_in
+from skyledger.sources.warehouse import Ledger, Warehouse, quarantine_in
 
 
 @temporary_tables()
@@ -44,7 +44,10 @@ def exports_to_table(spark: SparkSession, exports: str, output: str) -> DataFram
 
     Only lines with the wrong number of fields are refused; they go to ``output/quarantine``.
     """
-    rows = materialize(parse_export_lines(read_lines(spark, exports, EXPORT_FILES)))
+    handled = Ledger(spark, f"{output}/handled_files")
+    lines = read_lines(spark, exports, EXPORT_FILES, skip=handled.read())
+    rows = materialize(parse_export_lines(lines))
     table = Table(spark, f"{output}/staged_states", STAGED_STATE, "snapshot_ts").prepare()
     table.append_missing(set_aside(rows, quarantine_in(spark, output)), ARRIVAL)
+    handled.add(lines)
     return table.read()

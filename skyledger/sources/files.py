@@ -5,20 +5,19 @@ A folder can be given in two forms. A path ending in ``.parquet`` is a *packed*
 folder of ordinary files.
 """
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions.columns import or_zero
-from skyledger.operators.frames import small_frame, spread
-from skyledger.operators.joins import lookup
+from skyledger.operators.frames import spread
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.timeline import before_here
 from skyledger.schemas import DOCUMENT
 from skyledger.scratch import materialize
+from skyledger.sources.folders import TASK_BYTES, list_folder, read_listed
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -43,7 +42,7 @@ class OneFile(FileNames):
 
     @property
     def glob(self) -> str:
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.prefix)
+        return self.prefix
 
     def match(self) -> Column:
         return F.col("file_name") == self.prefix
@@ -56,86 +55,82 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def read_documents(spark: SparkSession, location: str, names: FileNames = ANY_FILE) -> DataFrame:
-    """One row of ``file_name`` and ``body`` per file with a matching name."""
-    if is_packed(location):
-        return spread(_read_packed(spark, location, names), "file_name")
-    files = _read_files(spark, location, names)
-    documents = _as_documents(files)
-    # Spark lists files of length zero but scans no row for them. They were delivered, so they must be seen.
-    listed = small_frame(spark, [(name, "") for name in _listed_names(files)], DOCUMENT)
-    return documents.unionByName(listed.join(documents.select("file_name"), "file_name", "left_anti"))
+def require_files(spark: SparkSession, location: str, names: FileNames = ANY_FILE) -> DataFrame:
+    """The ``file_name`` of every matching file, found without reading any; ``FileNotFoundError`` if there is none."""
+    if filesystem.exists(spark, location):
+        found = _wanted(spark, location, names).select("file_name")
+        if not found.isEmpty():
+            return found
+    raise FileNotFoundError(f"No file named {names.glob} in {location}")
 
 
 def newest_file(spark: SparkSession, location: str, names: FileNames) -> OneFile:
-    """The matching file with the greatest name, found without reading any; ``FileNotFoundError`` if there is none.
+    """The matching file with the greatest name. Names follow the clock at arrival, not the time inside."""
+    return OneFile(require_files(spark, location, names).agg(F.max("file_name")).first()[0])
 
-    Names follow the clock at arrival, not the time inside.
-    """
-    if filesystem.exists(spark, location):
-        if is_packed(location):
-            newest = _read_packed(spark, location, names).agg(F.max("file_name")).first()[0]
-        else:
-            newest = max(_listed_names(_read_files(spark, location, names)), default=None)
-        if newest:
-            return OneFile(newest)
-    raise FileNotFoundError(f"No file named {names.glob} in {location}")
 
+def read_documents(
+    spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None
+) -> DataFrame:
+    """One row of ``file_name`` and ``body`` per matching file. Those whose ``file_name`` is in ``skip`` are not read."""
+    files = _wanted(spark, location, names, skip)
+    return spread(files, "file_name") if is_packed(location) else _as_documents(read_listed(files, location))
 
-def stream_documents(spark: SparkSession, location: str, names: FileNames, max_files: int | None = None) -> DataFrame:
-    """Like :func:`read_documents`, as a stream that takes up to ``max_files`` of the oldest new files per batch."""
-    reader = spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files or 2**31 - 1)
+
+def stream_documents(spark: SparkSession, location: str, names: FileNames) -> DataFrame:
+    """Like :func:`read_documents`, as a stream. A batch holds all waiting files, except the :func:`empty_documents`."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if is_packed(location):
         return reader.schema(DOCUMENT).parquet(location).where(names.match())
-    return _as_documents(reader.load(location, "binaryFile", _BINARY_FILE, pathGlobFilter=names.glob))
+    files = reader.load(location, "binaryFile", _BINARY_FILE, pathGlobFilter=names.glob)
+    return _as_documents(files.withColumn("file_name", F.substring_index("path", "/", -1)))
+
+
+def empty_documents(spark: SparkSession, location: str, names: FileNames) -> DataFrame:
+    """The ordinary files of length zero, for which Spark's streams give no row."""
+    return _wanted(spark, location, names).where(F.col("size") == 0).select("file_name", F.lit("").alias("body"))
 
 
 def read_lines(
-    spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None
+    spark: SparkSession,
+    location: str,
+    names: FileNames = ANY_FILE,
+    skip: DataFrame | None = None,
+    block_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and the bytes ``raw_line`` of every line, which may end in LF or CRLF.
 
-    Files whose ``file_name`` is in ``skip`` are left out. A large ordinary file is read by many tasks.
+    Files whose ``file_name`` is in ``skip`` are not read. A large ordinary file is read by many tasks.
     """
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if skip is None else lookup(rows, skip.select("file_name"), ["file_name"], "left_anti")
-
     if is_packed(location):
-        documents = wanted(read_documents(spark, location, names))
-        lines = documents.select("file_name", F.posexplode(F.split("body", "\r?\n")))
+        lines = read_documents(spark, location, names, skip).select("file_name", F.posexplode(F.split("body", "\r?\n")))
         line_no = (F.col("pos") + 1).cast("long")
         return lines.select("file_name", line_no.alias("line_no"), F.col("col").cast("binary").alias("raw_line"))
 
-    raw = F.col("value").cast("binary")
-    without_return = F.when(F.col("value").endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
-    scanned = spark.read.text(location, lineSep="\n", pathGlobFilter=names.glob).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        without_return.alias("raw_line"),
-    )
-    lines = materialize(wanted(scanned))
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-    lines_before = or_zero(F.sum("lines").over(before_here(Window.partitionBy("file_name").orderBy("block"))))
-    shifts = materialize(blocks.select("file_name", "block", (lines_before + 1 - F.col("first_place")).alias("shift")))
-    numbered = lookup(lines, shifts, ["file_name", "block"])
-    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "raw_line")
-
-
-def _read_packed(spark: SparkSession, location: str, names: FileNames) -> DataFrame:
-    return spark.read.schema(DOCUMENT).parquet(location).where(names.match())
-
-
-def _read_files(spark: SparkSession, location: str, names: FileNames) -> DataFrame:
-    return spark.read.load(location, "binaryFile", _BINARY_FILE, pathGlobFilter=names.glob)
-
-
-def _listed_names(files: DataFrame) -> list[str]:
-    """The names in the listing that Spark has already made of the folder."""
-    return [unquote(path.rsplit("/", 1)[-1]) for path in files.inputFiles()]
+    # Latin-1 maps bytes to characters one to one, so it cuts lines in any encoding.
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\r?\n?\z", "")
+    read = read_listed(_wanted(spark, location, names, skip), location, block_bytes).where(F.length("content") > 0)
+    split = read.select("file_name", "block", F.split(text, "\r?\n").alias("lines"))
+    blocks = materialize(split.withColumn("count", F.size("lines")))
+    lines_before = or_zero(F.sum("count").over(before_here(Window.partitionBy("file_name").orderBy("block"))))
+    shifts = measured(blocks.select("file_name", "block", lines_before.alias("before")))
+    lines = lookup(blocks, shifts, ["file_name", "block"]).select("file_name", "before", F.posexplode("lines"))
+    line_no = F.col("before") + F.col("pos") + 1
+    return lines.select("file_name", line_no.alias("line_no"), F.encode("col", "ISO-8859-1").alias("raw_line"))
+
+
+def _wanted(spark: SparkSession, location: str, names: FileNames, skip: DataFrame | None = None) -> DataFrame:
+    """The rows of a packed folder, or of an ordinary folder's listing, that match and are not to be skipped."""
+    packed = is_packed(location)
+    files = (spark.read.schema(DOCUMENT).parquet(location) if packed else list_folder(spark, location)).where(names.match())
+    if skip is None:
+        return files
+    fresh = files.join(skip.select("file_name"), "file_name", "left_anti")
+    if not packed:
+        return fresh
+    # The names alone are compared first, so that the scan can pass over the row groups of old bodies.
+    return fresh.where(F.col("file_name").between(*fresh.agg(F.min("file_name"), F.max("file_name")).first()))
 
 
 def _as_documents(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file_name"), F.col("content").cast("string").alias("body"))
+    return files.select("file_name", F.col("content").cast("string").alias("body"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import holds
-from skyledger.sources.files import FileNames, newest_file, read_documents
+from skyledger.sources.files import FileNames, newest_file, read_documents, require_files
 
 SNAPSHOT_FILES = FileNames("etats_", ".json")
 
@@ -16,8 +16,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_snapshots(spark: SparkSession, landing: str, latest_only: bool = False) -> DataFrame:
     """The parsed snapshots of a landing folder, or just its newest file. Fails if there is no snapshot file."""
-    newest = newest_file(spark, landing, SNAPSHOT_FILES)
-    return parse_snapshots(read_documents(spark, landing, newest if latest_only else SNAPSHOT_FILES))
+    if latest_only:
+        return parse_snapshots(read_documents(spark, landing, newest_file(spark, landing, SNAPSHOT_FILES)))
+    require_files(spark, landing, SNAPSHOT_FILES)
+    return parse_snapshots(read_documents(spark, landing, SNAPSHOT_FILES))
 
 
 def parse_snapshots(documents: DataFrame) -> DataFrame:

@@ -18,6 +18,21 @@ def quarantine_in(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder.rstrip('/')}/quarantine", REFUSED)
 
 
+class Ledger:
+    """The names of the files that a job has finished with, so that it need not read them again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, schema(file_name=TEXT))
+
+    def read(self) -> DataFrame | None:
+        """Their ``file_name``; None before the first run has finished."""
+        return self.table.read() if filesystem.exists(self.table.spark, self.table.path) else None
+
+    def add(self, rows: DataFrame) -> None:
+        """Note the ``file_name`` of these rows. Call it last, so that a stopped job reads its files again."""
+        self.table.append(rows.select("file_name").distinct())
+
+
 class Warehouse:
     """The tables in ``folder``.
 
@@ -32,7 +47,7 @@ class Warehouse:
         self.aircraft_table = Table(spark, f"{folder}/dim_aircraft.parquet", AIRCRAFT)
         self.fact_table = Table(spark, f"{folder}/fact_observation.parquet", schema(FACT, ORIGIN), "snapshot_ts")
         self.registry_table = Table(spark, f"{folder}/dim_registry.parquet", REGISTRY)
-        self.loaded_files = Table(spark, f"{folder}/loaded_files", schema(file_name=TEXT))
+        self.loaded_files = Ledger(spark, f"{folder}/loaded_files")
         self.quarantine = quarantine_in(spark, folder)
 
     @property
@@ -45,7 +60,7 @@ class Warehouse:
 
     def create(self) -> "Warehouse":
         """Create whichever tables are absent."""
-        for table in (*self.tables.values(), self.loaded_files, self.quarantine):
+        for table in (*self.tables.values(), self.quarantine):
             table.prepare()
         return self
 

@@ -1,11 +1,16 @@
 """Continuous loading of the landing folder into the star schema."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs.loading import loaded_observations, merge_states
+from skyledger.operators.numbering import number_rows
 from skyledger.plans.cleaning import clean_or_refuse
-from skyledger.sources.files import stream_documents
+from skyledger.scratch import materialize
+from skyledger.sources.files import empty_documents, is_packed, stream_documents
 from skyledger.sources.snapshots import SNAPSHOT_FILES, parse_snapshots
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.job import StreamJob
@@ -14,27 +19,37 @@ from skyledger.streaming.job import StreamJob
 class LandingIngest(StreamJob):
     """Cleans a stream of snapshot documents and merges it into a warehouse, once per aircraft and snapshot."""
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str):
+    def __init__(self, landing: str, warehouse: Warehouse, checkpoint: str, max_files: int | None = None):
         super().__init__(warehouse.spark, checkpoint)
-        self.warehouse = warehouse.create()
+        self.landing, self.warehouse, self.max_files = landing, warehouse.create(), max_files
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_or_refuse(parse_snapshots(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_states(batch, self.warehouse)
+        if not is_packed(self.landing):
+            batch = batch.union(materialize(self.transform(empty_documents(self.spark, self.landing, SNAPSHOT_FILES))))
+        for part in self._in_name_order(batch) if self.max_files else [batch]:
+            merge_states(part, self.warehouse)
 
     def result(self) -> DataFrame:
         return loaded_observations(self.warehouse)
 
+    def _in_name_order(self, batch: DataFrame) -> Iterator[DataFrame]:
+        files, count = number_rows(batch.select("source_file").distinct(), "file_no", ["source_file"])
+        for first in range(1, count + 1, self.max_files):
+            chosen = files.where(F.col("file_no").between(first, first + self.max_files - 1))
+            low, high = chosen.agg(F.min("source_file"), F.max("source_file")).first()
+            yield batch.where(F.col("source_file").between(low, high))
+
 
 def ingest_landing(
     landing: str, warehouse: Warehouse, checkpoint: str, every: str | None = None, max_files: int | None = None
 ) -> StreamingQuery:
     """Start loading the snapshots that land in a folder. No file is too late, and a replayed one adds nothing.
 
-    Files must appear whole, for instance by being renamed into place. Within a batch the lower name wins; between
-    batches, the earlier delivery does.
+    Files must appear whole, for instance by being renamed into place. All waiting files are taken in the order of
+    their names, whatever their modification times, and merged up to ``max_files`` at a time.
     """
-    documents = stream_documents(warehouse.spark, landing, SNAPSHOT_FILES, max_files)
-    return LandingIngest(warehouse, checkpoint).start(documents, every)
+    documents = stream_documents(warehouse.spark, landing, SNAPSHOT_FILES)
+    return LandingIngest(landing, warehouse, checkpoint, max_files).start(documents, every)

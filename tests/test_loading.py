@@ -9,7 +9,9 @@ import pytest
 from skyledger.jobs import loading
 from skyledger.jobs.landing import archive_landing, clean_landing
 from skyledger.schemas import STAGED_STATE, STATE
+from skyledger.sources import files
 from skyledger.sources.exports import read_states_csv
+from skyledger.sources.folders import read_listed
 from skyledger.sources.warehouse import Warehouse, quarantine_in
 from tests.building import DAY, at, export, export_line, frame, snapshot, state, values, vector, write_files
 from tests.failing import crash_on, data_files
@@ -72,6 +74,24 @@ def test_exports_load_once_and_keys_never_change(tmp_path, warehouse):
     assert refused == [("etats_1.csv", 3, "field_count"), ("etats_2.csv", 2, "no_address")]
 
 
+def test_a_second_load_or_archive_run_reads_no_old_body(spark, tmp_path, warehouse, monkeypatch):
+    def run():
+        archive_landing(spark, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+        loading.load_exports(str(tmp_path / "inbox"), warehouse)
+
+    def noting(listed, *arguments):
+        opened.extend(values(listed, "file_name"))
+        return read_listed(listed, *arguments)
+
+    write_files(tmp_path / "inbox", EXPORTS | SNAPSHOTS | {"etats_4.csv": export()})
+    run()
+    write_files(tmp_path / "inbox", {"etats_0.csv": export(export_line("c", 0)), "etats_9.json": snapshot(0)})
+    opened = []
+    monkeypatch.setattr(files, "read_listed", noting)
+    run()
+    assert opened == [("etats_9.json",), ("etats_0.csv",)]
+
+
 def test_only_the_newest_export_can_be_loaded(tmp_path, warehouse):
     exports = write_files(tmp_path / "exports", EXPORTS)
     assert [loading.load_exports(exports, warehouse, latest_only=True) for _ in range(2)] == [(2, 2), (0, 0)]
