@@ -1,6 +1,7 @@
 """Parquet tables that jobs append to and update. Each table is expected to have one writer at a time."""
 
 import datetime
+import itertools
 import json
 import secrets
 from collections.abc import Callable, Collection, Sequence
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import filesystem
-from skyledger.functions.columns import all_of, known
-from skyledger.functions.times import utc_date
+from skyledger.functions.columns import all_of, any_of, known
+from skyledger.functions.times import DAY, utc_date
 from skyledger.operators.frames import small_frame
 from skyledger.operators.joins import lookup
-from skyledger.schemas import DATE, schema
+from skyledger.schemas import DATE, INT, schema
 from skyledger.scratch import materialize_with
 
 # A day in ISO format, or NO_DAY for the rows without a time.
 Day = str
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+_PUSHED_RANGES = 16
+
 
 def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that commits only its own files.
@@ -84,7 +87,7 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The days under which ``rows`` would be stored. There is at most one per day of the calendar."""
-        return [day.isoformat() if day else NO_DAY for (day,) in rows.select(self._day).distinct().collect()]
+        return [NO_DAY if day is None else str(day) for (day,) in rows.select(self._day).distinct().collect()]
 
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, "append")
@@ -146,8 +149,23 @@ class Table:
         return F.col(self.day_of) if self.day_column == self.day_of else utc_date(self.day_of)
 
     def _is_among(self, days: Collection[Day]) -> Column:
-        dates = [datetime.date.fromisoformat(day) for day in days if day != NO_DAY]
-        return F.when(self._day.isNull(), NO_DAY in days).otherwise(self._day.isin(dates))
+        """Beside the exact test are a few plain ranges of the stored column, by which a scan can skip row groups."""
+        dates = sorted({datetime.date.fromisoformat(day) for day in days if day != NO_DAY})
+        widest_gaps = sorted(range(1, len(dates)), key=lambda n: dates[n - 1] - dates[n])[: _PUSHED_RANGES - 1]
+        cuts = sorted({0, len(dates), *[n for n in widest_gaps if (dates[n] - dates[n - 1]).days > 1]})
+        stored = F.col(self.day_of)
+        in_range = any_of(
+            (stored >= self._opening(dates[first])) & (stored < self._opening(dates[beyond - 1], days_later=1))
+            for first, beyond in itertools.pairwise(cuts)
+        )
+        dated = in_range & self._day.isin(dates)
+        return dated | stored.isNull() if NO_DAY in days else dated
+
+    def _opening(self, date: datetime.date, days_later: int = 0) -> Column:
+        """The least value that the stored column has on a day."""
+        number = (date - datetime.date(1970, 1, 1)).days + days_later
+        is_date = self.day_column == self.day_of
+        return F.date_from_unix_date(F.lit(number)) if is_date else F.timestamp_seconds(F.lit(number * DAY))
 
     def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.day_column}={day}"
@@ -179,6 +197,31 @@ class Table:
         return observation.get["rows"]
 
 
+@dataclass(frozen=True)
+class BucketedTable(Table):
+    """A table without a time, stored in ``buckets`` folders by a hash of the column ``day_of``, which is its key.
+
+    The buckets take the place of days, so an upsert reads and rewrites only those in which a key changed.
+    """
+
+    buckets: int = 64
+
+    @property
+    def day_column(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    @property
+    def stored_layout(self) -> StructType:
+        return schema(self.layout, **{self.day_column: INT})
+
+    @property
+    def _day(self) -> Column:
+        return F.pmod(F.xxhash64(self.day_of), F.lit(self.buckets)).cast("int")
+
+    def _is_among(self, days: Collection[Day]) -> Column:
+        return self._day.isin([int(bucket) for bucket in days])
+
+
 def at_times_of(states: DataFrame, read_days: Callable[[Collection[Day]], DataFrame]) -> DataFrame:
     """The stored rows that share a ``snapshot_ts`` with ``states``, which are the only ones that those can repeat.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import known
 from skyledger.functions.flying import count_airborne, count_grounded, count_observations, utilization_pct
@@ -11,7 +11,7 @@ from skyledger.functions.times import HOUR, period_start
 from skyledger.operators.frames import small_frame
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.schemas import ARRIVAL, STAGED_STATE
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import BucketedTable, Table
 from skyledger.streaming.job import StreamJob
 
 
@@ -20,25 +20,15 @@ class RunningAggregate(StreamJob):
 
     output_mode = "update"
     key: tuple[str, ...]
-    day_of: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
         layout = self.transform(small_frame(spark, [], STAGED_STATE)).schema
-        self.table = Table(spark, f"{folder}/result", layout, self.day_of).prepare()
+        self.table = self.table_at(f"{folder}/result", layout).prepare()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """A new checkpoint gets no more state partitions than there are cores, as each commits files every batch.
-
-        Spark takes their number from the session's shuffle partitions at the moment the query starts.
-        """
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(setting, usual)
+    def table_at(self, path: str, layout: StructType) -> Table:
+        """By default the result is stored by the day of its first key column."""
+        return Table(self.spark, path, layout, self.key[0])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, self.key)
@@ -52,7 +42,6 @@ class HourlyUtilization(RunningAggregate):
 
     columns = ("snapshot_ts", "origin_country", "on_ground")
     key = ("window_start", "origin_country")
-    day_of = "window_start"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -68,7 +57,6 @@ class CategoryTraffic(RunningAggregate):
 
     columns = ("snapshot_ts", "icao24", "on_ground", "baro_altitude")
     key = ("window_start", "category")
-    day_of = "window_start"
 
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame):
         self.categories = broadcast_if_small(registry.select("icao24", "category"))
@@ -88,6 +76,13 @@ class LivePositions(RunningAggregate):
     columns = ("snapshot_ts", "icao24", "callsign", "on_ground", "latitude", "longitude", "baro_altitude", *ARRIVAL)
     key = ("icao24",)
 
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+        self.buckets = buckets
+        super().__init__(spark, folder)
+
+    def table_at(self, path: str, layout: StructType) -> Table:
+        return BucketedTable(self.spark, path, layout, "icao24", self.buckets)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         state = F.struct("snapshot_ts", *ARRIVAL, "callsign", "on_ground")
         fix = F.struct("snapshot_ts", *ARRIVAL, "latitude", "longitude", "baro_altitude")

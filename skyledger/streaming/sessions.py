@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import holds, known, sums
 from skyledger.functions.flying import is_airborne
-from skyledger.functions.times import add_seconds, seconds_between, utc_date
+from skyledger.functions.times import DAY, add_seconds, period_number, seconds_between, utc_date
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.timeline import Runs, Timeline, before_here, up_to_here
 from skyledger.schemas import FLAG, INSTANT, LONG, TEXT, schema
 from skyledger.scratch import materialize, materialize_with
@@ -45,12 +46,19 @@ class PresenceSessions(StreamJob):
             return
         in_reach = self.sessions.read([day for day in self.sessions.stored_days() if day >= figures["first_day"]])
         if in_reach.where(F.col("last_batch") == batch_id).isEmpty():
-            self._extend(in_reach, times, batch_id)
+            self._extend(self._near(in_reach, times), times, batch_id)
         self.sightings.append(times.where(F.isnull("seen")))
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("last_batch")
 
+    def _near(self, sessions: DataFrame, times: DataFrame) -> DataFrame:
+        """The stored sessions that come within ``max_gap`` of a day on which the batch sees their aircraft."""
+        seen = measured(times.select("icao24", period_number("snapshot_ts", DAY).alias("day")).distinct())
+        reach = add_seconds("session_start", -self.max_gap), add_seconds("session_end", self.max_gap)
+        dated = sessions.withColumn("day", F.explode(F.sequence(*[period_number(time, DAY) for time in reach])))
+        return lookup(dated, seen, ["icao24", "day"], "left_semi").select(sessions.columns).distinct()
+
     def _extend(self, stored: DataFrame, times: DataFrame, batch_id: int) -> None:
         measures = [*sums("snapshots"), F.bool_or("flew").alias("flew")]
         points = times.withColumns({"in_view": F.lit(True), "snapshots": F.isnull("seen").cast("long")})

@@ -14,7 +14,7 @@ from skyledger.streaming.ingest import ingest_landing
 from skyledger.streaming.replay import deliver, stream_states
 from skyledger.streaming.sessions import PresenceSessions
 from tests.building import DAY, at, frame, snapshot, state, values, vector, write_files
-from tests.failing import crash_on
+from tests.failing import crash_on, data_files
 
 
 class Feed:
@@ -65,7 +65,7 @@ def test_a_very_late_row_corrects_its_hour_once(feed):
 
 def test_a_late_row_never_overwrites_a_live_position(feed):
     feed.deliver(LivePositions, flying(100, callsign="NEW"), state("b", 0))
-    with crash_on("replace", "result"):
+    with crash_on("replace_days", "result"):
         feed.deliver(LivePositions, standing(50, callsign="OLD", latitude=1.0, longitude=2.0))
     assert values(feed.deliver(LivePositions)) == [
         ("a", at(50), at(100), "NEW", False, at(50), 1.0, 2.0, None),
@@ -73,6 +73,32 @@ def test_a_late_row_never_overwrites_a_live_position(feed):
     ]
 
 
+def test_live_positions_rewrite_only_the_buckets_that_changed(feed):
+    feed.deliver(LivePositions, *[state(str(n), 0) for n in range(40)])
+    before = data_files(f"{feed.home}/result")
+    assert feed.deliver(LivePositions, state("7", 60)).count() == 40
+    assert len(before) > 10 and len(before - data_files(f"{feed.home}/result")) == 1
+
+
+def test_running_totals_get_as_many_partitions_as_the_session_asks(spark, tmp_path):
+    session, partitions = spark.newSession(), spark.sparkContext.defaultParallelism + 3
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    Feed(session, tmp_path).deliver(HourlyUtilization, flying(0))
+    assert len(list((tmp_path / "job/checkpoint/state/0").glob("[0-9]*"))) == partitions
+
+
+def test_an_old_row_brings_back_only_its_own_aircraft_and_day(feed, monkeypatch):
+    def noting(job, sessions, batch_id):
+        windowed.extend(values(sessions, "icao24", "session_start"))
+        return touching(job, sessions, batch_id)
+
+    feed.deliver(PresenceSessions, *[state(address, day * DAY - 60) for address in "ab" for day in range(4)])
+    windowed, touching = [], PresenceSessions._touching
+    monkeypatch.setattr(PresenceSessions, "_touching", noting)
+    assert feed.deliver(PresenceSessions, standing(60)).count() == 8
+    assert windowed == [("a", at(-60)), ("a", at(60)), ("a", at(DAY - 60))]
+
+
 def test_repeats_are_dropped_however_late_and_refused_rows_kept_once(spark, feed):
     with crash_on("append", "result", after=True):
         feed.deliver(DistinctStates, flying(0), standing(0), flying(200 * DAY), state(None, 0))
@@ -116,6 +142,21 @@ def test_a_late_row_joins_two_sessions_and_a_repeated_batch_adds_nothing(feed):
     assert values(feed.deliver(PresenceSessions, flying(-1800))) == [("a", at(-1801), at(1800), 4, True)]
 
 
+@pytest.mark.parametrize("max_files", [None, 1, 2])
+def test_ingest_goes_by_name_and_quarantines_an_empty_file_once(spark, tmp_path, max_files):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    for number, name in enumerate(("First", "Second"), start=1):
+        write_files(landing, {f"etats_{number}.json": snapshot(0, vector("a", origin_country=name, callsign=name))})
+        os.utime(landing / f"etats_{number}.json", (10**9 - number, 10**9 - number))
+    for empty in ("etats_3.json", "etats_4.json"):
+        write_files(landing, {empty: ""})
+        ingest_landing(str(landing), warehouse, str(tmp_path / "checkpoint"), max_files=max_files).awaitTermination()
+
+    assert values(warehouse.aircraft(), "origin_country") == values(warehouse.facts(), "callsign") == [("First",)]
+    refused = values(warehouse.quarantine.read(), "source_file", "reason")
+    assert refused == [("etats_3.json", "unreadable"), ("etats_4.json", "unreadable")]
+
+
 def test_ingest_resumes_on_ordinary_files_and_takes_old_ones(spark, tmp_path):
     warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
 
