@@ -7,26 +7,32 @@ from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from skyledger import filesystem
+from skyledger.functions.times import time_label
 from skyledger.scratch import is_single_process, shared_folder
 
 BATCH_ROWS = 1000
+CONNECTIONS = 8
 SETTINGS_PREFIX = "spark.skyledger.jdbc."
 
+_ZONED = "TIMESTAMP WITH TIME ZONE"
+_UTC_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # SQL types by Spark type; "key" is text in a primary key. Each dialect lists where it departs from the standard.
 _STANDARD_TYPES = {
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
     "boolean": "BOOLEAN",
-    "timestamp": "TIMESTAMP",
+    "timestamp": _ZONED,
     "string": "VARCHAR(4000)",
     "key": "VARCHAR(400)",
 }
 _DIALECT_TYPES = {
-    "derby": {"string": "CLOB"},
-    "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"},
+    "derby": {"string": "CLOB", "timestamp": "CLOB"},
+    "postgresql": {"string": "TEXT"},
     "sqlserver": {
         "boolean": "BIT",
         "timestamp": "DATETIME2",
@@ -43,7 +49,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     def execute(self, statement: str) -> None:
         with self._connection() as connection:
@@ -59,12 +65,11 @@ class Database:
         self, name: str, layout: StructType, required: tuple[str, ...] = (), references: Mapping[str, str] | None = None
     ) -> None:
         """Create a table keyed by its first column. ``references`` maps a column to the table it refers to."""
-        types = _STANDARD_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
         key = layout.names[0]
         parts = []
         for column in layout:
             kind = column.dataType.simpleString()
-            sql_type = types["key" if (column.name, kind) == (key, "string") else kind]
+            sql_type = self._types["key" if (column.name, kind) == (key, "string") else kind]
             parts.append(f'"{column.name}" {sql_type}' + (" NOT NULL" if column.name in (key, *required) else ""))
         parts.append(f'PRIMARY KEY ("{key}")')
         parts += [f'FOREIGN KEY ("{column}") REFERENCES {table}' for column, table in (references or {}).items()]
@@ -78,14 +83,27 @@ class Database:
             low, high = (self._number(f'SELECT {end}("{key.name}") FROM {name}') for end in ("MIN", "MAX"))
             high = max(high, low + self.connections)
             reader = reader.options(partitionColumn=key.name, lowerBound=low, upperBound=high)
-        return reader.load().select(layout.names)
+        as_text = self._zoneless(layout)
+        rows = reader.option("customSchema", ", ".join(f"{column} string" for column in as_text)).load()
+        instants = {column: F.concat(column, F.lit("Z")).cast("timestamp") for column in as_text}
+        return rows.withColumns(instants).select(layout.names)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows in batches. Each connection takes one sorted range of keys and commits it as a whole."""
         key = rows.columns[0]
+        rows = rows.withColumns({column: time_label(column, _UTC_TEXT) for column in self._zoneless(rows.schema)})
         ranged = rows.repartitionByRange(self.connections, key).sortWithinPartitions(key)
         ranged.write.format("jdbc").options(**self._options(name), batchsize=BATCH_ROWS).save(mode="append")
 
+    @property
+    def _types(self) -> dict[str, str]:
+        return _STANDARD_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
+
+    def _zoneless(self, layout: StructType) -> list[str]:
+        """The instants that are kept without a zone. They travel as UTC text, as JDBC would use the JVM's zone."""
+        instants = [column.name for column in layout if isinstance(column.dataType, TimestampType)]
+        return [] if self._types["timestamp"] == _ZONED else instants
+
     def _options(self, name: str) -> dict[str, str]:
         return {**self.properties, "url": self.url, "dbtable": name, "numPartitions": str(self.connections)}
 
@@ -109,7 +127,7 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database named by the session's ``spark.skyledger.jdbc.*`` settings, such as ``url`` and ``user``."""
+    """The database named by the session's ``spark.skyledger.jdbc.*`` settings: ``url``, ``connections``, ``user``..."""
     settings = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
@@ -117,7 +135,8 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" not in settings:
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
-    return Database(spark, settings.pop("url"), settings)
+    url, connections = settings.pop("url"), int(settings.pop("connections", CONNECTIONS))
+    return Database(spark, url, settings, connections)
 
 
 @contextmanager

@@ -1,5 +1,5 @@
 import shutil
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -17,6 +17,7 @@ from skyledger.sources.tables import NO_DAY, Table
 from skyledger.sources.warehouse import Warehouse
 from tests import awkward
 from tests.building import DAY, at, fact, frame, keyed, snapshot, state, values, vector, write_files, write_tables
+from tests.explaining import steps_of
 from tests.failing import crash_on, data_files
 
 READING = schema(name=TEXT, time=INSTANT, amount=LONG)
@@ -45,14 +46,22 @@ def test_ordinary_exports_parse_like_packed_ones(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_path):
     folder = write_files(tmp_path, {name: "".join(f"{n}\r\n" for n in range(1, 2001)) for name in ("a", "b")})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
-    try:
-        lines = values(read_lines(spark, folder))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    lines = values(read_lines(spark, folder, block_bytes=1500))
     assert lines == [(name, n, str(n).encode()) for name in ("a", "b") for n in range(1, 2001)]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 10**6])
+def test_blocks_cut_no_line_and_lose_no_empty_one(spark, tmp_path, block_bytes):
+    folder = write_files(tmp_path / "odd name%20#", {"a": "one\n\nlonger than a block\r\né\nlast", "b": "\n\n", "c": "", "_d": "x"})
+    expected = [("a", n, line.encode()) for n, line in enumerate(["one", "", "longer than a block", "é", "last"], 1)]
+    assert values(read_lines(spark, folder, block_bytes=block_bytes)) == [*expected, ("b", 1, b""), ("b", 2, b"")]
+
+
+def test_file_names_stay_out_of_the_plan(spark, tmp_path):
+    documents = read_documents(spark, write_files(tmp_path, {"a": "", "b": "x"}))
+    assert "LocalTableScan" not in steps_of(documents)
+
+
 def test_the_newest_file_is_chosen_by_name_even_if_it_is_empty(spark, tmp_path):
     files = {"etats_1.json": snapshot(DAY, vector("c00001")), "etats_[2].json": "", "trial_3.json": snapshot(0)}
     newest = read_snapshots(spark, write_files(tmp_path, files), latest_only=True)
@@ -166,11 +175,46 @@ def test_the_database_connection_comes_from_the_session_and_stays_out_of_logs(sp
     # This address and login are made up for the test.
     session.conf.set("spark.skyledger.jdbc.url", "jdbc:postgresql://db.invalid/fleet")
     session.conf.set("spark.skyledger.jdbc.password", "made-up")
+    session.conf.set("spark.skyledger.jdbc.connections", "300")
     with session_database(session) as database:
+        assert database.connections == 300
         assert (database.url, database.properties) == ("jdbc:postgresql://db.invalid/fleet", {"password": "made-up"})
         assert "made-up" not in repr(database)
 
 
+def test_instants_survive_a_database_whatever_the_zone_of_the_jvm(spark):
+    zones = spark._jvm.java.util.TimeZone
+    # In Toronto the clock shows 01:30 at both of the first two, and skips the time that the third has in UTC.
+    instants = [at(DAY + 19_800), at(DAY + 23_400), datetime(2025, 3, 9, 2, 30, 0, 123456, UTC), None]
+    rows, usual = frame(spark, schema(id=LONG, time=INSTANT), enumerate(instants)), zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Toronto"))
+    try:
+        with session_database(spark) as database:
+            database.create_table("times", rows.schema)
+            database.append("times", rows)
+            assert values(database.read("times", rows.schema)) == list(enumerate(instants))
+    finally:
+        zones.setDefault(usual)
+
+
+def test_only_the_tables_that_a_result_reads_outlast_its_function(spark):
+    made = []
+
+    @scratch.releases_spent_tables
+    def analysis():
+        made.append(scratch.materialize(spark.range(3)))
+        made.extend(scratch.materialize(made[0]) for _ in range(2))
+        return made[1].select(F.col("id") + made[2].agg(F.sum("id")).scalar())
+
+    def remaining() -> list[bool]:
+        return [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in made]
+
+    with scratch.temporary_tables():
+        assert values(analysis()) == [(3,), (4,), (5,)]
+        assert remaining() == [False, True, True]
+    assert not any(remaining())
+
+
 def test_temporary_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_tables():
