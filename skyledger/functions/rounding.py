@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column
 
 _MILLION = 1_000_000
+_BILLION = 1_000_000_000
 
 
 def one_decimal(numerator: ColumnOrName, denominator: ColumnOrName, precision: int) -> Column:
@@ -22,16 +23,29 @@ def percent(part: ColumnOrName, whole: ColumnOrName, precision: int = 5) -> Colu
     return one_decimal(as_column(part) * 100, whole, precision)
 
 
-def rounded_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null values, each taken at six decimals.
+def mean_parts(value: ColumnOrName) -> list[Column]:
+    """A value at six decimals as whole billions, units and millionths, and 1 to count it.
 
-    Whole units and millionths are summed apart as integers, which is faster than decimals and cannot overflow.
+    These add up exactly in any order, faster than decimals do, and no finite value is too large for them.
     """
-    scaled = as_column(value) * _MILLION
-    millionths = (scaled + F.signum(scaled) / 2).try_cast("long")
-    units = F.sum(F.call_function("div", millionths, F.lit(_MILLION))).cast("decimal(19,0)")
-    total = units * _MILLION + F.sum(millionths % _MILLION)
-    return one_decimal(total, F.count(millionths).cast("decimal(19,0)") * _MILLION, precision=10)
+    value = as_column(value)
+    rest = F.when(F.abs(value) < _BILLION, value).otherwise(value % _BILLION)
+    millionths = (rest * _MILLION + F.signum(rest) / 2).try_cast("long")
+    units = F.call_function("div", millionths, F.lit(_MILLION))
+    return [F.rint((value - rest) / _BILLION), units, millionths % _MILLION, value.isNotNull().cast("long")]
+
+
+def mean_of_sums(*sums: ColumnOrName) -> Column:
+    """The mean from the sums of :func:`mean_parts`; null without values or with over nine whole digits."""
+    billions, units, millionths, count = map(as_column, sums)
+    in_range = F.when(F.abs(billions) <= 2 * count, billions).cast("decimal(19,0)")
+    total = (in_range * _BILLION + units) * _MILLION + millionths
+    return one_decimal(total, count.cast("decimal(19,0)") * _MILLION, precision=10)
+
+
+def rounded_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of all non-null values, each taken at six decimals."""
+    return mean_of_sums(*map(F.sum, mean_parts(value)))
 
 
 def repeatable_mean(value: ColumnOrName) -> Column:

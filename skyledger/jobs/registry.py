@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import overall
@@ -42,9 +42,10 @@ def load_registry_file(extract: str, warehouse: Warehouse) -> RegistryCounts:
 @temporary_tables()
 def replace_registry(lines: DataFrame, warehouse: Warehouse) -> RegistryCounts:
     """Replace the registry dimension by the newest extract. The old rows stay until all lines have been read."""
-    newest = registry.latest_extract(lines)
+    read = Observation()
+    newest = registry.latest_extract(lines).observe(read, F.count("*").alias("lines"))
     loaded = warehouse.registry_table.prepare().rewrite(registry.registry_entries(newest))
-    counts = RegistryCounts(loaded, newest.count() - loaded)
+    counts = RegistryCounts(loaded, read.get["lines"] - loaded)
     log.info("Loaded %d registry entries and skipped %d lines", *counts)
     return counts
 

@@ -16,6 +16,7 @@ from skyledger.sources.tables import Day, Table, save
 from skyledger.sources.warehouse import Warehouse
 
 
+@temporary_tables()
 def write_reports(warehouse: Warehouse, output: str) -> DataFrame:
     """Write each standard report, in its order, to a folder of its name, and return a manifest of what was written.
 

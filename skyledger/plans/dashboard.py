@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.callsigns import airline_name
 from skyledger.functions.columns import ColumnOrName, as_column, known, sums
-from skyledger.functions.flying import band_order, count_observations, every_band, is_airborne, utilization_pct
+from skyledger.functions.flying import every_band, is_airborne, utilization_pct
 from skyledger.functions.times import SERIES_LABEL, time_label
 from skyledger.operators.frames import overall, stack
 from skyledger.operators.numbering import number_rows
 from skyledger.operators.ranking import top_k
-from skyledger.plans.reports import traffic_by_carrier, traffic_by_country, traffic_by_snapshot
+from skyledger.plans.reports import summary, tallies, traffic_by_carrier, traffic_by_country, traffic_by_snapshot
 
 HEADLINE_FIGURES = ("aircraft", "observations", "utilization_pct", "snapshots")
 POINTS_PER_PAGE = 10_000
@@ -45,13 +45,14 @@ def airborne_altitudes(facts: DataFrame) -> DataFrame:
 
 def altitude_histogram(facts: DataFrame) -> DataFrame:
     """Airborne observations per altitude band, in band order. An empty band has 0."""
-    counts = airborne_altitudes(facts).groupBy(band_order("altitude").alias("band_order")).agg(count_observations())
+    counts = tallies(facts, ["band_order"], "observations")
     bands = facts.sparkSession.range(1, numPartitions=1).select(every_band())
     return bands.join(counts, "band_order", "left").fillna(0, "observations").orderBy("band_order")
 
 
 def dashboard_points(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Everything the dashboard shows, as rows of ``series``, ``ordinal``, ``label`` and ``value``."""
+    """Everything the dashboard shows, as ``series``, ``ordinal``, ``label`` and ``value``, from two scans of the facts."""
+    tallied = summary(facts)
     polls = number_rows(traffic_by_snapshot(facts).drop("avg_speed"), "ordinal", ["snapshot_ts"]).rows
     totals = overall_utilization(polls).withColumn("aircraft", overall(aircraft, F.count("*")))
     headline = [_point("kpi", F.lit(n), F.lit(name), name) for n, name in enumerate(HEADLINE_FIGURES, start=1)]
@@ -59,9 +60,9 @@ def dashboard_points(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     sources = [
         (totals, headline),
         (labelled, [_point(status, "ordinal", "label", status) for status in ("airborne", "grounded")]),
-        (top_countries(facts, aircraft), [_point("countries", "ordinal", "origin_country", "observations")]),
-        (top_carriers(facts, aircraft), [_point("carriers", "ordinal", "name", "observations")]),
-        (altitude_histogram(facts), [_point("altitudes", "band_order", "band", "observations")]),
+        (top_countries(tallied, aircraft), [_point("countries", "ordinal", "origin_country", "observations")]),
+        (top_carriers(tallied, aircraft), [_point("carriers", "ordinal", "name", "observations")]),
+        (altitude_histogram(tallied), [_point("altitudes", "band_order", "band", "observations")]),
     ]
     return stack(rows.select(F.inline(F.array(*points))) for rows, points in sources)
 

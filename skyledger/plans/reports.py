@@ -1,4 +1,8 @@
-"""The five standard fleet reports."""
+"""The five standard fleet reports.
+
+Those by aircraft, country and carrier only add up :func:`tallies`. They therefore take either the facts or a
+:func:`summary` of them, which lets several reports share one scan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,15 +11,43 @@ from skyledger.functions.callsigns import callsign_prefix
 from skyledger.functions.columns import ColumnOrName, known, sums
 from skyledger.functions.flying import (
     HOME_COUNTRY,
+    band_order,
     count_airborne,
     count_grounded,
     count_observations,
+    indicator,
+    is_airborne,
+    is_grounded,
     utilization_pct,
 )
-from skyledger.functions.rounding import rounded_mean
+from skyledger.functions.rounding import mean_of_sums, mean_parts, rounded_mean
 from skyledger.operators.frames import overall
 from skyledger.operators.ranking import at_least, largest_first, top_k
 from skyledger.plans.star import activity
+from skyledger.scratch import materialize
+
+_ALTITUDE = ("altitude_billions", "altitude_units", "altitude_millionths", "altitudes")
+_OF_ONE_FACT = {
+    "prefix": callsign_prefix,
+    "band_order": lambda: F.when(is_airborne(), band_order("altitude")),
+    "observations": lambda: F.lit(1),
+    "airborne": lambda: indicator(is_airborne()),
+    "grounded": lambda: indicator(is_grounded()),
+}
+
+
+def tallies(facts: DataFrame, key: list[str], *figures: str) -> DataFrame:
+    """Figures added up by ``key``, from the facts or from a summary of them."""
+    if "observations" not in facts.columns:
+        facts = facts.withColumns({name: _OF_ONE_FACT[name]() for name in (*key, *figures) if name in _OF_ONE_FACT})
+        if set(figures) & set(_ALTITUDE):
+            facts = facts.withColumns(dict(zip(_ALTITUDE, mean_parts("altitude"))))
+    return facts.groupBy(key).agg(*sums(*figures))
+
+
+def summary(facts: DataFrame, *figures: str) -> DataFrame:
+    """A stored table of the finest :func:`tallies`."""
+    return materialize(tallies(facts, ["aircraft_key", "prefix", "band_order"], "observations", "airborne", *figures))
 
 
 def global_volume(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -26,15 +58,15 @@ def global_volume(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def most_observed_aircraft(facts: DataFrame, aircraft: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` aircraft with most observations, how often each was on the ground, and its mean altitude."""
-    per_aircraft = facts.groupBy("aircraft_key").agg(
-        count_observations(), count_grounded(), rounded_mean("altitude").alias("avg_altitude")
-    )
+    per_aircraft = tallies(facts, ["aircraft_key"], "observations", "grounded", *_ALTITUDE)
+    per_aircraft = per_aircraft.withColumn("avg_altitude", mean_of_sums(*_ALTITUDE)).drop(*_ALTITUDE)
     return top_k(aircraft.join(per_aircraft, "aircraft_key").drop("aircraft_key"), k, tie_break="icao24")
 
 
 def traffic_by_country(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """``aircraft``, ``observations`` and ``airborne`` for every country that the dimension records, null included."""
-    countries = activity(facts).join(aircraft, "aircraft_key").groupBy("origin_country")
+    per_aircraft = tallies(facts, ["aircraft_key"], "observations", "airborne")
+    countries = per_aircraft.join(aircraft, "aircraft_key").groupBy("origin_country")
     return countries.agg(F.count("*").alias("aircraft"), *sums("observations", "airborne"))
 
 
@@ -74,7 +106,8 @@ def carrier_aircraft(
 
 def traffic_by_carrier(facts: DataFrame, aircraft: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
     """``observations`` and distinct ``aircraft`` for every callsign prefix used by the country's aircraft."""
-    per_prefix = carrier_aircraft(facts, aircraft, country=country).groupBy("prefix")
+    used = tallies(facts, ["aircraft_key", "prefix"], "observations")
+    per_prefix = domestic_callsigns(used.join(aircraft, "aircraft_key"), "prefix", country).groupBy("prefix")
     return per_prefix.agg(*sums("observations"), F.count("*").alias("aircraft"))
 
 
@@ -86,11 +119,13 @@ def carrier_activity(
 
 
 def standard_reports(facts: DataFrame, aircraft: DataFrame) -> dict[str, DataFrame]:
-    """All five reports by name."""
+    """All five reports by name, from two scans of the facts: one by poll and one by aircraft."""
+    polls, tallied = materialize(traffic_by_snapshot(facts)), summary(facts, "grounded", *_ALTITUDE)
+    totals = polls.agg(*sums("observations"), F.count("snapshot_ts").alias("snapshots"))
     return {
-        "global_volume": global_volume(facts, aircraft),
-        "most_observed_aircraft": most_observed_aircraft(facts, aircraft),
-        "utilization_by_country": utilization_by_country(facts, aircraft),
-        "snapshot_evolution": snapshot_evolution(facts),
-        "carrier_activity": carrier_activity(facts, aircraft),
+        "global_volume": totals.select(overall(aircraft, F.count("*")).alias("aircraft"), "*"),
+        "most_observed_aircraft": most_observed_aircraft(tallied, aircraft),
+        "utilization_by_country": utilization_by_country(tallied, aircraft),
+        "snapshot_evolution": polls.orderBy("snapshot_ts"),
+        "carrier_activity": carrier_activity(tallied, aircraft),
     }

@@ -95,6 +95,15 @@ def test_means_are_exact_before_rounding(spark, numbers, mean):
     assert values(rows.agg(rounding.rounded_mean("x"))) == [(mean and Decimal(mean),)]
 
 
+@pytest.mark.parametrize(
+    ("extremes", "mean"), [([1e13], "100000100.0"), ([-3e13, 5], "-299999900.0"), ([1e300, -1e300], "100.0"), ([1e300], None)]
+)
+def test_no_value_is_too_large_to_count_in_a_mean(spark, extremes, mean):
+    usual = spark.range(100_000 - len(extremes)).selectExpr("100D AS x")
+    rows = usual.union(frame(spark, schema(x=DOUBLE), [(number,) for number in extremes]))
+    assert values(rows.agg(rounding.rounded_mean("x"))) == [(mean and Decimal(mean),)]
+
+
 def test_bands_include_their_upper_edge_only(spark):
     expected = {-1.0: None, 0.0: None, 1000.0: "0-1k", 1000.01: "1-3k", 20000.0: "12k+", 20000.01: None, None: None}
     check(spark, flying.altitude_band, DOUBLE, expected)

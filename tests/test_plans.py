@@ -1,6 +1,7 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,31 @@ def test_the_area_filter_reaches_the_scan(spark, small_tables):
     assert "LessThanOrEqual(longitude,-57.0)" in pushed
 
 
+def test_the_days_of_a_load_reach_the_scan_of_a_flat_fact_table(spark, small_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = plan_of(QUERIES["load_metrics"](session, small_tables))
+    [pushed] = re.findall(r"fact_observation.parquet\]\nPushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(snapshot_ts," in pushed and "LessThan(snapshot_ts," in pushed
+
+
+@pytest.mark.parametrize("name", ["dashboard_data", "report_suite"])
+def test_all_reports_together_scan_the_facts_twice(spark, small_tables, monkeypatch, name):
+    kind, plans = type(spark.range(0)), []
+    writer_of = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: plans.append(plan_of(rows)) or writer_of(rows)))
+    QUERIES[name](spark, small_tables)
+    assert "".join(plans).count("fact_observation.parquet") == 2
+
+
+@pytest.mark.parametrize("name", ["air_corridors", "anomalous_flights", "fleet_groups", "predict_idle_week"])
+def test_spent_stage_tables_are_released(spark, small_tables, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+    read = " ".join(QUERIES[name](spark, small_tables).inputFiles())
+    assert [left.name for left in set(shared.glob("stage-*")) - before if left.name not in read] == []
+
+
 def test_copies_of_a_fact_are_dropped_before_the_shuffle(spark, small_tables):
     steps = steps_of(tracks.track_points(Warehouse(spark, small_tables).facts()))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
@@ -83,6 +109,8 @@ def test_filters_do_not_repeat_the_parsing(spark, small_tables, name, parser, ca
         ("hub_rank", 0),
         ("hops_from_hub", 0),
         ("fleet_groups", 0),
+        ("air_corridors", 0),
+        ("split_shared_address", 0),
         ("stream_presence_sessions", 0),
     ],
 )
