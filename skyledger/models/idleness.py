@@ -11,24 +11,27 @@ from skyledger.operators.timeline import before_here
 from skyledger.plans.star import activity
 from skyledger.scratch import materialize_with
 
-TRAINING_WEEKS = 4
 PROBABILITY_DECIMALS = 4
 
 
-def predict_idle_week(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
+def predict_idle_week(facts: DataFrame, aircraft: DataFrame, training_weeks: int | None = 4) -> DataFrame:
     """For every aircraft seen before the final week, its ``idle_probability`` and whether it then ``was_idle``.
 
-    A logistic regression learns from the same question asked at the start of each of the preceding weeks, so
-    neither its examples nor its features look into the final week.
+    A logistic regression learns from the same question asked at the start of each of the ``training_weeks`` preceding
+    weeks, or of all of them if that is None. Its features cover the whole history, but neither they nor its examples
+    look into the final week.
     """
     daily, seen = materialize_with(
         activity(facts, day_number().alias("day")).join(aircraft, "aircraft_key").select("icao24", "day", "airborne"),
+        first_day=or_zero(F.min("day")),
         last_day=or_zero(F.max("day")),
     )
     final_week = seen["last_day"] - WEEK_DAYS + 1
+    if training_weeks is None:
+        training_weeks = max(0, final_week - seen["first_day"]) // WEEK_DAYS
     is_example = F.col("week") < final_week
     histories, figures = materialize_with(
-        _histories(daily, [final_week - WEEK_DAYS * back for back in range(TRAINING_WEEKS + 1)]),
+        _histories(daily, [final_week - WEEK_DAYS * back for back in range(training_weeks + 1)]),
         examples=F.count_if(is_example),
         idle=F.count_if(is_example & F.col("was_idle")),
     )

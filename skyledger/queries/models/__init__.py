@@ -14,17 +14,19 @@ from skyledger.models import (
     segments,
     shared_address,
 )
-from skyledger.scratch import new_folder
+from skyledger.scratch import new_folder, releases_spent_tables
 from skyledger.sources.data_folder import DataFolder
 from skyledger.sources.warehouse import Warehouse
 
 
+@releases_spent_tables
 def infer_ground_status(spark: SparkSession, folder: str) -> DataFrame:
     """Predict whether aircraft are on the ground, for the final week and wherever the flag is missing."""
     predictions = ground_status.infer_ground_status(Warehouse(spark, folder).facts())
     return write_with_report(predictions, ground_status.hit_rates, new_folder(spark, "model"))
 
 
+@releases_spent_tables
 def infer_aircraft_category(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the category of held-out and unregistered aircraft from how they fly."""
     warehouse = Warehouse(spark, folder)
@@ -32,24 +34,28 @@ def infer_aircraft_category(spark: SparkSession, folder: str) -> DataFrame:
     return write_with_report(predictions, category.confusion_counts, new_folder(spark, "model"))
 
 
+@releases_spent_tables
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Segment the aircraft into five usage profiles."""
     predictions = segments.usage_segments(*Warehouse(spark, folder).star())
     return write_with_report(predictions, segments.segment_profiles, new_folder(spark, "model"))
 
 
+@releases_spent_tables
 def forecast_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast the final week's hourly airborne traffic and set it beside what happened."""
     predictions = forecast.forecast_traffic(Warehouse(spark, folder).facts())
     return write_with_report(predictions, forecast.forecast_errors, new_folder(spark, "model")).drop("baseline")
 
 
+@releases_spent_tables
 def fill_missing_altitude(spark: SparkSession, folder: str) -> DataFrame:
     """Predict barometric altitude for held-out states and wherever it is missing."""
     predictions = altitude.fill_missing_altitude(DataFolder(spark, folder).staged_states())
     return write_with_report(predictions, altitude.held_out_errors, new_folder(spark, "model")).drop("geo_altitude")
 
 
+@releases_spent_tables
 def predict_idle_week(spark: SparkSession, folder: str) -> DataFrame:
     """Predict which aircraft stay idle in the final week from their earlier activity."""
     predictions = idleness.predict_idle_week(*Warehouse(spark, folder).star())
