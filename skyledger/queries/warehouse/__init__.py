@@ -1,5 +1,7 @@
 """Queries that load, check, reshape and publish the star schema."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,9 +91,16 @@ def database_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
-    """Create a warehouse's tables on top of the folder's, and count the aircraft and facts that it starts with."""
-    warehouse = _new_warehouse(spark, base=DataFolder(spark, folder)).create()
-    return row_counts(aircraft=warehouse.aircraft(), observations=warehouse.facts())
+    """Declare a new warehouse's three tables, fill them from the folder, and declare them again, which keeps their rows.
+
+    Returns every column as the catalog has it, with its table's rows and its own non-null values as SQL users see them.
+    """
+    warehouse, database = _new_warehouse(spark), f"fleet_{uuid.uuid4().hex}"
+    warehouse.register(database)
+    for name, table in DataFolder(spark, folder).tables.items():
+        warehouse.tables[name].append(table.read())
+    warehouse.register(database)
+    return stack(_declared_columns(spark, database, name) for name in warehouse.tables)
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,6 +153,15 @@ def star_join(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_join(data.facts(), data.aircraft())
 
 
+def _declared_columns(spark: SparkSession, database: str, table: str) -> DataFrame:
+    described = [
+        F.struct(*map(F.lit, (table, ordinal, column.name, column.dataType)), F.count("*"), F.count(column.name))
+        for ordinal, column in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1)
+    ]
+    columns = spark.table(f"{database}.{table}").agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return columns.toDF("table_name", "ordinal", "column_name", "data_type", "row_count", "filled")
+
+
 def _new_warehouse(spark: SparkSession, base: Warehouse | None = None) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"), base)
 

@@ -21,6 +21,18 @@ def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
 
 
+@pytest.mark.parametrize("name", ["ordered_result", "utilization_by_country"])
+def test_countries_come_busiest_first(spark, medium_tables, name):
+    rows = [(row["observations"], row["origin_country"]) for row in records(QUERIES[name](spark, medium_tables))]
+    assert len(rows) > 8
+    assert rows == sorted(rows, key=lambda row: (-row[0], row[1] is None, row[1]))
+
+
+def test_polls_come_in_time_order(spark, small_tables):
+    times = [row["snapshot_ts"] for row in records(QUERIES["snapshot_evolution"](spark, small_tables))]
+    assert times == sorted(times)
+
+
 @pytest.mark.parametrize(
     ("name", "sql"), [("load_star", "facts_from_exports"), ("incremental_ingest", "facts_from_snapshots")]
 )
