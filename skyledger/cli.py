@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs import landing, loading, maintenance, publishing, registry, reporting
+from skyledger.jobs import landing, loading, maintenance, publishing, reconciling, registry, reporting, retention
 from skyledger.plans.registry import registry_coverage
 from skyledger.queries.catalog import all_queries
 from skyledger.schemas import STAGED_STATE
@@ -34,6 +34,7 @@ _ARGUMENTS = {
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
     "--latest": {"help": "take only the file with the greatest name", "action": "store_true"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "--keep": {"help": "days of facts to keep (default %(default)s)", "type": int, "default": retention.DAYS_TO_KEEP},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of showing its first rows"},
 }
 
@@ -110,6 +111,19 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.compact_facts(Warehouse(spark, args.warehouse), args.output)
 
 
+def expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move old facts from the warehouse to an archive in the output folder, keeping their daily totals."""
+    job = retention.Retention(Warehouse(spark, args.warehouse), args.output)
+    job.expire(args.keep)
+    return job.report().orderBy("snapshot_date", ascending=False)
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the landed snapshots with the warehouse, and count the polls by their status."""
+    polls = reconciling.reconcile_snapshots(args.landing, Warehouse(spark, args.warehouse), args.output)
+    return polls.groupBy("status").count()
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the warehouse to the database named by the spark.skyledger.jdbc.* settings."""
     return publishing.publish(Warehouse(spark, args.warehouse), configured_database(spark))
@@ -136,6 +150,8 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     enrich: ("warehouse", "output"),
     check: ("warehouse", "staged", "output"),
     compact: ("warehouse", "output"),
+    expire: ("warehouse", "output", "--keep"),
+    reconcile: ("landing", "warehouse", "output"),
     publish: ("warehouse",),
     query: ("name", "data", "--save"),
 }

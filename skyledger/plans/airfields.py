@@ -1,18 +1,20 @@
 """Airfields discovered from where aircraft stand, and the network of flights between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import sums
+from skyledger.functions.columns import known, sums
 from skyledger.functions.flying import count_observations, is_grounded
-from skyledger.functions.geo import cell_id, cell_of, is_located, map_cell, position
+from skyledger.functions.geo import cell_id, cell_of, distance_m, earth_centred, is_located, map_cell, position
 from skyledger.functions.times import HOUR
 from skyledger.operators.frames import stack
 from skyledger.operators.graph import connected_components, page_rank, shortest_paths
 from skyledger.operators.joins import lookup, measured
+from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import at_least, largest_first
 from skyledger.operators.timeline import Timeline
-from skyledger.plans.tracks import LOAD_ORDER
+from skyledger.plans.star import by_address
+from skyledger.plans.tracks import LEG, LOAD_ORDER, leg_terminals
 from skyledger.plans.traffic import AIRFIELD_CELLS_PER_DEGREE
 from skyledger.scratch import materialize, releases_spent_tables
 
@@ -48,6 +50,38 @@ def ground_sites(facts: DataFrame, cells_per_degree: int = 64, minimum: int = 3)
     return sites.drop("site")
 
 
+@releases_spent_tables
+def flight_airfields(
+    facts: DataFrame, aircraft: DataFrame, radius_m: float = 30_000.0, max_altitude: float = 3000.0
+) -> DataFrame:
+    """Every leg with the :func:`ground_sites` nearest its two ends, if within ``radius_m``, and the ``kind`` of flight.
+
+    An end whose take-off or landing was not seen still counts if the aircraft was no higher than ``max_altitude``.
+    """
+    legs, grid = materialize(leg_terminals(facts, max_altitude)), SearchGrid(radius_m, radii_per_cube=3)
+    sites = ground_sites(facts).select(cell_id("site_y", "site_x").alias("site"), position().alias("centre"))
+    leg = [*LEG, "leg_end"]
+    ends = legs.unpivot(leg, ["departure", "arrival"], "end", "place").where(known("place"))
+    around = measured(grid.reach(sites, earth_centred("centre"), "cube"))
+    options = lookup(grid.home(ends, earth_centred("place"), "cube"), around, ["cube"])
+    near = options.select(*leg, "end", distance_m("place", "centre").alias("metres"), "site")
+
+    def nearest(end: str) -> Column:
+        return F.min(F.when(F.col("end") == end, F.struct("metres", "site")))["site"]
+
+    every_leg = stack([near.where(F.col("metres") <= radius_m), legs.select(leg)]).groupBy(leg)
+    placed = every_leg.agg(nearest("departure").alias("origin"), nearest("arrival").alias("destination"))
+    kind = (
+        F.when(F.col("origin") == F.col("destination"), "local")
+        .when(known("origin", "destination"), "transfer")
+        .when(known("origin"), "outbound")
+        .when(known("destination"), "inbound")
+        .otherwise("unplaced")
+    )
+    cells = [column for end in ("origin", "destination") for column in cell_of(end, end)]
+    return by_address(placed.select(*leg, *cells, kind.alias("kind")), aircraft)
+
+
 def airfield_links(facts: DataFrame, max_seconds: int = 6 * HOUR) -> DataFrame:
     """Directed links between map cells, with their number of ``hops`` and the ``seconds`` of the fastest.
 

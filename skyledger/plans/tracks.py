@@ -105,6 +105,48 @@ def leg_points(facts: DataFrame, *readings: str) -> DataFrame:
     return labelled.select("aircraft_key", leg_start, "snapshot_ts", *readings)
 
 
+def leg_terminals(facts: DataFrame, max_altitude: float) -> DataFrame:
+    """One row per leg with its ``departure`` and ``arrival`` positions, where they can be told.
+
+    Each is the grounded point next to the leg or, failing that, its outermost position unless above ``max_altitude``.
+    """
+    fix = F.when(is_located(), F.struct(*AXES, "altitude"))
+    points = TRACKS.lay_out(facts).withColumns(dict.fromkeys(["opening", "closing", "first_fix", "last_fix"], fix))
+    edges = [F.min_by("opening", "snapshot_ts").alias("opening"), F.max_by("closing", "snapshot_ts").alias("closing")]
+    runs = STATUS_RUNS.find(points, *edges, earliest("first_fix"), latest("last_fix"), shared=["opening", "closing"])
+
+    def terminal(side: str, edge: str, own: str) -> Column:
+        standing = F.when(is_grounded(f"{side}_on_ground"), F.col(f"{side}_{edge}"))
+        return F.coalesce(standing, F.when(~holds(F.col(f"{own}.altitude") > max_altitude), F.col(own)))
+
+    departure, arrival = terminal("before", "closing", "first_fix"), terminal("after", "opening", "last_fix")
+    return _as_legs(runs, departure.alias("departure"), arrival.alias("arrival"))
+
+
+def flight_phases(facts: DataFrame, aircraft: DataFrame, level_rate: float = 1.0) -> DataFrame:
+    """The climbs, level stretches and descents of every leg, which join end to start.
+
+    A step between two known altitudes is level unless it rises or falls by over ``level_rate`` metres per second.
+    """
+    legs_in_time = Timeline("aircraft_key")
+    points = legs_in_time.lay_out(leg_points(facts, "altitude").where(known("altitude")))
+    steps = legs_in_time.steps_where(points, ["leg_start", "altitude"], F.col("previous.leg_start") == F.col("leg_start"))
+    rise, limit = F.col("altitude") - F.col("previous.altitude"), level_rate * F.col("seconds")
+    phase = F.when(rise > limit, "climb").when(rise < -limit, "descent").otherwise("level")
+    named = steps.withColumns(
+        {
+            "state": F.struct("leg_start", phase.alias("phase")),
+            "phase_start": F.col("previous.snapshot_ts"),
+            "start_altitude": F.col("previous.altitude"),
+            "end_altitude": F.col("altitude"),
+        }
+    )
+    measures = [earliest("phase_start"), *sums("seconds"), earliest("start_altitude"), latest("end_altitude")]
+    runs = Runs("aircraft_key", "state").find(legs_in_time.lay_out(named), *measures)
+    times = ["phase_start", F.col("run_end").alias("phase_end"), "seconds"]
+    return by_address(runs.select("aircraft_key", "state.*", *times, "start_altitude", "end_altitude"), aircraft)
+
+
 def ground_stops(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every stay on the ground with its length and place, and whether its landing and take-off were seen."""
     runs = STATUS_RUNS.find(_with_ends(TRACKS.lay_out(facts)), *_ends())

@@ -11,6 +11,16 @@ def flight_legs(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.flight_legs(*Warehouse(spark, folder).star())
 
 
+def flight_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flight's climbs, level stretches and descents, which show how airborne time is spent."""
+    return tracks.flight_phases(*Warehouse(spark, folder).star())
+
+
+def flight_airfields(spark: SparkSession, folder: str) -> DataFrame:
+    """The airfields at which each flight began and ended, also where its take-off or landing was not seen."""
+    return airfields.flight_airfields(*Warehouse(spark, folder).star())
+
+
 def ground_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Every stay on the ground with its length and place."""
     return tracks.ground_stops(*Warehouse(spark, folder).star())

@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs import loading, maintenance, publishing
+from skyledger.jobs import loading, maintenance, publishing, reconciling
 from skyledger.jobs.reporting import write_enriched
+from skyledger.jobs.retention import Retention
 from skyledger.jobs.summaries import DailySummary
 from skyledger.operators.frames import row_counts, stack
 from skyledger.plans import quality, star
@@ -65,6 +66,21 @@ def compact_facts(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.compact_facts(DataFolder(spark, folder), new_folder(spark, "compacted"))
 
 
+def expire_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all but the last two weeks of a copy of the facts to an archive, and report on the whole history by day."""
+    warehouse = _new_warehouse(spark).create()
+    warehouse.fact_table.append(DataFolder(spark, folder).fact_table.read())
+    retention = Retention(warehouse, new_folder(spark, "expired"))
+    retention.expire()
+    return retention.report()
+
+
+def reconcile_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the landing folder with the warehouse poll by poll, and write out what is missing or differs."""
+    data = DataFolder(spark, folder)
+    return reconciling.reconcile_snapshots(data.landing, data, new_folder(spark, "reconciled"))
+
+
 def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The outages of the collection, so that missing polls are not read as idle aircraft."""
     return quality.collection_gaps(DataFolder(spark, folder).facts())

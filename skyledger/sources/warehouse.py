@@ -82,10 +82,10 @@ class Warehouse:
     def reserve_observation_keys(self, count: int) -> int:
         """Set aside ``count`` keys above all used so far and return the first.
 
-        The last key handed out is noted beside the facts, so only the first load has to scan for the maximum. It is
+        The last key handed out is noted in the folder, so only the first load has to scan for the maximum. It is
         noted before the facts are written: a failed load leaves a gap in the keys, never a repeat.
         """
-        note = f"{self.fact_table.path}/_last_key"
+        note = f"{self.folder}/_last_observation_key"
         noted = filesystem.read_note(self.spark, note) or ""
         last = int(noted) if noted.endswith("\n") else self.facts().agg(or_zero(F.max("observation_key"))).first()[0]
         filesystem.write_note(self.spark, note, f"{last + count}\n")
