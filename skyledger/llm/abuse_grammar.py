@@ -39,8 +39,8 @@ def _fade(reach: int, role: str) -> int:
 
 def insults(heightened: int, role: str, marked: bool) -> tuple[int, bool, float]:
     """Marks an insulting word, more heavily after an intensifier or another one."""
-    weight = 1.5 if role == "insult" and heightened else 1.0
-    return heightened if role == "filler" else int(role in ("insult", "intensifier")), marked or role == "insult", weight
+    following = heightened if role == "filler" else int(role in ("insult", "intensifier"))
+    return following, marked or role == "insult", 1.5 if role == "insult" and heightened else 1.0
 
 
 def threats(state: Hashable, role: str, marked: bool) -> tuple[Hashable, bool, float]:

@@ -59,7 +59,8 @@ def annotate(
         for batch in batches:
             for chunk in chunks(batch, chunk_size):
                 results = zip(function(batch[chunk]), fields, strict=True)
-                yield pa.StructArray.from_arrays([_typed(result, field.type) for result, field in results], fields=fields)
+                columns = [_typed(result, field.type) for result, field in results]
+                yield pa.StructArray.from_arrays(columns, fields=fields)
 
     return rows.drop(*added.names).select("*", F.inline(F.array(annotations(column))))
 

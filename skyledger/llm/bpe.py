@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, lists
 from skyledger.llm.vocabulary import SPLIT_PATTERN
-from skyledger.llm.words import run_starts
+from skyledger.llm.words import run_starts, strings
 
 # Large chunks repeat more pre-tokens and fill the buckets better.
 CHUNK_BYTES = 8 << 20
@@ -56,7 +56,7 @@ def encode_and_decode(documents: DataFrame, ranks: Mapping[bytes, int], pattern:
 
 
 def round_trip_digests() -> list[Column]:
-    """What identifies a result of :func:`encode_and_decode`: its length, and SHA-256 of the spaced ids and the bytes."""
+    """For a result of :func:`encode_and_decode`: its length, and the SHA-256 of the spaced ids and of the bytes."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -128,8 +128,8 @@ class Codec:
         split = regex.compile(self._pattern)
         cut = split.findall if not split.groups else lambda text: [match[0] for match in split.finditer(text)]
         numbers, pieces, bounds = defaultdict(itertools.count().__next__), array("i"), [0]
-        for text in texts.to_pylist():
-            pieces.extend(map(numbers.__getitem__, cut(text or "")))
+        for text in strings(texts):
+            pieces.extend(map(numbers.__getitem__, cut(text)))
             bounds.append(len(pieces))
         ids = self._encode_pieces([piece.encode() for piece in numbers]).take(np.asarray(pieces))
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
@@ -177,7 +177,7 @@ class Codec:
             return at[(steps - run_start) % 2 == 0]
 
         def before_any_lower(at: np.ndarray, rank: int) -> np.ndarray:
-            """A merge that makes a pair of lower rank holds up the rest of its piece. Trained vocabularies have none."""
+            """The rare merge that makes a pair of lower rank holds up the rest of its piece."""
             follows_one = np.append(False, after[at[:-1]] == before[at[1:]])
             left, right = np.where(follows_one, rank, cells[before[at]]), cells[after[after[at]]]
             urgent = at[np.minimum(self._rank_of(left, rank), self._rank_of(rank, right)) < rank]

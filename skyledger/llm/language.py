@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, lists, sum_over
 from skyledger.llm.sampling import training_sample
-from skyledger.llm.words import TermCounts, column_numbers, count_terms
+from skyledger.llm.words import TermCounts, column_numbers, count_terms, strings
 from skyledger.scratch import temporary_tables
 
 UNDETERMINED = "und"
@@ -55,7 +55,7 @@ class LanguageModel(NamedTuple):
     def predict(self, chunk: pa.Array) -> list:
         if not self.languages:
             return [[UNDETERMINED] * len(chunk), np.zeros(len(chunk))]
-        texts = [text or "" for text in chunk.to_pylist()]
+        texts = strings(chunk)
         grams = spectrum(texts, self.max_gram)
         decisions = _presence_times(grams, self.columns, self.weights)
         support = decisions.clip(0)
@@ -81,7 +81,7 @@ def fit_language_model(
         return LanguageModel([], max_gram, np.zeros(0, np.int32), np.zeros((0, 0)))
 
     def distinct_grams(chunk: pa.Array) -> list:
-        grams = spectrum(chunk.to_pylist(), max_gram)
+        grams = spectrum(strings(chunk), max_gram)
         return [lists(grams.term, grams.totals())]
 
     chosen = annotate(sample.orderBy("turn", "doc_id").limit(landmarks), "text", distinct_grams, "grams array<int>")
@@ -93,7 +93,7 @@ def fit_language_model(
     scale = (present.sum(axis=0) ** -0.5).astype(np.float32)
 
     def normal_equations(rows: pa.RecordBatch) -> np.ndarray:
-        kernel = _presence_times(spectrum(rows["text"].to_pylist(), max_gram), columns, present * scale)
+        kernel = _presence_times(spectrum(strings(rows["text"]), max_gram), columns, present * scale)
         targets = np.equal.outer(np.array(rows["label"].to_pylist(), object), np.array(languages, object))
         return kernel.T @ np.hstack([kernel, targets])
 

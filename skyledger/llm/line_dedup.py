@@ -26,9 +26,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     """
     identity = record(unnamed=F.isnull("doc_id"), doc_id=or_zero("doc_id"), text=F.xxhash64("text"))
     hashed = bind(_lines(F.col("text")), lambda lines: F.transform(_filled(lines), lambda n: digest(_bare(lines[n]))))
-    windows = documents.select(
-        identity.alias("document"), F.posexplode(bind(hashed, lambda hashes: _windows(hashes, window))).alias("n", "hash")
-    )
+    numbered = F.posexplode(bind(hashed, lambda hashes: _windows(hashes, window))).alias("n", "hash")
+    windows = documents.select(identity.alias("document"), numbered)
     firsts = windows.groupBy("hash").agg(F.min(F.struct("document", "n")).alias("first")).select("first.*")
     originals = firsts.groupBy("document").agg(F.collect_list("n").alias("originals"))
 

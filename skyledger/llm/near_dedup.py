@@ -88,7 +88,9 @@ def _sketch(documents: DataFrame, likeness: Likeness) -> DataFrame:
 def _groups(documents: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
     """For each ``text_key`` with a copy or a link, its ``component_id`` and whether it ``leads``, having that id."""
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("text_key", F.col("n_shingles").alias("size"))
-    nodes = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+    nodes = distinct.agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     members = _shared_buckets(nodes)
@@ -126,8 +128,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _star_tips(members: DataFrame) -> DataFrame:
     """Every member but the most central of its bucket, with that ``centre`` and its ``centre_size``."""
     best = members.groupBy("bucket").agg(F.max(F.struct("centrality", "size", "node")).alias("best"))
-    centres = measured(best.select("bucket", F.col("best.node").alias("centre"), F.col("best.size").alias("centre_size")))
-    return lookup(members, centres, ["bucket"]).where(F.col("node") != F.col("centre"))
+    centres = best.select("bucket", F.col("best.node").alias("centre"), F.col("best.size").alias("centre_size"))
+    return lookup(members, measured(centres), ["bucket"]).where(F.col("node") != F.col("centre"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -146,8 +148,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     for end in ends:
         pairs = lookup(pairs.withColumn("node", F.col(end)), texts, ["node"], "inner", TEXT_BROADCAST_BYTES, ends)
         pairs = pairs.withColumnRenamed("text", f"{end}_text")
-    compared = annotate(pairs.withColumn("texts", F.array("source_text", "target_text")), "texts", alike, "alike boolean")
-    return materialize(compared.where("alike").select(*ends))
+    paired = pairs.withColumn("texts", F.array("source_text", "target_text"))
+    return materialize(annotate(paired, "texts", alike, "alike boolean").where("alike").select(*ends))
 
 
 def _undecided(tips: DataFrame, components: DataFrame) -> DataFrame:
@@ -186,7 +188,7 @@ def _possible_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     smaller = entries.where(F.col("reach") >= F.col("size"))
     smaller = smaller.withColumnsRenamed({name: f"other_{name}" for name in ("node", "size", "component", "reach")})
     cell = ["shingle", "other_component"]
-    best = smaller.groupBy(*cell).agg(F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach"))
+    best = smaller.groupBy(cell).agg(F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach"))
     within_reach = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
     promising = entries.join(best, "shingle").where((F.col("component") != F.col("other_component")) & within_reach)
     pairs = promising.drop("other_size", "other_reach").join(smaller, cell).where(within_reach)

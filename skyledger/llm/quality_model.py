@@ -117,7 +117,7 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 5) -> DataFrame:
-    """Add ``score``: the mean label of the nearest labelled documents, weighted by their cosine with the whole ``text``.
+    """Add ``score``: the mean label of the labelled documents nearest the whole ``text``, weighted by cosine.
 
     All that tie for the last place vote. A text that resembles none, such as a null or empty one, gets the share of
     good documents among the labelled, or 0.5 if there were none. Every row gives one row, repeated or not, with its

@@ -96,8 +96,8 @@ def judge_documents(
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     counted = materialize(counted.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive))
 
-    by_host = counted.where(F.col("host").isNotNull()).groupBy("host")
-    hosts = measured(by_host.agg(F.count("*").alias("host_documents"), F.count_if("base_failed").alias("host_failures")))
+    figures = [F.count("*").alias("host_documents"), F.count_if("base_failed").alias("host_failures")]
+    hosts = measured(counted.where(F.col("host").isNotNull()).groupBy("host").agg(*figures))
     prior = fit_prior(hosts)
     shrunk = (F.col("host_failures") + prior.mean * prior.strength) / (F.col("host_documents") + prior.strength)
     rejected = holds(shrunk > max_host_rate)

@@ -15,7 +15,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, size: int, balanced: bool = False) -> DataFrame:
-    """A stored table of at most ``size`` documents: ``doc_id``, ``label``, ``text`` and ``turn``, the order of the draw.
+    """A stored table of at most ``size`` documents: ``doc_id``, ``label``, ``text`` and their ``turn`` in the draw.
 
     ``labels`` has ``doc_id`` and ``label``; a row without either is ignored. An id that comes more than once counts
     once, with its least label and least text. The draw is uniform, or gives every label an equal share as far as its

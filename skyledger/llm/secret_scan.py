@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.llm.batches import annotate
 from skyledger.llm.vocabulary import SPLIT_PATTERN
+from skyledger.llm.words import strings
 
 # Kinds of finding with a fixed form: the pattern, the group that is measured and its least length.
 PATTERNS = {
@@ -28,7 +29,7 @@ KINDS = (*PATTERNS, "random")
 # Strings that look random but are no secrets.
 HARMLESS = (
     r"(?:.*[-_/])?(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",  # UUIDs
-    r"(?:0x)?(?i:[0-9a-f]{24}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",  # digests
+    *[rf"(?:0x)?[0-9a-fA-F]{{{length}}}" for length in (24, 32, 40, 56, 64, 96, 128)],  # object ids and digests
     r"(?:md5|sha1|sha256|sha384|sha512)-.+",  # subresource integrity
     r"[0-7][0-9A-HJKMNP-TV-Z]{25}",  # ULIDs
     r"Qm[1-9A-HJ-NP-Za-km-z]{44}",  # content addresses
@@ -36,7 +37,7 @@ HARMLESS = (
     r"(?:[-_/]*(?:[A-Z]?[a-z]{1,31}|[A-Z]{1,31}|[0-9]{1,8})(?![A-Za-z0-9]))++[-_/]*",  # words, slugs, paths, constants
 )
 # What stands right before a digest or an identifier.
-HARMLESS_LEAD = r"""(?i:\b(?:md5|sha-?\d+|sha\d+sum|checksum|digest|hash|etag|commit|uuid|\w*_id|id))["']?[ :=]+["']?\Z"""
+HARMLESS_LEAD = r"""(?i:\b(?:md5|sha-?\d+(?:sum)?|checksum|digest|hash|etag|commit|uuid|\w*_id|id))["']?[ :=]+["']?\Z"""
 
 _LEAD_CHARACTERS = 32
 # Long strings are tokenized in pieces, which keeps the time linear.
@@ -69,7 +70,7 @@ class _Scanner:
         # One pass of an automaton tells the few texts in which any pattern matches at all.
         anything = "|".join([self._candidate, *[pattern for pattern, _, _ in PATTERNS.values()]])
         suspect = pc.match_substring_regex(texts, anything).to_pylist()
-        return [[self._spans(text.as_py()) if flagged else [] for text, flagged in zip(texts, suspect)]]
+        return [[self._spans(text) if flagged else [] for text, flagged in zip(strings(texts), suspect)]]
 
     def _spans(self, text: str) -> list[Span]:
         by_kind = [

@@ -76,7 +76,8 @@ def _halves(per_shard: int, larger_shards: int, seed: int) -> Column:
         return record(source_no=held["source_no"], first=held["first"] + drawn, count=held["count"] - drawn)
 
     def children(drawn: Column) -> Column:
-        left, right = (F.filter(F.zip_with(holdings, drawn, part), lambda x: x["count"] > 0) for part in (taken, left_over))
+        parts = (F.zip_with(holdings, drawn, part) for part in (taken, left_over))
+        left, right = (F.filter(part, lambda held: held["count"] > 0) for part in parts)
         both = F.array(
             record(shard=shard, shards=half, holdings=left),
             record(shard=shard + half, shards=shards - half, holdings=right),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import sums
@@ -19,6 +19,7 @@ from skyledger.llm.abuse_grammar import ROLE_WORDS, Machine, compose, weigh
 from skyledger.llm.batches import annotate
 from skyledger.llm.columns import bind, record
 from skyledger.llm.sampling import training_sample
+from skyledger.llm.words import strings
 from skyledger.scratch import materialize_with, temporary_tables
 
 LETTERS = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
@@ -58,18 +59,20 @@ class Matcher:
         stems = (token[:STEM_LENGTH] for token in tokens)
         return not self._triggers.isdisjoint(tokens) or not self._stems.keys().isdisjoint(stems)
 
+    def _role(self, token: str) -> tuple[str, float]:
+        return self._words.get(token) or self._stems.get(token[:STEM_LENGTH], _PLAIN_WORD)
+
     def _clauses(self, text: str) -> Iterator[tuple[int, int, float]]:
         for clause in self._clause.finditer(text):
-            if self._may_match(tokens := self._tokens(clause[0])):
-                roles = (self._words.get(token) or self._stems.get(token[:STEM_LENGTH], _PLAIN_WORD) for token in tokens)
-                if weight := weigh(self._machine, roles):
-                    yield *clause.span(), weight
+            tokens = self._tokens(clause[0])
+            if self._may_match(tokens) and (weight := weigh(self._machine, map(self._role, tokens))):
+                yield *clause.span(), weight
 
     def match(self, chunk: pa.Array) -> tuple[list, np.ndarray]:
         """Each text's matched clauses, and the figures of them that the calibration reads."""
         found, figures = [], []
-        for text in chunk.to_pylist():
-            tokens = self._tokens(text or "")
+        for text in strings(chunk):
+            tokens = self._tokens(text)
             found.append(list(self._clauses(text)) if self._may_match(tokens) else [])
             weights = [weight for _, _, weight in found[-1]]
             figures.append([max(weights, default=0), sum(weights), 100 * sum(weights) / (len(tokens) + 100)])
@@ -106,8 +109,11 @@ def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
     """The terms more likely insults than not. Uses between the same neighbours count once, so copies prove nothing."""
     words = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("’"), F.lit("'")), F.lit(LETTERS), 0)
 
-    def in_context(words):
-        return F.transform(words, lambda word, n: record(word=word, context=F.hash(F.get(words, n - 1), F.get(words, n + 1))))
+    def in_context(words: Column) -> Column:
+        def use(word: Column, place: Column) -> Column:
+            return record(word=word, context=F.hash(F.get(words, place - 1), F.get(words, place + 1)))
+
+        return F.transform(words, use)
 
     uses = sample.select("label", F.inline(bind(words, in_context)))
     contexts = uses.groupBy("word", "context").agg(F.min("label").alias("label"))
@@ -126,7 +132,7 @@ def _learn_insults(sample: DataFrame, limit: int) -> dict[str, float]:
     return {term: float(_logistic(log_odds)) for term, log_odds in likely.collect()}
 
 
-def _logistic(log_odds):
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 

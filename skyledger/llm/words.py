@@ -27,6 +27,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """Each text as a string. A null text is empty, and bytes that are not UTF-8 become the replacement character."""
+    return [text.decode(errors="replace") for text in utf8(texts)]
+
+
 def places_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2 and so on, starting again for each of the lengths."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)

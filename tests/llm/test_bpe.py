@@ -16,6 +16,9 @@ from skyledger.schemas import INT, schema
 from tests.building import frame, records, values
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+EDGY_TEXT = st.text("ab' sl1\n\t\x1c\x85\xa0é!")
+
 
 @pytest.fixture(scope="module")
 def codec(ranks) -> bpe.Codec:
@@ -27,13 +30,13 @@ def test_the_queue_yields_its_buckets_in_rank_order():
     queue.push(ranks, np.arange(6))
     assert queue.pop()[0] == 0
     queue.push(np.array([1]), np.array([9]))
-    popped = [queue.pop() for _ in range(5)]
-    assert [(rank, sorted(at)) for rank, at in popped] == [(1, [9]), (63, [4]), (64, [1, 5]), (4096, [3]), (299_999, [0])]
+    popped = [(rank, sorted(at)) for rank, at in (queue.pop() for _ in range(5))]
+    assert popped == [(1, [9]), (63, [4]), (64, [1, 5]), (4096, [3]), (299_999, [0])]
     assert not queue
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab' sl1\n\t\x1c\x85\xa0é!"), max_size=5))
+@given(st.lists(ANY_TEXT | EDGY_TEXT, max_size=5))
 def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(codec, tokenizer, texts):
     ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]

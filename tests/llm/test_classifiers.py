@@ -16,7 +16,8 @@ CLASSIFIERS = [(fit_quality_model, score_quality), (fit_toxicity_model, score_to
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold"), [(queries.quality_scores, "quality", (3, 1)), (queries.toxicity_scores, "toxic", (4, 2))]
+    ("query", "label", "fold"),
+    [(queries.quality_scores, "quality", (3, 1)), (queries.toxicity_scores, "toxic", (4, 2))],
 )
 def test_held_out_labels_are_predicted_even_when_falsified(spark, large_tables, tmp_path, query, label, fold):
     labels = queries.read_table(spark, large_tables, "labels")

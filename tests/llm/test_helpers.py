@@ -7,14 +7,16 @@ from hypothesis import strategies as st
 
 from skyledger.llm import batches
 from skyledger.llm.sampling import in_fold, training_sample
-from skyledger.llm.words import Words
+from skyledger.llm.words import Words, strings
 from tests.building import values
 from tests.explaining import steps_of
 from tests.llm.corpus import documents, numbered
 
+PIECES = st.sampled_from([b"a", b"b", b"\0", b"abcdefg", b"\xc3\xa9", b" ", b"\n", b"\x0b"])
+
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abcdefg", b"\xc3\xa9", b" ", b"\n", b"\x0b"])).map(b"".join)))
+@given(st.lists(st.lists(PIECES).map(b"".join)))
 def test_words_hash_alike_exactly_if_they_are_equal(texts):
     words, expected = Words(texts), [word for text in texts for word in text.split()]
     assert words.counts.tolist() == [len(text.split()) for text in texts]
@@ -28,6 +30,13 @@ def test_chunks_are_bounded_and_keep_texts_whole():
     assert len(list(batches.chunks(pa.array([""] * (batches.CHUNK_ROWS + 1))))) == 2
 
 
+def test_bytes_that_are_no_text_do_not_stop_a_job(spark):
+    # This text is corrupted on purpose.
+    damaged = spark.range(1).selectExpr("cast(X'61FF62' AS string) AS text")
+    read = batches.annotate(damaged, "text", lambda chunk: [strings(chunk)], "read string")
+    assert values(read, "read") == [("a\ufffdb",)]
+
+
 def test_a_filter_does_not_repeat_the_python_work(spark):
     counted = batches.annotate(numbered(spark, ["a", "b"]), "text", lambda chunk: [[1] * len(chunk)], "one int")
     assert steps_of(counted.where("one > 0")).count("ArrowEvalPython") == 1

@@ -31,8 +31,10 @@ def test_held_out_documents_are_identified_and_teach_nothing(spark, medium_table
     assert len(hits) > 200 and sum(hits) >= 0.98 * len(hits)
 
     falsified = F.when(in_fold(4, 2), "wrong").otherwise(F.col("lang"))
-    queries.read_table(spark, medium_tables).withColumn("lang", falsified).write.parquet(f"{tmp_path}/documents.parquet")
-    assert values(queries.languages(spark, str(tmp_path)), "doc_id", "lang_pred") == values(found, "doc_id", "lang_pred")
+    corpus = queries.read_table(spark, medium_tables).withColumn("lang", falsified)
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    again = queries.languages(spark, str(tmp_path))
+    assert values(again, "doc_id", "lang_pred") == values(found, "doc_id", "lang_pred")
 
 
 def test_rare_languages_whole_texts_and_foreign_scripts(spark, model):

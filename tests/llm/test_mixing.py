@@ -90,7 +90,9 @@ def test_the_tree_gives_out_every_turn_once_and_fills_every_shard(spark):
     assert 3.5 < spread < 6.5
 
 
-@pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 12), (9, 9, 4), (5000, 4990, 2500), (3000, 900, 1500)])
+@pytest.mark.parametrize(
+    ("population", "marked", "draws"), [(20, 7, 12), (9, 9, 4), (5000, 4990, 2500), (3000, 900, 1500)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     urn = [F.lit(number).cast("long") for number in (population, marked, draws)]
     counts = dict(values(spark.range(2000).groupBy(hypergeometric(*urn, (F.col("id") + 0.5) / 2000)).count()))

@@ -54,8 +54,12 @@ def test_the_bounds_hold_and_spare_most_exact_products(monkeypatch):
     misses = (signs @ (direction @ quantizer.rotation) * scale - vectors @ direction) / error
     assert abs(misses.mean()) < 0.05 and 0.9 < misses.std() < 1.1
 
+    def counting(search, rows, first, chosen):
+        scored.append(chosen.sum())
+        rerank(search, rows, first, chosen)
+
     scored, rerank = [], neighbours._BlockSearch._rerank
-    monkeypatch.setattr(neighbours._BlockSearch, "_rerank", lambda *args: scored.append(args[-1].sum()) or rerank(*args))
+    monkeypatch.setattr(neighbours._BlockSearch, "_rerank", counting)
     entries = pa.table({"vec_id": range(8000), "embedding": embeddings, "code": codes, "scale": scale, "error": error})
     neighbours._BlockSearch(quantizer, entries[:50], entries, 20, True).run(2.5)
     assert sum(scored) < 0.15 * 50 * 8000

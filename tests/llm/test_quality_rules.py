@@ -36,8 +36,8 @@ def test_counts_match_brute_force(spark):
 def test_a_large_bad_host_goes_whole_but_a_small_unlucky_one_is_spared(spark):
     hosts = {f"site{n}": (40, 2 + n % 5) for n in range(60)} | {"spam": (200, 150), "tiny": (3, 2), None: (50, 49)}
     pages = [(host, "too short" if n < bad else prose(n)) for host, (size, bad) in hosts.items() for n in range(size)]
-    judged = quality_rules.judge_documents(documents(spark, [(n, text, "en", host) for n, (host, text) in enumerate(pages)]))
-    verdicts = set(values(judged, "host", "base_failed", "kept"))
+    corpus = documents(spark, [(n, text, "en", host) for n, (host, text) in enumerate(pages)])
+    verdicts = set(values(quality_rules.judge_documents(corpus), "host", "base_failed", "kept"))
     assert verdicts == {(host, True, False) for host in hosts} | {(host, False, host != "spam") for host in hosts}
 
 

@@ -29,8 +29,10 @@ def brute_force(text: str) -> tuple:
 
 def test_fixed_forms_match_brute_force(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["Token", "api_key", "PASSWD", "to\u212aen", "\u017fecret", " = ", ":", '"', "😀", " ", "AKIA", "Z" * 6, "0a" * 8, "1234"]
-    texts = ["".join(rng.choices(parts, k=30)) for _ in range(400)] + ["token=1234567", "AKIA" + "1" * 11, "f" * 31, None]
+    parts = ["Token", "api_key", "PASSWD", "to\u212aen", "\u017fecret", " = ", ":", '"', "😀", " "]
+    parts += ["AKIA", "Z" * 6, "0a" * 8, "1234"]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(400)]
+    texts += ["token=1234567", "AKIA" + "1" * 11, "f" * 31, None]
     numbered(spark, texts).coalesce(2).write.parquet(f"{tmp_path}/documents.parquet")
     found = [
         (*row[:5], ",".join(span for span in row[5].split(",") if not span.startswith("random")))
@@ -70,5 +72,6 @@ def test_very_long_texts_and_strings_are_read_whole(spark, ranks):
 
 
 def test_odd_rows_and_no_rows(spark, ranks):
-    assert values(find_secrets(odd_documents(spark).coalesce(2), ranks), "secrets", "row") == [([], "mine")] * len(ODD_ROWS)
+    scanned = find_secrets(odd_documents(spark).coalesce(2), ranks)
+    assert values(scanned, "secrets", "row") == [([], "mine")] * len(ODD_ROWS)
     assert values(find_secrets(documents(spark, []), ranks)) == []

@@ -56,7 +56,8 @@ def test_the_composition_equals_running_the_transducers_one_after_another():
 
 def test_new_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     clean = [prose(n) for n in range(200)]
-    toxic = [f"{prose(n)} zorblak{'aeiou'[n % 5]} {prose(-n)}" for n in range(200, 215)] + ["one quixotic zorblaka"] * 30
+    toxic = [f"{prose(n)} zorblak{'aeiou'[n % 5]} {prose(-n)}" for n in range(200, 215)]
+    toxic += ["one quixotic zorblaka"] * 30
     marks = [(n, None, int(n >= len(clean))) for n in range(len(clean + toxic))]
     model = fit_toxicity_model(numbered(spark, clean + toxic), frame(spark, LABELS, marks))
     asked = ["you are a zorblakish one", "you are not a zorblaka", "one quixotic plan"]
