@@ -34,7 +34,7 @@ def reconcile_snapshots(landing: str, warehouse: Warehouse, output: str) -> Data
 
 
 def compare_states(states: DataFrame, facts: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Per address and poll, the first readings ``landed`` and ``loaded``, their ``outcome`` and the facts ``doubled``."""
+    """Per address and poll, the first readings ``landed`` and ``loaded``, the ``outcome`` and facts ``doubled``."""
     readings = F.struct(*READINGS.names)
     firsts = first_arrivals(states).withColumnRenamed("baro_altitude", "altitude")
     landed = firsts.select("snapshot_ts", "icao24", *ARRIVAL, readings.alias("landed"))

@@ -56,7 +56,8 @@ def split_shared_address(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     by_stretch = lookup(disputed(labelled), measured(track_of), ["chain"]).select("node", "track_no")
     assigned = lookup(disputed(points), measured(by_stretch), ["node"], "left")
     track_no = F.when(~_at_origin(), F.col("track_no")).alias("track_no")
-    return by_address(assigned.select("aircraft_key", track_no, "snapshot_ts", *LOAD_ORDER, "callsign", *AXES), aircraft)
+    shown = assigned.select("aircraft_key", track_no, "snapshot_ts", *LOAD_ORDER, "callsign", *AXES)
+    return by_address(shown, aircraft)
 
 
 def _at_origin() -> Column:
@@ -117,7 +118,7 @@ def _ends_and_starts(chains: DataFrame, horizon: int) -> tuple[DataFrame, DataFr
 
 
 def _best_links(pairs: DataFrame, horizon: int, *objections: Column) -> DataFrame:
-    """The flyable continuations that both ends prefer to any other: those without objections first, then the closest."""
+    """The flyable continuations that both ends prefer: those without objections first, then the closest."""
     seconds = _elapsed("end", "start")
     follows = seconds.between(0, horizon) & (F.col("end") < F.col("start")) & _reachable("end", "start")
     apart = (seconds + distance_m("end", "start") / _METRES_PER_SECOND).alias("apart")
@@ -148,7 +149,8 @@ def _shared_addresses(labelled: DataFrame, sightings: DataFrame) -> DataFrame:
     evidence = sightings.select(F.col("node").alias("chain"), (F.col("fixes") >= needed).alias("solid"))
     # A stretch that ends late in the day is also seen from the next one.
     days = F.sequence(*[F.floor((F.col("end.second") + shift) / DAY) for shift in (0, MAX_GAP)])
-    before = F.lag(F.struct("end", "solid", "last_callsign")).over(Window.partitionBy("aircraft_key", "day").orderBy("start"))
+    in_day = Window.partitionBy("aircraft_key", "day").orderBy("start")
+    before = F.lag(F.struct("end", "solid", "last_callsign")).over(in_day)
     paired = labelled.join(evidence, "chain").withColumn("day", F.explode(days)).withColumn("before", before)
     believed = (F.col("solid") & F.col("before.solid")) | (F.col("first_callsign") != F.col("before.last_callsign"))
     return paired.where(believed & ~_reachable("before.end", "start")).select("aircraft_key").distinct()

@@ -94,7 +94,7 @@ class _Network:
         degrees = links.groupBy("source").agg(F.ceil(F.count("*") / lane_links).alias("lanes"))
         hubs = measured(degrees.where(F.col("lanes") > 1))
         ends = links.select(F.explode(F.array("source", "target")).alias("node"))
-        nodes = (ends.union(nodes) if nodes else ends).distinct()
+        nodes = (ends if nodes is None else ends.union(nodes)).distinct()
         own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(True).alias("own"))
         laned = lookup(stack([links.withColumn("own", F.lit(False)), own]), hubs, ["source"], "left").fillna(1, "lanes")
         self._key = ["source"] if hubs.isEmpty() else ["source", "lane"]
@@ -132,10 +132,10 @@ def page_rank(
 ) -> DataFrame:
     """``node`` and ``score`` for distinct links with a ``weight``. Scores sum to 1. Pass a stored table.
 
-    A node's score is one unit plus the damped shares that flow in. What the scores lack of that is passed on until it is
-    less than ``tolerance`` of their total. Scaling them at the end is the same as letting nodes without links out spread
-    theirs evenly. After every few passes, the scores leap to the combination of those passes that leaves least lacking
-    (reduced rank extrapolation), for as long as that beats what plain passes guarantee.
+    A node's score is one unit plus the damped shares that flow in. What the scores lack of that is passed on until it
+    is less than ``tolerance`` of their total. Scaling them at the end is the same as letting nodes without links out
+    spread theirs evenly. After every few passes, the scores leap to the combination of those passes that leaves least
+    lacking (reduced rank extrapolation), for as long as that beats what plain passes guarantee.
     """
     leaving = measured(links.groupBy("source").agg(F.sum("weight").alias("leaving")))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize
+from skyledger.operators.joins import lookup, measured
 
 PEER_GROUP = ["peer_level", "peer_group"]
 
@@ -29,7 +28,7 @@ class PeerGroups:
 
     def attach(self, rows: DataFrame, figures: DataFrame) -> DataFrame:
         """Add ``peer_level`` and the figures of each row's first large enough group; nulls if it has none."""
-        trusted = materialize(figures.where(F.col("size") >= self.minimum_size))
+        trusted = measured(figures.where(F.col("size") >= self.minimum_size))
         names = [name for name in trusted.columns if name != "peer_group"]
         found = rows
         for level in range(len(self.levels)):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import or_zero
 from skyledger.functions.geo import AXES
 from skyledger.operators.frames import stack
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.scratch import materialize
 
 # Send this module's code along with the tasks, so that executors need not have the package installed.
@@ -41,7 +41,7 @@ def simplify_paths(points: DataFrame, path: list[str], tolerance: float, task_po
         if largest <= task_points:
             ready.append(pending)
             break
-        oversized = materialize(sizes.where(F.col("count") > task_points).drop("count"))
+        oversized = measured(sizes.where(F.col("count") > task_points).drop("count"))
         ready.append(lookup(pending, oversized, part, "left_anti"))
         pending = materialize(_split_once(lookup(pending, oversized, part, "left_semi"), part, tolerance))
 
@@ -72,10 +72,10 @@ def _split_once(points: DataFrame, part: list[str], tolerance: float) -> DataFra
         for axis in AXES
     ]
     is_end = (second == first) | (second == last)
-    measured = lookup(points, materialize(ends), part).withColumn("miss", F.hypot(*misses))
-    beyond = measured.where(~is_end & (F.col("miss") > tolerance))
+    with_misses = lookup(points, measured(ends), part).withColumn("miss", F.hypot(*misses))
+    beyond = with_misses.where(~is_end & (F.col("miss") > tolerance))
     cuts = beyond.groupBy(*part).agg(F.min_by(second, F.struct(-F.col("miss"), second)).alias("cut"))
-    marked = lookup(measured, materialize(cuts), part, "left")
+    marked = lookup(with_misses, measured(cuts), part, "left")
     earlier = marked.where(F.coalesce(second <= F.col("cut"), is_end))
     later = marked.where(second >= F.col("cut")).withColumn("part", F.col("cut"))
     return earlier.unionByName(later).select(*points.columns)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, holds, known, or_zero
 from skyledger.functions.times import DAY, add_seconds, period_number, seconds_between
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.joins import lookup
-from skyledger.scratch import materialize
+from skyledger.operators.joins import lookup, measured
 
 TIME = "snapshot_ts"
 SLICE = "_slice"
@@ -117,7 +116,7 @@ class Timeline:
         crowded = dated.groupBy(*day).count().where(F.col("count") > DAY).drop("count")
         if crowded.isEmpty():
             return rows
-        crowded = materialize(crowded)
+        crowded = measured(crowded)
         thinned = first_per_key(lookup(dated, crowded, day, "left_semi"), [TIME, self.key], self.first_by)
         return lookup(dated, crowded, day, "left_anti").unionByName(thinned).select(rows.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import any_of, known, sums
 from skyledger.functions.times import snapshot_date
 from skyledger.operators.frames import stack
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.plans.star import GRAIN
 from skyledger.schemas import READINGS
 from skyledger.scratch import materialize
@@ -25,7 +25,7 @@ def split_repeats(facts: DataFrame) -> Compaction:
     Repeats are found from the keys alone, so only the few facts involved have their readings compared.
     """
     repeated = facts.groupBy(*GRAIN).agg(F.min("observation_key").alias("kept_key"), F.count("*").alias("copies"))
-    marked = lookup(facts, materialize(repeated.where(F.col("copies") > 1).drop("copies")), GRAIN, "left")
+    marked = lookup(facts, measured(repeated.where(F.col("copies") > 1).drop("copies")), GRAIN, "left")
     is_first = F.coalesce("kept_key", "observation_key") == F.col("observation_key")
     involved = materialize(marked.where(known("kept_key")))
     kept_readings = [F.col(name).alias(f"kept_{name}") for name in READINGS.names]

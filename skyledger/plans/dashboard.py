@@ -51,7 +51,7 @@ def altitude_histogram(facts: DataFrame) -> DataFrame:
 
 
 def dashboard_points(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Everything the dashboard shows, as ``series``, ``ordinal``, ``label`` and ``value``, from two scans of the facts."""
+    """All that the dashboard shows, as ``series``, ``ordinal``, ``label`` and ``value``, from two fact scans."""
     tallied = summary(facts)
     polls = number_rows(traffic_by_snapshot(facts).drop("avg_speed"), "ordinal", ["snapshot_ts"]).rows
     totals = overall_utilization(polls).withColumn("aircraft", overall(aircraft, F.count("*")))

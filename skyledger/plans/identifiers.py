@@ -8,9 +8,8 @@ from skyledger.functions.columns import holds, known, sums
 from skyledger.functions.flying import utilization_pct
 from skyledger.functions.marks import address_to_mark, canonical_mark, mark_to_address
 from skyledger.operators.frames import stack
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.plans.star import activity
-from skyledger.scratch import materialize
 
 
 def encode_marks(rows: DataFrame, name: str = "icao24") -> DataFrame:
@@ -51,5 +50,5 @@ def utilization_by_mark(typed: DataFrame, facts: DataFrame, aircraft: DataFrame)
     """Utilization for every distinct spelling in a hand-typed ``mark`` column; 0 if invalid or never observed."""
     spellings = encode_marks(typed.select("mark").where(known("mark")).distinct())
     flown = activity(facts).join(aircraft, "aircraft_key").groupBy("icao24").agg(*sums("observations", "airborne"))
-    figures = lookup(spellings, materialize(flown), ["icao24"], "left").fillna(0, ["observations", "airborne"])
+    figures = lookup(spellings, measured(flown), ["icao24"], "left").fillna(0, ["observations", "airborne"])
     return figures.select("mark", "icao24", "observations", "airborne", utilization_pct())

@@ -4,7 +4,7 @@ A ``path`` is a flat array of earth-centred coordinates in whole metres: x, y an
 the second, and so on. The stations are evenly spaced along the way flown, so a path does not depend on speed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column, or_zero
@@ -18,7 +18,6 @@ from skyledger.scratch import materialize, releases_spent_tables
 
 STATIONS = 9
 
-# No window holds more than one day of a leg.
 _LEG_DAY = [*LEG, "day"]
 
 
@@ -64,9 +63,14 @@ def _speed(earlier: str, later: str) -> Column:
     return F.try_divide(distance_m(earlier, later), seconds_between(f"{earlier}.snapshot_ts", f"{later}.snapshot_ts"))
 
 
+def _windows() -> tuple[WindowSpec, WindowSpec]:
+    """The fixes of one day of a leg, and one row per day of it. Neither holds all the points of a long leg."""
+    return Window.partitionBy(*_LEG_DAY).orderBy("fix.snapshot_ts"), Window.partitionBy(*LEG).orderBy("day")
+
+
 def _with_neighbours(fixes: DataFrame) -> DataFrame:
     """Add the leg's ``previous`` and ``next`` fix. Across midnight they come from the ends of the leg's other days."""
-    in_day, over_days = Window.partitionBy(*_LEG_DAY).orderBy("fix.snapshot_ts"), Window.partitionBy(*LEG).orderBy("day")
+    in_day, over_days = _windows()
     days = fixes.groupBy(*_LEG_DAY).agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
     beyond = {"previous": F.lag("last").over(over_days), "next": F.lead("first").over(over_days)}
     overnight = days.withColumns(beyond).where(F.coalesce(*beyond).isNotNull()).select(*_LEG_DAY, *beyond)
@@ -77,7 +81,7 @@ def _with_neighbours(fixes: DataFrame) -> DataFrame:
 
 def _with_distance_flown(steps: DataFrame) -> DataFrame:
     """Add the distance ``flown`` so far and the leg's ``length``: sums within the day plus those of its other days."""
-    in_day, over_days = Window.partitionBy(*_LEG_DAY).orderBy("fix.snapshot_ts"), Window.partitionBy(*LEG).orderBy("day")
+    in_day, over_days = _windows()
     days = steps.groupBy(*_LEG_DAY).agg(F.sum("step").alias("own"))
     earlier = F.sum("own").over(before_here(over_days)).alias("on_earlier_days")
     other = (F.sum("own").over(Window.partitionBy(*LEG)) - F.col("own")).alias("on_other_days")

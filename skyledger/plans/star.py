@@ -43,7 +43,7 @@ def first_sightings(states: DataFrame) -> DataFrame:
 
 def unseen_aircraft(states: DataFrame, aircraft: DataFrame) -> DataFrame:
     """The first sightings of the addresses that the dimension does not have yet."""
-    return first_sightings(lookup(states, aircraft.select("icao24"), ["icao24"], "left_anti"))
+    return first_sightings(states).join(aircraft, "icao24", "left_anti")
 
 
 def with_new_keys(newcomers: DataFrame, aircraft: DataFrame) -> Numbered:
@@ -122,7 +122,7 @@ def load_metrics(staged: DataFrame, aircraft: DataFrame, facts: DataFrame) -> Da
     first_file = F.min("source_file").alias("source_file")
     first_reports = accepted.groupBy("snapshot_ts", "icao24").agg(first_file)
     inserted = not_yet_observed(attach_keys(first_reports, aircraft, "left"), facts)
-    newcomers = lookup(accepted, aircraft.select("icao24"), ["icao24"], "left_anti").groupBy("icao24").agg(first_file)
+    newcomers = accepted.groupBy("icao24").agg(first_file).join(aircraft, "icao24", "left_anti")
     tallies = stack(
         [
             lines.select("source_file", F.lit(1).alias("row_count"), F.col("refused").cast("int").alias("rejected")),

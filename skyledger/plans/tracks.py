@@ -15,7 +15,7 @@ from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED, is_airborne, is_grou
 from skyledger.functions.geo import AXES, distance_m, is_located, position
 from skyledger.functions.times import add_seconds, seconds_between
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.operators.simplify import simplify_paths
 from skyledger.operators.timeline import Runs, Timeline, earliest, last_known, latest, number_in_time, up_to_here
 from skyledger.plans.star import GRAIN, by_address
@@ -99,7 +99,7 @@ def leg_points(facts: DataFrame, *readings: str) -> DataFrame:
     track = TRACKS.lay_out(facts.select(*GRAIN, *LOAD_ORDER, "on_ground", *readings)).drop(*LOAD_ORDER)
     points = materialize(STATUS_RUNS.cut(track))
     continued = STATUS_RUNS.pieces(points).where(is_airborne() & (F.col("run_start") < F.col("piece_start")))
-    starts = materialize(continued.select("aircraft_key", "piece_start", "run_start"))
+    starts = measured(continued.select("aircraft_key", "piece_start", "run_start"))
     labelled = lookup(points.where(is_airborne()), starts, ["aircraft_key", "piece_start"], "left")
     leg_start = F.coalesce("run_start", "piece_start").alias("leg_start")
     return labelled.select("aircraft_key", leg_start, "snapshot_ts", *readings)
@@ -130,7 +130,8 @@ def flight_phases(facts: DataFrame, aircraft: DataFrame, level_rate: float = 1.0
     """
     legs_in_time = Timeline("aircraft_key")
     points = legs_in_time.lay_out(leg_points(facts, "altitude").where(known("altitude")))
-    steps = legs_in_time.steps_where(points, ["leg_start", "altitude"], F.col("previous.leg_start") == F.col("leg_start"))
+    same_leg = F.col("previous.leg_start") == F.col("leg_start")
+    steps = legs_in_time.steps_where(points, ["leg_start", "altitude"], same_leg)
     rise, limit = F.col("altitude") - F.col("previous.altitude"), level_rate * F.col("seconds")
     phase = F.when(rise > limit, "climb").when(rise < -limit, "descent").otherwise("level")
     named = steps.withColumns(

@@ -107,7 +107,7 @@ def database_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare a new warehouse's three tables, fill them from the folder, and declare them again, which keeps their rows.
+    """Declare a new warehouse's three tables, fill them from the folder, and declare them again, keeping their rows.
 
     Returns every column as the catalog has it, with its table's rows and its own non-null values as SQL users see them.
     """

@@ -72,7 +72,7 @@ def newest_file(spark: SparkSession, location: str, names: FileNames) -> OneFile
 def read_documents(
     spark: SparkSession, location: str, names: FileNames = ANY_FILE, skip: DataFrame | None = None
 ) -> DataFrame:
-    """One row of ``file_name`` and ``body`` per matching file. Those whose ``file_name`` is in ``skip`` are not read."""
+    """One row of ``file_name`` and ``body`` per matching file. Files named in ``skip`` are not read."""
     files = _wanted(spark, location, names, skip)
     return spread(files, "file_name") if is_packed(location) else _as_documents(read_listed(files, location))
 
@@ -122,7 +122,8 @@ def read_lines(
 def _wanted(spark: SparkSession, location: str, names: FileNames, skip: DataFrame | None = None) -> DataFrame:
     """The rows of a packed folder, or of an ordinary folder's listing, that match and are not to be skipped."""
     packed = is_packed(location)
-    files = (spark.read.schema(DOCUMENT).parquet(location) if packed else list_folder(spark, location)).where(names.match())
+    everything = spark.read.schema(DOCUMENT).parquet(location) if packed else list_folder(spark, location)
+    files = everything.where(names.match())
     if skip is None:
         return files
     fresh = files.join(skip.select("file_name"), "file_name", "left_anti")

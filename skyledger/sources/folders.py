@@ -44,7 +44,8 @@ def list_folder(spark: SparkSession, location: str) -> DataFrame:
         entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(path))
         files = (entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_")))
         while batch := list(itertools.islice(files, _BATCH_NAMES)):
-            yield pa.RecordBatch.from_pylist([{"file_name": x.base_name, "path": x.path, "size": x.size} for x in batch])
+            rows = [{"file_name": file.base_name, "path": file.path, "size": file.size} for file in batch]
+            yield pa.RecordBatch.from_pylist(rows)
 
     return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, path string, size long")
 
@@ -58,7 +59,8 @@ def read_listed(files: DataFrame, location: str, block_bytes: int | None = None)
     length = F.lit(block_bytes) if block_bytes else F.col("size") + 1
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("size"), length)))
     blocks = blocks.withColumn("stop", F.least(F.col("block") + length, "size"))
-    blocks, figures = materialize_with(blocks, cost=or_zero(F.sum(F.col("stop") - F.col("block") + _OPENING_COST_BYTES)))
+    cost = F.col("stop") - F.col("block") + _OPENING_COST_BYTES
+    blocks, figures = materialize_with(blocks, cost=or_zero(F.sum(cost)))
 
     def reading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = fs.FileSystem.from_uri(address)

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 from skyledger.functions.columns import known
 from skyledger.functions.geo import AXES
 from skyledger.functions.times import HOUR, add_seconds, period_number
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, measured
 from skyledger.plans import tracks
 from skyledger.schemas import ARRIVAL, STAGED_STATE
-from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 from skyledger.streaming.job import StreamJob
 
@@ -49,7 +48,7 @@ class TrackEvents(StreamJob):
 
         last_affected = add_seconds("snapshot_ts", self.reach)
         affected = F.sequence(period_number("snapshot_ts", HOUR), period_number(last_affected, HOUR))
-        revised = materialize(batch.select("icao24", F.explode(affected).alias("hour")).distinct())
+        revised = measured(batch.select("icao24", F.explode(affected).alias("hour")).distinct())
         leading_up = F.sequence(F.col("hour") - math.ceil(self.reach / HOUR), F.col("hour"))
         needed = revised.withColumn("hour", F.explode(leading_up)).distinct()
 

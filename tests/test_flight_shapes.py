@@ -129,9 +129,9 @@ def test_simultaneous_senders_are_told_apart_and_stray_fixes_are_no_sender(spark
     for step in (5, 6):
         at_origin[step] |= {"latitude": 0.0, "longitude": 0.0}
         elsewhere[step] |= {"latitude": 12.0, "longitude": 34.0}
-    points = models.split_shared_address(spark, folder_of(tmp_path, [flight(1), northern, northern, at_origin, elsewhere]))
-    homes = [(address, track, round(latitude)) for address, track, latitude in values(points, "icao24", "track_no", "latitude")]
-    assert homes == [("1", 1, 46)] * 13 + [("1", 2, 56)] * 13
+    folder = folder_of(tmp_path, [flight(1), northern, northern, at_origin, elsewhere])
+    points = models.split_shared_address(spark, folder).withColumn("home", F.round("latitude"))
+    assert values(points, "icao24", "track_no", "home") == [("1", 1, 46)] * 13 + [("1", 2, 56)] * 13
 
 
 def test_separated_tracks_have_no_jumps_left(spark, medium_tables):

@@ -96,7 +96,8 @@ def test_means_are_exact_before_rounding(spark, numbers, mean):
 
 
 @pytest.mark.parametrize(
-    ("extremes", "mean"), [([1e13], "100000100.0"), ([-3e13, 5], "-299999900.0"), ([1e300, -1e300], "100.0"), ([1e300], None)]
+    ("extremes", "mean"),
+    [([1e13], "100000100.0"), ([-3e13, 5], "-299999900.0"), ([1e300, -1e300], "100.0"), ([1e300], None)],
 )
 def test_no_value_is_too_large_to_count_in_a_mean(spark, extremes, mean):
     usual = spark.range(100_000 - len(extremes)).selectExpr("100D AS x")

@@ -52,7 +52,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 10**6])
 def test_blocks_cut_no_line_and_lose_no_empty_one(spark, tmp_path, block_bytes):
-    folder = write_files(tmp_path / "odd name%20#", {"a": "one\n\nlonger than a block\r\né\nlast", "b": "\n\n", "c": "", "_d": "x"})
+    files = {"a": "one\n\nlonger than a block\r\né\nlast", "b": "\n\n", "c": "", "_d": "x"}
+    folder = write_files(tmp_path / "odd name%20#", files)
     expected = [("a", n, line.encode()) for n, line in enumerate(["one", "", "longer than a block", "é", "last"], 1)]
     assert values(read_lines(spark, folder, block_bytes=block_bytes)) == [*expected, ("b", 1, b""), ("b", 2, b"")]
 

@@ -11,7 +11,8 @@ from tests.failing import crash_on, data_files
 
 def test_expiry_survives_stops_takes_late_facts_and_frees_no_key(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse")).create()
-    layout, facts = warehouse.fact_table.layout, keyed([fact(1, 2 * DAY), fact(1, DAY), fact(1, DAY - 1), fact(2, -DAY)])
+    layout = warehouse.fact_table.layout
+    facts = keyed([fact(1, 2 * DAY), fact(1, DAY), fact(1, DAY - 1), fact(2, -DAY)])
     warehouse.fact_table.append(frame(spark, layout, facts))
 
     def started() -> Retention:
@@ -49,7 +50,8 @@ def test_reconciling_names_every_way_in_which_a_poll_can_go_wrong(spark, tmp_pat
         "etats_4.json": snapshot(3, vector("a")),
         "etats_5.json": "",
     }
-    facts = [fact(1, 0, None), fact(1, 1, None, callsign="STORED"), fact(2, 1), fact(1, 2, None), fact(1, 2), fact(1, 4)]
+    facts = [fact(1, 0, None), fact(1, 1, None, callsign="STORED"), fact(2, 1)]
+    facts += [fact(1, 2, None), fact(1, 2), fact(1, 4)]
     data = write_tables(tmp_path / "data", fact_observation=keyed(facts), dim_aircraft=[(1, "a"), (2, "b")])
     report = reconcile_snapshots(write_files(tmp_path / "landing", polls), Warehouse(spark, data), str(tmp_path))
 
