@@ -23,8 +23,8 @@ from skyledger.plans.star import GRAIN, by_address
 from skyledger.plans.tracks import LOAD_ORDER, MAX_GAP
 from skyledger.scratch import materialize, materialize_with, releases_spent_tables
 
-# Two fixes of one instant that are no farther apart than this can be one aircraft heard twice.
-SAME_PLACE_M = 2000.0
+# A fix can be a minute older than its poll, so positions that disagree by this much can still be of one aircraft.
+STALENESS_M = 60 * MAX_PLAUSIBLE_SPEED
 
 # The fixes that it takes to believe in a sender, if it moves and if it does not. A stuck sensor does not move.
 MOVING_FIXES, STANDING_FIXES = 3, 6
@@ -70,7 +70,7 @@ def _elapsed(earlier: str, later: str) -> Column:
 
 def _reachable(earlier: str, later: str) -> Column:
     seconds = _elapsed(earlier, later)
-    return distance_m(earlier, later) <= F.when(seconds == 0, SAME_PLACE_M).otherwise(MAX_PLAUSIBLE_SPEED * seconds)
+    return distance_m(earlier, later) <= F.when(seconds == 0, STALENESS_M).otherwise(MAX_PLAUSIBLE_SPEED * seconds)
 
 
 def _with_stretch(facts: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def _merged(labelled: DataFrame) -> DataFrame:
 
 
 def _shared_addresses(labelled: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The addresses in which a stretch cannot be reached from the one before, and both are to be believed."""
+    """The addresses in which a stretch is far out of reach of the one before, and both are to be believed."""
     needed = F.when(distance_m("start", "end") > 0, MOVING_FIXES).otherwise(STANDING_FIXES)
     evidence = sightings.select(F.col("node").alias("chain"), (F.col("fixes") >= needed).alias("solid"))
     # A stretch that ends late in the day is also seen from the next one.
@@ -153,7 +153,8 @@ def _shared_addresses(labelled: DataFrame, sightings: DataFrame) -> DataFrame:
     before = F.lag(F.struct("end", "solid", "last_callsign")).over(in_day)
     paired = labelled.join(evidence, "chain").withColumn("day", F.explode(days)).withColumn("before", before)
     believed = (F.col("solid") & F.col("before.solid")) | (F.col("first_callsign") != F.col("before.last_callsign"))
-    return paired.where(believed & ~_reachable("before.end", "start")).select("aircraft_key").distinct()
+    excess = distance_m("before.end", "start") - MAX_PLAUSIBLE_SPEED * _elapsed("before.end", "start")
+    return paired.where(believed & (excess > STALENESS_M)).select("aircraft_key").distinct()
 
 
 def _track_numbers(sightings: DataFrame) -> DataFrame:

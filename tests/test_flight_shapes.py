@@ -129,7 +129,8 @@ def test_simultaneous_senders_are_told_apart_and_stray_fixes_are_no_sender(spark
     for step in (5, 6):
         at_origin[step] |= {"latitude": 0.0, "longitude": 0.0}
         elsewhere[step] |= {"latitude": 12.0, "longitude": 34.0}
-    folder = folder_of(tmp_path, [flight(1), northern, northern, at_origin, elsewhere])
+    heard_twice = [*flight(4), flight(4)[6] | {"latitude": 46.2}]
+    folder = folder_of(tmp_path, [flight(1), northern, northern, at_origin, elsewhere, heard_twice])
     points = models.split_shared_address(spark, folder).withColumn("home", F.round("latitude"))
     assert values(points, "icao24", "track_no", "home") == [("1", 1, 46)] * 13 + [("1", 2, 56)] * 13
 
