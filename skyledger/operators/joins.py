@@ -13,7 +13,7 @@ from skyledger.functions.columns import or_zero
 from skyledger.scratch import materialize, materialize_with
 
 BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 100
+HOT_KEYS = 10_000
 SALTS = 512
 ROWS_PER_SALT = 500
 SAMPLED_SHARE = 0.01
@@ -91,11 +91,14 @@ def deal_into_hands(
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, salt_by: Sequence[str]) -> DataFrame:
     # The sample only decides which keys are salted; every row is joined. It is stored so that both sides agree.
+    # Keys are known by their hash, which has a fixed size and stands for a null key too.
+    key_hash = F.xxhash64(*[F.col(name).try_cast(dict(rows.dtypes)[name]) for name in key])
+    rows, table = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT)).alias("_salts")
-    frequent = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).agg(needed).where(F.col("_salts") > 1)
-    hottest = frequent.orderBy(F.desc("_salts")).limit(HOT_KEYS)
+    sampled = rows.select("_key_hash").sample(SAMPLED_SHARE, seed=0).groupBy("_key_hash").agg(needed)
+    hottest = sampled.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEYS)
     hot = F.broadcast(materialize(hottest.withColumn("_salts", F.least("_salts", F.lit(SALTS)).cast("int"))))
-    salts = F.coalesce("_salts", F.lit(1))
-    scattered = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.drop("_salts").join(copied.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    salts, helpers = F.coalesce("_salts", F.lit(1)), ["_key_hash", "_salts"]
+    scattered = rows.join(hot, "_key_hash", "left").withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+    copied = table.join(hot, "_key_hash", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.drop(*helpers).join(copied.drop(*helpers), [*key, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import graph
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.joins import fits_in, lookup
+from skyledger.operators.joins import fits_in, lookup, measured
 from skyledger.operators.numbering import number_rows, with_greatest_before
 from skyledger.operators.peers import PEER_GROUP, PeerGroups
 from skyledger.operators.ranking import exact_percentiles, top_k, with_rank
@@ -128,6 +128,22 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert values(lookup(rows, table, ["key"], how, broadcast_bytes=0)) == values(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_shared_among_tasks_even_if_it_is_null(spark, hot):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(30_000).withColumn("key", F.lit(hot).cast("long"))
+    joined = lookup(rows, session.range(10).toDF("key"), ["key"], "left", broadcast_bytes=0)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
+
+
+def test_a_measured_table_is_not_sized_again(spark):
+    table = measured(spark.range(10).selectExpr("id AS key", "struct('four' AS text) AS nested"))
+    with mock.patch.object(type(table), "agg", side_effect=AssertionError("sized again")):
+        assert fits_in(table, 440) and not fits_in(table, 439)
+
+
 def test_size_check_counts_text(spark):
     rows = spark.range(1000).select(F.repeat(F.col("id").cast("string"), 1000).alias("text"))
     assert fits_in(rows, 4_000_000)
