@@ -190,6 +190,7 @@ def _possible_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     cell = ["shingle", "other_component"]
     best = smaller.groupBy(cell).agg(F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach"))
     within_reach = (F.col("other_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("other_reach"))
-    promising = entries.join(best, "shingle").where((F.col("component") != F.col("other_component")) & within_reach)
-    pairs = promising.drop("other_size", "other_reach").join(smaller, cell).where(within_reach)
+    promising = lookup(entries, measured(best), ["shingle"]).where(F.col("component") != F.col("other_component"))
+    promising = measured(promising.where(within_reach).drop("other_size", "other_reach"))
+    pairs = lookup(smaller, promising, cell).where(within_reach)
     return pairs.select(F.least("node", "other_node"), F.greatest("node", "other_node"))

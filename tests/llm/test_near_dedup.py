@@ -10,6 +10,7 @@ from skyledger.llm import near_dedup, queries
 from skyledger.llm.minhash import Sketcher, hashed_shingles
 from skyledger.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from skyledger.llm.statements import NEAR_DUPLICATES
+from skyledger.operators import joins
 from skyledger.schemas import LONG, TEXT, schema
 from tests import brute_force
 from tests.building import frame, values
@@ -75,8 +76,9 @@ def test_signatures_agree_as_often_as_the_sets_overlap(length, shift):
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(similarity, abs=0.02)
 
 
-def test_the_query_matches_its_sql(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TEXT_BROADCAST_BYTES", 0)
+def test_the_query_matches_its_sql_when_no_table_is_small_enough_to_broadcast(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(joins, "fits_in", lambda rows, limit: False)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 40)
     database = duckdb.connect()
     database.sql(f"CREATE VIEW documents AS SELECT * FROM '{medium_tables}/documents.parquet'")
     assert_same_rows(queries.near_duplicates(spark, medium_tables).toArrow(), pa.table(database.sql(NEAR_DUPLICATES)))
