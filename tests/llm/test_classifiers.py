@@ -42,6 +42,13 @@ def test_odd_rows_and_labels(spark, fit, score):
     assert len({value for doc_id, value, _ in scores if doc_id in (5, 6, 7)}) == 1
 
 
+@pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
+def test_only_empty_texts_of_one_kind_to_learn_from(spark, fit, score):
+    corpus = numbered(spark, ["", None, "some text"])
+    scores = values(score(corpus, fit(corpus, frame(spark, LABELS, [(0, 1, 1), (1, 1, 1)]))), "score")
+    assert len(scores) == 3 and all(0.3 < value <= 1 for (value,) in scores)
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 def test_no_rows_to_learn_from_or_to_score(spark, fit, score):
     model = fit(documents(spark, []), frame(spark, LABELS, []))

@@ -73,6 +73,17 @@ def test_no_rows_give_no_rows(spark):
     assert values(mixing.plan_mix(documents(spark, []), F.lit(1)).usage()) == []
 
 
+def test_thousands_of_sources_meet_their_targets(spark):
+    rows = [(n, "word " * (n % 7), "en", f"source {n % 2500}") for n in range(6000)]
+    plan = mixing.plan_mix(documents(spark, rows), mixing.weights_in_turn(5, 2, 1), 1.5, shard_blocks=1024)
+    assert_meets_targets(plan.usage(), rows)
+
+
+def test_a_corpus_without_words_has_targets_of_zero(spark):
+    rows = [(1, "", "en", "a"), (2, None, "en", None)]
+    assert_meets_targets(mixing.plan_mix(documents(spark, rows), mixing.weights_in_turn(5, 2, 1), 1.5).usage(), rows)
+
+
 def test_too_many_sources_are_refused_rather_than_broadcast(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RECIPE_BYTES", 100)
     with pytest.raises(ValueError, match="list of sources"):
