@@ -20,6 +20,8 @@ def test_from_landed_files_to_a_report(tmp_path, capsys):
     run("load", cleaned, warehouse)
     assert "|2|1|1|" in run("load-registry", extract, warehouse)
     assert "|Canada|5|4|80.0|" in run("query", "utilization_by_country", warehouse)
+    assert "|ok|5|" in run("reconcile", landing, warehouse, str(tmp_path / "reconciled"))
+    assert "|2025-11-01|5|0|0|1|5|4|1|80.0|" in run("expire", warehouse, str(tmp_path / "expired"), "--keep", "1")
 
 
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):

@@ -208,3 +208,11 @@ def test_models_answer_with_next_to_no_training_data(spark, tmp_path):
     assert values(models.forecast_traffic(spark, folder), "actual", "forecast") == [(1.0, None)]
     assert values(models.fill_missing_altitude(spark, folder), "predicted_altitude") == [(5.0,)]
     assert values(models.predict_idle_week(spark, folder)) == []
+
+
+@pytest.mark.parametrize(("training_weeks", "examples"), [(2, 2), (None, 8)])
+def test_the_weeks_to_learn_idleness_from_are_a_choice(spark, tmp_path, training_weeks, examples):
+    always_flying = keyed(fact(1, day * DAY) for day in range(70))
+    folder = DataFolder(spark, write_tables(tmp_path, fact_observation=always_flying, dim_aircraft=[(1, "a")]))
+    predictions = idleness.predict_idle_week(*folder.star(), training_weeks)
+    assert values(predictions, "idle_probability") == [(1 / (examples + 2),)]
