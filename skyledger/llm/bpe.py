@@ -9,7 +9,7 @@ entries that it outdates, so the time is about linear in the bytes, however long
 import itertools
 from array import array
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, lists
 from skyledger.llm.vocabulary import SPLIT_PATTERN
-from skyledger.llm.words import run_starts, strings
+from skyledger.llm.words import run_starts, strings, utf8
 
-# Large chunks repeat more pre-tokens and fill the buckets better.
-CHUNK_BYTES = 8 << 20
+# Large chunks repeat more pre-tokens and fill the buckets better, but take some thirty times their size in memory.
+CHUNK_BYTES = 4 << 20
 
 _NO_RANK = 2**31 - 1
+_CELLS_AT_ONCE = 1 << 17
 
 
 def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -125,14 +126,21 @@ class Codec:
         self._part_of_lower = {*left[joined < left].tolist(), *right[joined < right].tolist()}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._pattern != SPLIT_PATTERN:
+            return self._split_and_encode(texts)
+        segments, bounds = _segments(texts)
+        distinct = segments.dictionary_encode()
+        return _concatenated(self._split_and_encode(distinct.dictionary).take(distinct.indices), bounds)
+
+    def _split_and_encode(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self._pattern)
         cut = split.findall if not split.groups else lambda text: [match[0] for match in split.finditer(text)]
         numbers, pieces, bounds = defaultdict(itertools.count().__next__), array("i"), [0]
         for text in strings(texts):
             pieces.extend(map(numbers.__getitem__, cut(text)))
             bounds.append(len(pieces))
-        ids = self._encode_pieces([piece.encode() for piece in numbers]).take(np.asarray(pieces))
-        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        ids = self._encode_pieces([piece.encode() for piece in numbers])
+        return _concatenated(ids.take(np.asarray(pieces)), bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(self._gap).to_numpy()
@@ -186,7 +194,8 @@ class Codec:
             piece_start = gaps[gaps.searchsorted(at) - 1]
             return at[urgent.searchsorted(at) == urgent.searchsorted(piece_start)]
 
-        enqueue(places[:-1])
+        for first in range(0, len(cells), _CELLS_AT_ONCE):
+            enqueue(places[:-1][first : first + _CELLS_AT_ONCE])
         while queue:
             rank, bucket = queue.pop()
             bucket = np.sort(bucket[waiting_for[bucket] == rank])
@@ -200,3 +209,23 @@ class Codec:
             after[at] = following = after[absorbed]
             before[following] = at
             enqueue(np.concatenate([before[at], at]))
+
+
+def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that follows a visible ASCII character, and where each text's segments start.
+
+    No pre-token of the standard pattern spans such a place, so the pattern need only be run on the distinct segments.
+    """
+    parts = utf8(texts)
+    data, starts = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 127)
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return segments, cuts.searchsorted(starts)
+
+
+def _concatenated(ids: pa.ListArray, bounds: Sequence[int]) -> pa.ListArray:
+    """One list of all the lists between each bound and the next."""
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
