@@ -22,6 +22,9 @@ from skyledger.scratch import materialize, materialize_with, release, releases_s
 # The recipe, one row per source, is broadcast and is the root of the splitting tree.
 RECIPE_BYTES = 32 << 20
 
+# Each shard is put together by a task of its own. Beyond this many, shards are dealt among the tasks in turn.
+MAX_TASKS = 100_000
+
 # A prime above any quota, so that multiplying by it permutes a source's turns.
 _STRIDE = 2**61 - 1
 
@@ -31,6 +34,7 @@ class MixPlan(NamedTuple):
 
     rows: DataFrame
     places: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``source``, ``copies``."""
@@ -92,7 +96,7 @@ def plan_mix(
     taken = in_blocks.join(drawn, ["source_no", "block"]).where(middle < F.col("target"))
     copy = ["source_no", "offset", "epoch"]
     position = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), *copy), *copy)) - 1
-    return MixPlan(rows, taken.select("serial", "row_key", "epoch", "shard", position.alias("position")))
+    return MixPlan(rows, taken.select("serial", "row_key", "epoch", "shard", position.alias("position")), shards)
 
 
 @releases_spent_tables
@@ -102,12 +106,13 @@ def mix(documents: DataFrame, weight: Column, seed: int = 0, **options: float) -
     See :func:`plan_mix` for the options and the odd cases. All other columns come along unchanged.
     """
     documents = documents.drop("shard", "position", "epoch")
-    places = plan_mix(documents, weight, seed=seed, **options).places
+    _, places, shards = plan_mix(documents, weight, seed=seed, **options)
     # Equal rows travel once per shard, however many there are.
     wanted = places.groupBy("shard", "row_key").agg(F.collect_list(F.struct("position", "epoch")).alias("copies"))
     contents = documents.select(_row_key(documents, seed).alias("row_key"), F.struct("*").alias("row"))
-    shards = wanted.join(contents.dropDuplicates(["row_key"]), "row_key").repartition("shard")
-    return shards.select("row.*", "shard", F.inline("copies")).sortWithinPartitions("shard", "position")
+    filled = wanted.join(contents.dropDuplicates(["row_key"]), "row_key")
+    by_shard = filled.repartitionById(min(shards, MAX_TASKS), (F.col("shard") % MAX_TASKS).cast("int"))
+    return by_shard.select("row.*", "shard", F.inline("copies")).sortWithinPartitions("shard", "position")
 
 
 def _row_key(documents: DataFrame, seed: int) -> Column:
