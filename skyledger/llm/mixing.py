@@ -109,7 +109,9 @@ def mix(documents: DataFrame, weight: Column, seed: int = 0, **options: float) -
     _, places, shards = plan_mix(documents, weight, seed=seed, **options)
     # Equal rows travel once per shard, however many there are.
     wanted = places.groupBy("shard", "row_key").agg(F.collect_list(F.struct("position", "epoch")).alias("copies"))
-    contents = documents.select(_row_key(documents, seed).alias("row_key"), F.struct("*").alias("row"))
+    # With exactly the stored key's type, the join needs no cast and so reuses the shuffle that drops equal rows.
+    row_key = _row_key(documents, seed).cast(places.schema["row_key"].dataType)
+    contents = documents.select(row_key.alias("row_key"), F.struct("*").alias("row"))
     filled = wanted.join(contents.dropDuplicates(["row_key"]), "row_key")
     by_shard = filled.repartitionById(min(shards, MAX_TASKS), (F.col("shard") % MAX_TASKS).cast("int"))
     return by_shard.select("row.*", "shard", F.inline("copies")).sortWithinPartitions("shard", "position")

@@ -11,7 +11,7 @@ from skyledger.llm import mixing, queries
 from skyledger.llm.splitting_tree import hypergeometric, split_quotas
 from skyledger.schemas import INT, LONG, schema
 from tests.building import frame, records, values
-from tests.explaining import steps_of
+from tests.explaining import plan_of, steps_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, words_of
 
 SKEWED = [(n, prose(n, 1 + n % 23), "en", ["hot", "hot", "hot", "b", "é", "Z", None][n % 7]) for n in range(400)]
@@ -110,3 +110,10 @@ def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     for k in range(min(marked, draws) + 1):
         chance = math.comb(marked, k) * math.comb(population - marked, draws - k) / math.comb(population, draws)
         assert abs(counts.get(k, 0) - 2000 * chance) <= 1
+
+
+def test_the_texts_are_shuffled_only_to_meet_the_plan_and_to_reach_their_shard(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(mixing.mix(documents(session, SKEWED), F.lit(1), **SMALL_SHARDS))
+    assert len(re.findall(r"\) Exchange\nInput .*(?:\brow|first)#", plan)) == 2
