@@ -7,9 +7,7 @@ entries that it outdates, so the time is about linear in the bytes, however long
 """
 
 import itertools
-from array import array
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +20,8 @@ from skyledger.llm.batches import annotate, lists
 from skyledger.llm.vocabulary import SPLIT_PATTERN
 from skyledger.llm.words import run_starts, strings, utf8
 
-# Large chunks repeat more pre-tokens and fill the buckets better, but take some thirty times their size in memory.
-CHUNK_BYTES = 4 << 20
+# Large chunks repeat more pre-tokens and fill the buckets better, but take some twenty times their size in memory.
+CHUNK_BYTES = 6 << 20
 
 _NO_RANK = 2**31 - 1
 _CELLS_AT_ONCE = 1 << 17
@@ -135,12 +133,9 @@ class Codec:
     def _split_and_encode(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self._pattern)
         cut = split.findall if not split.groups else lambda text: [match[0] for match in split.finditer(text)]
-        numbers, pieces, bounds = defaultdict(itertools.count().__next__), array("i"), [0]
-        for text in strings(texts):
-            pieces.extend(map(numbers.__getitem__, cut(text)))
-            bounds.append(len(pieces))
-        ids = self._encode_pieces([piece.encode() for piece in numbers])
-        return _concatenated(ids.take(np.asarray(pieces)), bounds)
+        pieces = pa.array(map(cut, strings(texts)), pa.list_(pa.large_binary()), size=len(texts))
+        distinct = pieces.values.dictionary_encode()
+        return _concatenated(self._encode_pieces(utf8(distinct.dictionary)).take(distinct.indices), pieces.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(self._gap).to_numpy()
@@ -226,6 +221,6 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return segments, cuts.searchsorted(starts)
 
 
-def _concatenated(ids: pa.ListArray, bounds: Sequence[int]) -> pa.ListArray:
+def _concatenated(ids: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
     """One list of all the lists between each bound and the next."""
     return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)

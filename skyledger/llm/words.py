@@ -24,7 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; a null text has none."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(texts: pa.Array) -> list[str]:
