@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, lists
-from skyledger.llm.vocabulary import SPLIT_PATTERN
+from skyledger.llm.vocabulary import SPLIT_PATTERN, as_in_tiktoken
 from skyledger.llm.words import run_starts, strings, utf8
 
 # Large chunks repeat more pre-tokens and fill the buckets better, but take some twenty times their size in memory.
@@ -108,7 +108,7 @@ class Codec:
     """A vocabulary as arrays. A token's rank is also its id, and every single byte must be a token."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = dict(ranks), pattern
+        self._ranks, self._pattern, self._is_standard = dict(ranks), as_in_tiktoken(pattern), pattern == SPLIT_PATTERN
         self._gap = max(ranks.values()) + 1
         spelled = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(spelled.get, range(self._gap + 1)), pa.binary())
@@ -124,7 +124,7 @@ class Codec:
         self._part_of_lower = {*left[joined < left].tolist(), *right[joined < right].tolist()}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._pattern != SPLIT_PATTERN:
+        if not self._is_standard:
             return self._split_and_encode(texts)
         segments, bounds = _segments(texts)
         distinct = segments.dictionary_encode()

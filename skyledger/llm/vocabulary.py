@@ -1,7 +1,12 @@
-"""Rank files of byte-level tokenizers, in the format of the tiktoken library."""
+"""Rank files and split patterns of byte-level tokenizers, read as the tiktoken library reads them."""
 
 import base64
+import functools
 import os
+import sys
+
+import regex
+import tiktoken
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -17,3 +22,33 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE), "rb") as lines:
         entries = [line.split() for line in lines if line.strip()]
     return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
+def as_in_tiktoken(pattern: str) -> str:
+    """The pattern for ``regex``, with each Unicode property standing for just the characters that tiktoken gives it.
+
+    The two libraries carry their own Unicode tables. A letter that only one of them knows would be cut differently.
+    """
+    return "(?V1)" + regex.sub(r"\\p\{\w+\}", lambda found: _corrected(found[0]), pattern)
+
+
+@functools.cache
+def _corrected(unicode_property: str) -> str:
+    """A tokenizer of single bytes that splits on the property alone returns just the characters that have it."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=unicode_property, mergeable_ranks=single_bytes, special_tokens={})
+    wanted = set(bytes(probe.encode_ordinary(characters)).decode())
+    matched = set(regex.findall(unicode_property, characters))
+    for operation, disputed in (("--", matched - wanted), ("||", wanted - matched)):
+        if disputed:
+            unicode_property = f"[{unicode_property}{operation}{_character_class(disputed)}]"
+    return unicode_property
+
+
+def _character_class(characters: set[str]) -> str:
+    """The characters as ranges. Their whole span is tried first, which rules out ordinary text in one step."""
+    points = set(map(ord, characters))
+    firsts, lasts = ([f"\\U{point:08x}" for point in sorted(points) if point + step not in points] for step in (-1, 1))
+    ranges = "".join(f"{first}-{last}" for first, last in zip(firsts, lasts))
+    return f"[[{firsts[0]}-{lasts[-1]}]&&[{ranges}]]"

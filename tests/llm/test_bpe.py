@@ -16,7 +16,7 @@ from skyledger.schemas import INT, schema
 from tests.building import frame, records, values
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 
-ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs"]))
 EDGY_TEXT = st.text("ab' sl1\n\t\x1c\x85\xa0é!")
 
 
@@ -43,6 +43,12 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(codec, tokenizer,
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_of_every_unicode_version_are_cut_as_in_tiktoken(codec, tokenizer):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000), *range(0x2A000, 0x34000)])
+    texts = ["".join(f"{character}'s 1{character}2" for character in row) for row in zip(*[characters] * 64)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]
+
+
 def test_very_long_pre_tokens(codec, tokenizer):
     rng = random.Random(1)
     texts = ["a" * 30_001, "".join(rng.choices("etaoinshr", k=30_000)), "=-" * 9000 + "=" * 7001, "語" * 5000]
