@@ -8,6 +8,7 @@ quota and every shard's capacity is met exactly. All of it is column expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import or_zero
 from skyledger.llm.columns import bind, record, uniform
 
 # Outcomes farther from the mean than this many deviations are less likely than a double can tell.
@@ -33,6 +34,29 @@ def hypergeometric(population: Column, marked: Column, draws: Column, quantile:
     return bind(walk(F.lit(0.0))["below"] * quantile, lambda goal: walk(goal)["outcome"])
 
 
+def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) -> Column:
+    """How many of ``draws`` taken without replacement come from each of an array of positive ``counts``.
+
+    The counts are added up in pairs, level by level. From the top down, one :func:`hypergeometric` draw then shares
+    what a pair got between its two members. That takes about one draw per count, however many there are.
+    """
+
+    def with_sums_on_top(levels: Column, _: Column) -> Column:
+        sums = F.transform(levels[0], lambda count, n: count + or_zero(F.get(levels[0], n + 1)))
+        return F.concat(F.array(F.filter(sums, lambda _, n: n % 2 == 0)), levels)
+
+    def share_out(above: Column, level: Column) -> Column:
+        def between_members(got: Column, n: Column) -> Column:
+            left, right = level[2 * n], or_zero(F.get(level, 2 * n + 1))
+            drawn = hypergeometric(left + right, left, got, uniform(seed, F.size(level), n))
+            return bind(drawn, lambda drawn: F.array(drawn, got - drawn))
+
+        return F.slice(F.flatten(F.transform(above, between_members)), 1, F.size(level))
+
+    levels = F.aggregate(F.sequence(F.lit(1), F.length(F.bin(F.size(counts)))), F.array(counts), with_sums_on_top)
+    return F.aggregate(levels, F.slice(F.array(draws.cast("long")), 1, F.size(counts)), share_out)
+
+
 def split_quotas(quotas: DataFrame, total: int, shards: int, seed: int = 0) -> DataFrame:
     """``shard``, ``source_no``, ``first`` and ``count``: a shard gets ``count`` of a source's turns from ``first`` on.
 
@@ -58,17 +82,6 @@ def _halves(per_shard: int, larger_shards: int, seed: int) -> Column:
     def capacity(count: Column) -> Column:
         return count * per_shard + F.least(count, F.greatest(F.lit(0), larger_shards - shard))
 
-    def draw(urn: Column, held: Column) -> Column:
-        luck = uniform(F.lit(seed), shard, shards, held["source_no"])
-        return bind(
-            hypergeometric(urn["population"], held["count"], urn["draws"], luck),
-            lambda drawn: record(
-                population=urn["population"] - held["count"],
-                draws=urn["draws"] - drawn,
-                drawn=F.array_append(urn["drawn"], drawn),
-            ),
-        )
-
     def taken(held: Column, drawn: Column) -> Column:
         return record(source_no=held["source_no"], first=held["first"], count=drawn)
 
@@ -84,5 +97,5 @@ def _halves(per_shard: int, larger_shards: int, seed: int) -> Column:
         )
         return F.filter(both, lambda child: child["shards"] > 0)
 
-    full_urn = record(population=capacity(shards), draws=capacity(half), drawn=F.array().cast("array<long>"))
-    return bind(F.aggregate(holdings, full_urn, draw)["drawn"], children)
+    drawn = multivariate_hypergeometric(holdings["count"], capacity(half), F.xxhash64(F.lit(seed), shard, shards))
+    return bind(drawn, children)

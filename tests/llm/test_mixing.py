@@ -1,3 +1,4 @@
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import mixing, queries
-from skyledger.llm.splitting_tree import hypergeometric, split_quotas
+from skyledger.llm.splitting_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 from skyledger.schemas import INT, LONG, schema
 from tests.building import frame, records, values
 from tests.explaining import plan_of, steps_of
@@ -112,6 +113,24 @@ def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
         assert abs(counts.get(k, 0) - 2000 * chance) <= 1
 
 
+def test_joint_draws_follow_the_multivariate_law(spark):
+    counts, draws, trials = [3, 1, 2, 4, 1], 5, 20_000
+    drawn = multivariate_hypergeometric(F.lit(counts).cast("array<long>"), F.lit(draws), F.col("id"))
+    seen = Counter(tuple(row[0]) for row in spark.range(trials).select(drawn).collect())
+    possible = [way for way in itertools.product(*[range(count + 1) for count in counts]) if sum(way) == draws]
+    assert set(seen) == set(possible)
+    for way in possible:
+        expected = trials * math.prod(map(math.comb, counts, way)) / math.comb(sum(counts), draws)
+        assert abs(seen[way] - expected) < 4 * math.sqrt(expected)
+
+
+def test_the_tree_splits_two_hundred_thousand_sources(spark):
+    quotas = spark.range(200_000).select(F.col("id").alias("source_no"), (1 + F.col("id") % 2).alias("quota"))
+    shares = split_quotas(quotas, 300_000, 4).toPandas()
+    assert shares.groupby("shard")["count"].sum().tolist() == [75_000] * 4
+    assert shares.groupby("source_no")["count"].sum().tolist() == [1, 2] * 100_000
+
+
 def test_the_texts_are_shuffled_only_to_meet_the_plan_and_to_reach_their_shard(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
