@@ -16,10 +16,13 @@ ROLE_WORDS = {
     "violence": "beat destroy hurt kill murder punch shoot stab strangle",
     "doom": "burn die rot suffer",
     "target": "u ur ya you you're your yourself yourselves",
+    "third_party": "he he's she she's they they're",
+    "speaker": "i i've we we've",
     "negation": "ain't aren't can't cannot didn't don't isn't never no nobody not wasn't weren't won't wouldn't",
     "report": "according alleged called claimed claims quoted reported said says shouted testified told wrote yelled",
     "filler": "a all am an are be is just really so the to very was were",
-    "break": ", although but however yet",
+    "break": ",",
+    "contrast": "although but however yet",
     "quote": "“",
     "unquote": "”",
 }
@@ -28,6 +31,16 @@ ROLES = ("other", *ROLE_WORDS)
 # How many words, fillers aside, a target, an intent or a negation reaches.
 REACH = 3
 
+# Whose words a clause is giving: how much abuse in that voice counts, and the roles that change the voice.
+_OWN_WORDS = {"speaker": "speaker", "report": "reported", "quote": "quoted"}
+VOICES = {
+    0: (1.0, _OWN_WORDS),
+    "speaker": (1.0, dict.fromkeys(ROLES, 0) | _OWN_WORDS | {"report": 0}),
+    "reported": (0.1, {"quote": "cited", "unquote": 0, "contrast": 0}),
+    "quoted": (0.5, {"report": "cited", "unquote": 0}),
+    "cited": (0.1, {"unquote": 0}),
+}
+
 # From a state, a role and the incoming mark to the next state, the outgoing mark and a weight. All start in state 0.
 Transducer = Callable[[Hashable, str, bool], tuple[Hashable, bool, float]]
 Machine = list[dict[str, tuple[int, float]]]
@@ -56,22 +69,26 @@ def threats(state: Hashable, role: str, marked: bool) -> tuple[Hashable, bool, f
     return following if any(following) else 0, marked, 1.0
 
 
-def targets(reach: int, role: str, marked: bool) -> tuple[int, bool, float]:
-    """Abuse aimed at the reader weighs more."""
-    aimed = marked and (reach or role == "target")
-    return REACH if role == "target" else _fade(reach, role), marked, 3.0 if aimed else 1.0
+def targets(state: Hashable, role: str, marked: bool) -> tuple[Hashable, bool, float]:
+    """Abuse aimed at the reader weighs most, and abuse said directly of someone else ("they are scum") next."""
+    reach, weight = {"target": (REACH, 3.0), "third_party": (1, 2.0)}.get(role) or state or (0, 1.0)
+    left = reach if role in ("target", "third_party") else _fade(reach, role)
+    return (left, weight) if left else 0, marked, weight if marked else 1.0
 
 
 def negations(reach: int, role: str, marked: bool) -> tuple[int, bool, float]:
-    """Negated abuse hardly counts. A break ends the negation's scope."""
-    following = REACH if role == "negation" else 0 if role == "break" else _fade(reach, role)
+    """Negated abuse hardly counts. A break or a contrast ends the negation's scope."""
+    following = REACH if role == "negation" else 0 if role in ("break", "contrast") else _fade(reach, role)
     return following, marked, 0.05 if marked and reach else 1.0
 
 
 def reported_speech(voice: Hashable, role: str, marked: bool) -> tuple[Hashable, bool, float]:
-    """What follows a verb of saying counts little, and what is merely in quotation marks less than in full."""
-    following = {"report": "reported", "quote": voice or "quoted", "unquote": 0}.get(role, voice)
-    return following, marked, {"reported": 0.1, "quoted": 0.5}.get(voice, 1.0) if marked else 1.0
+    """What follows a verb of saying counts little, and what is merely in quotation marks less than in full.
+
+    Writers answer in full for what they report of themselves ("I told you") and for what they add after a "but".
+    """
+    weight, changes = VOICES[voice]
+    return changes.get(role, voice), marked, weight if marked else 1.0
 
 
 CASCADE = (insults, threats, targets, negations, reported_speech)

@@ -18,11 +18,18 @@ TOXIC = [
     "It is not late but you are pathetic",
     'He said "well done." You are scum.',
     f"{VERY_LONG}. You stupid fool",
+    "They are vermin",
+    "I told you to leave, you idiot",
+    "She said it was fine, but you are a moron",
 ]
 HARMLESS = [
     "You are not an idiot.",
     "I will never hurt you",
     'She said "you are an idiot" and left.',
+    'He said, "sorry, but you are a moron"',
+    "I was told you are an idiot",
+    "They are not vermin",
+    "She takes out the trash",
     "Please take out the trash.",
     "This will kill the process if you ask.",
     "The idiom is foolproof",
