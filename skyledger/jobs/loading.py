@@ -10,14 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import known
 from skyledger.functions.text import empty_to_null
 from skyledger.jobs.landing import clean_landing, set_aside
 from skyledger.operators.dedup import first_per_key
-from skyledger.operators.numbering import number_rows
+from skyledger.operators.numbering import number_rows, number_stored, store_in_blocks
 from skyledger.plans import star
 from skyledger.plans.reports import utilization_by_country
 from skyledger.schemas import ARRIVAL, STAGED_STATE, STATE_TEXT_LIMITS
-from skyledger.scratch import materialize, temporary_tables
+from skyledger.scratch import temporary_tables
 from skyledger.sources.exports import EXPORT_FILES, parse_export_lines, read_states_csv
 from skyledger.sources.files import newest_file, read_lines
 from skyledger.sources.tables import at_times_of, save
@@ -36,8 +37,7 @@ def load_exports(exports: str, warehouse: Warehouse, latest_only: bool = False)
     """Make a fact of every acceptable line, repeats included, of the exports not loaded before, or the newest one."""
     names = newest_file(warehouse.spark, exports, EXPORT_FILES) if latest_only else EXPORT_FILES
     lines = read_lines(warehouse.spark, exports, names, skip=warehouse.create().loaded_files.read())
-    screened = materialize(star.screen(parse_export_lines(lines), star.refusal()))
-    counts = _append_every_state(screened, warehouse)
+    counts = _append_every_state(parse_export_lines(lines), warehouse)
     warehouse.loaded_files.add(lines)
     return counts
 
@@ -47,7 +47,7 @@ def load_cleaned(cleaned: str, warehouse: Warehouse) -> LoadCounts:
     """Like :func:`load_exports`, for the output of the cleaning job. As in an export, empty text counts as null."""
     states = read_states_csv(warehouse.spark, cleaned, STAGED_STATE)
     blanked = states.withColumns({name: empty_to_null(name) for name in STATE_TEXT_LIMITS})
-    return _append_every_state(materialize(star.screen(blanked, star.refusal())), warehouse.create())
+    return _append_every_state(blanked, warehouse.create())
 
 
 @temporary_tables()
@@ -60,7 +60,7 @@ def merge_states(states: DataFrame, warehouse: Warehouse) -> LoadCounts:
     new_aircraft = add_aircraft(accepted, warehouse)
     candidates = first_per_key(star.fact_rows(star.attach_keys(accepted, warehouse.aircraft())), star.GRAIN, ARRIVAL)
     missing = star.not_yet_observed(candidates, at_times_of(accepted, warehouse.facts))
-    return _report(new_aircraft, _append_facts(missing, warehouse))
+    return _report(new_aircraft, _append_facts(*number_rows(missing, "place"), warehouse))
 
 
 @temporary_tables()
@@ -91,22 +91,27 @@ def loaded_observations(warehouse: Warehouse) -> DataFrame:
     return star.star_join(facts, warehouse.aircraft()).select(*keys, "icao24", "origin_country", *readings)
 
 
-def _append_every_state(screened: DataFrame, warehouse: Warehouse) -> LoadCounts:
-    """A fact remembers the line it came from, which tells a repeated observation from a repeated load."""
+def _append_every_state(states: DataFrame, warehouse: Warehouse) -> LoadCounts:
+    """A fact remembers the line it came from, which tells a repeated observation from a repeated load.
+
+    The states are stored once, with the refused ones last in each block, so their places there can serve as keys.
+    """
+    screened = store_in_blocks(star.screen(states, star.refusal()).sortWithinPartitions(known("reason")))
     accepted = set_aside(screened, warehouse.quarantine)
     new_aircraft = add_aircraft(accepted, warehouse)
-    rows = star.fact_rows(star.attach_keys(accepted, warehouse.aircraft()))
+    numbered, places = number_stored(accepted, "place")
+    rows = star.fact_rows(star.attach_keys(numbered, warehouse.aircraft()), "place")
     if warehouse.fact_table.stored_days():
         rows = rows.join(at_times_of(accepted, warehouse.fact_table.read), ARRIVAL, "left_anti")
-    return _report(new_aircraft, _append_facts(rows, warehouse))
+    return _report(new_aircraft, _append_facts(rows, places, warehouse))
 
 
-def _append_facts(rows: DataFrame, warehouse: Warehouse) -> int:
-    numbered, count = number_rows(rows, "place")
-    if not count:
+def _append_facts(rows: DataFrame, places: int, warehouse: Warehouse) -> int:
+    """Each row has a ``place`` of its own, from 1 up to ``places``."""
+    if not places:
         return 0
-    key = warehouse.reserve_observation_keys(count) + F.col("place") - 1
-    return warehouse.fact_table.append(numbered.withColumn("observation_key", key))
+    key = warehouse.reserve_observation_keys(places) + F.col("place") - 1
+    return warehouse.fact_table.append(rows.withColumn("observation_key", key))
 
 
 def _report(new_aircraft: int, observations: int) -> LoadCounts:

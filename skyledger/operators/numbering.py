@@ -31,10 +31,20 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = ()) -> Number
     """Add consecutive numbers from 1, following ``order``. Without an order nothing is shuffled."""
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_stored(store_in_blocks(rows), name)
+
+
+def store_in_blocks(rows: DataFrame) -> DataFrame:
+    """Store the rows, each with its block and its place there, which is all that :func:`number_stored` needs."""
     place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1) + 1
-    blocks = materialize(rows.withColumns({"_block": F.spark_partition_id(), "_place": place}))
-    carried, size = _with_carry(blocks, F.count("*"), operator.add)
-    return Numbered(carried.select((or_zero("_carry") + F.col("_place")).alias(name), *rows.columns), size or 0)
+    return materialize(rows.withColumns({"_block": F.spark_partition_id(), "_place": place}))
+
+
+def number_stored(blocks: DataFrame, name: str) -> Numbered:
+    """Add distinct numbers from 1 up to ``size``. Rows filtered out since leave a gap unless they ended their block."""
+    carried, size = _with_carry(blocks, F.max("_place"), operator.add)
+    number = (or_zero("_carry") + F.col("_place")).alias(name)
+    return Numbered(carried.select(number, *blocks.drop("_block", "_place").columns), size or 0)
 
 
 def with_greatest_before(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:

@@ -58,10 +58,10 @@ def attach_keys(states: DataFrame, aircraft: DataFrame, how: str = "inner") -> D
     return lookup(states, aircraft.select("icao24", "aircraft_key"), ["icao24"], how)
 
 
-def fact_rows(keyed_states: DataFrame) -> DataFrame:
+def fact_rows(keyed_states: DataFrame, *also: str) -> DataFrame:
     """What a fact records of a state, with its origin. The altitude kept is the barometric one."""
     renamed = keyed_states.withColumnRenamed("baro_altitude", "altitude")
-    return renamed.select("aircraft_key", "snapshot_ts", *READINGS.names, *ARRIVAL)
+    return renamed.select("aircraft_key", "snapshot_ts", *READINGS.names, *ARRIVAL, *also)
 
 
 def not_yet_observed(keyed_states: DataFrame, facts: DataFrame) -> DataFrame:

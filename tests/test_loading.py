@@ -74,6 +74,13 @@ def test_exports_load_once_and_keys_never_change(tmp_path, warehouse):
     assert refused == [("etats_1.csv", 3, "field_count"), ("etats_2.csv", 2, "no_address")]
 
 
+def test_refused_lines_among_the_others_leave_no_gap_in_the_keys(tmp_path, warehouse):
+    lines = [line for second in range(3) for line in ("too,short", export_line("a", second))]
+    exports = write_files(tmp_path / "exports", {f"etats_{n}.csv": export(*lines) for n in range(4)})
+    assert loading.load_exports(exports, warehouse) == (1, 12)
+    assert values(warehouse.facts(), "observation_key") == [(key,) for key in range(1, 13)]
+
+
 def test_a_second_load_or_archive_run_reads_no_old_body(spark, tmp_path, warehouse, monkeypatch):
     def run():
         archive_landing(spark, str(tmp_path / "inbox"), str(tmp_path / "archive"))
