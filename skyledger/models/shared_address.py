@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.callsigns import callsign_prefix, names_a_carrier, spells_a_mark
-from skyledger.functions.columns import holds, or_zero, sums
+from skyledger.functions.columns import any_of, holds, or_zero, sums
 from skyledger.functions.flying import MAX_PLAUSIBLE_SPEED
 from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located
 from skyledger.functions.times import DAY, period_number
@@ -32,6 +32,7 @@ MOVING_FIXES, STANDING_FIXES = 3, 6
 # In choosing a continuation, so many metres of distance weigh as much as a second of absence.
 _METRES_PER_SECOND = 25.0
 _HORIZON_GROWTH = 64
+_SIDES = ["source", "target"]
 
 
 @releases_spent_tables
@@ -68,9 +69,12 @@ def _elapsed(earlier: str, later: str) -> Column:
     return F.col(f"{later}.second") - F.col(f"{earlier}.second")
 
 
+def _reach_m(seconds: Column) -> Column:
+    return F.when(seconds == 0, STALENESS_M).otherwise(MAX_PLAUSIBLE_SPEED * seconds)
+
+
 def _reachable(earlier: str, later: str) -> Column:
-    seconds = _elapsed(earlier, later)
-    return distance_m(earlier, later) <= F.when(seconds == 0, STALENESS_M).otherwise(MAX_PLAUSIBLE_SPEED * seconds)
+    return distance_m(earlier, later) <= _reach_m(_elapsed(earlier, later))
 
 
 def _with_stretch(facts: DataFrame) -> DataFrame:
@@ -101,12 +105,12 @@ def _links_in_view(stretches: DataFrame) -> DataFrame:
     grid, (ends, starts) = SearchGrid(MAX_PLAUSIBLE_SPEED * MAX_GAP), _ends_and_starts(stretches, MAX_GAP)
     ends, starts = grid.reach(ends, earth_centred("end"), "cube"), grid.home(starts, earth_centred("start"), "cube")
     renamed = holds(F.col("last_callsign") != F.col("first_callsign"))
-    return _best_links(ends.join(starts, ["aircraft_key", "period", "cube"]), MAX_GAP, renamed)
+    return _best_links(ends, starts, "cube", MAX_GAP, objected=renamed)
 
 
 def _links_across(chains: DataFrame, horizon: int) -> DataFrame:
     ends, starts = _ends_and_starts(chains.fillna("", "operator"), horizon)
-    return _best_links(ends.join(starts, ["aircraft_key", "period", "operator"]), horizon)
+    return _best_links(ends, starts, "operator", horizon, objected=F.lit(False))
 
 
 def _ends_and_starts(chains: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
@@ -117,14 +121,53 @@ def _ends_and_starts(chains: DataFrame, horizon: int) -> tuple[DataFrame, DataFr
     return ends, chains.select(*both, F.col("node").alias("target"), "start", "first_callsign", started.alias("period"))
 
 
-def _best_links(pairs: DataFrame, horizon: int, *objections: Column) -> DataFrame:
-    """The flyable continuations that both ends prefer: those without objections first, then the closest."""
+@releases_spent_tables
+def _best_links(ends: DataFrame, starts: DataFrame, alike: str, horizon: int, objected: Column) -> DataFrame:
+    """The flyable continuations that both ends prefer: those not objected to, then the closest, then the least node.
+
+    Pairs grow with the square of an address's senders, so they only stream by and are never sorted or shuffled. One
+    pass folds them into the least cost of each end and start, and a second picks the few pairs that have that cost.
+    """
     seconds = _elapsed("end", "start")
-    follows = seconds.between(0, horizon) & (F.col("end") < F.col("start")) & _reachable("end", "start")
-    apart = (seconds + distance_m("end", "start") / _METRES_PER_SECOND).alias("apart")
-    options = pairs.where(follows).select(F.struct(*objections, apart, "source", "target").alias("link"))
-    onward, backward = (options.groupBy(f"link.{end}").agg(F.min("link").alias("link")) for end in ("source", "target"))
-    return materialize(onward.join(backward, "link", "left_semi").select("link.source", "link.target"))
+
+    def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        met = earlier.join(later, ["aircraft_key", "period", alike]).where(seconds.between(0, horizon))
+        ordered = met.where((seconds > 0) | (F.col("end") < F.col("start")))
+        apart = F.when(F.col("metres") <= _reach_m(seconds), seconds + F.col("metres") / _METRES_PER_SECOND)
+        return ordered.withColumn("metres", distance_m("end", "start")).withColumn("apart", apart)
+
+    def may_suit(side: str) -> Column:
+        return (objected == F.col(f"{side}_objected")) & (seconds <= F.col(f"{side}_apart"))
+
+    least = materialize(_least_costs(pairs(ends, starts).withColumn("objected", objected)))
+    ends, starts = _with_least_cost(ends, least, "source"), _with_least_cost(starts, least, "target")
+    # Spark would push a plain filter on the cost into the join, and compute the distance anew for each mention of it.
+    suits = F.posexplode(F.array(*[may_suit(side) & (F.col("apart") == F.col(f"{side}_apart")) for side in _SIDES]))
+    judged = pairs(ends, starts).where(any_of(map(may_suit, _SIDES))).select(*_SIDES, suits.alias("side", "suits"))
+    best = materialize(judged.where("suits"))
+    onward = best.where(_is_side("source")).groupBy("source").agg(F.min("target").alias("target"))
+    backward = best.where(_is_side("target")).groupBy("target").agg(F.min("source").alias("source"))
+    return materialize(onward.join(backward, _SIDES, "left_semi"))
+
+
+def _is_side(side: str) -> Column:
+    return F.col("side") == _SIDES.index(side)
+
+
+def _least_costs(pairs: DataFrame) -> DataFrame:
+    """For each ``node`` and ``side``, whether its best flyable pair is ``objected`` to, and how far ``apart`` it is.
+
+    These are minima of plain numbers, which Spark keeps in a hash table. For that of a struct it sorts all its input.
+    """
+    sides = pairs.select("objected", "apart", F.posexplode(F.array(*_SIDES)).alias("side", "node"))
+    unopposed = F.min(F.when(~F.col("objected"), F.col("apart")))
+    costs = [unopposed.isNull().alias("objected"), F.coalesce(unopposed, F.min("apart")).alias("apart")]
+    return sides.groupBy("side", "node").agg(*costs).where(F.col("apart").isNotNull())
+
+
+def _with_least_cost(rows: DataFrame, least: DataFrame, side: str) -> DataFrame:
+    own = least.where(_is_side(side)).select("node", "objected", "apart")
+    return rows.join(own.toDF(side, f"{side}_objected", f"{side}_apart"), side)
 
 
 def _labelled(chains: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,17 +4,20 @@ import itertools
 import math
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import AXES, position_below
+from skyledger.models import shared_address
 from skyledger.plans.shapes import flight_paths, station
 from skyledger.plans.tracks import jumps, leg_points, measured_legs
 from skyledger.queries import models
 from skyledger.sources.warehouse import Warehouse
 from tests.building import DAY, fact, keyed, records, values, write_tables
 from tests.comparing import ask
+from tests.explaining import steps_of
 
 WEST, EAST = (46.1, -76.1), (46.1, -70.1)
 
@@ -135,6 +138,25 @@ def test_simultaneous_senders_are_told_apart_and_stray_fixes_are_no_sender(spark
     assert values(points, "icao24", "track_no", "home") == [("1", 1, 46)] * 13 + [("1", 2, 56)] * 13
 
 
+def test_the_best_continuations_are_found_without_sorting_all_pairs(spark):
+    # By address: a kept callsign beats a closer start; a tie goes to the least node, though that one prefers another
+    # end; and a new callsign will do if the old one is out of reach.
+    fixes = {
+        1: [(1, 0, 0.0, "A"), (2, 10, 0.0, "B"), (3, 200, 0.1, "A")],
+        2: [(4, 0, 0.0, "A"), (5, 100, 0.25, "B"), (6, 100, -0.25, "B"), (7, 50, 0.28, "B")],
+        3: [(8, 0, 0.0, "A"), (9, 10, 2.0, "A"), (10, 100, 0.1, "B")],
+    }
+    rows = [(key, *row) for key, own in fixes.items() for row in own]
+    points = spark.createDataFrame(rows, "aircraft_key long, node long, second long, longitude double, callsign string")
+    fix = F.struct("second", F.lit(45.0).alias("latitude"), "longitude")
+    stretches = shared_address.materialize(shared_address._stretches(points.withColumn("fix", fix)))
+    with mock.patch.object(shared_address, "materialize", wraps=shared_address.materialize) as stored:
+        assert values(shared_address._links_in_view(stretches)) == [(1, 3), (7, 5), (8, 10)]
+    steps = {step for call in stored.call_args_list for step in steps_of(call.args[0])}
+    assert "HashAggregate" in steps
+    assert not steps & {"SortAggregate", "ObjectHashAggregate", "Window"}
+
+
 def test_separated_tracks_have_no_jumps_left(spark, medium_tables):
     points = models.split_shared_address(spark, medium_tables)
     tracks = points.where("track_no IS NOT NULL").withColumn("aircraft_key", F.xxhash64("icao24", "track_no"))
