@@ -1,5 +1,6 @@
 """Running array code over a column, in chunks of bounded size, with a model that is broadcast once."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
@@ -42,6 +43,17 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
         start = stop
 
 
+def return_freed_memory() -> None:
+    """Give the pages that Arrow's allocator and the system's, which NumPy uses, hold unused back to the machine.
+
+    Each would keep the most that it ever needed, and Spark keeps a Python worker alive from one job to the next.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
 def annotate(
     rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], layout: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -61,6 +73,7 @@ def annotate(
                 results = zip(function(batch[chunk]), fields, strict=True)
                 columns = [_typed(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+            return_freed_memory()
 
     return rows.drop(*added.names).select("*", F.inline(F.array(annotations(column))))
 
@@ -78,6 +91,7 @@ def sum_over(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], s
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 total += function(batch[chunk])
+            return_freed_memory()
         yield pa.record_batch({"total": pa.array([total.tobytes()])})
 
     parts = rows.repartition(PARTIAL_SUMS).mapInArrow(partial_sum, "total binary").collect()

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import annotate, lists
+from skyledger.llm.batches import annotate, lists, return_freed_memory
 from skyledger.llm.vocabulary import SPLIT_PATTERN, as_in_tiktoken
 from skyledger.llm.words import run_starts, strings, utf8
 
@@ -131,11 +131,13 @@ class Codec:
         return _concatenated(self._split_and_encode(distinct.dictionary).take(distinct.indices), bounds)
 
     def _split_and_encode(self, texts: pa.Array) -> pa.ListArray:
+        """Python, Arrow and NumPy take turns. None can use what another has freed, so that is returned in between."""
+        return_freed_memory()
         split = regex.compile(self._pattern)
         cut = split.findall if not split.groups else lambda text: [match[0] for match in split.finditer(text)]
         pieces = pa.array(map(cut, strings(texts)), pa.list_(pa.large_binary()), size=len(texts))
         distinct = pieces.values.dictionary_encode()
-        return _concatenated(self._encode_pieces(utf8(distinct.dictionary)).take(distinct.indices), pieces.offsets)
+        return _concatenated(self._encode_pieces(distinct.dictionary).take(distinct.indices), pieces.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(self._gap).to_numpy()
@@ -143,7 +145,15 @@ class Codec:
         joined = pc.binary_join(lists(tokens, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        cells, gaps = self._lay_out(utf8(pieces))
+        return_freed_memory()
+        self._merge(cells, gaps)
+        return_freed_memory()
+        left = np.flatnonzero(cells != self._gap)
+        return lists(cells[left].astype(np.int32), np.diff(np.searchsorted(left, gaps)))
+
+    def _lay_out(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A piece that is itself a token takes one cell, any other a cell per byte. A gap follows each."""
         whole = np.array([self._ranks.get(piece, _NO_RANK) for piece in pieces], np.int64)
         spelled = [b"?" if rank != _NO_RANK else piece for piece, rank in zip(pieces, whole.tolist())]
@@ -151,9 +161,7 @@ class Codec:
         cells = self._byte_ids[np.frombuffer(b"?".join([b"", *spelled, b""]), np.uint8)]
         cells[gaps] = self._gap
         cells[gaps[1:][whole != _NO_RANK] - 1] = whole[whole != _NO_RANK]
-        self._merge(cells, gaps)
-        left = np.flatnonzero(cells != self._gap)
-        return lists(cells[left].astype(np.int32), np.diff(np.searchsorted(left, gaps)))
+        return cells, gaps
 
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = left << 32 | right
@@ -162,9 +170,8 @@ class Codec:
 
     def _merge(self, cells: np.ndarray, gaps: np.ndarray) -> None:
         """Merge in place until no pair is a token. The right cell of each merged pair becomes a gap."""
-        places = np.arange(len(cells))
-        before, after, waiting_for = places - 1, places + 1, np.full(len(cells), _NO_RANK, np.int32)
-        queue = RankQueue(self._gap)
+        before, after = np.arange(-1, len(cells) - 1), np.arange(1, len(cells) + 1)
+        queue, waiting_for = RankQueue(self._gap), np.full(len(cells), _NO_RANK, np.int32)
 
         def enqueue(at: np.ndarray) -> None:
             waiting_for[at] = ranks = self._rank_of(cells[at], cells[after[at]])
@@ -175,7 +182,7 @@ class Codec:
             """In a run such as "aaaaa" every second pair merges."""
             if not (overlaps := after[at[:-1]] == at[1:]).any():
                 return at
-            steps = places[: len(at)]
+            steps = np.arange(len(at))
             run_start = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, steps))
             return at[(steps - run_start) % 2 == 0]
 
@@ -190,7 +197,7 @@ class Codec:
             return at[urgent.searchsorted(at) == urgent.searchsorted(piece_start)]
 
         for first in range(0, len(cells), _CELLS_AT_ONCE):
-            enqueue(places[:-1][first : first + _CELLS_AT_ONCE])
+            enqueue(np.arange(first, min(first + _CELLS_AT_ONCE, len(cells) - 1)))
         while queue:
             rank, bucket = queue.pop()
             bucket = np.sort(bucket[waiting_for[bucket] == rank])

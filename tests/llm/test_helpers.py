@@ -1,4 +1,6 @@
+import re
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -42,6 +44,22 @@ def test_a_filter_does_not_repeat_the_python_work(spark):
     assert steps_of(counted.where("one > 0")).count("ArrowEvalPython") == 1
 
 
+def test_a_worker_does_not_keep_the_memory_that_a_batch_has_freed(spark):
+    kept = []
+
+    def resident_mb(chunk: pa.Array) -> list:
+        """Then frees 128 MB, in holes between small blocks that stay."""
+        resident = int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) >> 10
+        kept.extend([b"x" * (1 << 16) for _ in range(2048)][::-64])
+        return [[resident]]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = session.range(2, numPartitions=1).selectExpr("id", "'' AS text")
+    (_, first), (_, second) = values(batches.annotate(texts, "text", resident_mb, "mb long"), "id", "mb")
+    assert second - first < 32
+
+
 def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(batches, "MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="at most 100"):
