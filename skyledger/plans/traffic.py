Drop lone aircraft before the grid join in close_encounters

Symptom: close_encounters shuffled ten times as much as it read.
Evidence: On 46 MB of input, 381 of 464 shuffled MB went to counting and joining 1.86 million airborne points, copied to 8.9 million rows, for 2,587 pairs.
Fix: Drop repeats in a shuffle by snapshot, and in the same task drop the points with nobody near them; snapshots of over 50,000 facts stay spread by aircraft.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 305 s, shuffle 5.15 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 235 -> 588 MB; at 6 GB of input CPU 1958 -> 907 s, shuffle 30.05 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 2.47 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 570 -> 561 MB; with hot keys, at 1 GB of input CPU 501 -> 293 s, shuffle 4.66 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.41 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 521 MB.

@@ -7,13 +7,13 @@ from skyledger.functions.columns import known, sums
 from skyledger.functions.flying import count_airborne, count_observations, is_airborne, is_grounded
 from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located, map_cell, position
 from skyledger.functions.times import DAY, seconds_between, snapshot_date
-from skyledger.operators.joins import deal_into_hands
+from skyledger.operators.joins import deal_into_hands, lookup, measured
 from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import with_rank
 from skyledger.operators.timeline import up_to_here
 from skyledger.plans.star import by_address, star_join
 from skyledger.plans.tracks import LOAD_ORDER, legs, movements, track_points
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, releases_spent_tables
 
 ROUTE_CELLS_PER_DEGREE = 2
 AIRFIELD_CELLS_PER_DEGREE = 4
@@ -25,6 +25,9 @@ VERTICAL_SEPARATION_M = 300.0
 AIRSPACE = ["snapshot_ts", "cube", "layer"]
 AIRCRAFT_PER_HAND = 128
 
+# A snapshot of up to this many facts is small enough for one task to sort whole.
+MAX_SNAPSHOT_FACTS = 50_000
+
 
 def density(facts: DataFrame, resolutions: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
     """A heat map at several numbers of cells per degree, each of which must divide the finest.
@@ -91,6 +94,7 @@ def airfield_movements(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     )
 
 
+@releases_spent_tables
 def close_encounters(
     facts: DataFrame,
     aircraft: DataFrame,
@@ -98,8 +102,7 @@ def close_encounters(
     vertical_m: float = VERTICAL_SEPARATION_M,
 ) -> DataFrame:
     """The pairs of airborne aircraft that were too close in one snapshot. Only near neighbours are compared."""
-    flying = track_points(facts).where(is_airborne() & is_located() & known("altitude"))
-    points = by_address(flying.select("aircraft_key", "snapshot_ts", "latitude", "longitude", "altitude"), aircraft)
+    points = encounter_candidates(facts, aircraft, horizontal_m, vertical_m)
     pairs = nearby_pairs(materialize(points), horizontal_m, vertical_m).select(
         "snapshot_ts",
         F.least("low.icao24", "high.icao24").alias("icao24_a"),
@@ -110,6 +113,41 @@ def close_encounters(
     return pairs.where((F.col("vertical_m") < vertical_m) & (F.col("distance_m") <= horizontal_m))
 
 
+def encounter_candidates(facts: DataFrame, aircraft: DataFrame, horizontal_m: float, vertical_m: float) -> DataFrame:
+    """The airborne points that may have another one that close.
+
+    One shuffle by snapshot serves to drop both the repeats and the aircraft that fly alone, before pairing copies
+    each point several times. An oversized snapshot is spread over tasks by aircraft instead, and keeps its lone ones.
+    """
+    snapshot, timed = ["snapshot_ts"], facts.where(known("snapshot_ts"))
+    oversized = measured(timed.groupBy(*snapshot).count().where(F.col("count") > MAX_SNAPSHOT_FACTS).drop("count"))
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return _in_company(_flying_points(rows.repartition(*snapshot), aircraft), horizontal_m, vertical_m)
+
+    if oversized.isEmpty():
+        return screened(timed)
+    spread = _flying_points(lookup(timed, oversized, snapshot, "left_semi"), aircraft)
+    return screened(lookup(timed, oversized, snapshot, "left_anti")).unionByName(spread)
+
+
+def _flying_points(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
+    flying = track_points(facts).where(is_airborne() & is_located() & known("altitude"))
+    return by_address(flying.select("aircraft_key", "snapshot_ts", "latitude", "longitude", "altitude"), aircraft)
+
+
+def _in_company(points: DataFrame, horizontal_m: float, vertical_m: float) -> DataFrame:
+    """The points whose cube is within reach of another one less than ``vertical_m`` above or below them.
+
+    Only the next one up and the next one down need a look. Points that are partitioned by snapshot are not shuffled.
+    """
+    grid, place, altitude = SearchGrid(horizontal_m), earth_centred(position()), F.col("altitude")
+    upwards = Window.partitionBy("snapshot_ts", "cube").orderBy(altitude)
+    gap = F.least(altitude - F.lag(altitude).over(upwards), F.lead(altitude).over(upwards) - altitude)
+    near = grid.reach(points, place, "cube").withColumn("gap", gap).where(F.col("gap") < vertical_m)
+    return grid.home(near, place, "home").where(F.col("cube") == F.col("home")).select(points.columns)
+
+
 def nearby_pairs(points: DataFrame, horizontal_m: float, vertical_m: float) -> DataFrame:
     """Every ``low`` and ``high`` aircraft that may be that close, once, with the ``AIRSPACE`` and ``hand`` they met in.
 

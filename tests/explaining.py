@@ -16,3 +16,8 @@ def plan_of(rows: DataFrame) -> str:
 def steps_of(rows: DataFrame) -> list[str]:
     """The operators in the order in which they run."""
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
+def shuffles_of(rows: DataFrame) -> list[list[str]]:
+    """The columns in the key of each shuffle, in the order in which the shuffles run."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*)\)", plan_of(rows))]

@@ -1,18 +1,20 @@
 """The flight queries that SQL cannot state, against brute force, and the pair searches on crowded input."""
 
 import itertools
+import math
 import random
 
 import pytest
 
+from skyledger.plans import traffic
 from skyledger.plans.carriers import shared_callsigns
 from skyledger.plans.traffic import AIRSPACE, nearby_pairs
 from skyledger.queries import flights
 from skyledger.queries.sql import statement
-from skyledger.schemas import FACT, TEXT, schema
+from skyledger.schemas import AIRCRAFT, FACT, TEXT, schema
 from skyledger.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.building import fact, frame, keyed, values, write_tables
+from tests.building import at, fact, frame, keyed, values, write_tables
 from tests.comparing import ask, assert_matches_sql
 
 
@@ -86,6 +88,65 @@ def test_a_crowded_sky_is_compared_by_layer_and_in_parts(spark, levels, most_in_
     assert sum(compared) <= most_in_all and max(compared) <= most_per_key
 
 
+def aloft(key: int | None, seconds: int = 0, **changes) -> dict:
+    return fact(key, seconds, latitude=46.0, longitude=-73.0, altitude=5000.0) | changes
+
+
+def fleet(size: int) -> list[tuple]:
+    return [(key, str(key)) for key in range(1, size + 1)]
+
+
+def test_aircraft_that_fly_alone_are_dropped_before_pairing(spark, monkeypatch):
+    paired = []
+    monkeypatch.setattr(traffic, "nearby_pairs", lambda *given: paired.append(given[0]) or nearby_pairs(*given))
+    facts = [aloft(1), aloft(2, altitude=5299.0), aloft(3, altitude=5599.0), aloft(4, latitude=50.0), aloft(5, 60)]
+    found = traffic.close_encounters(frame(spark, FACT, keyed(facts)), frame(spark, AIRCRAFT, fleet(5)))
+    assert values(found, "icao24_a", "icao24_b") == [("1", "2")]
+    assert values(paired[0], "icao24") == [("1",), ("2",)]
+
+
+def test_an_oversized_snapshot_is_spread_by_aircraft_and_keeps_its_encounters(spark, tmp_path):
+    facts = [aloft(key, seconds, altitude=100.0 * key**2) for key in (1, 2, 3) for seconds in (0, 60)]
+    facts += [aloft(3, altitude=100.0)] * traffic.MAX_SNAPSHOT_FACTS
+    star = Warehouse(spark, write_tables(tmp_path, dim_aircraft=fleet(3), fact_observation=keyed(facts))).star()
+    candidates = values(traffic.encounter_candidates(*star, 9260.0, 400.0), "snapshot_ts", "icao24")
+    assert candidates == [(at(0), "1"), (at(0), "2"), (at(0), "3"), (at(60), "1"), (at(60), "2")]
+    found = traffic.close_encounters(*star, vertical_m=400.0)
+    assert values(found) == [(at(0), "1", "2", 0.0, 300.0), (at(60), "1", "2", 0.0, 300.0)]
+
+
+@pytest.mark.parametrize(("horizontal_m", "vertical_m"), [(9260, 300), (2000, 1500), (30000, 20)])
+def test_no_encounter_is_missed_across_the_cubes_of_a_thin_sky(spark, tmp_path, horizontal_m, vertical_m):
+    rng, degrees, facts = random.Random(7), horizontal_m / 111_000, []
+    for seconds in range(1000):
+        ranges = {
+            "latitude": (rng.uniform(-89, 89), degrees),
+            "longitude": (rng.uniform(-179, 179), 2 * degrees),
+            "altitude": (rng.uniform(0, 9000), 3 * vertical_m),
+        }
+        for key in (1, 2, 3):
+            readings = {name: start + rng.random() * span for name, (start, span) in ranges.items()}
+            facts.append(fact(key, seconds, **readings))
+    folder = write_tables(tmp_path, dim_aircraft=fleet(3), fact_observation=keyed(facts))
+    limits = f"distance_m <= {horizontal_m} AND vertical_m < {vertical_m}"
+    sql = statement("close_encounters").replace("distance_m <= 9260 AND vertical_m < 300", limits)
+    found = traffic.close_encounters(*Warehouse(spark, folder).star(), horizontal_m, vertical_m)
+    assert_matches_sql(found, folder, sql)
+
+
+def test_encounters_among_odd_rows(spark, tmp_path):
+    # The faulty readings and the broken keys are made up for the test.
+    faults = [{name: None} for name in ("on_ground", "latitude", "longitude", "altitude")]
+    faults += [{name: value} for name in ("latitude", "altitude") for value in (math.nan, math.inf, -math.inf)]
+    faults += [{"on_ground": True}]
+    spoiled = [row for key, fault in enumerate(faults, start=3) for row in (aloft(key, **fault), aloft(key))]
+    unplaced = [aloft(None), aloft(99), aloft(1, snapshot_ts=None), aloft(2, snapshot_ts=None)]
+    facts = keyed([aloft(1), aloft(2), *spoiled, *unplaced, aloft(1, 60), aloft(99, 60), aloft(20, 120)])
+    folder = write_tables(tmp_path, dim_aircraft=[*fleet(20), (20, "twin")], fact_observation=facts * 2)
+    found = flights.close_encounters(spark, folder)
+    assert values(found) == [(at(0), "1", "2", 0.0, 0.0), (at(120), "20", "twin", 0.0, 0.0)]
+
+
 def test_a_large_callsign_clash_is_paired_in_parts(spark, crowded):
     pairs = shared_callsigns(*Warehouse(spark, crowded).star(), senders_per_task=16)
     assert_matches_sql(pairs, crowded, statement("shared_callsigns"))

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.plans import tracks
+from skyledger.plans import tracks, traffic
 from skyledger.queries.catalog import all_queries
 from skyledger.sources.warehouse import Warehouse
 from tests.building import values, write_tables
-from tests.explaining import plan_of, steps_of
+from tests.explaining import plan_of, shuffles_of, steps_of
 
 QUERIES = all_queries()
 
@@ -67,7 +67,9 @@ def test_all_reports_together_scan_the_facts_twice(spark, small_tables, monkeypa
     assert "".join(plans).count("fact_observation.parquet") == 2
 
 
-@pytest.mark.parametrize("name", ["air_corridors", "anomalous_flights", "fleet_groups", "predict_idle_week"])
+@pytest.mark.parametrize(
+    "name", ["air_corridors", "anomalous_flights", "close_encounters", "fleet_groups", "predict_idle_week"]
+)
 def test_spent_stage_tables_are_released(spark, small_tables, name):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("stage-*"))
@@ -87,6 +89,11 @@ def test_legs_shuffle_the_facts_once_and_never_by_aircraft_alone(spark, small_ta
     assert steps_of(legs).count("Scan") == 1
 
 
+def test_one_shuffle_drops_both_repeats_and_lone_aircraft(spark, small_tables):
+    candidates = traffic.encounter_candidates(*Warehouse(spark, small_tables).star(), 9260.0, 300.0)
+    assert shuffles_of(candidates) == [["snapshot_ts"]]
+
+
 @pytest.mark.parametrize(
     ("name", "parser", "calls"), [("clean_states", "from_json", 2), ("registry_encodable", "from_csv", 1)]
 )
@@ -106,6 +113,7 @@ def test_filters_do_not_repeat_the_parsing(spark, small_tables, name, parser, ca
         ("utilization_by_model", 0),
         ("archive_snapshots", 0),
         ("load_star", 0),
+        ("close_encounters", 0),
         ("hub_rank", 0),
         ("hops_from_hub", 0),
         ("fleet_groups", 0),
