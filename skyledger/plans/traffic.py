Count aircraft in traffic_density from bare keys

Symptom: traffic_density shuffled over two and a half times the size of its table.
Evidence: On 46 MB of input, 82 of 122 shuffled MB went to the distinct count, which sent each pair of cell and aircraft, with all its figures, once per resolution.
Fix: Sum the figures per cell in a scan of their own, shuffle the pairs as bare keys, and mark one per aircraft and coarser cell so that a plain count serves every resolution.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 239 s, shuffle 1.07 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 170 MB; at 6 GB of input CPU 864 -> 644 s, shuffle 6.54 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 2.90 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1208 -> 503 MB; with hot keys, at 1 GB of input CPU 233 -> 246 s, shuffle 0.93 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 436 -> 136 MB.

@@ -1,12 +1,13 @@
 """Where and when the traffic is: density, routes, movements, near misses and peaks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import known, sums
+from skyledger.functions.columns import any_of, known, sums
 from skyledger.functions.flying import count_airborne, count_observations, is_airborne, is_grounded
 from skyledger.functions.geo import AXES, distance_m, earth_centred, is_located, map_cell, position
 from skyledger.functions.times import DAY, seconds_between, snapshot_date
+from skyledger.operators.frames import stack
 from skyledger.operators.joins import deal_into_hands, lookup, measured
 from skyledger.operators.proximity import SearchGrid
 from skyledger.operators.ranking import with_rank
@@ -15,6 +16,7 @@ from skyledger.plans.star import by_address, star_join
 from skyledger.plans.tracks import LOAD_ORDER, legs, movements, track_points
 from skyledger.scratch import materialize, releases_spent_tables
 
+CELL = ["cell_y", "cell_x"]
 ROUTE_CELLS_PER_DEGREE = 2
 AIRFIELD_CELLS_PER_DEGREE = 4
 
@@ -32,30 +34,54 @@ MAX_SNAPSHOT_FACTS = 50_000
 def density(facts: DataFrame, resolutions: tuple[int, ...] = (1, 4, 16)) -> DataFrame:
     """A heat map at several numbers of cells per degree, each of which must divide the finest.
 
-    The facts are counted once at the finest resolution, and the coarser maps are summed from that.
+    The facts are counted once at the finest resolution, and the coarser maps are summed from that. A second scan lists
+    the *visits*, one per finest cell and aircraft seen in it, so that these many rows are shuffled as bare keys.
     """
-    finest = max(resolutions)
+    finest, levels = max(resolutions), sorted(set(resolutions))
     if any(finest % resolution for resolution in resolutions):
         raise ValueError(f"Every resolution must divide the finest: {resolutions}")
-    flying_altitude = F.when(is_airborne(), F.col("altitude"))
-    visits = (
-        facts.where(is_located())
-        .groupBy(*map_cell(position(), finest), "aircraft_key")
-        .agg(count_observations(), count_airborne(), F.max(flying_altitude).alias("max_altitude"))
-    )
-    fine_cells_across = finest / F.col("cells_per_degree")
-    coarser = [F.floor(F.col(axis) / fine_cells_across).cast("int").alias(axis) for axis in ("cell_y", "cell_x")]
+    located, fine_cell = facts.where(is_located()), map_cell(position(), finest)
+    highest = F.max(F.when(is_airborne(), F.col("altitude"))).alias("max_altitude")
+    totals = located.groupBy(*fine_cell).agg(count_observations(), count_airborne(), highest)
+    visits = located.where(known("aircraft_key")).select(*fine_cell, "aircraft_key").distinct()
+    # As many tasks sort the visits as list them. Going by their bytes, Spark would make fewer and larger sorts.
+    tasks = max(1, facts.rdd.getNumPartitions())
+    cells_per_degree = F.col("cells_per_degree")
+    is_first_visit = any_of((cells_per_degree == level) & F.col(f"first_at_{level}") for level in levels)
     return (
-        visits.withColumn("cells_per_degree", F.explode(F.lit(list(resolutions))))
-        .groupBy("cells_per_degree", *coarser)
+        stack([totals, _mark_first_visits(visits, levels, tasks)])
+        .withColumn("cells_per_degree", F.explode(F.lit(levels)))
+        .groupBy(cells_per_degree, *[_coarser(axis, finest / cells_per_degree).alias(axis) for axis in CELL])
         .agg(
             *sums("observations", "airborne"),
-            F.count_distinct("aircraft_key").alias("aircraft"),
+            F.count_if(is_first_visit).alias("aircraft"),
             F.max("max_altitude").alias("max_altitude"),
         )
     )
 
 
+def _coarser(axis: str, fine_cells_across: float | Column) -> Column:
+    return F.floor(F.col(axis) / fine_cells_across).cast("int")
+
+
+def _mark_first_visits(visits: DataFrame, levels: list[int], tasks: int) -> DataFrame:
+    """Add ``first_at_<level>`` for each of the ascending resolutions: true for one visit per aircraft and cell there.
+
+    Where each level divides the next, all windows share one shuffle and one sort.
+    """
+    *coarse, finest = levels
+    cells = {level: [_coarser(axis, finest / level) for axis in CELL] for level in coarse}
+    marks = {f"first_at_{finest}": F.lit(True)}
+    for level in coarse:
+        around = [index for other in coarse if level % other == 0 for index in cells[other]]
+        within = [index for other in coarse if other > level for index in cells[other]]
+        in_cell = Window.partitionBy("aircraft_key", *around).orderBy(*within, *CELL)
+        marks[f"first_at_{level}"] = F.row_number().over(in_cell) == 1
+    if coarse:
+        visits = visits.repartition(tasks, "aircraft_key", *cells[coarse[0]])
+    return visits.withColumns(marks)
+
+
 def frequent_routes(facts: DataFrame, aircraft: DataFrame) -> DataFrame:
     """Every directed route between two map cells, ranked by the legs that flew it."""
     flown = legs(facts).select(

@@ -150,3 +150,30 @@ def test_encounters_among_odd_rows(spark, tmp_path):
 def test_a_large_callsign_clash_is_paired_in_parts(spark, crowded):
     pairs = shared_callsigns(*Warehouse(spark, crowded).star(), senders_per_task=16)
     assert_matches_sql(pairs, crowded, statement("shared_callsigns"))
+
+
+@pytest.mark.parametrize("resolutions", [(8,), (16, 1, 4), (2, 3, 12), (1, 2, 3, 4, 12)])
+def test_density_counts_an_aircraft_once_per_cell_at_any_resolutions(spark, tmp_path, resolutions):
+    rng = random.Random(9)
+    facts = [aloft(n % 40, n, latitude=rng.uniform(-1, 1), longitude=rng.uniform(-1, 1)) for n in range(2000)]
+    folder = write_tables(tmp_path, fact_observation=keyed(facts))
+    sql = statement("traffic_density").replace("[1, 4, 16]", str(list(resolutions)))
+    assert_matches_sql(traffic.density(Warehouse(spark, folder).facts(), resolutions), folder, sql)
+
+
+def test_density_of_odd_rows(spark):
+    # The faulty readings and the broken keys are made up for the test.
+    unkeyed = [aloft(None), aloft(None, latitude=0.0, on_ground=None)]
+    off_the_map = [aloft(1, latitude=math.inf, longitude=longitude) for longitude in (0.1, 0.9, 1.1)]
+    facts = keyed([aloft(1, altitude=None), aloft(2, latitude=None), aloft(3, longitude=None), *unkeyed, *off_the_map])
+    assert values(traffic.density(frame(spark, FACT, facts * 2), (1, 2))) == [
+        (1, None, 0, 4, 4, 1, 5000.0),
+        (1, None, 1, 2, 2, 1, 5000.0),
+        (1, 0, -73, 2, 0, 0, None),
+        (1, 46, -73, 4, 4, 1, 5000.0),
+        (2, None, 0, 2, 2, 1, 5000.0),
+        (2, None, 1, 2, 2, 1, 5000.0),
+        (2, None, 2, 2, 2, 1, 5000.0),
+        (2, 0, -146, 2, 0, 0, None),
+        (2, 92, -146, 4, 4, 1, 5000.0),
+    ]

@@ -94,6 +94,14 @@ def test_one_shuffle_drops_both_repeats_and_lone_aircraft(spark, small_tables):
     assert shuffles_of(candidates) == [["snapshot_ts"]]
 
 
+def test_density_shuffles_visits_as_bare_keys_and_not_per_resolution(spark, small_tables):
+    heat_map = QUERIES["traffic_density"](spark, small_tables)
+    shuffled = [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"\) Exchange\nInput (.*)", plan_of(heat_map))]
+    assert [columns for columns in shuffled if "aircraft_key" in columns] == [{"cell_y", "cell_x", "aircraft_key"}] * 2
+    assert ["aircraft_key"] not in shuffles_of(heat_map)
+    assert steps_of(heat_map).count("Sort") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "parser", "calls"), [("clean_states", "from_json", 2), ("registry_encodable", "from_csv", 1)]
 )
@@ -114,6 +122,7 @@ def test_filters_do_not_repeat_the_parsing(spark, small_tables, name, parser, ca
         ("archive_snapshots", 0),
         ("load_star", 0),
         ("close_encounters", 0),
+        ("traffic_density", 0),
         ("hub_rank", 0),
         ("hops_from_hub", 0),
         ("fleet_groups", 0),
